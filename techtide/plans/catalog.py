@@ -11,6 +11,8 @@ from techtide.plans import (
     collection,
     estimates,
     mentions,
+    models,
+    networks,
     rankings,
     serving,
     streams,
@@ -20,7 +22,18 @@ from techtide.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (collection, mentions, serving, streams, rankings, trends, vocabulary, estimates)
+_MODULES = (
+    collection,
+    mentions,
+    serving,
+    streams,
+    rankings,
+    trends,
+    vocabulary,
+    estimates,
+    networks,
+    models,
+)
 _SQL = files("techtide.plans") / "sql"
 
 
