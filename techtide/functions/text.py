@@ -1,7 +1,6 @@
-"""Text cleaning and keyword matching."""
+"""Preparing text for search."""
 
 import string
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,12 +11,9 @@ from techtide.functions.columns import ColumnOrName
 # lookup, about ten times faster than the same class written with ranges and \s.
 LETTERS = string.ascii_lowercase
 WORD_CHARACTERS = LETTERS + string.digits
+SEPARATOR = f"[^{WORD_CHARACTERS}]"
 _KEPT_CHARACTERS = WORD_CHARACTERS + r" \t\n\x0B\f\r\-"
 
-# More tests than this would make the generated method too long for the JIT compiler.
-_MAX_UNROLLED_KEYWORDS = 64
-_NO_MATCH = "<no match>"
-
 
 def clean_text(text: ColumnOrName) -> Column:
     """Lowercase, then turn each character but a-z, 0-9, whitespace and ``-`` into one space."""
@@ -29,32 +25,16 @@ def clean_repo_name(name: ColumnOrName) -> Column:
     return F.regexp_replace(F.lower(name), f"[^{_KEPT_CHARACTERS}/]", " ")
 
 
-def search_text(text: ColumnOrName = "text_content", name: ColumnOrName = "repo_name") -> Column:
+def search_text() -> Column:
     """What an event is searched in: cleaned text, a space, cleaned name. Null if either is."""
-    return F.concat(clean_text(text), F.lit(" "), clean_repo_name(name))
+    return F.concat(clean_text("text_content"), F.lit(" "), clean_repo_name("repo_name"))
+
+
+def lowercase_text() -> Column:
+    """:func:`search_text` before any character is blanked."""
+    return F.lower(F.concat("text_content", F.lit(" "), "repo_name"))
 
 
 def words(text: ColumnOrName, alphabet: str = WORD_CHARACTERS, min_length: int = 1) -> Column:
     """The maximal runs of ``alphabet`` in ``text`` that are long enough, in order."""
     return F.regexp_extract_all(text, F.lit(f"[{alphabet}]{{{min_length},}}"), 0)
-
-
-def keywords_in(
-    utf8: Column, keywords: Sequence[str], spellings: Sequence[str] | None = None
-) -> Column:
-    """The keywords that occur in a binary column, once each and in the order given.
-
-    A keyword is a plain substring, so "storage" holds "rag". ``spellings`` gives another text to
-    look for in place of each keyword. Bytes are searched because that is faster than strings.
-    """
-    needles = [spelling.encode() for spelling in spellings or keywords]
-    if 0 < len(keywords) <= _MAX_UNROLLED_KEYWORDS:
-        no_match = F.lit(_NO_MATCH)
-        tests = [
-            F.when(F.contains(utf8, F.lit(needle)), keyword).otherwise(no_match)
-            for keyword, needle in zip(keywords, needles, strict=True)
-        ]
-        return F.array_remove(F.array(*tests), no_match)
-    needle_list = F.lit(needles).cast("array<binary>")
-    keyword_list = F.lit(list(keywords)).cast("array<string>")
-    return F.filter(keyword_list, lambda _, index: F.contains(utf8, needle_list[index]))

@@ -11,7 +11,7 @@ from techtide.settings import DAY, HOUR
 
 _DATE = r"\d{4}-\d\d-\d\d"
 _SECONDS = r":\d\d(?:\.\d+)?"
-_WITH_ZONE = rf"\A{_DATE}[T ]\d\d:\d\d{_SECONDS}(?:Z|[+-]\d\d(?::?\d\d)?)\z"
+_WITH_ZONE = rf"\A\s*{_DATE}[T ]\d\d:\d\d{_SECONDS}(?:Z|[+-]\d\d(?::?\d\d)?)\s*\z"
 _WITHOUT_ZONE = rf"\A{_DATE}(?:[T ]\d\d:\d\d(?:{_SECONDS})?)?\z"
 _MIDNIGHT = "yyyy-mm-ddT00:00:00"
 
@@ -26,8 +26,8 @@ def interval(duration: timedelta) -> str:
     return f"{duration // timedelta(milliseconds=1)} milliseconds"
 
 
-def parse_time(text: ColumnOrName) -> Column:
-    """Read ISO-8601 text as an instant, or null if it names no real date and time.
+def parse_time(text: str) -> Column:
+    """Read a column of ISO-8601 text as an instant, or null if it names no real time.
 
     Padding is ignored, a time without a zone is UTC and a bare date is midnight. A plain cast
     would also accept words such as "now", and would read zoneless times in the session's zone.
@@ -35,7 +35,7 @@ def parse_time(text: ColumnOrName) -> Column:
     trimmed = F.btrim(text, F.lit(string.whitespace))
     missing_clock = F.substr(F.lit(_MIDNIGHT), F.length(trimmed) + 1)
     return (
-        F.when(trimmed.rlike(_WITH_ZONE), trimmed)
+        F.when(F.col(text).rlike(_WITH_ZONE), F.col(text))
         .when(trimmed.rlike(_WITHOUT_ZONE), F.concat(trimmed, missing_clock, F.lit("Z")))
         .try_cast("timestamp")
     )

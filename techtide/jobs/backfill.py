@@ -6,10 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from techtide.functions.text import search_text
 from techtide.functions.times import utc_day
 from techtide.operators.ingest import admit, first_copies, normalize
-from techtide.operators.mentions import explode_mentions, valid_events, with_keywords
+from techtide.operators.mentions import explode_mentions, valid_events, with_event_keywords
 
 _SCHEMA = (
     "event_id STRING, matched_keyword STRING, event_time TIMESTAMP, repo_name STRING, "
@@ -23,7 +22,7 @@ def archived_mentions(polled: DataFrame, keywords: Sequence[str]) -> DataFrame:
 
     Texts are searched before the copies are compared, so the shuffle carries no text.
     """
-    searched = with_keywords(normalize(admit(polled)), search_text(), keywords)
+    searched = with_event_keywords(normalize(admit(polled)), keywords)
     return (
         explode_mentions(valid_events(first_copies(searched)))
         .withColumns({"matched_keyword": F.col("keyword"), "event_day": utc_day("event_time")})

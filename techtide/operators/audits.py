@@ -1,11 +1,15 @@
 """Accounts of what the collector and the topic did with their input."""
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from techtide.functions.columns import computed_once, or_empty, or_zero
-from techtide.functions.times import utc_day
-from techtide.operators.ingest import FIRST_ERROR_STATUS, has_id, has_type, listed_events
+from techtide.functions.times import shifted, utc_day
+from techtide.operators.ingest import FIRST_ERROR_STATUS, admit, has_id, has_type, listed_events
+from techtide.operators.joins import join_per_key
 
 # Offsets are sorted in blocks of 2 ** 16, so a huge partition is shared by many tasks.
 _BLOCK_BITS = 16
@@ -42,6 +46,47 @@ def audit_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def feed_health(pages: DataFrame) -> DataFrame:
+    """Per day: the polls and their failures, the lowest request allowance, and the page overlap.
+
+    ``polls_without_overlap`` counts the pages whose admitted events were all new. Between such a
+    page and the one before it events may have been missed, so many of them call for faster polling.
+    """
+    all_new = (F.col("admitted") > 0) & (F.col("published") == F.col("admitted"))
+    return (
+        pages.join(audit_pages(pages), "page_id")
+        .groupBy(utc_day("fetched_at").alias("poll_day"))
+        .agg(
+            F.count("*").alias("polls"),
+            F.count_if(F.col("outcome") != "ok").alias("failed_polls"),
+            F.count_if(all_new).alias("polls_without_overlap"),
+            F.sum("published").alias("published"),
+            F.min("rate_remaining").alias("lowest_allowance"),
+        )
+    )
+
+
+def compare_id_memories(polled: DataFrame, memories: Sequence[timedelta]) -> DataFrame:
+    """For each length of the collector's memory, the most repeats that could slip through.
+
+    A repeat is ``at_risk`` if it was polled at least that long after the first copy of its id.
+    """
+    copies = admit(polled).groupBy("id", "polled_at").count()
+    firsts = copies.groupBy("id").agg(F.min("polled_at").alias("first_seen"))
+    is_first = F.col("polled_at") == F.col("first_seen")
+
+    def outcome(memory: timedelta) -> Column:
+        forgettable = F.col("polled_at") >= shifted("first_seen", memory)
+        return F.struct(
+            F.lit(int(memory.total_seconds())).alias("memory_seconds"),
+            (or_zero(F.sum("count")) - F.count_if(is_first)).alias("repeats"),
+            or_zero(F.sum(F.when(forgettable, F.col("count")))).alias("at_risk"),
+        )
+
+    outcomes = F.array(*map(outcome, memories)).alias("outcomes")
+    return join_per_key(copies, firsts, "id").agg(outcomes).select(F.inline("outcomes"))
+
+
 def audit_admission(polled: DataFrame) -> DataFrame:
     """Count the polled events per day and type as published, repeated or rejected.
 
@@ -53,7 +98,7 @@ def audit_admission(polled: DataFrame) -> DataFrame:
     sightings = polled.select(*cell, outcome.alias("outcome"), F.lit(1).alias("change"))
     correction = F.create_map(F.lit("repeat"), F.lit(-1), F.lit("published"), F.lit(1))
     corrections = (
-        polled.where(has_id() & has_type())
+        admit(polled)
         .groupBy("id")
         .agg(F.min_by(F.struct(*cell), F.struct("polled_at", "receipt_id")).alias("first"))
         .select("first.*", F.explode(correction).alias("outcome", "change"))

@@ -14,7 +14,7 @@ from techtide.functions.columns import computed_once, or_zero
 from techtide.functions.times import parse_time, period_number, shifted
 from techtide.operators.joins import join_per_key
 from techtide.operators.scores import count_three_ways
-from techtide.operators.windows import MINUTE_WINDOWS, Windowing, count_windows
+from techtide.operators.windows import BY_KEYWORD_AND_REPO, MINUTE_WINDOWS, Windowing, count_windows
 from techtide.settings import LATENESS, TRIGGER
 from techtide.sources.scratch import materialize
 
@@ -64,6 +64,20 @@ def overcount(changelog: DataFrame) -> DataFrame:
     )
 
 
+def additive_scores(batched: DataFrame, windowing: Windowing = MINUTE_WINDOWS) -> DataFrame:
+    """The scores of a store that adds up running counts, for comparing with such legacy figures.
+
+    There a mention counts again in each of its windows for every batch, from its own onwards,
+    that changes the window's count of its keyword.
+    """
+    counts = materialize(count_windows(batched, ["batch_id", *BY_KEYWORD_AND_REPO], windowing))
+    emission = ["window_start", "matched_keyword", "batch_id"]
+    newest_first = Window.partitionBy("window_start", "matched_keyword").orderBy(F.desc("batch_id"))
+    repeats = counts.select(emission).distinct().withColumn("times", F.row_number().over(newest_first))
+    weighted = join_per_key(counts, repeats, emission).withColumnRenamed("matched_keyword", "keyword")
+    return count_three_ways(weighted, weight=F.col("event_count") * F.col("times"))
+
+
 def _latest_before(order: str, *partition: str) -> Column:
     earlier = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return F.max("last_time").over(earlier)

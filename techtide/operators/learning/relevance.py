@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from techtide.functions.columns import or_empty, or_zero
-from techtide.functions.text import search_text, words
+from techtide.functions.text import words
 from techtide.operators.learning.holdout import HOLD_OUT, hold_out_border
-from techtide.operators.mentions import explode_mentions, has_mention, with_keywords
+from techtide.operators.mentions import explode_mentions, with_event_keywords
 
 _FEATURES = 2**16
 _MAX_ITERATIONS = 30
@@ -42,18 +42,23 @@ class RelevanceModel:
 
     @classmethod
     def fit(cls, reviews: DataFrame) -> "RelevanceModel":
-        """Learn from the reviews whose ``is_ai`` is decided."""
-        examples = _decided(reviews).withColumn("label", F.col("is_ai").cast("double"))
-        count = examples.count()
-        if count == 0:
-            raise ValueError("There is no decided review to learn from.")
-        learner = LogisticRegression(
-            family="binomial",
-            regParam=_PRIOR_STRENGTH / count,
-            standardization=False,
-            maxIter=_MAX_ITERATIONS,
-        )
-        return cls(learner.fit(_with_features(examples)))
+        """Learn from the reviews whose ``is_ai`` is decided.
+
+        One blank example per label keeps the model defined when reviews are absent or one-sided.
+        """
+        blanks = reviews.sparkSession.range(2, numPartitions=1).toDF("label")
+        labelled = _decided(reviews).withColumn("label", F.col("is_ai").cast("long"))
+        examples = _with_features(labelled.unionByName(blanks, allowMissingColumns=True))
+        examples = examples.select("features", "label").persist()
+        try:
+            learner = LogisticRegression(
+                regParam=_PRIOR_STRENGTH / examples.count(),
+                standardization=False,
+                maxIter=_MAX_ITERATIONS,
+            )
+            return cls(learner.fit(examples))
+        finally:
+            examples.unpersist()
 
     @classmethod
     def load(cls, path: str) -> "RelevanceModel":
@@ -81,15 +86,15 @@ def train_and_test(reviews: DataFrame, model_path: str, hold_out: timedelta = HO
 
 
 def adjusted_totals(
-    searched: DataFrame, model: RelevanceModel, reviews: DataFrame, keywords: Sequence[str]
+    matched: DataFrame, model: RelevanceModel, reviews: DataFrame, keywords: Sequence[str]
 ) -> DataFrame:
     """Per keyword: its mentions, how many of them are probably real, and its decided reviews."""
     totals = (
-        explode_mentions(model.score(searched.where(has_mention())))
+        explode_mentions(model.score(matched))
         .groupBy("keyword")
         .agg(F.count("*").alias("mentions"), F.sum("score").alias("relevant_mentions"))
     )
-    evidence = explode_mentions(with_keywords(_decided(reviews), search_text(), keywords))
+    evidence = explode_mentions(with_event_keywords(_decided(reviews), keywords))
     return totals.join(evidence.groupBy("keyword").count(), "keyword", "left").select(
         "keyword", "mentions", or_zero("count").alias("reviews"), "relevant_mentions"
     )

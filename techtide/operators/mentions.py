@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from techtide.functions.columns import computed_once, or_zero, sorted_map
-from techtide.functions.text import clean_repo_name, clean_text, keywords_in, search_text
+from techtide.functions.text import clean_repo_name, clean_text, lowercase_text, search_text
 from techtide.functions.times import parse_time, utc_hour
+from techtide.operators.matching import with_keywords
 
 
 def valid_events(events: DataFrame) -> DataFrame:
@@ -38,21 +39,24 @@ def cleaned_events(events: DataFrame) -> DataFrame:
     )
 
 
-def with_keywords(
-    rows: DataFrame, text: Column, keywords: Sequence[str], spellings: Sequence[str] | None = None
-) -> DataFrame:
-    """Add the array of ``keywords`` that occur in ``text``, which is computed once per row."""
-    found = keywords_in(F.col("_utf8"), keywords, spellings)
-    return (
-        rows.withColumn("_utf8", text.cast("binary"))
-        .withColumn("keywords", computed_once(found))
-        .drop("_utf8")
-    )
+def with_event_keywords(events: DataFrame, keywords: Sequence[str]) -> DataFrame:
+    """Add the array of ``keywords`` in each row's text and repository name, valid event or not."""
+    return with_keywords(events, keywords, search_text(), lowercase_text())
+
+
+def with_text_keywords(rows: DataFrame, text: str, keywords: Sequence[str]) -> DataFrame:
+    """Add the array of ``keywords`` in one text column."""
+    return with_keywords(rows, keywords, clean_text(text), F.lower(text))
 
 
 def searched_events(events: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """The usable events, each with the array of ``keywords`` it mentions, which may be empty."""
-    return with_keywords(usable_events(events), search_text(), keywords)
+    return with_event_keywords(usable_events(events), keywords)
+
+
+def matched_events(events: DataFrame, keywords: Sequence[str]) -> DataFrame:
+    """The searched events that mention something. Only their times are parsed."""
+    return valid_events(with_event_keywords(events, keywords).where(has_mention()))
 
 
 def has_mention() -> Column:
@@ -67,7 +71,7 @@ def explode_mentions(searched: DataFrame) -> DataFrame:
 
 def find_mentions(events: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """One row per mention: the event's columns, its ``event_time`` and the ``keyword``."""
-    return explode_mentions(searched_events(events, keywords))
+    return explode_mentions(matched_events(events, keywords))
 
 
 def mention_facts(mentions: DataFrame) -> DataFrame:

@@ -3,32 +3,33 @@
 import re
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from techtide.functions.columns import or_empty
-from techtide.functions.text import LETTERS, WORD_CHARACTERS, clean_text, search_text, words
+from techtide.functions.columns import computed_once, or_empty
+from techtide.functions.text import LETTERS, SEPARATOR, lowercase_text, search_text, words
 from techtide.functions.times import shifted
 from techtide.operators.ingest import admit, text_parts
+from techtide.operators.matching import with_keywords
 from techtide.operators.mentions import (
     explode_mentions,
     for_every_keyword,
     has_mention,
+    matched_events,
     tally,
-    usable_events,
-    with_keywords,
+    valid_events,
+    with_text_keywords,
 )
 from techtide.operators.ordering import first_per_key, top_rows
 from techtide.settings import DAY
 from techtide.sources.scratch import materialize
 
-_SEPARATOR = f"[^{WORD_CHARACTERS}]"
-
 
 def _with_borders(text: str) -> Column:
     """Put a bar at every word border, so that a substring test becomes a whole-word test."""
-    return F.concat(F.lit("|"), F.regexp_replace(text, _SEPARATOR, "|$0|"), F.lit("|"))
+    return F.concat(F.lit("|"), F.regexp_replace(text, SEPARATOR, "|$0|"), F.lit("|"))
 
 
 def audit_matching(events: DataFrame, keywords: Sequence[str]) -> DataFrame:
@@ -37,12 +38,16 @@ def audit_matching(events: DataFrame, keywords: Sequence[str]) -> DataFrame:
     The texts are searched once, with every run of separators read as one space. That finds all
     mentions and all near misses, and only those hits are looked at more closely.
     """
-    texts = usable_events(events).select(search_text().alias("text"))
-    loose_text = F.regexp_replace("text", f"{_SEPARATOR}+", " ")
-    loose_keywords = [re.sub(f"{_SEPARATOR}+", " ", keyword) for keyword in keywords]
-    hits = explode_mentions(with_keywords(texts, loose_text, keywords, loose_keywords))
+    loose_text = F.regexp_replace(lowercase_text(), f"{SEPARATOR}+", " ")
+    loosen = partial(re.sub, f"{SEPARATOR}+", " ")
+    near = with_keywords(events, keywords, loose_text, lowercase_text(), loosen).where(has_mention())
+    hits = explode_mentions(
+        valid_events(near)
+        .withColumn("text", computed_once(search_text()))
+        .withColumn("bordered", computed_once(_with_borders("text")))
+    )
     is_mention = F.contains("text", "keyword")
-    is_whole_word = F.contains(_with_borders("text"), _with_borders("keyword"))
+    is_whole_word = F.contains("bordered", _with_borders("keyword"))
     counts = hits.groupBy("keyword").agg(
         F.count_if(is_mention).alias("mentions"),
         F.count_if(is_mention & ~is_whole_word).alias("inside_word"),
@@ -57,7 +62,7 @@ def source_fields(polled: DataFrame, keywords: Sequence[str]) -> DataFrame:
     firsts = first_per_key(copies, ["id"], ["polled_at", "receipt_id"])
     texts = firsts.select("id", F.inline("parts"))
     return (
-        explode_mentions(with_keywords(texts, clean_text("text"), keywords))
+        explode_mentions(with_text_keywords(texts, "text", keywords))
         .groupBy("keyword", "source_field")
         .agg(F.count("*").alias("texts"), F.count_distinct("id").alias("events"))
     )
@@ -65,7 +70,7 @@ def source_fields(polled: DataFrame, keywords: Sequence[str]) -> DataFrame:
 
 def scan_documents(documents: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """Per source and keyword: the documents that mention it, and their ``share`` of the source."""
-    searched = with_keywords(documents, clean_text("text"), keywords)
+    searched = with_text_keywords(documents, "text", keywords)
     return (
         tally(searched.withColumn("source", or_empty("source")), "source")
         .select("source", "rows", F.explode("mentions").alias("keyword", "mentions"))
@@ -85,12 +90,10 @@ def emerging_terms(
     A word has four letters or more and holds no keyword. Its ``growth`` compares the repositories
     that used it in the ``recent`` period before the latest mention with those that did earlier.
     """
-    texts = usable_events(events).select("repo_name", "event_time", search_text().alias("text"))
     # The outer explode keeps events without words, since they may hold the latest mention.
-    word = F.explode_outer(F.array_distinct(words("text", LETTERS, min_length=4)))
+    word = F.explode_outer(F.array_distinct(words(lowercase_text(), LETTERS, min_length=4)))
     usage = materialize(
-        with_keywords(texts, F.col("text"), keywords)
-        .where(has_mention())
+        matched_events(events, keywords)
         .withColumn("word", word)
         .groupBy("word", "repo_name")
         .agg(F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"))
@@ -108,5 +111,5 @@ def emerging_terms(
         .where(F.col("recent_repos") >= min_repos)
         .withColumn("growth", (F.col("recent_repos") + 1) / (F.col("earlier_repos") + 1))
     )
-    new_words = with_keywords(spreading, F.col("word"), keywords).where(~has_mention())
+    new_words = with_text_keywords(spreading, "word", keywords).where(~has_mention())
     return top_rows(new_words.drop("keywords"), ["growth", "word"], size)

@@ -11,12 +11,15 @@ from techtide.operators.duplicates import deduplicate
 from techtide.operators.ingest import admit, normalize
 from techtide.operators.messages import decode, encode
 from techtide.schemas import EVENT_FIELDS
+from techtide.settings import DAY, HOUR, MINUTE
 from techtide.sources.scratch import scratch_folder
 from techtide.sources.tables import read_table, table_path
 from techtide.sources.topics import FolderTopic
 from techtide.streaming.collector import Collector
 from techtide.streaming.replay import deliver, split_by_time
 
+ID_MEMORIES = (MINUTE, 10 * MINUTE, HOUR, 6 * HOUR, DAY)
+
 
 def collect_pages_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one keyed JSON message per new event of the feed pages, and read the topic back."""
@@ -53,6 +56,16 @@ def feed_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.audit_pages(read_table(spark, data_dir, "feed_pages"))
 
 
+def daily_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: failed polls, the lowest request allowance, and signs that polling is too slow."""
+    return audits.feed_health(read_table(spark, data_dir, "feed_pages"))
+
+
+def id_memory_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many repeats could slip through if the collector kept ids for a minute up to a day."""
+    return audits.compare_id_memories(read_table(spark, data_dir, "raw_events"), ID_MEMORIES)
+
+
 def admission_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of the polled events of each day and type: published, repeated or rejected."""
     return audits.audit_admission(read_table(spark, data_dir, "raw_events"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from techtide.operators.batches import with_batch_id
-from techtide.operators.mentions import explode_mentions, searched_events
+from techtide.operators.mentions import find_mentions, searched_events
 from techtide.sources.tables import read_keywords, read_table, spread
 
 
@@ -19,7 +19,7 @@ def stored_searched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mentions in the stored events."""
-    return explode_mentions(stored_searched(spark, data_dir))
+    return find_mentions(stored_events(spark, data_dir), read_keywords(spark, data_dir))
 
 
 def batched_mentions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,6 +71,11 @@ def running_count_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.overcount(batches.running_counts(batched_mentions(spark, data_dir)))
 
 
+def legacy_additive_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All three serving scores as a store that adds up running counts would show them."""
+    return batches.additive_scores(batched_mentions(spark, data_dir))
+
+
 def late_mention_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per minute and keyword, the mentions that a two-minute lateness limit accepts and drops."""
     return batches.audit_lateness(batched_mentions(spark, data_dir))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from techtide.operators.learning import forecast, recommendations, relevance, segments
 from techtide.operators.learning.related_terms import related_terms
-from techtide.operators.mentions import find_mentions, searched_events
+from techtide.operators.mentions import find_mentions, matched_events
 from techtide.plans.inputs import stored_events
 from techtide.sources.scratch import scratch_folder
 from techtide.sources.tables import read_keywords, read_table
@@ -20,9 +20,9 @@ def relevance_adjusted_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The technology ranking, corrected for false hits by a model learned from all reviews."""
     keywords = read_keywords(spark, data_dir)
     reviews = read_table(spark, data_dir, "reviewed_events")
-    searched = searched_events(stored_events(spark, data_dir), keywords)
+    matched = matched_events(stored_events(spark, data_dir), keywords)
     model = relevance.RelevanceModel.fit(reviews)
-    return relevance.adjusted_totals(searched, model, reviews, keywords)
+    return relevance.adjusted_totals(matched, model, reviews, keywords)
 
 
 def repo_technology_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

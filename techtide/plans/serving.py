@@ -14,12 +14,12 @@ from techtide.operators.scores import count_three_ways, score_changes
 from techtide.operators.windows import BY_KEYWORD, Windowing
 from techtide.plans.inputs import batched_mentions, stored_mentions
 from techtide.serving.key_value import FileKeyValueStore
-from techtide.serving.store import ServingStore
+from techtide.serving.store import ServingStore, read_metrics
 from techtide.serving.window_log import WindowLog
 from techtide.settings import LATENESS
 from techtide.sources.scratch import scratch_folder
 from techtide.sources.table_group import TableGroup
-from techtide.sources.tables import read_keywords, read_table, stream_table, table_path
+from techtide.sources.tables import read_keywords, read_table, spread, stream_table, table_path
 from techtide.sources.topics import FolderTopic
 from techtide.streaming.mention_job import MentionJob
 from techtide.streaming.replay import backlog, crash_after_batch
@@ -73,7 +73,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_into_stored_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the stored events' mentions into the opening scores, and show what changed."""
     store = ServingStore(spark, scratch_folder(spark, "store"))
-    store.merge_scores(read_table(spark, data_dir, "stored_scores"), delivery="stored_scores")
+    store.start_from(read_metrics(spark, data_dir))
     before = store.metrics().scores
     store.merge_scores(count_three_ways(stored_mentions(spark, data_dir)), delivery="event_records")
     return score_changes(before, store.metrics().scores)
@@ -124,4 +124,4 @@ def activity_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timeline_keyword_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily figures per keyword, recovered from all stored snapshots."""
-    return timeline.keyword_history(read_table(spark, data_dir, "timeline_entries"))
+    return timeline.keyword_history(spread(read_table(spark, data_dir, "timeline_entries")))

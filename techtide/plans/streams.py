@@ -5,7 +5,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from techtide.functions.times import parse_time
-from techtide.operators.mentions import explode_mentions, find_mentions, searched_events
+from techtide.operators.mentions import (
+    explode_mentions,
+    find_mentions,
+    matched_events,
+    searched_events,
+)
 from techtide.operators.messages import decode
 from techtide.operators.windows import Windowing
 from techtide.settings import MINUTE
@@ -24,22 +29,20 @@ RESTART_TIME = datetime(2026, 3, 9, tzinfo=UTC)
 _KEEP_LATE = Windowing(lateness=None)
 
 
-def _searched_events(spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+def _event_mentions(spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     events = backlog(spark, data_dir, "event_records", batches)
-    return searched_events(events, read_keywords(spark, data_dir))
+    return find_mentions(events, read_keywords(spark, data_dir))
 
 
-def _searched_messages(
-    spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES
-) -> DataFrame:
+def _topic_matches(spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     messages = backlog(spark, data_dir, "topic_messages", batches)
-    return searched_events(decode(messages), read_keywords(spark, data_dir))
+    return matched_events(decode(messages), read_keywords(spark, data_dir))
 
 
 def csv_fallback_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream window results into CSV files, and read their current versions back."""
     job = CsvFallback(spark, scratch_folder(spark, "csv"), _KEEP_LATE)
-    job.catch_up(explode_mentions(_searched_messages(spark, data_dir)))
+    job.catch_up(explode_mentions(_topic_matches(spark, data_dir)))
     return job.read()
 
 
@@ -58,7 +61,7 @@ def stream_late_cutoff(
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final counts and the leader of each minute that the lateness limit has closed."""
     job = ClosedWindows(spark, scratch_folder(spark, "closed"))
-    job.catch_up(explode_mentions(_searched_messages(spark, data_dir, batches=1)))
+    job.catch_up(explode_mentions(_topic_matches(spark, data_dir, batches=1)))
     return job.read().drop("window_end")
 
 
@@ -66,14 +69,14 @@ def stream_sliding_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top three keywords of ten-minute windows that start every five minutes."""
     windowing = Windowing(length=10 * MINUTE, slide=5 * MINUTE, lateness=None)
     job = Leaderboard(spark, scratch_folder(spark, "leaders"), windowing)
-    job.catch_up(explode_mentions(_searched_events(spark, data_dir)))
+    job.catch_up(_event_mentions(spark, data_dir))
     return job.read()
 
 
 def stream_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct events and mentions per minute, however often their messages were delivered."""
     job = DistinctEvents(spark, scratch_folder(spark, "distinct"), _KEEP_LATE)
-    job.catch_up(_searched_messages(spark, data_dir))
+    job.catch_up(_topic_matches(spark, data_dir))
     return job.read()
 
 
@@ -89,19 +92,20 @@ def stream_first_use_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_repo_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repository's spells of work, which a pause of more than 30 minutes ends."""
     job = RepoSessions(spark, scratch_folder(spark, "sessions"))
-    job.catch_up(explode_mentions(_searched_events(spark, data_dir)))
+    job.catch_up(_event_mentions(spark, data_dir))
     return job.read()
 
 
 def stream_stars_after_push(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stars that came within ten minutes after a push with a mention."""
     job = StarsAfterPush(spark, scratch_folder(spark, "stars"))
-    job.catch_up(_searched_events(spark, data_dir))
+    events = backlog(spark, data_dir, "event_records", REPLAY_BATCHES)
+    job.catch_up(searched_events(events, read_keywords(spark, data_dir)))
     return job.read()
 
 
 def stream_trending_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repository scores in which a mention loses half its weight every day."""
     job = TrendingRepositories(spark, scratch_folder(spark, "trending"))
-    job.catch_up(explode_mentions(_searched_events(spark, data_dir, batches=3)))
+    job.catch_up(_event_mentions(spark, data_dir, batches=3))
     return job.read()

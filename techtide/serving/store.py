@@ -30,6 +30,14 @@ class ServingStore:
         """The mentions per window, keyword and repository."""
         return self.windows.current(self.tables.snapshot())
 
+    def start_from(self, metrics: Metrics) -> None:
+        """Give a new store its opening scores and timeline. An existing one is left as it is."""
+        change = self.tables.begin()
+        if change.version == 0:
+            change.replace("scores", metrics.scores)
+            change.replace("timeline", newest_entries(metrics.timeline))
+            change.commit()
+
     def merge_scores(self, scores: DataFrame, delivery: str) -> None:
         """Add scores to the stored ones, inserting new members. A delivery is added only once."""
         change, source = self.tables.begin(), f"delivery:{delivery}"

@@ -13,7 +13,10 @@ from techtide.sources.tables import stream_parquet
 
 
 class Topic(Protocol):
-    """Carries messages, which are rows with a binary ``msg_key`` and ``msg_value``."""
+    """Carries messages, which are rows with a binary ``msg_key`` and ``msg_value``.
+
+    A message that is read also has its ``msg_partition``, ``msg_offset`` and ``appended_at``.
+    """
 
     def publish(self, messages: DataFrame) -> None:
         """Append messages to the topic."""
@@ -27,7 +30,7 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files. A new subscriber starts at the beginning."""
+    """A topic kept as Parquet files, each a partition. A new subscriber starts at the beginning."""
 
     path: str
     files_per_batch: int | None = None
@@ -37,11 +40,21 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         Folder(spark, self.path).create()
-        return spark.read.schema(MESSAGE).parquet(self.path)
+        return _from_files(spark.read.schema(MESSAGE).parquet(self.path))
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         Folder(spark, self.path).create()
-        return stream_parquet(spark, self.path, MESSAGE, self.files_per_batch)
+        return _from_files(stream_parquet(spark, self.path, MESSAGE, self.files_per_batch))
+
+
+def _from_files(rows: DataFrame) -> DataFrame:
+    return rows.select(
+        F.col("_metadata.row_index").alias("msg_offset"),
+        F.xxhash64("_metadata.file_name").alias("msg_partition"),
+        F.col("_metadata.file_modification_time").alias("appended_at"),
+        "msg_key",
+        "msg_value",
+    )
 
 
 @dataclass(frozen=True)
@@ -67,13 +80,13 @@ class KafkaTopic:
         records.write.save(format="kafka", mode="append", **options)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return _as_messages(spark.read.load(format="kafka", **self._source_options("earliest")))
+        return _from_kafka(spark.read.load(format="kafka", **self._source_options("earliest")))
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         options = self._source_options(self.starting_offsets)
         if self.messages_per_batch is not None:
             options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)
-        return _as_messages(spark.readStream.load(format="kafka", **options))
+        return _from_kafka(spark.readStream.load(format="kafka", **options))
 
     def _source_options(self, starting_offsets: str) -> dict[str, str]:
         return {
@@ -86,7 +99,7 @@ class KafkaTopic:
         }
 
 
-def _as_messages(records: DataFrame) -> DataFrame:
+def _from_kafka(records: DataFrame) -> DataFrame:
     return records.select(
         F.col("offset").alias("msg_offset"),
         F.col("partition").cast("long").alias("msg_partition"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from techtide.operators.mentions import has_mention, keywords_and_event
+from techtide.operators.mentions import keywords_and_event
 from techtide.operators.windows import MINUTE_WINDOWS, Windowing
 from techtide.sources.table_group import Change, TableGroup
 from techtide.streaming.job import StreamJob
@@ -13,7 +13,7 @@ _SCHEMA = "window_start TIMESTAMP, ai_events BIGINT, distinct_mentions BIGINT"
 
 
 class DistinctEvents(StreamJob):
-    """From a stream of searched events, counts per window the distinct events and mentions.
+    """From a stream of matched events, counts per window the distinct events and mentions.
 
     A resent event adds nothing, and an edited copy adds only its new keywords.
     """
@@ -22,10 +22,9 @@ class DistinctEvents(StreamJob):
         super().__init__(TableGroup(spark, path, {"counts": _SCHEMA}))
         self._windowing = windowing
 
-    def transform(self, searched: DataFrame) -> DataFrame:
-        sightings = self._windowing.limit_lateness(
-            searched.where(has_mention()).withColumn("keyword", keywords_and_event())
-        )
+    def transform(self, matched: DataFrame) -> DataFrame:
+        timely = self._windowing.limit_lateness(matched)
+        sightings = timely.withColumn("keyword", keywords_and_event())
         window = self._windowing.windows_of("event_time")
         return new_groups(sightings, [window, "event_id", "keyword"])
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from techtide.sources.scratch import scratch_folder, temporary_folder, write_table
-from techtide.sources.tables import read_table, stream_parquet, stream_table
+from techtide.sources.tables import read_table, spread, stream_parquet, stream_table
 from techtide.streaming.job import StreamJob
 
 
@@ -21,10 +21,12 @@ def backlog(spark: SparkSession, data_dir: str, name: str, batches: int = 1) ->
     files = len(table.inputFiles())
     if files >= batches:
         return stream_table(spark, data_dir, name, ceil(files / batches))
-    files_per_batch = max(table.rdd.getNumPartitions(), 1)
+    cores = spark.sparkContext.defaultParallelism
+    if table.rdd.getNumPartitions() < batches * cores:
+        table = table.repartition(batches * cores)
     folder = scratch_folder(spark, name)
-    write_table(table.repartition(batches * files_per_batch), folder)
-    return stream_parquet(spark, folder, table.schema, files_per_batch)
+    files = len(write_table(table, folder).inputFiles())
+    return stream_parquet(spark, folder, table.schema, ceil(files / batches))
 
 
 def split(table: DataFrame, goes_first: Column) -> list[DataFrame]:
@@ -51,7 +53,7 @@ def deliver(
     """
     with temporary_folder(job.tables.spark, "inbox") as inbox:
         for delivery in deliveries:
-            delivery.write.mode("append").parquet(inbox)
+            spread(delivery).write.mode("append").parquet(inbox)
             job.catch_up(prepare(stream_parquet(delivery.sparkSession, inbox, delivery.schema)))
 
 
