@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +10,15 @@ from pyspark.sql import functions as F
 from techtide.functions.times import utc_day
 from techtide.operators.ingest import admit, first_copies, normalize
 from techtide.operators.mentions import explode_mentions, valid_events, with_event_keywords
+from techtide.sources.folders import Folder
+from techtide.sources.manifests import Manifests
 
 _SCHEMA = (
     "event_id STRING, matched_keyword STRING, event_time TIMESTAMP, repo_name STRING, "
-    "event_day DATE"
+    "run STRING, event_day DATE"
 )
 _COLUMNS = ["event_id", "matched_keyword", "event_day", "event_time", "repo_name"]
+_DAY_FOLDER = "event_day="
 
 
 def archived_mentions(polled: DataFrame, keywords: Sequence[str]) -> DataFrame:
@@ -37,21 +41,30 @@ def backfill_mentions(
     first_day: date = date.min,
     last_day: date = date.max,
 ) -> None:
-    """Write the mentions of a range of days, both ends included, to a table divided by day.
+    """Replace a range of days, both ends included, in a mention table that is divided by day.
 
-    Each day that has mentions replaces its earlier version; all other days stay as they are.
+    A run writes day folders of its own, and then a manifest switches all days of the range to
+    them at once. So a failed run changes nothing, a day that no longer has mentions becomes
+    empty, and the days outside the range stay as they are.
     """
-    mentions = archived_mentions(polled, keywords)
-    in_range = mentions.where(F.col("event_day").between(first_day.isoformat(), last_day.isoformat()))
-    (
-        in_range.hint("rebalance", "event_day")
-        .write.partitionBy("event_day")
-        .option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .parquet(table_path)
-    )
+    spark, run = polled.sparkSession, uuid4().hex
+    first, last = first_day.isoformat(), last_day.isoformat()
+    folder = Folder(spark, f"{table_path}/data/run={run}")
+    mentions = archived_mentions(polled, keywords).where(F.col("event_day").between(first, last))
+    mentions.hint("rebalance", "event_day").write.partitionBy("event_day").parquet(folder.path)
+
+    manifests = Manifests(spark, table_path)
+    version, run_of_day = manifests.newest()
+    kept = {day: earlier for day, earlier in run_of_day.items() if not first <= day <= last}
+    written = [name.removeprefix(_DAY_FOLDER) for name in folder.names() if _DAY_FOLDER in name]
+    manifests.publish(version + 1, kept | dict.fromkeys(written, run))
 
 
 def read_mention_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The mentions that backfills have stored."""
-    return spark.read.schema(_SCHEMA).parquet(table_path).select(_COLUMNS)
+    """The current version of every day. A filter on ``event_day`` skips the other days' files."""
+    _, run_of_day = Manifests(spark, table_path).newest()
+    days = [f"{table_path}/data/run={run}/{_DAY_FOLDER}{day}" for day, run in run_of_day.items()]
+    reader = spark.read.schema(_SCHEMA)
+    if days:
+        reader = reader.option("basePath", f"{table_path}/data")
+    return reader.parquet(*days).select(_COLUMNS)

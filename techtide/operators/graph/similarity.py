@@ -24,7 +24,7 @@ from techtide.operators.ordering import top_per_group
 from techtide.sources.scratch import materialize
 
 
-def _sized_links(links: DataFrame) -> DataFrame:
+def sized_links(links: DataFrame) -> DataFrame:
     """Links as ``account``, its ``reach`` in repositories, and ``repo`` with its name and size."""
     links = materialize(links)
     reaches = links.groupBy(ACCOUNT).agg(F.count("*").alias("reach"))
@@ -92,7 +92,7 @@ def _jaccard() -> Column:
 
 def related_repositories(named_links: DataFrame, size: int = 5) -> DataFrame:
     """Per repository, the ``size`` others with the highest ``similarity``, ties to the greatest."""
-    links = _sized_links(named_links)
+    links = sized_links(named_links)
     accounts = links.select(ACCOUNT, "repo")
     # A shortlist has one spare place, since a repository may be on it itself.
     overlaps = (

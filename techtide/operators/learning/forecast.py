@@ -9,37 +9,44 @@ from techtide.functions.columns import or_zero
 from techtide.operators.trends import HOURS_PER_DAY, filled_hourly_counts, hour_start
 from techtide.sources.scratch import materialize
 
-# In the recent level, each day weighs this much of the day after it.
-_DAILY_DECAY = 0.8
-
 # The rhythm of all keywords together counts like this many daily mentions of a single one.
 _SHARED_RHYTHM_WEIGHT = 200
 
+# Counts are skewed, so the value with the least absolute error lies below their mean: by about
+# this much, though a rare keyword keeps a share of its mean instead of being forecast as absent.
+_SKEW_ALLOWANCE = 1 / 6
+_LEAST_SHARE = 0.6
+
 
 def forecast_day(history: DataFrame) -> DataFrame:
     """From gapless hourly counts, the next day's ``forecast`` per keyword and ``clock_hour``.
 
-    The level lies halfway between a keyword's long-run and recent daily mean. Its rhythm is the
-    median of each hour, which ignores bursts; a rare keyword leans on the rhythm of all.
+    A keyword's level lies halfway between its mean and its median day. Its rhythm is the median
+    of each hour, which ignores bursts, and a rare keyword leans on the rhythm of all.
     """
-    keyword = Window.partitionBy("keyword")
-    weight = F.pow(_DAILY_DECAY, F.max("day").over(keyword) - F.col("day"))
-    recent_mean = F.sum(F.col("weight") * F.col("mentions")) / F.sum("weight")
+    levels = (
+        history.groupBy("keyword", "day")
+        .agg(F.sum("mentions").alias("mentions"))
+        .groupBy("keyword")
+        .agg(((F.avg("mentions") + F.median("mentions")) / 2).alias("level"))
+    )
     hours = (
-        history.withColumn("weight", weight)
-        .groupBy("keyword", F.pmod("hour", F.lit(HOURS_PER_DAY)).alias("clock_hour"))
-        .agg(
-            ((F.avg("mentions") + recent_mean) / 2).alias("expected"),
-            F.median("mentions").alias("typical"),
-        )
-        .withColumn("of_all_keywords", F.sum("expected").over(Window.partitionBy("clock_hour")))
+        history.groupBy("keyword", F.pmod("hour", F.lit(HOURS_PER_DAY)).alias("clock_hour"))
+        .agg(F.sum("mentions").alias("mentions"), F.median("mentions").alias("typical"))
+        .withColumn("of_all_keywords", F.sum("mentions").over(Window.partitionBy("clock_hour")))
     )
-    shared_rhythm = F.col("of_all_keywords") / F.sum("of_all_keywords").over(keyword)
+    whole_day = Window.partitionBy("keyword")
+    shared_rhythm = F.col("of_all_keywords") / F.sum("of_all_keywords").over(whole_day)
     rhythm = (F.col("typical") + _SHARED_RHYTHM_WEIGHT * shared_rhythm) / (
-        F.sum("typical").over(keyword) + _SHARED_RHYTHM_WEIGHT
+        F.sum("typical").over(whole_day) + _SHARED_RHYTHM_WEIGHT
+    )
+    mean = F.col("mean")
+    forecast = F.greatest(mean - _SKEW_ALLOWANCE, _LEAST_SHARE * mean)
+    return (
+        hours.join(levels, "keyword")
+        .withColumn("mean", F.col("level") * rhythm)
+        .select("keyword", "clock_hour", forecast.alias("forecast"))
     )
-    level = F.sum("expected").over(keyword)
-    return hours.select("keyword", "clock_hour", (level * rhythm).alias("forecast"))
 
 
 def backtest_latest_day(mentions: DataFrame, keywords: Sequence[str]) -> DataFrame:

@@ -44,7 +44,12 @@ def cluster_repositories(mentions: DataFrame, keywords: Sequence[str], clusters:
     # Many repositories have the same mix, so each mix is one weighted point.
     weighted = points.groupBy("mix").count().withColumn("features", array_to_vector("mix"))
     learner = KMeans(
-        k=clusters, maxIter=_MAX_ITERATIONS, seed=_SEED, weightCol="count", predictionCol="cluster_id"
+        k=clusters,
+        weightCol="count",
+        predictionCol="cluster_id",
+        maxIter=_MAX_ITERATIONS,
+        seed=_SEED,
+        solver="row",  # The block solver fails when there are fewer points than clusters.
     )
     assigned = learner.fit(weighted).transform(points)
 

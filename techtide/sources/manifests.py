@@ -1,0 +1,33 @@
+"""Numbered JSON files that say which data files make up a table. The newest one counts."""
+
+import json
+
+from pyspark.sql import SparkSession
+
+from techtide.sources.folders import Folder
+
+
+class Manifests:
+    """The manifests of the table or tables at ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, f"{path}/commits")
+
+    def newest(self) -> tuple[int, dict]:
+        """The highest version and its content; 0 and nothing before the first."""
+        names = [name for name in self._folder.names() if name.endswith(".json")]
+        if not names:
+            return 0, {}
+        return int(names[-1].removesuffix(".json")), json.loads(self._folder.read_text(names[-1]))
+
+    def publish(self, version: int, content: dict) -> None:
+        """Add a version. Raises ``FileExistsError`` if another writer was first."""
+        self._folder.publish_text(_file_name(version), json.dumps(content))
+
+    def discard(self, version: int) -> None:
+        """Remove a version, provided that this object published it."""
+        self._folder.discard(_file_name(version))
+
+
+def _file_name(version: int) -> str:
+    return f"{version:012d}.json"

@@ -5,17 +5,20 @@ of each table and the inputs that are already in them. Readers follow the newest
 never meet a half-written part or a mix of two commits. A group has one writer at a time.
 """
 
-import json
 from collections import deque
-from collections.abc import Callable, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from techtide.sources.folders import Folder
+from techtide.sources.manifests import Manifests
 
 Fold = Callable[[DataFrame], DataFrame]
 
+# The format of the parts, as the options that Spark's reader and writer share.
+PARQUET = {"format": "parquet"}
+
 # This many parts of one generation are merged into one part of the next, so a table keeps few
 # files and a row is rewritten only a logarithmic number of times.
 PARTS_PER_GENERATION = 8
@@ -24,120 +27,80 @@ PARTS_PER_GENERATION = 8
 RETAINED_COMMITS = 120
 
 
-@dataclass(frozen=True)
-class FileFormat:
-    """A Spark file format, with the options that writer and reader share."""
-
-    name: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
-
-
-PARQUET = FileFormat()
-
-
-@dataclass
-class _Manifest:
-    version: int = 0
-    parts: dict[str, dict[str, int]] = field(default_factory=dict)  # table: {part: generation}
-    applied: dict[str, int] = field(default_factory=dict)  # source: its latest sequence number
-
-    @property
-    def file_name(self) -> str:
-        return f"{self.version:012d}.json"
-
-
-class TableGroup:
-    """The tables in one folder. A table that was never written reads as empty."""
+class _Storage:
+    """The files of a table group."""
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schemas: Mapping[str, str],
-        file_format: FileFormat = PARQUET,
-        retained_commits: int = RETAINED_COMMITS,
+        file_format: Mapping[str, str],
     ):
-        self.spark = spark
-        self.path = path.rstrip("/")
+        self.manifests = Manifests(spark, path)
+        self._spark = spark
         self._schemas = schemas
         self._format = file_format
-        self._parts = Folder(spark, f"{self.path}/data")
-        self._manifests = Folder(spark, f"{self.path}/commits")
-        self._retained_commits = retained_commits
-        self._superseded: deque[tuple[str, list[str]]] = deque()
+        self._data = Folder(spark, f"{path}/data")
+        self._superseded: deque[tuple[int, list[str]]] = deque()
+
+    def read(self, table: str, parts: Iterable[str]) -> DataFrame:
+        paths = [f"{self._data.path}/{part}" for part in parts]
+        rows = self._spark.read.load(paths, schema=self._schemas[table], **self._format)
+        # The limit tells the optimizer that a table without parts is empty.
+        return rows if paths else rows.limit(0)
+
+    def write(self, table: str, rows: DataFrame) -> str:
+        part = self._data.new_name(table)
+        columns = StructType.fromDDL(self._schemas[table]).names
+        rows.selectExpr(*columns).write.save(f"{self._data.path}/{part}", **self._format)
+        return part
 
-    def snapshot(self) -> "Snapshot":
-        """All tables as of the newest commit."""
-        return Snapshot(self, self._newest_manifest())
+    def discard(self, part: str) -> None:
+        self._data.discard(part)
 
-    def read(self, table: str) -> DataFrame:
-        """One table as of the newest commit."""
-        return self.snapshot().read(table)
+    def retire(self, version: int, parts: list[str]) -> None:
+        """Note what a commit has replaced, and remove what was replaced long enough ago.
 
-    def begin(self) -> "Change":
-        """Start a change, which nobody sees until it is committed."""
-        return Change(self, self._newest_manifest())
-
-    def _newest_manifest(self) -> _Manifest:
-        names = [name for name in self._manifests.names() if name.endswith(".json")]
-        if not names:
-            return _Manifest()
-        return _Manifest(**json.loads(self._manifests.read_text(names[-1])))
-
-    def _read_parts(self, table: str, parts: list[str]) -> DataFrame:
-        reader = self.spark.read.format(self._format.name).options(**self._format.options)
-        paths = [f"{self._parts.path}/{part}" for part in parts]
-        rows = reader.schema(self._schemas[table]).load(paths)
-        return rows if parts else rows.limit(0)
-
-    def _write_part(self, table: str, rows: DataFrame) -> str:
-        part = self._parts.new_name(table)
-        writer = rows.select(self._read_parts(table, []).columns).write.format(self._format.name)
-        writer.options(**self._format.options).save(f"{self._parts.path}/{part}")
-        return part
-
-    def _publish(self, manifest: _Manifest, replaced_parts: list[str]) -> None:
-        previous = manifest.file_name
-        manifest.version += 1
-        self._manifests.publish_text(manifest.file_name, json.dumps(asdict(manifest)))
-        self._superseded.append((previous, replaced_parts))
-        if len(self._superseded) > self._retained_commits:
-            old_manifest, old_parts = self._superseded.popleft()
-            self._manifests.discard(old_manifest)
+        Only files that this same object wrote are ever removed.
+        """
+        self._superseded.append((version, parts))
+        if len(self._superseded) > RETAINED_COMMITS:
+            old_version, old_parts = self._superseded.popleft()
+            self.manifests.discard(old_version)
             for part in old_parts:
-                self._parts.discard(part)
+                self.discard(part)
 
 
 class Snapshot:
-    """A consistent view of a table group."""
+    """A consistent view of a table group. Its ``version`` counts the commits that it includes."""
 
-    def __init__(self, group: TableGroup, manifest: _Manifest):
-        self._group = group
-        self._manifest = manifest
-
-    @property
-    def version(self) -> int:
-        """How many commits the view includes."""
-        return self._manifest.version
+    def __init__(self, storage: _Storage):
+        self.version, manifest = storage.manifests.newest()
+        self._storage = storage
+        # For each table, its parts with their generations.
+        self._parts: dict[str, dict[str, int]] = manifest.get("parts", {})
+        # For each source of input, the latest sequence number that has been committed.
+        self._applied: dict[str, int] = manifest.get("applied", {})
 
     def read(self, table: str) -> DataFrame:
         """The rows of all parts of a table."""
-        return self._group._read_parts(table, list(self._manifest.parts.get(table, {})))
+        return self._storage.read(table, self._parts.get(table, {}))
 
     def sources(self) -> list[str]:
         """The names of the inputs that have been committed."""
-        return list(self._manifest.applied)
+        return list(self._applied)
 
     def has_applied(self, source: str, sequence: int = 0) -> bool:
         """Whether this input, or a later one from the same source, has been committed."""
-        return self._manifest.applied.get(source, -1) >= sequence
+        return self._applied.get(source, -1) >= sequence
 
 
 class Change(Snapshot):
     """Writes that become visible together. Its own reads include them already."""
 
-    def __init__(self, group: TableGroup, manifest: _Manifest):
-        super().__init__(group, manifest)
+    def __init__(self, storage: _Storage):
+        super().__init__(storage)
         self._replaced: list[str] = []
         self._has_writes = False
 
@@ -147,10 +110,10 @@ class Change(Snapshot):
         ``fold`` shrinks the rows of parts that get merged, for example by summing per key. It
         must give readers the same answer however often and on whichever parts it has run.
         """
-        part = self._group._write_part(table, rows)
-        stored = self._group._read_parts(table, [part])
+        part = self._storage.write(table, rows)
+        stored = self._storage.read(table, [part])
         if stored.isEmpty():
-            self._group._parts.discard(part)
+            self._storage.discard(part)
             return None
         self._swap(table, [], part, generation=0)
         self._merge_full_generations(table, fold)
@@ -158,8 +121,8 @@ class Change(Snapshot):
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of a table. Returns them as stored."""
-        part = self._group._write_part(table, rows)
-        old_parts = self._manifest.parts.get(table, {})
+        part = self._storage.write(table, rows)
+        old_parts = self._parts.get(table, {})
         self._swap(table, list(old_parts), part, max(old_parts.values(), default=0))
         return self.read(table)
 
@@ -168,11 +131,13 @@ class Change(Snapshot):
         if not self._has_writes:
             return
         if source is not None:
-            self._manifest.applied[source] = sequence
-        self._group._publish(self._manifest, self._replaced)
+            self._applied[source] = sequence
+        manifest = {"parts": self._parts, "applied": self._applied}
+        self._storage.manifests.publish(self.version + 1, manifest)
+        self._storage.retire(self.version, self._replaced)
 
     def _swap(self, table: str, old_parts: list[str], new_part: str, generation: int) -> None:
-        parts = self._manifest.parts.setdefault(table, {})
+        parts = self._parts.setdefault(table, {})
         for part in old_parts:
             del parts[part]
         parts[new_part] = generation
@@ -180,10 +145,37 @@ class Change(Snapshot):
         self._has_writes = True
 
     def _merge_full_generations(self, table: str, fold: Fold | None, generation: int = 0) -> None:
-        peers = [part for part, own in self._manifest.parts[table].items() if own == generation]
+        peers = [part for part, own in self._parts[table].items() if own == generation]
         if len(peers) < PARTS_PER_GENERATION:
             return
-        rows = self._group._read_parts(table, peers)
+        rows = self._storage.read(table, peers)
         merged = fold(rows) if fold else rows.hint("rebalance")
-        self._swap(table, peers, self._group._write_part(table, merged), generation + 1)
+        self._swap(table, peers, self._storage.write(table, merged), generation + 1)
         self._merge_full_generations(table, fold, generation + 1)
+
+
+class TableGroup:
+    """The tables in one folder. A table that was never written reads as empty."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schemas: Mapping[str, str],
+        file_format: Mapping[str, str] = PARQUET,
+    ):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self._storage = _Storage(spark, self.path, schemas, file_format)
+
+    def snapshot(self) -> Snapshot:
+        """All tables as of the newest commit."""
+        return Snapshot(self._storage)
+
+    def read(self, table: str) -> DataFrame:
+        """One table as of the newest commit."""
+        return self.snapshot().read(table)
+
+    def begin(self) -> Change:
+        """Start a change, which nobody sees until it is committed."""
+        return Change(self._storage)

@@ -1,6 +1,6 @@
 """Stream jobs that count mentions in event-time windows. Each is started on a mention stream."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,27 +16,28 @@ from techtide.operators.windows import (
     list_repositories,
 )
 from techtide.serving.window_log import WindowLog
-from techtide.sources.table_group import PARQUET, Change, FileFormat, TableGroup
+from techtide.sources.table_group import PARQUET, Change, TableGroup
 from techtide.streaming.job import StreamJob
 
 COMMITS_PER_COMPACTION = 6
 
-# CSV that gives back every text as it was: padding, quotes, line breaks and empty strings.
-LOSSLESS_CSV = FileFormat(
-    "csv",
-    {
-        "header": "true",
-        "multiLine": "true",
-        "lineSep": "\n",
-        "quoteAll": "true",
-        "escape": '"',
-        "nullValue": "\\N",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-        "timeZone": "UTC",
-    },
-)
+# CSV that keeps padding, quotes, line breaks and empty strings.
+_CSV = {
+    "format": "csv",
+    "header": "true",
+    "multiLine": "true",
+    "lineSep": "\n",
+    "quoteAll": "true",
+    "escape": '"',
+    "nullValue": r"\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timeZone": "UTC",
+}
+
+# What quoting cannot protect: a backslash could spell the null marker, and the parser drops NUL.
+_CSV_ESCAPES = [("\\", r"\5c"), ("\0", r"\00")]
 
 _COUNTS = "window_start TIMESTAMP, window_end TIMESTAMP, matched_keyword STRING, event_count BIGINT"
 
@@ -83,7 +84,7 @@ class WindowCounts(LoggedCounts):
         path: str,
         windowing: Windowing = MINUTE_WINDOWS,
         keys: Sequence[str] = BY_KEYWORD,
-        file_format: FileFormat = PARQUET,
+        file_format: Mapping[str, str] = PARQUET,
     ):
         log = WindowLog(keys)
         super().__init__(TableGroup(spark, path, log.schemas, file_format), log, windowing)
@@ -96,13 +97,20 @@ class CsvFallback(WindowCounts):
     """
 
     def __init__(self, spark: SparkSession, path: str, windowing: Windowing = MINUTE_WINDOWS):
-        super().__init__(spark, path, windowing, BY_KEYWORD_AND_REPO, LOSSLESS_CSV)
+        super().__init__(spark, path, windowing, BY_KEYWORD_AND_REPO, _CSV)
+
+    def transform(self, mentions: DataFrame) -> DataFrame:
+        name = F.col("repo_name")
+        for character, escape in _CSV_ESCAPES:
+            name = F.replace(name, F.lit(character), F.lit(escape))
+        return super().transform(mentions).withColumn("repo_name", name)
 
     def read(self) -> DataFrame:
         """The current count and repository list of every window and keyword."""
-        # No name is null, so one that reads as null is spelled like the marker for null.
-        counts = super().read().fillna(LOSSLESS_CSV.options["nullValue"], ["repo_name"])
-        return list_repositories(counts)
+        name = F.col("repo_name")
+        for character, escape in reversed(_CSV_ESCAPES):
+            name = F.replace(name, F.lit(escape), F.lit(character))
+        return list_repositories(super().read().withColumn("repo_name", name))
 
 
 class ClosedWindows(StreamJob):

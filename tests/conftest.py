@@ -58,9 +58,12 @@ def set_conf(spark):
     previous = {}
 
     def change(name: str, value: object) -> None:
-        previous.setdefault(name, spark.conf.get(name))
+        previous.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, str(value))
 
     yield change
     for name, value in previous.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
