@@ -27,13 +27,15 @@ from techtide.session import open_session
 from techtide.sources.json_files import read_feed_archive
 from techtide.sources.tables import keyword_list
 from techtide.sources.topics import open_topic
+from techtide.streaming.closed_windows import ClosedWindows
 from techtide.streaming.collector import Collector
+from techtide.streaming.csv_fallback import CsvFallback
 from techtide.streaming.distinct_events import DistinctEvents
 from techtide.streaming.first_use import FirstUseAlerts
 from techtide.streaming.job import StreamJob
+from techtide.streaming.leaderboard import Leaderboard
 from techtide.streaming.mention_job import MentionJob
 from techtide.streaming.repositories import RepoSessions, StarsAfterPush, TrendingRepositories
-from techtide.streaming.windows import ClosedWindows, CsvFallback, Leaderboard
 
 Command = Callable[[SparkSession, Namespace], None]
 

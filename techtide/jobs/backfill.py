@@ -7,9 +7,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from techtide.functions.times import utc_day
+from techtide.functions.times import parse_time, utc_day
 from techtide.operators.ingest import admit, first_copies, normalize
-from techtide.operators.mentions import explode_mentions, valid_events, with_event_keywords
+from techtide.operators.mentions import explode_mentions, with_event_keywords
 from techtide.sources.folders import Folder
 from techtide.sources.manifests import Manifests
 
@@ -21,17 +21,23 @@ _COLUMNS = ["event_id", "matched_keyword", "event_day", "event_time", "repo_name
 _DAY_FOLDER = "event_day="
 
 
-def archived_mentions(polled: DataFrame, keywords: Sequence[str]) -> DataFrame:
-    """The mentions in the first admitted copy of each archived event.
+def archived_mentions(
+    polled: DataFrame, keywords: Sequence[str], first_day: date, last_day: date
+) -> DataFrame:
+    """The mentions on a range of days, in the first admitted copy of each archived event.
 
-    Texts are searched before the copies are compared, so the shuffle carries no text.
+    Texts are searched before the copies are compared, so the shuffle carries no text. A copy from
+    another day is not searched at all, but still takes part, since it may be the first.
     """
-    searched = with_event_keywords(normalize(admit(polled)), keywords)
-    return (
-        explode_mentions(valid_events(first_copies(searched)))
-        .withColumns({"matched_keyword": F.col("keyword"), "event_day": utc_day("event_time")})
-        .select(_COLUMNS)
+    in_range = F.col("event_day").between(first_day.isoformat(), last_day.isoformat())
+    copies = (
+        normalize(admit(polled))
+        .withColumn("event_time", parse_time("created_at"))
+        .withColumn("event_day", utc_day("event_time"))
+        .withColumn("text_content", F.when(in_range, F.col("text_content")))
     )
+    mentions = explode_mentions(first_copies(with_event_keywords(copies, keywords)))
+    return mentions.withColumnRenamed("keyword", "matched_keyword").select(_COLUMNS)
 
 
 def backfill_mentions(
@@ -50,7 +56,7 @@ def backfill_mentions(
     spark, run = polled.sparkSession, uuid4().hex
     first, last = first_day.isoformat(), last_day.isoformat()
     folder = Folder(spark, f"{table_path}/data/run={run}")
-    mentions = archived_mentions(polled, keywords).where(F.col("event_day").between(first, last))
+    mentions = archived_mentions(polled, keywords, first_day, last_day)
     mentions.hint("rebalance", "event_day").write.partitionBy("event_day").parquet(folder.path)
 
     manifests = Manifests(spark, table_path)

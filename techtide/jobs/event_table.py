@@ -3,32 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from techtide.operators.duplicates import earliest_copies, merge_messages
+from techtide.operators.duplicates import earliest_copies, first_messages
 from techtide.schemas import EVENT
+from techtide.sources.scratch import materialize, temporary_folder
 from techtide.sources.table_group import TableGroup
 
 _SCHEMAS = {
-    "events": f"{EVENT}, origin STRING, topic_copies BIGINT",
+    "events": f"{EVENT}, origin STRING",
+    "copies": "event_id STRING, topic_copies BIGINT",
     "offsets": "msg_partition BIGINT, merged_offset BIGINT",
 }
 
 
 class EventTable:
-    """The table in one folder, together with how far it has read each topic partition."""
+    """The table in one folder, together with how far it has read each topic partition.
+
+    An event's fields never change, and its copy count is kept apart from them. So a merge reads
+    only the stored ids and rewrites none of the texts.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._tables = TableGroup(spark, path, _SCHEMAS)
 
     def start_from(self, events: DataFrame) -> None:
-        """Fill a new table with the earliest copy of each id. An existing table is left as it is."""
+        """Fill a new table with the earliest copy of each id. An existing one is left as it is."""
         change = self._tables.begin()
         if change.version == 0:
-            marks = {"origin": F.lit("stored"), "topic_copies": F.lit(0).cast("long")}
-            change.replace("events", earliest_copies(events).withColumns(marks))
+            change.replace("events", earliest_copies(events).withColumn("origin", F.lit("stored")))
             change.commit()
 
     def merge(self, messages: DataFrame) -> None:
-        """Insert new ids and count the copies of all ids.
+        """Insert new ids from their first message, and raise the copy count of every id.
 
         The offsets reached are committed with the rows, and messages up to them are skipped. So
         a delivery may be repeated or overlap the one before, but must not leave earlier offsets
@@ -38,14 +43,23 @@ class EventTable:
         offsets = change.read("offsets")
         is_merged = F.coalesce(F.col("msg_offset") <= F.col("merged_offset"), F.lit(False))
         unmerged = messages.join(offsets, "msg_partition", "left").where(~is_merged)
-        reached = offsets.union(messages.select("msg_partition", "msg_offset"))
-        change.replace("events", merge_messages(change.read("events"), unmerged))
-        change.replace(
-            "offsets",
-            reached.groupBy("msg_partition").agg(F.max("merged_offset").alias("merged_offset")),
-        )
+        with temporary_folder(self._tables.spark, "merge") as folder:
+            arrivals = materialize(first_messages(unmerged), folder)
+            if change.append("copies", arrivals, fold=_sum_copies) is None:
+                return
+            new = arrivals.join(change.read("events"), "event_id", "anti")
+            change.append("events", new.withColumn("origin", F.lit("inserted")))
+        seen = offsets.union(messages.select("msg_partition", "msg_offset"))
+        reached = seen.groupBy("msg_partition").agg(F.max("merged_offset").alias("merged_offset"))
+        change.replace("offsets", reached)
         change.commit()
 
     def read(self) -> DataFrame:
         """The events, each with its ``origin`` and its number of ``topic_copies``."""
-        return self._tables.read("events")
+        snapshot = self._tables.snapshot()
+        copies = _sum_copies(snapshot.read("copies"))
+        return snapshot.read("events").join(copies, "event_id", "left").fillna({"topic_copies": 0})
+
+
+def _sum_copies(copies: DataFrame) -> DataFrame:
+    return copies.groupBy("event_id").agg(F.sum("topic_copies").alias("topic_copies"))

@@ -47,26 +47,14 @@ def deduplicate(events: DataFrame) -> DataFrame:
     )
 
 
-def merge_messages(stored: DataFrame, messages: DataFrame) -> DataFrame:
-    """Upsert messages into events that have an ``origin`` and a count of ``topic_copies``.
-
-    A stored id keeps its fields; a new id takes those of its first message.
-    """
-    arrivals = (
+def first_messages(messages: DataFrame) -> DataFrame:
+    """The event in the first message of each id, with the number of its ``topic_copies``."""
+    return (
         _identified(decode(messages))
         .groupBy("event_id")
         .agg(
-            F.min_by(F.struct(*_DETAILS), F.struct(*MESSAGE_ORDER)).alias("first_message"),
-            F.count("*").alias("new_copies"),
-        )
-    )
-    is_stored = F.col("origin").isNotNull()
-    return (
-        stored.join(arrivals, "event_id", "full")
-        .withColumn("copy", F.when(is_stored, F.struct(*_DETAILS)).otherwise(F.col("first_message")))
-        .select(
-            *_copy_fields(),
-            F.coalesce("origin", F.lit("inserted")).alias("origin"),
-            (or_zero("topic_copies") + or_zero("new_copies")).alias("topic_copies"),
+            F.min_by(F.struct(*_DETAILS), F.struct(*MESSAGE_ORDER)).alias("copy"),
+            F.count("*").alias("topic_copies"),
         )
+        .select(*_copy_fields(), "topic_copies")
     )

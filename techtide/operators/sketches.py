@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from techtide.functions.columns import computed_once, null_if_empty
 from techtide.functions.times import elapsed, parse_time, utc_day
 from techtide.operators.mentions import each_keyword
 from techtide.settings import LATENESS, SECOND
+from techtide.sources.scratch import materialize
 
 # 2 ** 14 entries per distinct-count sketch give a standard error of about 0.8%.
 _LOG_SKETCH_SIZE = 14
@@ -21,13 +22,29 @@ _TRACKED_REPOSITORIES = 10_000
 _QUANTILE_ACCURACY = 2000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+_TASKS_PER_GROUP = 1000
+
+
+def _task_group() -> Column:
+    """Every task makes its own sketches. Merging them in groups first spares the final task."""
+    return F.floor(F.spark_partition_id() / _TASKS_PER_GROUP).alias("task_group")
+
 
 def daily_summaries(mentions: DataFrame) -> DataFrame:
     """Per keyword and day: its mentions, and HyperLogLog sketches of repositories and accounts."""
-    return mentions.groupBy("keyword", utc_day("event_time").alias("event_day")).agg(
-        F.count("*").alias("mentions"),
-        F.hll_sketch_agg(null_if_empty("repo_name"), _LOG_SKETCH_SIZE).alias("repos"),
-        F.hll_sketch_agg(null_if_empty("actor_login"), _LOG_SKETCH_SIZE).alias("accounts"),
+    return (
+        mentions.groupBy("keyword", utc_day("event_time").alias("event_day"), _task_group())
+        .agg(
+            F.count("*").alias("mentions"),
+            F.hll_sketch_agg(null_if_empty("repo_name"), _LOG_SKETCH_SIZE).alias("repos"),
+            F.hll_sketch_agg(null_if_empty("actor_login"), _LOG_SKETCH_SIZE).alias("accounts"),
+        )
+        .groupBy("keyword", "event_day")
+        .agg(
+            F.sum("mentions").alias("mentions"),
+            F.hll_union_agg("repos").alias("repos"),
+            F.hll_union_agg("accounts").alias("accounts"),
+        )
     )
 
 
@@ -52,13 +69,16 @@ def heavy_repositories(mentions: DataFrame, min_share: float = 0.005) -> DataFra
 
     The sketch never underestimates a repository that it tracks, so none of them is missed.
     """
-    most_possible = F.lit(ceil(2 / min_share))
-    sketch = F.call_function(
-        "approx_top_k", F.col("repo_name"), most_possible, F.lit(_TRACKED_REPOSITORIES)
-    )
+    counters, most_possible = F.lit(_TRACKED_REPOSITORIES), F.lit(ceil(2 / min_share))
+    sketch = F.call_function("approx_top_k_accumulate", "repo_name", counters)
+    merged = F.call_function("approx_top_k_combine", "sketch", counters)
+    leaders = F.call_function("approx_top_k_estimate", "sketch", most_possible)
     return (
-        mentions.agg(sketch.alias("leaders"), F.count("*").alias("total_mentions"))
-        .select(F.inline("leaders").alias("repo_name", "estimated_mentions"), "total_mentions")
+        mentions.groupBy(_task_group())
+        .agg(sketch.alias("sketch"), F.count("*").alias("mentions"))
+        .groupBy(F.lit("all").alias("scope"))  # Unlike a global aggregate, this allows no input.
+        .agg(merged.alias("sketch"), F.sum("mentions").alias("total_mentions"))
+        .select(F.inline(leaders).alias("repo_name", "estimated_mentions"), "total_mentions")
         .where(F.col("estimated_mentions") / F.col("total_mentions") >= min_share)
     )
 
@@ -86,10 +106,12 @@ def audience_overlap(mentions: DataFrame, keywords: Sequence[str]) -> DataFrame:
 
     The data is reduced to one sketch per keyword, and pairs are formed of those alone.
     """
-    audiences = (
+    audiences = materialize(
         mentions.where(F.col("actor_login") != "")
-        .groupBy("keyword")
+        .groupBy("keyword", _task_group())
         .agg(F.theta_sketch_agg("actor_login", _LOG_SKETCH_SIZE).alias("audience"))
+        .groupBy("keyword")
+        .agg(F.theta_union_agg("audience", _LOG_SKETCH_SIZE).alias("audience"))
     )
     either = F.theta_sketch_estimate(F.theta_union("audience_a", "audience", _LOG_SKETCH_SIZE))
     both = F.theta_sketch_estimate(F.theta_intersection("audience_a", "audience"))

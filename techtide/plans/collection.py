@@ -10,10 +10,11 @@ from techtide.operators import audits
 from techtide.operators.duplicates import deduplicate
 from techtide.operators.ingest import admit, normalize
 from techtide.operators.messages import decode, encode
+from techtide.plans.inputs import stored_events
 from techtide.schemas import EVENT_FIELDS
 from techtide.settings import DAY, HOUR, MINUTE
 from techtide.sources.scratch import scratch_folder
-from techtide.sources.tables import read_table, table_path
+from techtide.sources.tables import read_table, spread, table_path
 from techtide.sources.topics import FolderTopic
 from techtide.streaming.collector import Collector
 from techtide.streaming.replay import deliver, split_by_time
@@ -74,7 +75,7 @@ def admission_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all stored events, and show the keys and values that the topic then holds."""
     topic = FolderTopic(scratch_folder(spark, "topic"))
-    topic.publish(encode(read_table(spark, data_dir, "event_records")))
+    topic.publish(encode(stored_events(spark, data_dir)))
     key, value = F.col("msg_key").cast("string"), F.col("msg_value").cast("string")
     event_id = F.from_json(value, "event_id STRING")["event_id"]
     return topic.read(spark).select(event_id.alias("event_id"), key, value)
@@ -82,7 +83,7 @@ def encode_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every message into the event table or the quarantine, and list both."""
-    messages = read_table(spark, data_dir, "topic_messages")
+    messages = spread(read_table(spark, data_dir, "topic_messages"))
     decoded = sort_out_messages(messages, scratch_folder(spark, "decoded"))
     return decoded.select("msg_partition", "msg_offset", "status", *EVENT_FIELDS)
 

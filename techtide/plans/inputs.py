@@ -8,7 +8,7 @@ from techtide.sources.tables import read_keywords, read_table, spread
 
 
 def stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored flat events, shared out for text search."""
+    """The stored flat events, shared out for costly work per row."""
     return spread(read_table(spark, data_dir, "event_records"))
 
 

@@ -19,7 +19,7 @@ from techtide.serving.window_log import WindowLog
 from techtide.settings import LATENESS
 from techtide.sources.scratch import scratch_folder
 from techtide.sources.table_group import TableGroup
-from techtide.sources.tables import read_keywords, read_table, spread, stream_table, table_path
+from techtide.sources.tables import read_keywords, read_table, spread, table_path
 from techtide.sources.topics import FolderTopic
 from techtide.streaming.mention_job import MentionJob
 from techtide.streaming.replay import backlog, crash_after_batch
@@ -29,7 +29,7 @@ def mention_stream_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stream job over the topic's backlog, and return the scores that it stored."""
     store = ServingStore(spark, scratch_folder(spark, "store"))
     job = MentionJob(store, read_keywords(spark, data_dir))
-    job.catch_up(stream_table(spark, data_dir, "topic_messages"))
+    job.catch_up(backlog(spark, data_dir, "topic_messages"))
     return store.metrics().scores
 
 
@@ -52,7 +52,7 @@ def live_topic_to_live_store(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(scratch_folder(spark, "topic"))
     server = FileKeyValueStore(spark, scratch_folder(spark, "key-value"))
     store = ServingStore(spark, scratch_folder(spark, "store"))
-    topic.publish(read_table(spark, data_dir, "topic_messages"))
+    topic.publish(spread(read_table(spark, data_dir, "topic_messages")))
     job = MentionJob(store, read_keywords(spark, data_dir), mirror=server)
     job.catch_up(topic.subscribe(spark))
     return server.read().scores

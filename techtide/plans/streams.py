@@ -16,11 +16,14 @@ from techtide.operators.windows import Windowing
 from techtide.settings import MINUTE
 from techtide.sources.scratch import scratch_folder
 from techtide.sources.tables import read_keywords, read_table
+from techtide.streaming.closed_windows import ClosedWindows
+from techtide.streaming.csv_fallback import CsvFallback
 from techtide.streaming.distinct_events import DistinctEvents
 from techtide.streaming.first_use import FirstUseAlerts
+from techtide.streaming.leaderboard import Leaderboard
 from techtide.streaming.replay import backlog, deliver, split, split_by_time
 from techtide.streaming.repositories import RepoSessions, StarsAfterPush, TrendingRepositories
-from techtide.streaming.windows import ClosedWindows, CsvFallback, Leaderboard, WindowCounts
+from techtide.streaming.windows import WindowCounts
 
 REPLAY_BATCHES = 2
 RESTART_TIME = datetime(2026, 3, 9, tzinfo=UTC)

@@ -19,9 +19,10 @@ Fold = Callable[[DataFrame], DataFrame]
 # The format of the parts, as the options that Spark's reader and writer share.
 PARQUET = {"format": "parquet"}
 
-# This many parts of one generation are merged into one part of the next, so a table keeps few
-# files and a row is rewritten only a logarithmic number of times.
+# This many appended parts are merged into one part of the next generation, so that a table keeps
+# few files. Parts of the last generation stay as they are, which bounds the work of any one merge.
 PARTS_PER_GENERATION = 8
+LAST_GENERATION = 3
 
 # A replaced part stays for this many further commits, for readers that are still at work.
 RETAINED_COMMITS = 120
@@ -122,8 +123,7 @@ class Change(Snapshot):
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of a table. Returns them as stored."""
         part = self._storage.write(table, rows)
-        old_parts = self._parts.get(table, {})
-        self._swap(table, list(old_parts), part, max(old_parts.values(), default=0))
+        self._swap(table, list(self._parts.get(table, {})), part, LAST_GENERATION)
         return self.read(table)
 
     def commit(self, source: str | None = None, sequence: int = 0) -> None:
@@ -146,7 +146,7 @@ class Change(Snapshot):
 
     def _merge_full_generations(self, table: str, fold: Fold | None, generation: int = 0) -> None:
         peers = [part for part, own in self._parts[table].items() if own == generation]
-        if len(peers) < PARTS_PER_GENERATION:
+        if generation == LAST_GENERATION or len(peers) < PARTS_PER_GENERATION:
             return
         rows = self._storage.read(table, peers)
         merged = fold(rows) if fold else rows.hint("rebalance")

@@ -19,10 +19,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def leaves_cores_idle(table: DataFrame) -> bool:
+    """Whether a stored table has so few splits that half of the cores or more get none."""
+    return 2 * table.rdd.getNumPartitions() <= table.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(table: DataFrame) -> DataFrame:
-    """Share out a table that has too few splits to occupy the cluster; leave a large one alone."""
+    """Share out a small table ahead of costly work per row. A large one is never shuffled."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if 2 * table.rdd.getNumPartitions() <= cores else table
+    return table.repartition(cores) if leaves_cores_idle(table) else table
 
 
 def stream_parquet(

@@ -13,11 +13,11 @@ from techtide.schemas import COLLECTED_EVENT, EVENT_FIELDS
 from techtide.settings import EVENT_TYPES, ID_MEMORY
 from techtide.sources.table_group import Change, TableGroup
 from techtide.sources.topics import Topic
-from techtide.streaming.job import StreamJob
+from techtide.streaming.job import CommittingJob
 from techtide.streaming.state import new_groups
 
 
-class Collector(StreamJob):
+class Collector(CommittingJob):
     """Appends the first admitted copy of each event id to its folder, and to a topic if given.
 
     An id is remembered for at least ``memory`` of polling time after its latest copy, and is

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from techtide.operators.mentions import keywords_and_event
 from techtide.operators.windows import MINUTE_WINDOWS, Windowing
 from techtide.sources.table_group import Change, TableGroup
-from techtide.streaming.job import StreamJob
+from techtide.streaming.job import CommittingJob
 from techtide.streaming.state import new_groups
 
 _SCHEMA = "window_start TIMESTAMP, ai_events BIGINT, distinct_mentions BIGINT"
 
 
-class DistinctEvents(StreamJob):
+class DistinctEvents(CommittingJob):
     """From a stream of matched events, counts per window the distinct events and mentions.
 
     A resent event adds nothing, and an edited copy adds only its new keywords.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from techtide.operators.messages import MESSAGE_ORDER
 from techtide.sources.table_group import Change, TableGroup
-from techtide.streaming.job import StreamJob
+from techtide.streaming.job import CommittingJob
 from techtide.streaming.state import new_groups
 
 _SCHEMA = (
@@ -14,7 +14,7 @@ _SCHEMA = (
 )
 
 
-class FirstUseAlerts(StreamJob):
+class FirstUseAlerts(CommittingJob):
     """Alerts once per repository and keyword, from mentions with their broker time and offset.
 
     The first message to arrive raises the alert, even if a later one tells of an older event.

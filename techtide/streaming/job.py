@@ -1,11 +1,11 @@
-"""What all stream jobs share: every batch is stored exactly once, in one atomic commit."""
+"""What all stream jobs share: they resume where they stopped and store each batch exactly once."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from techtide.functions.times import interval
 from techtide.settings import TRIGGER
@@ -15,20 +15,19 @@ _STREAM_SOURCE = "stream:"
 
 
 class StreamJob(ABC):
-    """A streaming query whose batches are committed to a table group."""
+    """A streaming query that keeps its results, and by default its checkpoint, in one folder."""
 
-    output_mode = "update"
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
 
-    def __init__(self, tables: TableGroup):
-        self.tables = tables
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job."""
-        return stream
+    @abstractmethod
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """The query over ``stream``, with its sink."""
 
     @abstractmethod
-    def store(self, change: Change, rows: DataFrame, batch_id: int) -> None:
-        """Write one batch of the transformed stream. ``rows`` must be read once, in full."""
+    def read(self) -> DataFrame:
+        """The results so far."""
 
     def start(
         self,
@@ -36,41 +35,50 @@ class StreamJob(ABC):
         *,
         trigger: timedelta | None = TRIGGER,
         checkpoint: str | None = None,
-        after_batch: Callable[[int], None] | None = None,
     ) -> StreamingQuery:
-        """Start the job, or resume it from its checkpoint, which by default is in its folder.
-
-        With ``trigger=None`` it works through what is available and stops. ``after_batch`` is
-        called when a batch has been stored, before Spark records it as done.
-        """
-
-        def on_batch(rows: DataFrame, batch_id: int) -> None:
-            self._commit(rows, batch_id)
-            if after_batch is not None:
-                after_batch(batch_id)
-
-        timing = {"availableNow": True} if trigger is None else {"processingTime": interval(trigger)}
-        return (
-            self.transform(stream)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(on_batch)
-            .option("checkpointLocation", checkpoint or f"{self.tables.path}/checkpoint")
-            .trigger(**timing)
-            .start()
-        )
+        """Start or resume the job. With ``trigger=None`` it stops when it has caught up."""
+        writer = self.writer(stream)
+        if trigger is None:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=interval(trigger))
+        return writer.start(checkpointLocation=checkpoint or f"{self.path}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that the stream holds now, and return."""
         self.start(stream, trigger=None).awaitTermination()
 
+
+class CommittingJob(StreamJob):
+    """A job that updates a table group, with one atomic commit per batch.
+
+    Each of the ``listeners`` is called with the id of a batch once that is stored, before Spark
+    records it as done.
+    """
+
+    def __init__(self, tables: TableGroup):
+        super().__init__(tables.spark, tables.path)
+        self.tables = tables
+        self.listeners: list[Callable[[int], None]] = []
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """The streaming part of the job."""
+        return stream
+
+    @abstractmethod
+    def store(self, change: Change, rows: DataFrame, batch_id: int) -> None:
+        """Write one batch of the transformed stream. ``rows`` must be read once, in full."""
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return self.transform(stream).writeStream.outputMode("update").foreachBatch(self._commit)
+
     def _commit(self, rows: DataFrame, batch_id: int) -> None:
-        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        source = _STREAM_SOURCE + query_id
+        source = _STREAM_SOURCE + self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         change = self.tables.begin()
         if any(name.startswith(_STREAM_SOURCE) and name != source for name in change.sources()):
             raise RuntimeError(
-                f"{self.tables.path} was written under another checkpoint. Resume from that one "
-                "or use a new folder; batch numbers and counts would not line up."
+                f"{self.path} was written under another checkpoint. Resume from that one or use "
+                "a new folder; batch numbers and counts would not line up."
             )
         if change.has_applied(source, batch_id):
             # Replayed after a crash: nothing is stored again, but the state must still advance.
@@ -78,3 +86,5 @@ class StreamJob(ABC):
         else:
             self.store(change, rows, batch_id)
             change.commit(source, batch_id)
+        for listener in self.listeners:
+            listener(batch_id)

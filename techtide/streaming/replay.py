@@ -8,8 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from techtide.sources.scratch import scratch_folder, temporary_folder, write_table
-from techtide.sources.tables import read_table, spread, stream_parquet, stream_table
-from techtide.streaming.job import StreamJob
+from techtide.sources.tables import (
+    leaves_cores_idle,
+    read_table,
+    spread,
+    stream_parquet,
+    stream_table,
+)
+from techtide.streaming.job import CommittingJob, StreamJob
 
 
 def backlog(spark: SparkSession, data_dir: str, name: str, batches: int = 1) -> DataFrame:
@@ -18,10 +24,10 @@ def backlog(spark: SparkSession, data_dir: str, name: str, batches: int = 1) ->
     The table is read where it lies, unless it has too few files to be divided.
     """
     table = read_table(spark, data_dir, name)
-    files = len(table.inputFiles())
+    files, cores = len(table.inputFiles()), spark.sparkContext.defaultParallelism
     if files >= batches:
-        return stream_table(spark, data_dir, name, ceil(files / batches))
-    cores = spark.sparkContext.defaultParallelism
+        stream = stream_table(spark, data_dir, name, ceil(files / batches))
+        return stream.repartition(cores) if leaves_cores_idle(table) else stream
     if table.rdd.getNumPartitions() < batches * cores:
         table = table.repartition(batches * cores)
     folder = scratch_folder(spark, name)
@@ -61,15 +67,18 @@ class PlannedCrash(Exception):
     """Ends a stream on purpose during a recovery drill."""
 
 
-def crash_after_batch(job: StreamJob, stream: DataFrame, batch_id: int) -> None:
+def crash_after_batch(job: CommittingJob, stream: DataFrame, batch_id: int) -> None:
     """Run a job until it has stored a batch, and make it fail before it records that progress."""
 
     def crash(stored_batch: int) -> None:
         if stored_batch == batch_id:
             raise PlannedCrash(f"after batch {batch_id}")
 
+    job.listeners.append(crash)
     try:
-        job.start(stream, trigger=None, after_batch=crash).awaitTermination()
+        job.catch_up(stream)
     except StreamingQueryException as failure:
         if PlannedCrash.__name__ not in str(failure):
             raise
+    finally:
+        job.listeners.remove(crash)

@@ -14,10 +14,10 @@ from techtide.operators.joins import join_per_key
 from techtide.operators.sessions import SESSION_GAP, find_sessions, merge_sessions
 from techtide.operators.stars import LOOK_BACK, link_stars, stars_and_pushes
 from techtide.sources.table_group import Change, TableGroup
-from techtide.streaming.job import StreamJob
+from techtide.streaming.job import CommittingJob
 
 
-class RepoSessions(StreamJob):
+class RepoSessions(CommittingJob):
     """Groups a stream of mentions into sessions. A late mention may join two of them."""
 
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = SESSION_GAP):
@@ -39,7 +39,7 @@ class RepoSessions(StreamJob):
         return merge_sessions(sessions, self._gap)
 
 
-class TrendingRepositories(StreamJob):
+class TrendingRepositories(CommittingJob):
     """Scores repositories from a stream of mentions, letting old mentions fade."""
 
     def __init__(self, spark: SparkSession, path: str, half_life: timedelta = HALF_LIFE):
@@ -58,7 +58,7 @@ class TrendingRepositories(StreamJob):
         return merge_fading_scores(scores, self._half_life)
 
 
-class StarsAfterPush(StreamJob):
+class StarsAfterPush(CommittingJob):
     """Links stars to earlier pushes in a stream of searched events, whichever arrives first."""
 
     def __init__(self, spark: SparkSession, path: str, look_back: timedelta = LOOK_BACK):

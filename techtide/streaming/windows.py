@@ -1,52 +1,19 @@
-"""Stream jobs that count mentions in event-time windows. Each is started on a mention stream."""
+"""Running window counts of a stream of mentions."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from techtide.operators.ordering import top_per_group
-from techtide.operators.windows import (
-    BOUNDS,
-    BY_KEYWORD,
-    BY_KEYWORD_AND_REPO,
-    MINUTE_WINDOWS,
-    Windowing,
-    count_windows,
-    list_repositories,
-)
+from techtide.operators.windows import BY_KEYWORD, MINUTE_WINDOWS, Windowing, count_windows
 from techtide.serving.window_log import WindowLog
 from techtide.sources.table_group import PARQUET, Change, TableGroup
-from techtide.streaming.job import StreamJob
+from techtide.streaming.job import CommittingJob
 
 COMMITS_PER_COMPACTION = 6
 
-# CSV that keeps padding, quotes, line breaks and empty strings.
-_CSV = {
-    "format": "csv",
-    "header": "true",
-    "multiLine": "true",
-    "lineSep": "\n",
-    "quoteAll": "true",
-    "escape": '"',
-    "nullValue": r"\N",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timeZone": "UTC",
-}
 
-# What quoting cannot protect: a backslash could spell the null marker, and the parser drops NUL.
-_CSV_ESCAPES = [("\\", r"\5c"), ("\0", r"\00")]
-
-_COUNTS = "window_start TIMESTAMP, window_end TIMESTAMP, matched_keyword STRING, event_count BIGINT"
-
-
-def _with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
-    return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-
-
-class LoggedCounts(StreamJob):
+class LoggedCounts(CommittingJob):
     """Logs the running count of every window that a batch changes, and compacts closed windows."""
 
     def __init__(self, tables: TableGroup, log: WindowLog, windowing: Windowing):
@@ -59,7 +26,7 @@ class LoggedCounts(StreamJob):
 
     def store(self, change: Change, rows: DataFrame, batch_id: int) -> None:
         earlier = change.read("log")
-        counts = self._log.append(change, _with_batch_id(rows, batch_id))
+        counts = self._log.append(change, rows.withColumn("batch_id", F.lit(batch_id).cast("long")))
         if counts is None:
             return
         self.on_growth(change, self._log.increments(earlier, counts), batch_id)
@@ -88,87 +55,3 @@ class WindowCounts(LoggedCounts):
     ):
         log = WindowLog(keys)
         super().__init__(TableGroup(spark, path, log.schemas, file_format), log, windowing)
-
-
-class CsvFallback(WindowCounts):
-    """Window results as CSV, for when no serving store is at hand.
-
-    A window has one line per keyword and repository, so no cell grows with the traffic.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, windowing: Windowing = MINUTE_WINDOWS):
-        super().__init__(spark, path, windowing, BY_KEYWORD_AND_REPO, _CSV)
-
-    def transform(self, mentions: DataFrame) -> DataFrame:
-        name = F.col("repo_name")
-        for character, escape in _CSV_ESCAPES:
-            name = F.replace(name, F.lit(character), F.lit(escape))
-        return super().transform(mentions).withColumn("repo_name", name)
-
-    def read(self) -> DataFrame:
-        """The current count and repository list of every window and keyword."""
-        name = F.col("repo_name")
-        for character, escape in reversed(_CSV_ESCAPES):
-            name = F.replace(name, F.lit(escape), F.lit(character))
-        return list_repositories(super().read().withColumn("repo_name", name))
-
-
-class ClosedWindows(StreamJob):
-    """Appends each window's final counts once, when the lateness limit closes it."""
-
-    output_mode = "append"
-
-    def __init__(self, spark: SparkSession, path: str, windowing: Windowing = MINUTE_WINDOWS):
-        if windowing.lateness is None:
-            raise ValueError("Without a lateness limit no window ever closes.")
-        super().__init__(TableGroup(spark, path, {"closed": f"{_COUNTS}, is_leader BOOLEAN"}))
-        self._windowing = windowing
-
-    def transform(self, mentions: DataFrame) -> DataFrame:
-        return count_windows(mentions, BY_KEYWORD, self._windowing)
-
-    def store(self, change: Change, rows: DataFrame, batch_id: int) -> None:
-        # All keywords of a window close in the same batch.
-        standing = F.struct("event_count", "matched_keyword")
-        is_leader = standing == F.max(standing).over(Window.partitionBy(*BOUNDS))
-        change.append("closed", rows.withColumn("is_leader", is_leader))
-
-    def read(self) -> DataFrame:
-        """The closed windows; ``is_leader`` marks the keyword with most mentions in each."""
-        return self.tables.read("closed")
-
-
-class Leaderboard(StreamJob):
-    """Keeps the leading keywords of every window; a batch replaces the windows it changes."""
-
-    def __init__(self, spark: SparkSession, path: str, windowing: Windowing, size: int = 3):
-        schema = f"{_COUNTS}, place INT, batch_id BIGINT"
-        super().__init__(TableGroup(spark, path, {"leaders": schema}))
-        self._windowing = windowing
-        self._size = size
-
-    def transform(self, mentions: DataFrame) -> DataFrame:
-        return count_windows(mentions, BY_KEYWORD, self._windowing)
-
-    def store(self, change: Change, rows: DataFrame, batch_id: int) -> None:
-        # Counts only rise, so a new leader either led before or has changed in this batch.
-        contenders = (
-            _with_batch_id(rows, batch_id)
-            .unionByName(change.read("leaders"), allowMissingColumns=True)
-            .groupBy(*BOUNDS, "matched_keyword")
-            .agg(F.max("event_count").alias("event_count"), F.max("batch_id").alias("batch_id"))
-            .withColumn("batch_id", F.max("batch_id").over(Window.partitionBy(*BOUNDS)))
-            .where(F.col("batch_id") == batch_id)
-        )
-        leaders = top_per_group(contenders, BOUNDS, ["event_count", "matched_keyword"], self._size)
-        change.append("leaders", leaders, fold=_newest_per_window)
-
-    def read(self) -> DataFrame:
-        """The current leaders of every window."""
-        leaders = _newest_per_window(self.tables.read("leaders"))
-        return leaders.select(*BOUNDS, "place", "matched_keyword", "event_count")
-
-
-def _newest_per_window(rows: DataFrame) -> DataFrame:
-    newest = F.max("batch_id").over(Window.partitionBy(*BOUNDS))
-    return rows.withColumn("newest", newest).where("batch_id = newest").drop("newest")

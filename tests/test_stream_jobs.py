@@ -12,12 +12,15 @@ from techtide.plans.collection import stream_dedup_bounded_state
 from techtide.schemas import DELIVERED_MESSAGE, FEED_PAGE, POLLED_EVENT
 from techtide.settings import DEFAULT_KEYWORDS, MINUTE, STAR
 from techtide.sources.topics import FolderTopic
+from techtide.streaming.closed_windows import ClosedWindows
 from techtide.streaming.collector import Collector
+from techtide.streaming.csv_fallback import CsvFallback
 from techtide.streaming.distinct_events import DistinctEvents
 from techtide.streaming.first_use import FirstUseAlerts
+from techtide.streaming.leaderboard import Leaderboard
 from techtide.streaming.replay import crash_after_batch
 from techtide.streaming.repositories import RepoSessions, StarsAfterPush, TrendingRepositories
-from techtide.streaming.windows import ClosedWindows, CsvFallback, Leaderboard, WindowCounts
+from techtide.streaming.windows import WindowCounts
 from tests.builders import at, event, feed_event, message, page, polled
 from tests.comparison import rows, run_sql
 from tests.streams import Inbox
@@ -105,7 +108,7 @@ def test_closed_windows_are_appended_once(spark, inbox, output):
     assert job.read().isEmpty()
     job.catch_up(mentions(inbox.add([event(minutes=3)])))
     job.catch_up(mentions(inbox.add([event(text="gpt")])))
-    assert rows(job.read().drop("window_end")) == [(at(0), "gpt", 1, False), (at(0), "llm", 1, True)]
+    assert rows(job.read()) == [(at(0), "gpt", 1, False), (at(0), "llm", 1, True)]
 
 
 def test_impossible_windows_are_refused(spark, output):
