@@ -73,14 +73,17 @@ def additive_scores(batched: DataFrame, windowing: Windowing = MINUTE_WINDOWS) -
     counts = materialize(count_windows(batched, ["batch_id", *BY_KEYWORD_AND_REPO], windowing))
     emission = ["window_start", "matched_keyword", "batch_id"]
     newest_first = Window.partitionBy("window_start", "matched_keyword").orderBy(F.desc("batch_id"))
-    repeats = counts.select(emission).distinct().withColumn("times", F.row_number().over(newest_first))
-    weighted = join_per_key(counts, repeats, emission).withColumnRenamed("matched_keyword", "keyword")
-    return count_three_ways(weighted, weight=F.col("event_count") * F.col("times"))
+    emissions = counts.select(emission).distinct()
+    repeats = emissions.withColumn("times", F.row_number().over(newest_first))
+    return count_three_ways(
+        join_per_key(counts, repeats, emission).withColumnRenamed("matched_keyword", "keyword"),
+        weight=F.col("event_count") * F.col("times"),
+    )
 
 
 def _latest_before(order: str, *partition: str) -> Column:
-    earlier = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return F.max("last_time").over(earlier)
+    in_order = Window.partitionBy(*partition).orderBy(order)
+    return F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
 
 
 def _with_progress(batched: DataFrame, windowing: Windowing) -> DataFrame:
@@ -96,9 +99,8 @@ def _with_progress(batched: DataFrame, windowing: Windowing) -> DataFrame:
         .agg(F.max("last_time").alias("last_time"))
         .select("block", _latest_before("block").alias("before_block"))
     )
-    progress = batches.join(blocks, "block").select(
-        "batch_id", F.greatest("before_block", _latest_before("batch_id", "block")).alias("progress")
-    )
+    latest = F.greatest("before_block", _latest_before("batch_id", "block"))
+    progress = batches.join(blocks, "block").select("batch_id", latest.alias("progress"))
     return join_per_key(counts, progress, "batch_id")
 
 

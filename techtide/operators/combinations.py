@@ -42,7 +42,7 @@ def frequent_stacks(
     stacks = materialize(mentions.groupBy("repo_name").agg(F.collect_set("keyword").alias("items")))
     total = stacks.count()
     needed = max(min_repos, ceil(min_support * total))
-    # FPGrowth rounds support times total up; half a repository less keeps that exact.
+    # FPGrowth takes the ceiling of support times total; half a repository less keeps that exact.
     support = min((needed - 0.5) / max(total, 1), 1.0)
     itemsets = FPGrowth(minSupport=support).fit(stacks).freqItemsets
     return itemsets.where(F.col("freq") >= needed).select(

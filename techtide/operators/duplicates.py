@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from techtide.functions.columns import or_zero
 from techtide.functions.times import parse_time
 from techtide.operators.messages import MESSAGE_ORDER, decode
 from techtide.schemas import EVENT_FIELDS

@@ -25,7 +25,7 @@ class Network(NamedTuple):
 
 
 def find_links(mentions: DataFrame) -> DataFrame:
-    """The names of each ``account`` and ``repository`` that share a mention. Robots are left out."""
+    """Each ``account`` and ``repository`` that share a mention, by name. Robots are left out."""
     login, name = F.col("actor_login"), F.col("repo_name")
     return (
         mentions.where((login != "") & (name != "") & ~login.endswith(ROBOT_SUFFIX))

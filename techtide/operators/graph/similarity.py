@@ -104,7 +104,9 @@ def related_repositories(named_links: DataFrame, size: int = 5) -> DataFrame:
     )
     each_way = F.stack(F.lit(2), "small.name", "large.name", "large.name", "small.name")
     scored = overlaps.select(
-        each_way.alias("repo_name", "related_repo"), "shared_accounts", _jaccard().alias("similarity")
+        each_way.alias("repo_name", "related_repo"),
+        "shared_accounts",
+        _jaccard().alias("similarity"),
     )
     return top_per_group(scored, ["repo_name"], ["similarity", "related_repo"], size).select(
         "repo_name", "place", "related_repo", "shared_accounts", "similarity"

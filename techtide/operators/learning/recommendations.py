@@ -14,7 +14,7 @@ from techtide.operators.uptake import usage_spans
 from techtide.sources.scratch import materialize
 
 # A keyword's general popularity counts like this many users of the keyword it is judged from.
-_POPULARITY_WEIGHT = 20
+_PRIOR_USERS = 20
 
 
 def _chances(stacks: DataFrame, keywords: Sequence[str]) -> DataFrame:
@@ -22,7 +22,7 @@ def _chances(stacks: DataFrame, keywords: Sequence[str]) -> DataFrame:
     both = F.sum(F.array_contains("stack", F.col("keyword")).cast("int") * F.col("repos"))
     all_repos = stacks.agg(F.sum("repos")).scalar()
     popularity = F.max("both").over(Window.partitionBy("keyword")) / all_repos
-    chance = (F.col("both") + _POPULARITY_WEIGHT * popularity) / (F.col("users") + _POPULARITY_WEIGHT)
+    chance = (F.col("both") + _PRIOR_USERS * popularity) / (F.col("users") + _PRIOR_USERS)
     return (
         stacks.withColumn("used", F.explode("stack"))
         .select("*", each_keyword(keywords))
@@ -40,8 +40,9 @@ def recommend(usage: DataFrame, keywords: Sequence[str], size: int = 3) -> DataF
     stack = F.sort_array(F.collect_set("keyword")).alias("stack")
     repos = materialize(usage.groupBy("repo_name").agg(stack))
     stacks = repos.groupBy("stack").agg(F.count("*").alias("repos"))
+    members = stacks.withColumn("used", F.explode("stack"))
     scores = (
-        join_per_key(stacks.withColumn("used", F.explode("stack")), _chances(stacks, keywords), "used")
+        join_per_key(members, _chances(stacks, keywords), "used")
         .where(~F.array_contains("stack", F.col("keyword")))
         .groupBy("stack", "keyword")
         .agg(F.round(F.sum("chance"), 12).alias("score"))

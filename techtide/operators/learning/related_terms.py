@@ -65,9 +65,9 @@ def related_terms(
     unit = join_per_key(vectors, lengths, "word").withColumn("weight", F.expr("weight / length"))
 
     is_keyword = F.col("word").isin(*keywords)
-    targets = unit.where(is_keyword).select("context", "word", "weight")
+    targets = unit.where(is_keyword).selectExpr("context", "word AS keyword", "weight AS target")
     similarities = (
-        join_per_key(unit.where(~is_keyword), targets.toDF("context", "keyword", "target"), "context")
+        join_per_key(unit.where(~is_keyword), targets, "context")
         .groupBy("keyword", F.col("word").alias("term"), "occurrences")
         .agg(F.round(F.sum(F.col("weight") * F.col("target")), 9).alias("similarity"))
     )

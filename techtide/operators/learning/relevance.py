@@ -75,7 +75,9 @@ class RelevanceModel:
         return scored.select(*events.columns, vector_to_array("probability")[1].alias("score"))
 
 
-def train_and_test(reviews: DataFrame, model_path: str, hold_out: timedelta = HOLD_OUT) -> DataFrame:
+def train_and_test(
+    reviews: DataFrame, model_path: str, hold_out: timedelta = HOLD_OUT
+) -> DataFrame:
     """Learn from all but the latest reviews, save the model, and score every review with it."""
     held_out = F.col("reviewed_at") > hold_out_border(reviews, "reviewed_at", hold_out)
     model = RelevanceModel.fit(reviews.where(~held_out))

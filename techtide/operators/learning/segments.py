@@ -34,7 +34,9 @@ def technology_mixes(mentions: DataFrame, keywords: Sequence[str]) -> DataFrame:
     return counts.select("repo_name", "mentions", mix.alias("mix"))
 
 
-def cluster_repositories(mentions: DataFrame, keywords: Sequence[str], clusters: int = 8) -> DataFrame:
+def cluster_repositories(
+    mentions: DataFrame, keywords: Sequence[str], clusters: int = 8
+) -> DataFrame:
     """Each repository's k-means cluster, and its squared ``distance`` to the cluster's mean."""
     mixes = materialize(technology_mixes(mentions, keywords))
     if mixes.isEmpty():

@@ -5,7 +5,7 @@ strings, and with a vocabulary of the usual size it stays inside whole-stage cod
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,12 +61,11 @@ def _holds(column: str, needle: str) -> str:
     return f"contains({column}, {_bytes_literal(needle)})"
 
 
-def _in_a_loop(needles: dict[str, str]) -> Column:
-    def literal_array(texts: Sequence[str], element_type: str) -> Column:
-        return F.expr(f"array({', '.join(map(_bytes_literal, texts))})").cast(f"array<{element_type}>")
+def _array_literal(texts: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(map(_bytes_literal, texts))})")
 
-    spellings = literal_array(list(needles.values()), "binary")
-    return F.filter(
-        literal_array(list(needles), "string"),
-        lambda _, index: F.contains("_cleaned", spellings[index]),
-    )
+
+def _in_a_loop(needles: dict[str, str]) -> Column:
+    keywords = _array_literal(needles).cast("array<string>")
+    spellings = _array_literal(needles.values()).cast("array<binary>")
+    return F.filter(keywords, lambda _, index: F.contains("_cleaned", spellings[index]))

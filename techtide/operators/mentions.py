@@ -6,7 +6,7 @@ not removed here: each copy counts.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from techtide.functions.columns import computed_once, or_zero, sorted_map
@@ -112,14 +112,10 @@ def each_keyword(keywords: Sequence[str]) -> Column:
     return F.explode(F.lit(list(keywords)).cast("array<string>")).alias("keyword")
 
 
-def keyword_table(spark: SparkSession, keywords: Sequence[str]) -> DataFrame:
-    """The vocabulary as a table with the column ``keyword``."""
-    return spark.range(1, numPartitions=1).select(each_keyword(keywords))
-
-
 def for_every_keyword(
     per_keyword: DataFrame, keywords: Sequence[str], counts: Sequence[str]
 ) -> DataFrame:
     """Add a row for each keyword that has none, with 0 in the ``counts`` columns."""
-    complete = keyword_table(per_keyword.sparkSession, keywords).join(per_keyword, "keyword", "left")
+    vocabulary = per_keyword.sparkSession.range(1, numPartitions=1).select(each_keyword(keywords))
+    complete = vocabulary.join(per_keyword, "keyword", "left")
     return complete.withColumns({name: or_zero(name) for name in counts})

@@ -55,7 +55,7 @@ def with_total(scores: DataFrame) -> DataFrame:
 
 
 def score_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Every member of ``after`` with its ``old_score``, null if it is new, and what was ``added``."""
+    """Each member of ``after`` with its ``old_score``, null if new, and what was ``added``."""
     old = before.withColumnRenamed("score", "old_score")
     added = (F.col("score") - or_zero("old_score")).alias("added")
     return after.join(old, SCORE_KEY, "left").select(*SCORE_KEY, "old_score", added, "score")

@@ -40,9 +40,9 @@ def audit_matching(events: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """
     loose_text = F.regexp_replace(lowercase_text(), f"{SEPARATOR}+", " ")
     loosen = partial(re.sub, f"{SEPARATOR}+", " ")
-    near = with_keywords(events, keywords, loose_text, lowercase_text(), loosen).where(has_mention())
+    near = with_keywords(events, keywords, loose_text, lowercase_text(), loosen)
     hits = explode_mentions(
-        valid_events(near)
+        valid_events(near.where(has_mention()))
         .withColumn("text", computed_once(search_text()))
         .withColumn("bordered", computed_once(_with_borders("text")))
     )

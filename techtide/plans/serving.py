@@ -40,7 +40,7 @@ def mention_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = backlog(spark, data_dir, "topic_messages", batches=3)
     crash_after_batch(job, messages, batch_id=1)
     job.catch_up(messages)
-    return store.window_counts().select("window_start", "matched_keyword", "repo_name", "event_count")
+    return job.read().select("window_start", "matched_keyword", "repo_name", "event_count")
 
 
 def live_topic_to_live_store(spark: SparkSession, data_dir: str) -> DataFrame:

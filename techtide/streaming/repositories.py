@@ -79,9 +79,10 @@ class StarsAfterPush(CommittingJob):
             return
         slot = F.col("slot")
         first, last = arrived.agg(F.min(slot), F.max(slot)).first()
-        touched = arrived.select("repo_name", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
+        around = F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")
+        touched = arrived.select("repo_name", around).distinct()
         in_range = change.read("activity").where(slot.between(first - 1, last + 1))
-        nearby = join_per_key(in_range, touched.distinct(), ["repo_name", "slot"], "semi")
+        nearby = join_per_key(in_range, touched, ["repo_name", "slot"], "semi")
         change.append("links", link_stars(nearby, self._look_back), fold=_fullest_links)
 
     def read(self) -> DataFrame:

@@ -54,16 +54,16 @@ def feed_event(event_id="1", text="llm", **fields) -> dict:
 
 def polled(receipt_id: int, event_id="1", minutes: float = 0, **fields) -> dict:
     """A sighting of a nested event."""
-    return {"receipt_id": receipt_id, "polled_at": instant(minutes)} | feed_event(event_id, **fields)
+    return feed_event(event_id, receipt_id=receipt_id, polled_at=instant(minutes), **fields)
 
 
-def page(page_id: int, body: list | str | None, status: int | None = 200, minutes: float = 0) -> dict:
+def page(page_id: int, body: list | str | None, status=200, minutes: float = 0) -> dict:
     """A landed feed page; a list is written as JSON."""
     text = json.dumps(body) if isinstance(body, list) else body
     return {"page_id": page_id, "fetched_at": instant(minutes), "http_status": status, "body": text}
 
 
-def message(offset: int, value: dict | bytes | None, partition: int = 0, minutes: float = 0) -> dict:
+def message(offset: int, value: dict | bytes | None, partition=0, minutes: float = 0) -> dict:
     """A delivered message; an event is written as JSON."""
     return {
         "msg_offset": offset,

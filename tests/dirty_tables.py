@@ -47,6 +47,7 @@ REPOS = [
 ACTORS = [None, "", "ada", "Ada", "bo", "cy", "di", "o/x", "tidy[bot]", "loud[BOT]"]
 TYPES = [*EVENT_TYPES, *EVENT_TYPES, "PushEvent", "WatchEvent", "pushevent", "*", "", None]
 BAD_TIMES = [None, "", "now", "2026-02-30T10:15:00Z", "2026-03-02T24:30:00Z", "10:15:00Z"]
+TERMS = [None, " ", "LLM", " llm ", "a", "ag", "e l", "o/x", "chat.gpt", "learning\x0bn", "absent"]
 DAYS = [0, 1, 6, 6, 7, 7, 21]
 MINUTES = [0, 0.5, 1, 3, 10, 10.001, 40, 600, 1439.99]
 
@@ -102,13 +103,12 @@ class _Dice(Random):
         }
 
     def snapshot(self) -> dict:
+        counts = [{"llm": 2, "LLM": 1}, {"rag": 5}, {}, {"llm": "2"}, {"rag": 1, "x": None}, []]
         return {
             "timestamp": self.time_text(self.minutes()),
             "batch_id": self.choice([1, 2, "3", 4.5, None]),
             "ai_event_count": self.choice([0, 4, 9, "7", "many", "", 2.5, True, None]),
-            "top_keywords_in_batch": self.choice(
-                [{"llm": 2, "LLM": 1}, {"rag": 5}, {}, {"llm": "2"}, {"rag": 1, "x": None}, [], None]
-            ),
+            "top_keywords_in_batch": self.often(self.choice(counts)),
         }
 
     def often(self, value):
@@ -162,7 +162,6 @@ def dirty_tables(seed: int = 11) -> dict[str, list[dict]]:
     """The records of each table."""
     dice = _Dice(seed)
     events = [dice.event() for _ in range(500)]
-    terms = [None, " ", "LLM", " llm ", "a", "ag", "e l", "o/x", "chat.gpt", "learning\x0bn", "absent"]
     members = [(KEYWORD_METRIC, "llm"), (KEYWORD_METRIC, "rlhf"), (TOTAL_METRIC, ""), ("other", "")]
     members += [(REPOSITORY_METRIC, name) for name in dict.fromkeys(REPOS[1:] + ["gone/x"])]
     return {
@@ -190,7 +189,7 @@ def dirty_tables(seed: int = 11) -> dict[str, list[dict]]:
         ],
         "watch_terms": [
             {"term_id": number, "list_name": dice.choice([None, "", "desk"]), "term": term}
-            for number, term in enumerate(terms * 2)
+            for number, term in enumerate(TERMS * 2)
         ],
         "documents": [
             {"doc_id": number, "text": text, "source": dice.choice([None, "", "web"])}

@@ -57,7 +57,8 @@ def test_saved_files_are_replayed_as_a_batch_or_a_stream(spark, tmp_path):
     ]
 
     job = WindowCounts(spark, f"{tmp_path}/stream")
-    job.catch_up(find_mentions(read_event_files(spark, str(files), streaming=True), DEFAULT_KEYWORDS))
+    stream = read_event_files(spark, str(files), streaming=True)
+    job.catch_up(find_mentions(stream, DEFAULT_KEYWORDS))
     assert rows(job.read().select(counts.columns[:4])) == rows(counts.drop("repos"))
 
 

@@ -23,8 +23,8 @@ def run(command: str) -> None:
 @pytest.fixture(scope="module")
 def data(spark, tmp_path_factory) -> str:
     """A data folder, and in it a topic with two pushes and a star."""
-    later = instant(5).isoformat()
-    events = [feed_event("a"), feed_event("b", "llm rag", created_at=later), feed_event("c", type=STAR)]
+    later = feed_event("b", "llm rag", created_at=instant(5).isoformat())
+    events = [feed_event("a"), later, feed_event("c", type=STAR)]
     folder = write_tables(
         tmp_path_factory.mktemp("data"),
         feed_pages=[page(1, events)],

@@ -99,7 +99,8 @@ class FakeRedis:
 
 
 def metrics(spark, scores: list[tuple], entries: list[tuple]) -> Metrics:
-    return Metrics(spark.createDataFrame(scores, SCORE), spark.createDataFrame(entries, TIMELINE_ENTRY))
+    timeline = spark.createDataFrame(entries, TIMELINE_ENTRY)
+    return Metrics(spark.createDataFrame(scores, SCORE), timeline)
 
 
 def test_redis_gets_sorted_sets_a_counter_and_a_list(spark, tmp_path):

@@ -195,6 +195,8 @@ def test_communities_of_stored_events_are_close_knit_and_described(spark, small_
         assert community[REPOSITORY, row.community] == row.community
         assert row.community_repos == sizes[row.community, REPOSITORY]
         assert row.community_accounts == sizes[row.community, ACCOUNT]
-        users = Counter(k for repo, k in usage if community.get((REPOSITORY, repo)) == row.community)
+        users = Counter(
+            keyword for repo, keyword in usage if community.get((REPOSITORY, repo)) == row.community
+        )
         leading = sorted(users, key=lambda keyword: (users[keyword], keyword), reverse=True)[:3]
         assert row.leading_technologies == ",".join(leading)

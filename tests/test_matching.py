@@ -45,7 +45,7 @@ def search(spark, pairs, keywords) -> list[list[str]]:
     return [found for _, found in rows(searched)]
 
 
-@pytest.mark.parametrize("extra", [(), UNUSED_KEYWORDS], ids=["usual vocabulary", "long vocabulary"])
+@pytest.mark.parametrize("extra", [(), UNUSED_KEYWORDS], ids=["unrolled", "in a loop"])
 def test_known_cases(spark, extra):
     found = search(spark, [case[:2] for case in CASES], DEFAULT_KEYWORDS + extra)
     assert found == [keywords for _, _, keywords in CASES]

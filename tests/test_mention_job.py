@@ -127,6 +127,7 @@ def test_a_timed_job_keeps_its_mirror_equal_to_the_store(spark, inbox, store, tm
 def test_a_store_refuses_a_stream_with_another_checkpoint(inbox, store, tmp_path):
     stream = inbox.add(batch(0))
     MentionJob(store).catch_up(stream)
+    intruder = MentionJob(store).start(stream, trigger=None, checkpoint=f"{tmp_path}/new")
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
-        MentionJob(store).start(stream, trigger=None, checkpoint=f"{tmp_path}/new").awaitTermination()
+        intruder.awaitTermination()
     assert total(store) == 1

@@ -50,7 +50,9 @@ def test_held_out_labels_do_not_reach_the_saved_model(spark, dirty_dir, tmp_path
     assert dict(rows(reloaded.select("review_id", "score"))) == pytest.approx(dict(rows(scores)))
 
 
-@pytest.mark.parametrize(("label", "low", "high"), [(None, 0.5, 0.5), (True, 0.5, 1), (False, 0, 0.5)])
+@pytest.mark.parametrize(
+    ("label", "low", "high"), [(None, 0.5, 0.5), (True, 0.5, 1), (False, 0, 0.5)]
+)
 def test_absent_or_one_sided_labels_still_give_a_model(spark, label, low, high):
     reviews = frame(spark, [event(is_ai=label)] * 5, TABLES["reviewed_events"])
     assert low <= relevance.RelevanceModel.fit(reviews).score(reviews).first().score <= high
@@ -127,7 +129,8 @@ def test_forecast_is_blind_to_the_day_it_predicts(spark):
 def test_recommendations_beat_popularity(spark, large_dir):
     usage = stored_mentions(large_dir)
     held_out = usage.event_time > usage.event_time.max() - pd.Timedelta(hours=72)
-    known, later = (usage[part].groupby("repo_name").keyword.agg(set) for part in (~held_out, held_out))
+    known = usage[~held_out].groupby("repo_name").keyword.agg(set)
+    later = usage[held_out].groupby("repo_name").keyword.agg(set)
     advice = models.recommend_technologies(spark, large_dir).toPandas()
     advice = advice.groupby("repo_name").keyword.agg(set)
     known = known[known.map(len) < len(DEFAULT_KEYWORDS)]
@@ -149,7 +152,8 @@ def test_recommendations_run_out_with_the_vocabulary(spark):
     events = [event(text="llm gpt rag", repo="all"), event(text="llm gpt", repo="two")]
     events += [event(repo="one"), event(text="rag", repo="one", minutes=72 * 60)]
     events += [event(repo="only held out", minutes=1)]
-    advice = recommendations.recommend_before_hold_out(mentions(spark, events), ["llm", "gpt", "rag"])
+    keywords = ["llm", "gpt", "rag"]
+    advice = recommendations.recommend_before_hold_out(mentions(spark, events), keywords)
     assert rows(advice) == [("one", 1, "gpt"), ("one", 2, "rag"), ("two", 1, "rag")]
 
 

@@ -84,8 +84,9 @@ def test_later_filters_do_not_repeat_the_json_parse(spark, small_dir, explain):
 def test_the_longest_unrolled_matcher_can_still_be_compiled(spark, small_dir, explain, set_conf):
     set_conf("spark.sql.adaptive.enabled", False)
     phrases = [f"some phrase{number}" for number in range(MAX_UNROLLED_KEYWORDS)]
-    counts = find_mentions(read_table(spark, small_dir, "event_records"), phrases).groupBy("keyword")
-    sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(counts.count(), "codegen"))
+    mentions = find_mentions(read_table(spark, small_dir, "event_records"), phrases)
+    code = explain(mentions.groupBy("keyword").count(), "codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", code)
     assert 0 < max(map(int, sizes)) < JIT_METHOD_LIMIT
 
 
@@ -96,7 +97,8 @@ def skewed(spark):
 
 
 def test_rank_limits_apply_before_the_shuffle(skewed, explain):
-    for limited in (first_per_key(skewed, ["key"], ["id"]), top_per_group(skewed, ["key"], ["id"], 3)):
+    first, best = first_per_key(skewed, ["key"], ["id"]), top_per_group(skewed, ["key"], ["id"], 3)
+    for limited in (first, best):
         assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", explain(limited))
 
 

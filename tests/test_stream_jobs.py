@@ -73,7 +73,8 @@ def test_collector_keeps_ids_for_an_hour_and_then_forgets_them(spark, tmp_path,
 def test_forgetful_collector_stays_within_its_promise(spark, data_dir):
     allowed = """
         WITH copies AS (
-            SELECT id, epoch_us(polled_at) - min(epoch_us(polled_at)) OVER (PARTITION BY id) AS delay
+            SELECT id,
+                epoch_us(polled_at) - min(epoch_us(polled_at)) OVER (PARTITION BY id) AS delay
             FROM raw_events WHERE ${is_admitted}
         )
         SELECT id, 1 + count(*) FILTER (delay >= 3600e6) FROM copies GROUP BY id

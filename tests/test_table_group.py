@@ -4,7 +4,6 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
-from pyspark.sql import functions as F
 
 from techtide.sources.folders import Folder
 from techtide.sources.scratch import materialize, scratch_folder, temporary_folder
@@ -59,7 +58,7 @@ def test_the_second_of_two_rival_writers_fails(spark, group):
 def test_small_parts_are_folded_into_one(spark, group):
     for _ in range(PARTS_PER_GENERATION + 1):
         change = group.begin()
-        change.append("left", spark.range(1, 2), fold=lambda part: part.agg(F.sum("id").alias("id")))
+        change.append("left", spark.range(1, 2), fold=lambda part: part.selectExpr("sum(id) AS id"))
         change.commit()
     assert rows(group.read("left")) == [(1,), (PARTS_PER_GENERATION,)]
 
