@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from techtide.functions.text import LETTERS, clean_text
 from techtide.operators.joins import join_per_key
-from techtide.operators.mentions import usable_events
+from techtide.operators.mentions import has_mention, usable_events, with_text_keywords
 from techtide.operators.ordering import top_per_group
 from techtide.sources.scratch import materialize
 
@@ -59,15 +59,17 @@ def _word_vectors(counts: DataFrame, min_occurrences: int) -> DataFrame:
 def related_terms(
     events: DataFrame, keywords: Sequence[str], size: int = 10, min_occurrences: int = 3
 ) -> DataFrame:
-    """Per keyword, the ``size`` words outside the vocabulary with the highest cosine similarity."""
+    """Per keyword, the ``size`` most similar words, by cosine, that no keyword matches yet."""
     vectors = _word_vectors(_context_counts(events, keywords), min_occurrences)
     lengths = vectors.groupBy("word").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
     unit = join_per_key(vectors, lengths, "word").withColumn("weight", F.expr("weight / length"))
 
-    is_keyword = F.col("word").isin(*keywords)
-    targets = unit.where(is_keyword).selectExpr("context", "word AS keyword", "weight AS target")
+    targets = unit.where(F.col("word").isin(*keywords)).select(
+        "context", F.col("word").alias("keyword"), F.col("weight").alias("target")
+    )
+    candidates = with_text_keywords(unit, "word", keywords).where(~has_mention())
     similarities = (
-        join_per_key(unit.where(~is_keyword), targets, "context")
+        join_per_key(candidates, targets, "context")
         .groupBy("keyword", F.col("word").alias("term"), "occurrences")
         .agg(F.round(F.sum(F.col("weight") * F.col("target")), 9).alias("similarity"))
     )

@@ -14,7 +14,9 @@ from techtide.functions.columns import or_empty, or_zero
 from techtide.functions.text import words
 from techtide.operators.learning.holdout import HOLD_OUT, hold_out_border
 from techtide.operators.mentions import explode_mentions, with_event_keywords
+from techtide.settings import DEFAULT_KEYWORDS
 
+_KEYWORD_WORDS = [keyword for keyword in DEFAULT_KEYWORDS if keyword.isalpha()]
 _FEATURES = 2**16
 _MAX_ITERATIONS = 30
 
@@ -23,11 +25,22 @@ _PRIOR_STRENGTH = 3.0
 
 
 def _with_features(events: DataFrame) -> DataFrame:
-    """Hash the words of text and name, the whole name and the type into a vector of fixed size."""
-    text = F.lower(F.concat_ws(" ", "text_content", "repo_name"))
-    tags = [F.concat(F.lit(f"{name}="), or_empty(name)) for name in ("repo_name", "event_type")]
+    """Hash an event's words, name, type and number of keywords into a vector of fixed size.
+
+    The number of words that are keywords lets rare keywords profit from the reviews of others.
+    """
+    keyword_count = F.size(F.array_intersect("_words", F.lit(_KEYWORD_WORDS)))
+    traits = {
+        "name": or_empty("repo_name"),
+        "type": or_empty("event_type"),
+        "keywords": F.least(keyword_count, F.lit(3)).cast("string"),
+    }
+    tags = F.array(*(F.concat(F.lit(f"{name}="), value) for name, value in traits.items()))
+    tokens = events.withColumn(
+        "_words", words(F.lower(F.concat_ws(" ", "text_content", "repo_name")))
+    ).withColumn("tokens", F.concat("_words", tags))
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES, binary=True)
-    return hashing.transform(events.withColumn("tokens", F.concat(words(text), F.array(*tags))))
+    return hashing.transform(tokens)
 
 
 def _decided(reviews: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from techtide.sources.scratch import scratch_folder, temporary_folder, write_table
+from techtide.sources.scratch import scratch_folder, temporary_folder
 from techtide.sources.tables import (
     leaves_cores_idle,
     read_table,
@@ -17,6 +17,14 @@ from techtide.sources.tables import (
 )
 from techtide.streaming.job import CommittingJob, StreamJob
 
+# A batch reads only some of the staged files; small row groups still give every core a split.
+_STAGED_ROW_GROUP_BYTES = 4 * 1024 * 1024
+
+
+def _stage(rows: DataFrame, folder: str, **options: int) -> None:
+    writer = spread(rows).write.option("parquet.block.size", _STAGED_ROW_GROUP_BYTES)
+    writer.options(**options).mode("append").parquet(folder)
+
 
 def backlog(spark: SparkSession, data_dir: str, name: str, batches: int = 1) -> DataFrame:
     """A table as a stream that is worked off in about ``batches`` batches, in no special order.
@@ -28,10 +36,10 @@ def backlog(spark: SparkSession, data_dir: str, name: str, batches: int = 1) ->
     if files >= batches:
         stream = stream_table(spark, data_dir, name, ceil(files / batches))
         return stream.repartition(cores) if leaves_cores_idle(table) else stream
-    if table.rdd.getNumPartitions() < batches * cores:
-        table = table.repartition(batches * cores)
     folder = scratch_folder(spark, name)
-    files = len(write_table(table, folder).inputFiles())
+    rows_per_file = max(table.count() // batches, 1)
+    _stage(table, folder, maxRecordsPerFile=rows_per_file)
+    files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
     return stream_parquet(spark, folder, table.schema, ceil(files / batches))
 
 
@@ -59,7 +67,7 @@ def deliver(
     """
     with temporary_folder(job.tables.spark, "inbox") as inbox:
         for delivery in deliveries:
-            spread(delivery).write.mode("append").parquet(inbox)
+            _stage(delivery, inbox)
             job.catch_up(prepare(stream_parquet(delivery.sparkSession, inbox, delivery.schema)))
 
 
