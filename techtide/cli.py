@@ -18,6 +18,7 @@ from techtide.jobs.offline import replay_files
 from techtide.operators.ingest import page_events
 from techtide.operators.mentions import find_mentions, matched_events, searched_events
 from techtide.operators.messages import decode
+from techtide.operators.rankings import apply_selections
 from techtide.operators.scores import count_three_ways
 from techtide.operators.windows import Windowing
 from techtide.plans.catalog import all_queries
@@ -137,7 +138,9 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
 
 def _dashboard(spark: SparkSession, options: Namespace) -> None:
     """Refresh the report tables from a serving store and show them."""
-    for table in refresh_dashboard(spark, options.store, options.report):
+    report = refresh_dashboard(spark, options.store, options.report)
+    selected = apply_selections(report.keywords, {"shown": options.select}).drop("selection")
+    for table in report._replace(keywords=selected):
         table.show(settings.RANKING_SIZE, truncate=60)
 
 
@@ -239,7 +242,8 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--mirror", help="key-value store to update: redis://... or a folder")
     command = add("watch", _watch, "--topic --output", "words windows lateness timing")
     command.add_argument("view", choices=[*_WINDOW_VIEWS, *_REPOSITORY_VIEWS])
-    add("dashboard", _dashboard, "--store --report")
+    command = add("dashboard", _dashboard, "--store --report")
+    command.add_argument("--select", nargs="+", default=(), help="show only these leading keywords")
     add("run-all", _run_all, "--pages --work", "words")
     add("replay", _replay, "--files --output", "words windows")
     command = add("backfill", _backfill, "--table", "feed words")

@@ -9,6 +9,7 @@ from techtide.operators.ingest import admit, first_copies, normalize, page_event
 from techtide.operators.messages import OK, decode, encode, validate
 from techtide.schemas import FEED_PAGE
 from techtide.settings import EVENT_TYPES
+from techtide.sources.tables import spread
 from techtide.sources.topics import Topic
 
 
@@ -23,7 +24,8 @@ def collect_events(
 
 def collect_pages(spark: SparkSession, pages_path: str, topic: Topic) -> None:
     """Publish the new events of landed feed pages. Failed and broken pages give none."""
-    collect_events(page_events(spark.read.schema(FEED_PAGE).parquet(pages_path)), topic)
+    pages = spark.read.schema(FEED_PAGE).parquet(pages_path)
+    collect_events(page_events(spread(pages)), topic)
 
 
 def sort_out_messages(messages: DataFrame, path: str) -> DataFrame:

@@ -13,7 +13,7 @@ from techtide.sources.scratch import materialize, temporary_folder
 
 # Peeling shortens a dangling chain by two links a step. Every so many steps, if it still goes on,
 # all such chains are cut off whole, which costs more but does not depend on their length.
-_STEPS_PER_CHAIN_CUT = 8
+_STEPS_PER_CHAIN_CUT = 16
 
 
 def _degrees(links: DataFrame) -> DataFrame:

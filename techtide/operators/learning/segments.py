@@ -23,13 +23,14 @@ def technology_mixes(mentions: DataFrame, keywords: Sequence[str]) -> DataFrame:
         .groupBy("repo_name")
         .agg(
             F.sum("mentions").alias("mentions"),
-            F.sqrt(F.sum(F.col("mentions") ** 2)).alias("length"),
+            F.sum(F.col("mentions") ** 2).alias("squares"),
             sorted_map("keyword", "mentions").alias("counts"),
         )
     )
+    # Dividing before the root gives proportional counts the very same floats.
     mix = F.transform(
         F.lit(list(keywords)).cast("array<string>"),
-        lambda keyword: or_zero(F.try_element_at("counts", keyword)) / F.col("length"),
+        lambda name: F.sqrt(or_zero(F.try_element_at("counts", name)) ** 2 / F.col("squares")),
     )
     return counts.select("repo_name", "mentions", mix.alias("mix"))
 

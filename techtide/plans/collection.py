@@ -54,7 +54,7 @@ def normalize_event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every poll, whether it worked and how many new events it brought."""
-    return audits.audit_pages(read_table(spark, data_dir, "feed_pages"))
+    return audits.audit_pages(spread(read_table(spark, data_dir, "feed_pages")))
 
 
 def daily_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:

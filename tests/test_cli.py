@@ -49,11 +49,14 @@ def test_the_defaults_of_the_stream_job():
     assert [length.total_seconds() for length in timing] == [60, 120, 30]
 
 
-def test_from_the_topic_to_the_dashboard(spark, data, tmp_path):
+def test_from_the_topic_to_the_dashboard(spark, data, tmp_path, capsys):
     store = f"--store {tmp_path}/store"
     run(f"seed-store --source {data} {store}")
     run(f"stream --topic {data}/topic {store} --mirror {tmp_path}/mirror --once")
-    run(f"dashboard {store} --report {tmp_path}/report")
+    run(f"dashboard {store} --report {tmp_path}/report --select rag")
+    shown = capsys.readouterr().out
+    assert "|2|rag|1|" in shown.replace(" ", "")
+    assert "|1|llm|2|" not in shown.replace(" ", "")
     headline = read_report(spark, f"{tmp_path}/report").headline.first()
     assert (headline.total_events, headline.latest_label) == (13, "+3 events")
     mirrored = FileKeyValueStore(spark, f"{tmp_path}/mirror").read().scores

@@ -92,7 +92,7 @@ def test_clusters_are_tight_and_stable(spark, data_dir):
 
 
 def test_repositories_with_the_same_mix_share_a_cluster(spark):
-    events = [event(repo="a"), event(repo="b"), event(repo="b"), event(text="gpt", repo="c")]
+    events = [event(text="llm rag", repo=name) for name in "abbb"] + [event(text="gpt", repo="c")]
     a, b, c = rows(segments.cluster_repositories(mentions(spark, events), DEFAULT_KEYWORDS))
     assert a[2] == b[2] != c[2]
     assert a[3] == b[3] == c[3] == 0
