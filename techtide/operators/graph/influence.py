@@ -2,7 +2,7 @@
 
 from math import sqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from techtide.operators.graph.network import OTHER_SIDE, Network
@@ -12,46 +12,46 @@ from techtide.sources.scratch import materialize, temporary_folder
 _SWEEPS_PER_CHECK = 2
 
 
-def _relax(
-    links: DataFrame, sides: dict[str, DataFrame], kind: str, damping: float, overshoot: float
-) -> DataFrame:
-    """Recompute, for one side, the ``share`` of its score that a node gives to each neighbour."""
-    other = OTHER_SIDE[kind]
-    given = sides[other].select(F.col("node").alias(other), F.col("share").alias("received"))
-    received = join_per_key(links, given, other).select(F.col(kind).alias("node"), "received")
+def _update_rule(damping: float, overshoot: float) -> list[Column]:
+    """Aggregates that move a node's ``share``, its score per link, by its ``error`` and more."""
     due = (1 - damping + damping * F.sum("received")) / F.max("links")
     error = due - F.max("share")
-    return (
-        received.unionByName(sides[kind].select("node", "links", "share"), allowMissingColumns=True)
-        .groupBy("node")
-        .agg(
-            F.max("links").alias("links"),
-            (F.max("share") + overshoot * error).alias("share"),
-            F.abs(error).alias("error"),
-        )
-        .withColumn("kind", F.lit(kind))
-    )
+    return [
+        F.max("links").alias("links"),
+        (F.max("share") + overshoot * error).alias("share"),
+        F.abs(error).alias("error"),
+    ]
+
+
+def _sweep(links: DataFrame, state: DataFrame, update: list[Column]) -> DataFrame:
+    """Update the accounts and the repositories in turn, each from the other side's new shares."""
+    sides = {kind: state.where(F.col("kind") == kind) for kind in OTHER_SIDE}
+    for kind, other in _SWEEPS_PER_CHECK * list(OTHER_SIDE.items()):
+        given = sides[other].selectExpr(f"node AS {other}", "share AS received")
+        received = join_per_key(links, given, other).selectExpr(f"{kind} AS node", "received")
+        inputs = received.unionByName(sides[kind], allowMissingColumns=True)
+        sides[kind] = inputs.groupBy("node").agg(*update, F.lit(kind).alias("kind"))
+    return DataFrame.unionByName(*sides.values())
 
 
 def influence(network: Network, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
     """Every node's ``score``, with a relative error below ``tolerance``. Scores average 1.
 
-    A score is ``1 - damping`` plus ``damping`` times the neighbours' scores per link. The two
-    sides are updated in turn with successive over-relaxation, whose best factor is known for a
-    two-sided graph; that takes about a seventh of the sweeps of plain iteration.
+    A score is ``1 - damping`` plus ``damping`` times the neighbours' scores per link. It is found
+    by successive over-relaxation, whose best factor is known for a two-sided graph: a sweep then
+    cuts the error to 0.31 of itself, against 0.85 in plain iteration.
     """
     overshoot = 2 / (1 + sqrt(1 - damping**2))
+    update = _update_rule(damping, overshoot)
     # No share is further from the solution than this many times the last sweep's largest error.
     error_factor = (overshoot - 1 + damping * overshoot) / (1 - damping)
     is_too_rough = error_factor * F.max("error") > tolerance * F.min("share")
 
-    state = network.nodes.withColumn("share", 1 / F.col("links"))
+    mean_links = F.lit(network.nodes.agg(F.avg("links")).first()[0])
+    state = network.nodes.withColumn("share", (1 - damping) / F.col("links") + damping / mean_links)
     with temporary_folder(state.sparkSession, "influence") as folder:
         while True:
-            sides = {kind: state.where(F.col("kind") == kind) for kind in OTHER_SIDE}
-            for kind in _SWEEPS_PER_CHECK * list(OTHER_SIDE):
-                sides[kind] = _relax(network.links, sides, kind, damping, overshoot)
-            state = materialize(DataFrame.unionByName(*sides.values()), folder)
+            state = materialize(_sweep(network.links, state, update), folder)
             if not state.agg(is_too_rough).first()[0]:
                 break
         score = (F.col("share") * F.col("links")).alias("score")

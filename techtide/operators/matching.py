@@ -1,13 +1,17 @@
 """The keyword matcher. A keyword is a plain substring, so "storage" holds "rag".
 
-This is the hot path of nearly every job. It searches bytes, which is faster than searching
-strings, and with a vocabulary of the usual size it stays inside whole-stage code generation.
+This is the hot path of nearly every job. A vocabulary of the usual size becomes one test per
+keyword in generated JVM code, on bytes, which are faster to search than strings. A long one is
+found in a single scan of each text (Aho-Corasick), for which Spark has no built-in.
 """
 
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from importlib.util import find_spec
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from techtide.functions.columns import computed_once
@@ -18,6 +22,9 @@ MAX_UNROLLED_KEYWORDS = 48
 
 _NO_MATCH = "<no match>"
 
+# Each keyword with the text to look for.
+Needles = dict[str, str]
+
 
 def with_keywords(
     rows: DataFrame,
@@ -28,15 +35,30 @@ def with_keywords(
 ) -> DataFrame:
     """Add ``keywords``: those that occur in the ``cleaned`` text, once each, in the order given.
 
-    ``lowercase`` is the same text before its separators were blanked. A keyword of only letters
-    and digits is in both or in neither, so the costly cleaning is left to the few rows that hold
-    the longest word of some phrase. ``spelling`` gives the text to look for in place of a keyword.
+    ``lowercase`` is the same text before its separators were blanked. ``spelling`` gives the text
+    to look for in place of a keyword.
     """
     needles = {keyword: spelling(keyword) for keyword in keywords}
-    if not 0 < len(needles) <= MAX_UNROLLED_KEYWORDS:
-        searched = rows.withColumn("_cleaned", cleaned.cast("binary"))
-        return searched.withColumn("keywords", computed_once(_in_a_loop(needles))).drop("_cleaned")
+    if 0 < len(needles) <= MAX_UNROLLED_KEYWORDS:
+        return _with_unrolled_tests(rows, needles, cleaned, lowercase)
+    if needles and all(needles.values()) and find_spec("ahocorasick"):
+        found = _scan(rows.sparkSession, needles, cleaned)
+        return rows.withColumn("keywords", computed_once(found))
+    return _with_looped_tests(rows, needles, cleaned)
+
+
+def _bytes_literal(text: str) -> str:
+    return f"X'{text.encode().hex()}'"
+
+
+def _holds(column: str, needle: str) -> str:
+    return f"contains({column}, {_bytes_literal(needle)})"
 
+
+def _with_unrolled_tests(
+    rows: DataFrame, needles: Needles, cleaned: Column, lowercase: Column
+) -> DataFrame:
+    """Cleaning cannot make or break a plain word, so only rows that may hold a phrase get it."""
     phrases = [needle for needle in needles.values() if re.search(SEPARATOR, needle)]
     hints = sorted({max(re.split(SEPARATOR, phrase), key=len) for phrase in phrases})
     may_hold_phrase = F.expr(" OR ".join(_holds("_lowercase", hint) for hint in hints) or "false")
@@ -53,19 +75,37 @@ def with_keywords(
     )
 
 
-def _bytes_literal(text: str) -> str:
-    return f"X'{text.encode().hex()}'"
+def _with_looped_tests(rows: DataFrame, needles: Needles, cleaned: Column) -> DataFrame:
+    def array_of(texts: Iterable[str]) -> Column:
+        return F.expr(f"array({', '.join(map(_bytes_literal, texts))})")
 
+    keywords = array_of(needles).cast("array<string>")
+    spellings = array_of(needles.values()).cast("array<binary>")
+    found = F.filter(keywords, lambda _, index: F.contains("_cleaned", spellings[index]))
+    searched = rows.withColumn("_cleaned", cleaned.cast("binary"))
+    return searched.withColumn("keywords", computed_once(found)).drop("_cleaned")
 
-def _holds(column: str, needle: str) -> str:
-    return f"contains({column}, {_bytes_literal(needle)})"
 
+def _scan(spark: SparkSession, needles: Needles, cleaned: Column) -> Column:
+    numbered = defaultdict(list)
+    for position, (keyword, needle) in enumerate(needles.items()):
+        numbered[needle].append((position, keyword))
+    shared = spark.sparkContext.broadcast(numbered)
+
+    @F.arrow_udf("array<string>")
+    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        import ahocorasick
+
+        automaton = ahocorasick.Automaton()
+        for needle, entries in shared.value.items():
+            automaton.add_word(needle, entries)
+        automaton.make_automaton()
 
-def _array_literal(texts: Iterable[str]) -> Column:
-    return F.expr(f"array({', '.join(map(_bytes_literal, texts))})")
+        def keywords_in(text: str | None) -> list[str]:
+            found = {entry for _, entries in automaton.iter(text or "") for entry in entries}
+            return [keyword for _, keyword in sorted(found)]
 
+        for batch in batches:
+            yield pa.array(map(keywords_in, batch.to_pylist()), pa.list_(pa.string()))
 
-def _in_a_loop(needles: dict[str, str]) -> Column:
-    keywords = _array_literal(needles).cast("array<string>")
-    spellings = _array_literal(needles.values()).cast("array<binary>")
-    return F.filter(keywords, lambda _, index: F.contains("_cleaned", spellings[index]))
+    return scan(cleaned)

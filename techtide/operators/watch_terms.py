@@ -1,16 +1,12 @@
-"""Matching events against lists of terms that are too long to test one by one."""
+"""Matching events against the users' own lists of terms, which may be of any size."""
 
-from collections.abc import Iterator, Sequence
-from importlib.util import find_spec
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from techtide.functions.columns import or_empty, or_zero
 from techtide.functions.text import clean_repo_name, search_text
 from techtide.operators.joins import join_per_key
-from techtide.operators.mentions import usable_events
+from techtide.operators.mentions import find_mentions, usable_events
 
 # Terms of up to this many bytes in all are broadcast; longer lists are joined.
 MAX_BROADCAST_BYTES = 4 * 1024 * 1024
@@ -33,13 +29,13 @@ def count_terms(
         .distinct()
     )
     terms = listed.select("term").where(clean_repo_name("term") == F.col("term")).distinct()
-    texts = usable_events(events).select("repo_name", search_text().alias("text"))
 
     term_bytes = terms.agg(or_zero(F.sum(F.octet_length("term")))).first()[0]
-    if 0 < term_bytes <= max_broadcast_bytes and find_spec("ahocorasick"):
-        hits = _hits_by_automaton(texts, [row["term"] for row in terms.collect()])
+    if term_bytes <= max_broadcast_bytes:
+        mentions = find_mentions(events, [row["term"] for row in terms.collect()])
+        hits = mentions.withColumns({"term": F.col("keyword"), "events": F.lit(1)})
     else:
-        hits = _hits_by_join(texts, terms)
+        hits = _hits_by_join(events, terms)
 
     counts = hits.groupBy("term").agg(
         F.sum("events").alias("events"), F.count_distinct("repo_name").alias("repos")
@@ -49,28 +45,7 @@ def count_terms(
     )
 
 
-def _hits_by_automaton(texts: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """Find all terms in one scan of each text (Aho-Corasick), for which Spark has no built-in."""
-    shared_terms = texts.sparkSession.sparkContext.broadcast(terms)
-
-    @F.arrow_udf("array<string>")
-    def terms_in(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        import ahocorasick
-
-        automaton = ahocorasick.Automaton()
-        for term in shared_terms.value:
-            automaton.add_word(term, term)
-        automaton.make_automaton()
-        for batch in batches:
-            found = [list({term for _, term in automaton.iter(text)}) for text in batch.to_pylist()]
-            yield pa.array(found, pa.list_(pa.string()))
-
-    return texts.select(
-        "repo_name", F.explode(terms_in("text")).alias("term"), F.lit(1).alias("events")
-    )
-
-
-def _hits_by_join(texts: DataFrame, terms: DataFrame) -> DataFrame:
+def _hits_by_join(events: DataFrame, terms: DataFrame) -> DataFrame:
     """Join every position of a text to the terms that start alike, then compare them in full."""
     term = F.col("term").cast("binary")
     anchored = terms.withColumn("anchor", F.substring(term, 1, _ANCHOR_LENGTH))
@@ -79,7 +54,8 @@ def _hits_by_join(texts: DataFrame, terms: DataFrame) -> DataFrame:
     ).first()
     # Equal texts are searched once. Bytes can be sliced without counting characters.
     positions = (
-        texts.groupBy("repo_name", F.col("text").cast("binary").alias("text"))
+        usable_events(events)
+        .groupBy("repo_name", search_text().cast("binary").alias("text"))
         .agg(F.count("*").alias("events"))
         .withColumn("digest", F.unhex(F.sha2("text", 256)))
         .withColumn("position", F.explode(F.sequence(F.lit(1), F.length("text"))))

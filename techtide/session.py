@@ -8,10 +8,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -21,8 +17,10 @@ def open_session(app_name: str = "techtide") -> SparkSession:
     if running is not None:
         return running
     spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
-    deployed = SparkConf()
-    for name, value in RECOMMENDED_SETTINGS.items():
+    settings, deployed = dict(RECOMMENDED_SETTINGS), SparkConf()
+    if spark.sparkContext.master.startswith("local"):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in settings.items():
         if not deployed.contains(name):
             spark.conf.set(name, value)
     return spark

@@ -47,9 +47,10 @@ class _Storage:
 
     def read(self, table: str, parts: Iterable[str]) -> DataFrame:
         paths = [f"{self._data.path}/{part}" for part in parts]
-        rows = self._spark.read.load(paths, schema=self._schemas[table], **self._format)
-        # The limit tells the optimizer that a table without parts is empty.
-        return rows if paths else rows.limit(0)
+        if not paths:
+            # The limit lets the optimizer see that the table is empty.
+            return self._spark.createDataFrame([], self._schemas[table]).limit(0)
+        return self._spark.read.load(paths, schema=self._schemas[table], **self._format)
 
     def write(self, table: str, rows: DataFrame) -> str:
         part = self._data.new_name(table)

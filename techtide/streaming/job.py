@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from techtide.functions.times import interval
 from techtide.settings import TRIGGER
 from techtide.sources.table_group import Change, TableGroup
+from techtide.streaming.state import state_on_disk
 
 _STREAM_SOURCE = "stream:"
 
@@ -42,7 +43,8 @@ class StreamJob(ABC):
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval(trigger))
-        return writer.start(checkpointLocation=checkpoint or f"{self.path}/checkpoint")
+        with state_on_disk(self.spark):
+            return writer.start(checkpointLocation=checkpoint or f"{self.path}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that the stream holds now, and return."""

@@ -37,8 +37,7 @@ def backlog(spark: SparkSession, data_dir: str, name: str, batches: int = 1) ->
         stream = stream_table(spark, data_dir, name, ceil(files / batches))
         return stream.repartition(cores) if leaves_cores_idle(table) else stream
     folder = scratch_folder(spark, name)
-    rows_per_file = max(table.count() // batches, 1)
-    _stage(table, folder, maxRecordsPerFile=rows_per_file)
+    _stage(table, folder, maxRecordsPerFile=ceil(table.count() / batches))
     files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
     return stream_parquet(spark, folder, table.schema, ceil(files / batches))
 
@@ -65,7 +64,7 @@ def deliver(
 
     ``prepare`` turns the stream of delivered rows into the job's input.
     """
-    with temporary_folder(job.tables.spark, "inbox") as inbox:
+    with temporary_folder(job.spark, "inbox") as inbox:
         for delivery in deliveries:
             _stage(delivery, inbox)
             job.catch_up(prepare(stream_parquet(delivery.sparkSession, inbox, delivery.schema)))

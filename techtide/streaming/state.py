@@ -1,12 +1,35 @@
 """Stateful building blocks for streams."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from techtide.functions.columns import ColumnOrName
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = {
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started in this block keep their state in RocksDB, where it may outgrow memory.
+
+    A choice that the session has made is respected, and the session is left as it was.
+    """
+    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_ON_DISK[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
 
 def new_groups(stream: DataFrame, keys: Sequence[ColumnOrName], *aggregates: Column) -> DataFrame:
     """Emit each group once, aggregated over the batch in which it first appears (update mode).

@@ -45,8 +45,13 @@ def search(spark, pairs, keywords) -> list[list[str]]:
     return [found for _, found in rows(searched)]
 
 
-@pytest.mark.parametrize("extra", [(), UNUSED_KEYWORDS], ids=["unrolled", "in a loop"])
-def test_known_cases(spark, extra):
+@pytest.mark.parametrize(
+    ("extra", "has_automaton"),
+    [((), True), (UNUSED_KEYWORDS, True), (UNUSED_KEYWORDS, False)],
+    ids=["unrolled", "automaton", "in a loop"],
+)
+def test_known_cases(spark, monkeypatch, extra, has_automaton):
+    monkeypatch.setattr("techtide.operators.matching.find_spec", lambda name: has_automaton)
     found = search(spark, [case[:2] for case in CASES], DEFAULT_KEYWORDS + extra)
     assert found == [keywords for _, _, keywords in CASES]
 

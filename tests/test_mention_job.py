@@ -22,10 +22,13 @@ from techtide.settings import (
 from techtide.streaming import windows
 from techtide.streaming.mention_job import MentionJob
 from techtide.streaming.replay import crash_after_batch
+from techtide.streaming.state import STATE_STORE
 from tests.builders import at, event, frame, message
 from tests.comparison import rows
 from tests.streams import Inbox
 
+HEAP_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
 
 @pytest.fixture
 def inbox(spark, tmp_path) -> Inbox:
@@ -77,7 +80,9 @@ def test_late_mentions_are_counted_right_while_windows_are_compacted(inbox, stor
     assert total(store) == 5
 
 
-@pytest.mark.parametrize("settings", [{}, RECOMMENDED_SETTINGS], ids=["default", "recommended"])
+@pytest.mark.parametrize(
+    "settings", [RECOMMENDED_SETTINGS, {STATE_STORE: HEAP_STORE}], ids=["on disk", "on the heap"]
+)
 def test_a_batch_replayed_after_a_crash_changes_nothing(inbox, store, tmp_path, set_conf, settings):
     for name, value in settings.items():
         set_conf(name, value)

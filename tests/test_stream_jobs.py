@@ -20,6 +20,7 @@ from techtide.streaming.first_use import FirstUseAlerts
 from techtide.streaming.leaderboard import Leaderboard
 from techtide.streaming.replay import crash_after_batch
 from techtide.streaming.repositories import RepoSessions, StarsAfterPush, TrendingRepositories
+from techtide.streaming.state import STATE_STORE
 from techtide.streaming.windows import WindowCounts
 from tests.builders import at, event, feed_event, message, page, polled
 from tests.comparison import rows, run_sql
@@ -67,7 +68,10 @@ def test_collector_keeps_ids_for_an_hour_and_then_forgets_them(spark, tmp_path,
     query = collector.start(stream, trigger=None)
     query.awaitTermination()
     assert rows(collector.read().select("event_id")) == [("later",), ("later",), ("soon",)]
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
+    (state,) = query.lastProgress["stateOperators"]
+    assert state["numRowsTotal"] == 2
+    assert "rocksdbSstFileSize" in state["customMetrics"]
+    assert spark.conf.get(STATE_STORE, None) is None
 
 
 def test_forgetful_collector_stays_within_its_promise(spark, data_dir):
