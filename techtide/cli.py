@@ -25,7 +25,7 @@ from techtide.plans.catalog import all_queries
 from techtide.serving.key_value import open_key_value_store
 from techtide.serving.store import ServingStore, read_metrics
 from techtide.session import open_session
-from techtide.sources.json_files import read_feed_archive
+from techtide.sources.json_files import read_feed_archive, read_page_files
 from techtide.sources.tables import keyword_list
 from techtide.sources.topics import open_topic
 from techtide.streaming.closed_windows import ClosedWindows
@@ -89,6 +89,8 @@ def _polled_events(spark: SparkSession, options: Namespace, streaming: bool = Fa
     reader = spark.readStream if streaming else spark.read
     if options.pages:
         return page_events(reader.schema(schemas.FEED_PAGE).parquet(options.pages))
+    if options.page_files:
+        return page_events(read_page_files(spark, options.page_files, streaming=streaming))
     if options.polled:
         return reader.schema(schemas.POLLED_EVENT).parquet(options.polled)
     return read_feed_archive(spark, options.json_lines, streaming=streaming)
@@ -167,6 +169,11 @@ def _export(spark: SparkSession, options: Namespace) -> None:
     export_metrics(_stored_mentions(spark, options), open_key_value_store(spark, options.to))
 
 
+def _publish(spark: SparkSession, options: Namespace) -> None:
+    """Replace the metrics of a key-value store with those of a serving store."""
+    open_key_value_store(spark, options.to).replace(read_metrics(spark, options.store))
+
+
 def _merge_scores(spark: SparkSession, options: Namespace) -> None:
     """Add the mentions of a delivery of events to a serving store, once."""
     scores = count_three_ways(_stored_mentions(spark, options))
@@ -207,6 +214,7 @@ def _option_groups() -> dict[str, ArgumentParser]:
     groups = {name: ArgumentParser(add_help=False) for name in names}
     feed = groups["feed"].add_mutually_exclusive_group(required=True)
     feed.add_argument("--pages", help="Parquet table of landed feed pages")
+    feed.add_argument("--page-files", help="folder with one response of the feed per file")
     feed.add_argument("--polled", help="Parquet table of nested events as polled")
     feed.add_argument("--json-lines", help="archive with one nested event per line")
     groups["words"].add_argument("--vocabulary", help="Parquet table of keywords to track")
@@ -250,6 +258,7 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--first-day", type=date.fromisoformat, default=date.min)
     command.add_argument("--last-day", type=date.fromisoformat, default=date.max)
     add("export", _export, "--events --to", "words")
+    add("publish", _publish, "--store --to")
     add("merge-scores", _merge_scores, "--events --store --delivery", "words")
     add("seed-store", _seed_store, "--source --store")
     command = add("merge-events", _merge_events, "--topic --table")

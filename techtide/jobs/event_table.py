@@ -40,19 +40,18 @@ class EventTable:
         for later.
         """
         change = self._tables.begin()
-        offsets = change.read("offsets")
-        is_merged = F.coalesce(F.col("msg_offset") <= F.col("merged_offset"), F.lit(False))
-        unmerged = messages.join(offsets, "msg_partition", "left").where(~is_merged)
         with temporary_folder(self._tables.spark, "merge") as folder:
+            # The ranges are fixed first, because a live topic grows between two reads.
+            ranges = materialize(_offset_ranges(change.read("offsets"), messages), folder)
+            unmerged = messages.join(ranges, "msg_partition").where(
+                F.col("msg_offset").between(F.col("next_offset"), F.col("merged_offset"))
+            )
             arrivals = materialize(first_messages(unmerged), folder)
-            if change.append("copies", arrivals, fold=_sum_copies) is None:
-                return
-            new = arrivals.join(change.read("events"), "event_id", "anti")
-            change.append("events", new.withColumn("origin", F.lit("inserted")))
-        seen = offsets.union(messages.select("msg_partition", "msg_offset"))
-        reached = seen.groupBy("msg_partition").agg(F.max("merged_offset").alias("merged_offset"))
-        change.replace("offsets", reached)
-        change.commit()
+            if change.append("copies", arrivals, fold=_sum_copies) is not None:
+                new = arrivals.join(change.read("events"), "event_id", "anti")
+                change.append("events", new.withColumn("origin", F.lit("inserted")))
+                change.replace("offsets", ranges)
+                change.commit()
 
     def read(self) -> DataFrame:
         """The events, each with its ``origin`` and its number of ``topic_copies``."""
@@ -61,5 +60,17 @@ class EventTable:
         return snapshot.read("events").join(copies, "event_id", "left").fillna({"topic_copies": 0})
 
 
+def _offset_ranges(offsets: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per partition, the ``next_offset`` to merge and the ``merged_offset`` after this merge."""
+    delivered = messages.groupBy("msg_partition").agg(
+        F.min("msg_offset").alias("lowest"), F.max("msg_offset").alias("highest")
+    )
+    return offsets.join(delivered, "msg_partition", "full").select(
+        "msg_partition",
+        F.coalesce(F.col("merged_offset") + 1, "lowest").alias("next_offset"),
+        F.greatest("merged_offset", "highest").alias("merged_offset"),
+    )
+
+
 def _sum_copies(copies: DataFrame) -> DataFrame:
     return copies.groupBy("event_id").agg(F.sum("topic_copies").alias("topic_copies"))

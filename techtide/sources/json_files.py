@@ -25,6 +25,18 @@ def read_event_files(spark: SparkSession, path: str, *, streaming: bool = False)
     return files.select(F.inline(parse_object_array(content, EVENT)))
 
 
+def read_page_files(spark: SparkSession, path: str, *, streaming: bool = False) -> DataFrame:
+    """Feed pages from files that each hold the body of one response, fetched when last modified."""
+    files = (spark.readStream if streaming else spark.read).text(path, wholetext=True)
+    return files.select(
+        F.xxhash64("_metadata.file_path").alias("page_id"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.lit(200).alias("http_status"),
+        F.lit(None).cast("int").alias("rate_remaining"),
+        F.col("value").alias("body"),
+    )
+
+
 def read_feed_archive(spark: SparkSession, path: str, *, streaming: bool = False) -> DataFrame:
     """The nested events of an archive with one JSON object per line, shaped like polled events.
 

@@ -1,5 +1,6 @@
 """The command line, from landed pages to every output."""
 
+import json
 from argparse import ArgumentTypeError
 from datetime import timedelta
 
@@ -83,7 +84,11 @@ def test_live_views(data, tmp_path, capsys, view, shown):
 
 def test_the_running_collector_feeds_the_event_table(spark, data, tmp_path):
     topic = f"--topic {tmp_path}/topic"
-    run(f"collect-stream --pages {data}/feed_* {topic} --output {tmp_path}/seen --once")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for ids in ("ba", "cb"):
+        (landing / f"{ids}.json").write_text(json.dumps(list(map(feed_event, ids)), indent=2))
+    run(f"collect-stream --page-files {landing} {topic} --output {tmp_path}/seen --once")
     run(f"merge-events {topic} --table {tmp_path}/all --start-from {data}/event_records.parquet")
     run(f"check-topic {topic} --output {tmp_path}/checked")
     assert EventTable(spark, f"{tmp_path}/all").read().count() == 4
@@ -96,7 +101,9 @@ def test_jobs_over_stored_tables(spark, data, tmp_path):
     run(f"merge-scores {events} --store {tmp_path}/store --delivery monday")
     run(f"backfill --pages {data}/feed_pages.parquet --table {tmp_path}/days --last-day 2026-03-02")
     run(f"query top_keywords --data {data} --output {tmp_path}/top")
-    exported = FileKeyValueStore(spark, f"{tmp_path}/export").read().scores
-    assert rows(exported) == rows(ServingStore(spark, f"{tmp_path}/store").metrics().scores)
+    run(f"publish --store {tmp_path}/store --to {tmp_path}/copy")
+    stored = rows(ServingStore(spark, f"{tmp_path}/store").metrics().scores)
+    for name in ("export", "copy"):
+        assert rows(FileKeyValueStore(spark, f"{tmp_path}/{name}").read().scores) == stored
     assert read_mention_table(spark, f"{tmp_path}/days").count() == 3
     assert rows(spark.read.parquet(f"{tmp_path}/top")) == [(1, "gpt", 1), (2, "chatgpt", 1)]

@@ -12,7 +12,7 @@ from techtide.schemas import DELIVERED_MESSAGE, EVENT_FIELDS, POLLED_EVENT
 from techtide.sources.json_files import read_feed_archive
 from techtide.sources.tables import read_table
 from techtide.sources.topics import FolderTopic
-from tests.builders import event, feed_event, frame, message, polled
+from tests.builders import arrow_table, event, feed_event, frame, message, polled
 from tests.comparison import rows
 
 
@@ -91,6 +91,21 @@ def test_repeated_and_overlapping_deliveries_are_merged_once(spark, tmp_path):
     ]
 
 
+def test_messages_that_arrive_during_a_merge_are_left_for_the_next(spark, tmp_path):
+    log = arrow_table([message(n, event(str(n))) for n in range(9)], DELIVERED_MESSAGE)
+    reads = tmp_path / "reads"
+    reads.write_text("")
+
+    def growing_topic(_):
+        reads.write_text(reads.read_text() + ".")
+        yield from log.slice(0, len(reads.read_text())).to_batches()
+
+    table = EventTable(spark, f"{tmp_path}/table")
+    table.merge(spark.range(1, numPartitions=1).mapInArrow(growing_topic, DELIVERED_MESSAGE))
+    table.merge(spark.createDataFrame(log))
+    assert rows(table.read().select("topic_copies")) == [(1,)] * 9
+
+
 def test_broken_lines_of_an_archive_are_skipped(spark, tmp_path):
     # The cut-off line is made up for the test.
     lines = [json.dumps(feed_event("a")), '{"id": "cut', "", json.dumps(feed_event(7, "rag"))]
