@@ -6,15 +6,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from techtide.functions.times import interval, shifted
-from techtide.operators.ingest import ARRIVAL_ORDER, admit, normalize
+from techtide.functions.times import interval
+from techtide.operators.ingest import admit, first_copies, normalize
 from techtide.operators.messages import encode
-from techtide.schemas import COLLECTED_EVENT, EVENT_FIELDS
+from techtide.schemas import COLLECTED_EVENT
 from techtide.settings import EVENT_TYPES, ID_MEMORY
 from techtide.sources.table_group import Change, TableGroup
 from techtide.sources.topics import Topic
 from techtide.streaming.job import CommittingJob
-from techtide.streaming.state import new_groups
+from techtide.streaming.state import track_groups
 
 
 class Collector(CommittingJob):
@@ -22,8 +22,9 @@ class Collector(CommittingJob):
 
     An id is remembered for at least ``memory`` of polling time after its latest copy, and is
     forgotten as polling goes on, so the state is bounded. With ``memory=None`` it is never
-    forgotten. The state holds ids only, no texts. The folder gets each event exactly once; the
-    topic may get a batch twice if the job dies between publishing and committing.
+    forgotten. Only a remembered id is held back, so no event is lost for being old. The folder
+    gets each batch exactly once; the topic may get one twice if the job dies between publishing
+    and committing.
     """
 
     def __init__(
@@ -41,31 +42,21 @@ class Collector(CommittingJob):
         self._event_types = event_types
 
     def transform(self, polled: DataFrame) -> DataFrame:
-        """All admitted events, and beside them a marker for each id that the state lacks."""
+        """All admitted events, and beside them a marker for each id that the state remembers."""
         events = normalize(admit(polled, self._event_types))
-        if self._memory is None:
-            unseen = new_groups(events, ["event_id"])
-        else:
+        sightings, keys = events, ["event_id"]
+        if self._memory is not None:
+            # Two copies that are at most a memory apart share one of these windows.
             span = F.window("collected_at", interval(2 * self._memory), interval(self._memory))
-            recent = events.withWatermark("collected_at", interval(self._memory))
-            unseen = new_groups(recent, ["event_id", span]).select(
-                "event_id", F.col("window.start").alias("unseen_since")
-            )
-        markers = unseen.withColumn("is_marker", F.lit(True))
+            sightings = events.withWatermark("collected_at", interval(self._memory))
+            keys = ["event_id", span]
+        remembered = track_groups(sightings, keys).where("NOT is_new")
+        markers = remembered.select("event_id", F.lit(True).alias("remembered"))
         return events.unionByName(markers, allowMissingColumns=True)
 
     def store(self, change: Change, rows: DataFrame, batch_id: int) -> None:
-        arrival = F.when(F.isnull("is_marker"), F.struct(*ARRIVAL_ORDER))
-        if self._memory is None:
-            is_new = F.bool_or("is_marker")
-        else:
-            is_new = F.min("unseen_since") <= shifted(F.min("collected_at"), -self._memory)
-        events = (
-            rows.groupBy("event_id")
-            .agg(F.min_by(F.struct(*EVENT_FIELDS), arrival).alias("first"), is_new.alias("is_new"))
-            .where("is_new")
-            .select("first.*")
-        )
+        # A marker has no arrival time and so comes first, which hides the copies of its id.
+        events = first_copies(rows).where(F.isnull("remembered"))
         stored = change.append("events", events)
         if stored is not None and self._topic is not None:
             self._topic.publish(encode(stored))

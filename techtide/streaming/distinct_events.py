@@ -7,7 +7,7 @@ from techtide.operators.mentions import keywords_and_event
 from techtide.operators.windows import MINUTE_WINDOWS, Windowing
 from techtide.sources.table_group import Change, TableGroup
 from techtide.streaming.job import CommittingJob
-from techtide.streaming.state import new_groups
+from techtide.streaming.state import track_groups
 
 _SCHEMA = "window_start TIMESTAMP, ai_events BIGINT, distinct_mentions BIGINT"
 
@@ -26,7 +26,7 @@ class DistinctEvents(CommittingJob):
         timely = self._windowing.limit_lateness(matched)
         sightings = timely.withColumn("keyword", keywords_and_event())
         window = self._windowing.windows_of("event_time")
-        return new_groups(sightings, [window, "event_id", "keyword"])
+        return track_groups(sightings, [window, "event_id", "keyword"]).where("is_new")
 
     def store(self, change: Change, rows: DataFrame, batch_id: int) -> None:
         counts = rows.groupBy(F.col("window.start").alias("window_start")).agg(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from techtide.operators.messages import MESSAGE_ORDER
 from techtide.sources.table_group import Change, TableGroup
 from techtide.streaming.job import CommittingJob
-from techtide.streaming.state import new_groups
+from techtide.streaming.state import track_groups
 
 _SCHEMA = (
     "repo_name STRING, keyword STRING, event_id STRING, actor_login STRING, "
@@ -26,7 +26,7 @@ class FirstUseAlerts(CommittingJob):
     def transform(self, mentions: DataFrame) -> DataFrame:
         details = F.struct("event_id", "actor_login", "event_time", "appended_at")
         first = F.min_by(details, F.struct(*MESSAGE_ORDER)).alias("first")
-        firsts = new_groups(mentions, ["repo_name", "keyword"], first)
+        firsts = track_groups(mentions, ["repo_name", "keyword"], first).where("is_new")
         return firsts.select("repo_name", "keyword", "first.*")
 
     def store(self, change: Change, rows: DataFrame, batch_id: int) -> None:

@@ -31,8 +31,8 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def new_groups(stream: DataFrame, keys: Sequence[ColumnOrName], *aggregates: Column) -> DataFrame:
-    """Emit each group once, aggregated over the batch in which it first appears (update mode).
+def track_groups(stream: DataFrame, keys: Sequence[ColumnOrName], *aggregates: Column) -> DataFrame:
+    """The groups that a batch touches (update mode); ``is_new`` if no earlier batch did.
 
     Unlike ``dropDuplicates``, an aggregation combines the copies of a key before the shuffle, so
     a key with any number of copies is cheap, and it can choose among them in a defined way. The
@@ -42,7 +42,5 @@ def new_groups(stream: DataFrame, keys: Sequence[ColumnOrName], *aggregates: Col
     return (
         stream.withColumn("_batch_time", F.current_timestamp())
         .groupBy(*keys)
-        .agg(is_new.alias("_is_new"), *aggregates)
-        .where("_is_new")
-        .drop("_is_new")
+        .agg(is_new.alias("is_new"), *aggregates)
     )

@@ -74,6 +74,13 @@ def test_collector_keeps_ids_for_an_hour_and_then_forgets_them(spark, tmp_path,
     assert spark.conf.get(STATE_STORE, None) is None
 
 
+def test_collector_publishes_an_event_that_lands_long_after_its_poll(spark, tmp_path, output):
+    batches = [[polled(1, "a", 900)], [polled(2, "b", 901)], [polled(3, "straggler", 0)]]
+    collector = Collector(spark, output)
+    collector.catch_up(Inbox(spark, tmp_path, POLLED_EVENT).add(*batches))
+    assert rows(collector.read().select("event_id")) == [("a",), ("b",), ("straggler",)]
+
+
 def test_forgetful_collector_stays_within_its_promise(spark, data_dir):
     allowed = """
         WITH copies AS (
