@@ -1,3 +1,4 @@
+-- progress: for each batch, the time of the latest mention in any earlier batch.
 ${batched_mentions},
 progress AS (
     SELECT batch_id, max(max(event_time)) OVER earlier AS latest_before

@@ -1,3 +1,4 @@
+-- changelog: the running count of every window and keyword that a batch changes.
 ${batched_mentions},
 changelog AS (
     SELECT batch_id, window_start, keyword AS matched_keyword, count(*) AS added,

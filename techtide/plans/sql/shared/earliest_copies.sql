@@ -1,3 +1,4 @@
+-- earliest: the stored copy of each event id that was collected first.
 earliest AS (
     SELECT * FROM event_records
     WHERE event_id <> ''

@@ -1,3 +1,4 @@
+-- The seven event fields of a JSON object.
 $1 ->> 'event_id' AS event_id,
         $1 ->> 'event_type' AS event_type,
         $1 ->> 'repo_name' AS repo_name,

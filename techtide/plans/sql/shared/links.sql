@@ -1,3 +1,4 @@
+-- links: accounts and their repositories. neighbours: repositories that share accounts.
 ${stored_mentions},
 links AS (
     SELECT DISTINCT actor_login, repo_name FROM mentions

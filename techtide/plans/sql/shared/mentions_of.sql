@@ -1,3 +1,4 @@
+-- usable: the events that can be searched. mentions: one row per event and keyword in it.
 timed AS (
     SELECT *, ${instant(created_at)} AS event_time FROM $1
 ),

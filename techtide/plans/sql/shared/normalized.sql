@@ -1,3 +1,4 @@
+-- normalized: the admitted feed events, flattened.
 normalized AS (
     SELECT receipt_id, id AS event_id, type AS event_type,
         coalesce(repo.name, '') AS repo_name,

@@ -1,3 +1,4 @@
+-- page_audit: the outcome and the event counts of each feed page.
 ${page_events},
 admitted AS (
     SELECT page_id, row_number() OVER (PARTITION BY id ORDER BY polled_at, receipt_id) AS nth

@@ -1,3 +1,4 @@
+-- page_events: the events on the sound feed pages, shaped like polled events.
 pages_read AS (
     SELECT *, CASE WHEN http_status < 400 THEN ${json_array(body)} END AS listed FROM feed_pages
 ),

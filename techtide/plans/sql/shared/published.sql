@@ -1,3 +1,4 @@
+-- published: the first admitted copy of each event id.
 ${normalized($1)},
 published AS (
     SELECT * EXCLUDE (receipt_id) FROM normalized

@@ -1,3 +1,4 @@
+-- scores: the mentions per keyword, per repository and in total.
 scores AS (
     SELECT 'top_ai_keywords' AS metric, keyword AS member_name, count(*) AS score
     FROM mentions GROUP BY keyword

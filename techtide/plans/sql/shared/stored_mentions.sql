@@ -1 +1,2 @@
+-- The mentions in the stored events.
 ${mentions_of(event_records)}

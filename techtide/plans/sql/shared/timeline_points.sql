@@ -1,3 +1,4 @@
+-- points: the readable ones among the newest 1,000 timeline entries.
 newest AS (
     SELECT * FROM timeline_entries ORDER BY entry_id DESC LIMIT 1000
 ),

@@ -1,3 +1,4 @@
+-- topic_events: every message with the event fields of its value.
 topic_texts AS (
     SELECT *, try(decode(msg_value)) AS value_text FROM topic_messages
 ),

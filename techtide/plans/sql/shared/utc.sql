@@ -1 +1,2 @@
+-- An instant as a UTC time without a zone.
 make_timestamp(epoch_us($1))

@@ -17,14 +17,6 @@ from techtide.sources.tables import (
 )
 from techtide.streaming.job import CommittingJob, StreamJob
 
-# A batch reads only some of the staged files; small row groups still give every core a split.
-_STAGED_ROW_GROUP_BYTES = 4 * 1024 * 1024
-
-
-def _stage(rows: DataFrame, folder: str, **options: int) -> None:
-    writer = spread(rows).write.option("parquet.block.size", _STAGED_ROW_GROUP_BYTES)
-    writer.options(**options).mode("append").parquet(folder)
-
 
 def backlog(spark: SparkSession, data_dir: str, name: str, batches: int = 1) -> DataFrame:
     """A table as a stream that is worked off in about ``batches`` batches, in no special order.
@@ -37,7 +29,8 @@ def backlog(spark: SparkSession, data_dir: str, name: str, batches: int = 1) ->
         stream = stream_table(spark, data_dir, name, ceil(files / batches))
         return stream.repartition(cores) if leaves_cores_idle(table) else stream
     folder = scratch_folder(spark, name)
-    _stage(table, folder, maxRecordsPerFile=ceil(table.count() / batches))
+    rows_per_file = ceil(table.count() / (batches * cores))
+    spread(table).write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
     return stream_parquet(spark, folder, table.schema, ceil(files / batches))
 
@@ -66,7 +59,7 @@ def deliver(
     """
     with temporary_folder(job.spark, "inbox") as inbox:
         for delivery in deliveries:
-            _stage(delivery, inbox)
+            spread(delivery).write.mode("append").parquet(inbox)
             job.catch_up(prepare(stream_parquet(delivery.sparkSession, inbox, delivery.schema)))
 
 
