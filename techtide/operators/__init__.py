@@ -1 +1,4 @@
-"""Functions from DataFrames to DataFrames. They name no locations and compose with each other."""
+"""Functions from DataFrames to DataFrames, which compose with each other.
+
+Most are lazy. Those that reuse or iterate over a result write it to the working space when called.
+"""

@@ -7,6 +7,7 @@ from techtide.operators.timeline import newest_entries
 from techtide.operators.windows import BY_KEYWORD_AND_REPO
 from techtide.schemas import SCORE, TIMELINE_ENTRY
 from techtide.serving.window_log import WindowLog
+from techtide.settings import TIMELINE_METRIC
 from techtide.sources.folders import Folder
 from techtide.sources.table_group import TableGroup
 from techtide.sources.tables import read_table
@@ -18,13 +19,13 @@ class ServingStore:
     windows = WindowLog(BY_KEYWORD_AND_REPO)
 
     def __init__(self, spark: SparkSession, path: str):
-        schemas = {"scores": SCORE, "timeline": TIMELINE_ENTRY, **self.windows.schemas}
+        schemas = {"scores": SCORE, TIMELINE_METRIC: TIMELINE_ENTRY, **self.windows.schemas}
         self.tables = TableGroup(spark, path, schemas)
 
     def metrics(self) -> Metrics:
         """The scores and the timeline as of one commit."""
         snapshot = self.tables.snapshot()
-        return Metrics(sum_scores(snapshot.read("scores")), snapshot.read("timeline"))
+        return Metrics(sum_scores(snapshot.read("scores")), snapshot.read(TIMELINE_METRIC))
 
     def window_counts(self) -> DataFrame:
         """The mentions per window, keyword and repository."""
@@ -35,7 +36,7 @@ class ServingStore:
         change = self.tables.begin()
         if change.version == 0:
             change.replace("scores", metrics.scores)
-            change.replace("timeline", newest_entries(metrics.timeline))
+            change.replace(TIMELINE_METRIC, newest_entries(metrics.timeline))
             change.commit()
 
     def merge_scores(self, scores: DataFrame, delivery: str) -> None:
@@ -48,7 +49,7 @@ class ServingStore:
     def replace_timeline(self, entries: DataFrame) -> None:
         """Make the newest of these entries the timeline."""
         change = self.tables.begin()
-        change.replace("timeline", newest_entries(entries))
+        change.replace(TIMELINE_METRIC, newest_entries(entries))
         change.commit()
 
 

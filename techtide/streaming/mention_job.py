@@ -12,7 +12,7 @@ from techtide.operators.scores import SCORE_KEY, Metrics, count_three_ways, sum_
 from techtide.operators.windows import MINUTE_WINDOWS, Windowing
 from techtide.serving.key_value import KeyValueWriter
 from techtide.serving.store import ServingStore
-from techtide.settings import DEFAULT_KEYWORDS, KEYWORD_METRIC
+from techtide.settings import DEFAULT_KEYWORDS, KEYWORD_METRIC, TIMELINE_METRIC
 from techtide.sources.table_group import Change
 from techtide.streaming.windows import LoggedCounts
 
@@ -21,8 +21,9 @@ class MentionJob(LoggedCounts):
     """Reads topic messages and updates a serving store with every batch.
 
     A batch emits running counts. Only their growth since the logged version is added to the
-    scores, so a mention counts once however often its window is updated. The changed scores and
-    the timeline are also sent to ``mirror``, if there is one.
+    scores, so a mention counts once however often its window is updated. Each batch with mentions
+    also adds a snapshot to the timeline, which keeps the newest 1,000. The changed scores and the
+    timeline are sent to ``mirror``, if there is one.
     """
 
     def __init__(
@@ -45,8 +46,8 @@ class MentionJob(LoggedCounts):
         added = change.append("scores", scores, fold=sum_scores)
         if added is None:
             return
-        entries = timeline.extend(change.read("timeline"), _snapshot(added, batch_id))
-        entries = change.replace("timeline", entries)
+        entries = timeline.extend(change.read(TIMELINE_METRIC), _snapshot(added, batch_id))
+        entries = change.replace(TIMELINE_METRIC, entries)
         if self._mirror is not None:
             changed = change.read("scores").join(added, SCORE_KEY, "semi")
             self._mirror.update(Metrics(sum_scores(changed), entries))
