@@ -1,12 +1,12 @@
 """The keyword matcher. A keyword is a plain substring, so "storage" holds "rag".
 
-This is the hot path of nearly every job. A vocabulary of the usual size becomes one test per
-keyword in generated JVM code, on bytes, which are faster to search than strings. A long one is
-found in a single scan of each text (Aho-Corasick), for which Spark has no built-in.
+This is the hot path of nearly every job. A vocabulary of the usual size becomes substring tests in
+generated JVM code, on bytes, which are faster to search than strings. A long one is found in a
+single scan of each text (Aho-Corasick), for which Spark has no built-in.
 """
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from importlib.util import find_spec
 
@@ -20,6 +20,9 @@ from techtide.functions.text import SEPARATOR
 # More tests than this would make the generated method too long for the JIT compiler.
 MAX_UNROLLED_KEYWORDS = 48
 
+# A single letter is in nearly every text, and longer fragments are seldom shared.
+_FRAGMENT_LENGTHS = (2, 3)
+
 _NO_MATCH = "<no match>"
 
 # Each keyword with the text to look for.
@@ -39,11 +42,12 @@ def with_keywords(
     to look for in place of a keyword.
     """
     needles = {keyword: spelling(keyword) for keyword in keywords}
-    if 0 < len(needles) <= MAX_UNROLLED_KEYWORDS:
-        return _with_unrolled_tests(rows, needles, cleaned, lowercase)
-    if needles and all(needles.values()) and find_spec("ahocorasick"):
-        found = _scan(rows.sparkSession, needles, cleaned)
-        return rows.withColumn("keywords", computed_once(found))
+    if needles and all(needles.values()):
+        if len(needles) <= MAX_UNROLLED_KEYWORDS:
+            return _with_unrolled_tests(rows, needles, cleaned, lowercase)
+        if find_spec("ahocorasick"):
+            found = _scan(rows.sparkSession, needles, cleaned)
+            return rows.withColumn("keywords", computed_once(found))
     return _with_looped_tests(rows, needles, cleaned)
 
 
@@ -55,23 +59,66 @@ def _holds(column: str, needle: str) -> str:
     return f"contains({column}, {_bytes_literal(needle)})"
 
 
+def _bytes_or_empty(text: Column) -> Column:
+    """Ruling out null once spares the generated code a check in every test."""
+    return F.coalesce(text.cast("binary"), F.lit(b""))
+
+
+def _fragments(word: str) -> set[str]:
+    return {word} | {
+        word[start : start + length]
+        for length in _FRAGMENT_LENGTHS
+        for start in range(len(word) - length + 1)
+    }
+
+
+def group_by_fragment(words: Iterable[str]) -> dict[str, list[str]]:
+    """Divide words into few groups, each under a fragment that all of its words hold."""
+    groups, left = {}, {word: _fragments(word) for word in words}
+    while left:
+        holders = Counter(fragment for fragments in left.values() for fragment in fragments)
+        best = max(holders, key=lambda fragment: (holders[fragment], len(fragment), fragment))
+        groups[best] = [word for word in left if best in left[word]]
+        left = {word: fragments for word, fragments in left.items() if best not in fragments}
+    return groups
+
+
+def _words_seen(bits: dict[str, int]) -> Column:
+    """The bits of the words in ``_lowercase``. A missing fragment rules out its whole group."""
+
+    def test(fragment: str, words: list[str]) -> str:
+        found = [f"{bits[word]}L" if word == fragment else test(word, [word]) for word in words]
+        return f"if({_holds('_lowercase', fragment)}, {' | '.join(found)}, 0L)"
+
+    return F.expr(" | ".join(test(*group) for group in group_by_fragment(bits).items()))
+
+
 def _with_unrolled_tests(
     rows: DataFrame, needles: Needles, cleaned: Column, lowercase: Column
 ) -> DataFrame:
-    """Cleaning cannot make or break a plain word, so only rows that may hold a phrase get it."""
-    phrases = [needle for needle in needles.values() if re.search(SEPARATOR, needle)]
-    hints = sorted({max(re.split(SEPARATOR, phrase), key=len) for phrase in phrases})
-    may_hold_phrase = F.expr(" OR ".join(_holds("_lowercase", hint) for hint in hints) or "false")
+    """Look for the longest word of each needle, which cleaning can neither make nor break.
+
+    Only a row with the longest word of a phrase is cleaned, to look for the whole phrase.
+    """
+    longest = {needle: max(re.split(SEPARATOR, needle), key=len) for needle in needles.values()}
+    bits = {word: 1 << place for place, word in enumerate(sorted(set(longest.values())))}
+    phrase_bits = sum({bits[word] for needle, word in longest.items() if word != needle})
+
+    def seen(wanted_bits: int) -> str:
+        return f"(_seen & {wanted_bits}L) != 0"
+
     tests = ", ".join(
-        f"if({_holds('_cleaned' if needle in phrases else '_lowercase', needle)}, "
+        f"if({seen(bits[needle]) if needle in bits else _holds('_cleaned', needle)}, "
         f"string({_bytes_literal(keyword)}), '{_NO_MATCH}')"
         for keyword, needle in needles.items()
     )
+    found = F.expr(f"if(_seen = 0, array(), array_remove(array({tests}), '{_NO_MATCH}'))")
     return (
-        rows.withColumn("_lowercase", lowercase.cast("binary"))
-        .withColumn("_cleaned", F.when(may_hold_phrase, cleaned.cast("binary")))
-        .withColumn("keywords", computed_once(F.array_remove(F.expr(f"array({tests})"), _NO_MATCH)))
-        .drop("_lowercase", "_cleaned")
+        rows.withColumn("_lowercase", _bytes_or_empty(lowercase))
+        .withColumn("_seen", _words_seen(bits))
+        .withColumn("_cleaned", _bytes_or_empty(F.when(F.expr(seen(phrase_bits)), cleaned)))
+        .withColumn("keywords", computed_once(found))
+        .drop("_lowercase", "_seen", "_cleaned")
     )
 
 

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from techtide.operators.matching import MAX_UNROLLED_KEYWORDS
+from techtide.operators.matching import MAX_UNROLLED_KEYWORDS, group_by_fragment
 from techtide.operators.mentions import find_mentions, searched_events
 from techtide.operators.watch_terms import count_terms
 from techtide.plans.catalog import sql_definitions
@@ -78,6 +78,28 @@ def test_matcher_agrees_with_plain_python(spark, pairs, keywords):
     assert search(spark, pairs, keywords) == [brute_force(*pair) for pair in pairs]
 
 
+@settings(database=None)
+@given(words=st.lists(st.text("abc", max_size=6), unique=True))
+def test_every_word_is_in_one_group_and_holds_its_fragment(words):
+    groups = group_by_fragment(words)
+    assert sorted(word for members in groups.values() for word in members) == sorted(words)
+    assert all(fragment in word for fragment, members in groups.items() for word in members)
+
+
+def test_words_share_the_longest_fragment_that_covers_most():
+    assert group_by_fragment(["chatgpt", "gpt", "rlhf", "llm", "llama", "ollama"]) == {
+        "ll": ["llm", "llama", "ollama"],
+        "gpt": ["chatgpt", "gpt"],
+        "rlhf": ["rlhf"],
+    }
+
+
+def test_each_keyword_of_the_longest_unrolled_vocabulary_is_told_apart(spark):
+    keywords = [f"w{number}x" for number in range(MAX_UNROLLED_KEYWORDS)]
+    found = search(spark, [(keyword, "") for keyword in keywords], keywords)
+    assert found == [[keyword] for keyword in keywords]
+
+
 def test_default_keywords_are_those_of_the_vocabulary_table(spark, small_dir):
     assert read_keywords(spark, small_dir) == DEFAULT_KEYWORDS
 
