@@ -7,6 +7,7 @@ from itertools import batched
 from typing import Any, Protocol
 from uuid import uuid4
 
+import pandas as pd
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +20,11 @@ from techtide.settings import (
     TIMELINE_SIZE,
     TOTAL_METRIC,
 )
+from techtide.sources.scratch import materialize
 from techtide.sources.table_group import Change, TableGroup
 
+REDIS_SCHEMES = ("redis://", "rediss://")
+
 _COMMANDS_PER_REQUEST = 1000
 
 
@@ -77,7 +81,7 @@ def _newest_scores(scores: DataFrame) -> DataFrame:
 class RedisStore:
     """Redis: the rankings are sorted sets, the total a string, the timeline a list, newest first.
 
-    ``connect`` returns a client. It is sent to the executors, which write the scores in parallel.
+    ``connect`` returns a client. It is sent to the executors, which move the scores in parallel.
     """
 
     connect: Callable[[], Any]
@@ -88,7 +92,7 @@ class RedisStore:
         try:
             import redis
         except ImportError as missing:
-            raise RuntimeError("Writing to Redis needs the 'redis' package.") from missing
+            raise RuntimeError("Reaching Redis needs the 'redis' package.") from missing
         return cls(partial(redis.Redis.from_url, url))
 
     def replace(self, metrics: Metrics) -> None:
@@ -112,6 +116,38 @@ class RedisStore:
             _queue_timeline(swap, metrics.timeline)
             swap.execute()
 
+    def read(self, spark: SparkSession, members_per_request: int = 10_000) -> Metrics:
+        """Copy the server's metrics to the working space. A missing key reads as empty.
+
+        Tasks fetch ranges of ranks, which shift when scores change. Every batch changes the total,
+        so a copy during which it changed is refused rather than returned with members missing.
+        """
+        with self.connect() as client:
+            total = client.get(TOTAL_METRIC)
+            newest_first = client.lrange(TIMELINE_METRIC, 0, TIMELINE_SIZE - 1)
+            counter = [] if total is None else [(TOTAL_METRIC, "", int(total))]
+            scores = spark.createDataFrame(counter, SCORE)
+            for key in (KEYWORD_METRIC, REPOSITORY_METRIC):
+                first_ranks = spark.range(0, client.zcard(key), members_per_request)
+                scores = scores.union(self._read_ranks(key, first_ranks, members_per_request))
+            scores = materialize(scores)
+            if client.get(TOTAL_METRIC) != total:
+                raise RuntimeError("The scores changed while they were read. Pause their writer.")
+        entries = [entry.decode() for entry in reversed(newest_first)]
+        return Metrics(scores, spark.createDataFrame(list(enumerate(entries)), TIMELINE_ENTRY))
+
+    def _read_ranks(self, key: str, first_ranks: DataFrame, length: int) -> DataFrame:
+        connect = self.connect
+
+        def read_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            with connect() as client:
+                for first in (rank for batch in batches for rank in batch["id"].tolist()):
+                    members = client.zrange(key, first, first + length - 1, withscores=True)
+                    rows = [(key, member.decode(), int(score)) for member, score in members]
+                    yield pd.DataFrame(rows, columns=["metric", "member_name", "score"])
+
+        return first_ranks.mapInPandas(read_partition, SCORE)
+
     def _write_scores(self, scores: DataFrame, key_suffix: str) -> None:
         connect = self.connect
 
@@ -138,6 +174,6 @@ def _queue_timeline(transaction: Any, timeline: DataFrame) -> None:
 
 def open_key_value_store(spark: SparkSession, location: str) -> KeyValueWriter:
     """A ``redis://`` or ``rediss://`` URL is a server; anything else is a folder."""
-    if location.startswith(("redis://", "rediss://")):
+    if location.startswith(REDIS_SCHEMES):
         return RedisStore.at(location)
     return FileKeyValueStore(spark, location)

@@ -6,6 +6,7 @@ from techtide.operators.scores import Metrics, sum_scores
 from techtide.operators.timeline import newest_entries
 from techtide.operators.windows import BY_KEYWORD_AND_REPO
 from techtide.schemas import SCORE, TIMELINE_ENTRY
+from techtide.serving.key_value import REDIS_SCHEMES, RedisStore
 from techtide.serving.window_log import WindowLog
 from techtide.settings import TIMELINE_METRIC
 from techtide.sources.folders import Folder
@@ -54,11 +55,13 @@ class ServingStore:
 
 
 def read_metrics(spark: SparkSession, path: str) -> Metrics:
-    """The metrics of a serving store, or of a data folder that holds a dump of one.
+    """The metrics of a serving store, a ``redis://`` server, or a data folder with a dump.
 
     A dump consists of the tables ``stored_scores`` and ``timeline_entries``. Whatever is missing
     reads as empty.
     """
+    if path.startswith(REDIS_SCHEMES):
+        return RedisStore.at(path).read(spark)
     folder = Folder(spark, path)
 
     def dumped_or(table: str, stored: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import DataFrameWriter
 
+from techtide.jobs.dashboard import refresh_dashboard
 from techtide.operators.messages import decode, encode
 from techtide.operators.scores import Metrics
 from techtide.schemas import DELIVERED_MESSAGE, EVENT_FIELDS, SCORE, TIMELINE_ENTRY
@@ -78,6 +79,19 @@ class FakeRedis:
     def exists(self, key: str) -> bool:
         return key in self.content()
 
+    def get(self, key: str) -> bytes | None:
+        return str(self.content()[key]).encode() if self.exists(key) else None
+
+    def lrange(self, key: str, first: int, last: int) -> list[bytes]:
+        return [entry.encode() for entry in self.content().get(key, [])[first : last + 1]]
+
+    def zcard(self, key: str) -> int:
+        return len(self.content().get(key, {}))
+
+    def zrange(self, key: str, first: int, last: int, withscores: bool) -> list[tuple]:
+        ranked = sorted((score, name.encode()) for name, score in self.content()[key].items())
+        return [(name, float(score)) for score, name in ranked[first : last + 1]]
+
     def content(self) -> dict:
         keys = {}
         for request in sorted(self.folder.iterdir()):
@@ -98,14 +112,18 @@ class FakeRedis:
         return keys
 
 
+@pytest.fixture
+def store(tmp_path) -> RedisStore:
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    return RedisStore(lambda: FakeRedis(tmp_path))
+
+
 def metrics(spark, scores: list[tuple], entries: list[tuple]) -> Metrics:
     timeline = spark.createDataFrame(entries, TIMELINE_ENTRY)
     return Metrics(spark.createDataFrame(scores, SCORE), timeline)
 
 
-def test_redis_gets_sorted_sets_a_counter_and_a_list(spark, tmp_path):
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    store = RedisStore(lambda: FakeRedis(tmp_path))
+def test_redis_gets_sorted_sets_a_counter_and_a_list(spark, store, tmp_path):
     stale = [(KEYWORD_METRIC, "stale", 9), (REPOSITORY_METRIC, "o/stale", 9)]
     store.replace(metrics(spark, stale, [(1, "stale")]))
 
@@ -122,6 +140,30 @@ def test_redis_gets_sorted_sets_a_counter_and_a_list(spark, tmp_path):
     }
 
 
+def test_what_is_written_to_redis_is_read_back_range_by_range(spark, store):
+    assert list(map(rows, store.read(spark))) == [[], []]
+
+    names = ["", "é/😀", *(f"o/{number}" for number in range(20))]
+    scores = [(REPOSITORY_METRIC, name, len(name)) for name in names]
+    scores += [(KEYWORD_METRIC, "llm", 2**40), (TOTAL_METRIC, "", 0)]
+    written = metrics(spark, scores, [(0, "older"), (1, "newer")])
+    store.replace(written)
+    assert list(map(rows, store.read(spark, members_per_request=3))) == list(map(rows, written))
+
+
+def test_scores_that_change_while_they_are_read_are_refused(spark, store):
+    with patch.object(FakeRedis, "get", lambda client, key: str(time.time_ns()).encode()):
+        with pytest.raises(RuntimeError, match="changed"):
+            store.read(spark)
+
+
+def test_the_dashboard_reads_straight_from_redis(spark, store, tmp_path_factory):
+    store.replace(metrics(spark, [(KEYWORD_METRIC, "llm", 2), (TOTAL_METRIC, "", 2)], []))
+    with patch.object(RedisStore, "at", return_value=store):
+        report = refresh_dashboard(spark, "redis://cache", str(tmp_path_factory.mktemp("report")))
+    assert rows(report.headline.select("total_events", "top_keywords")) == [(2, "llm=2")]
+
+
 def test_redis_is_reached_through_its_package_if_that_is_installed(spark):
     with patch.dict(sys.modules, redis=Mock()):
         open_key_value_store(spark, "redis://cache:6379").connect()
