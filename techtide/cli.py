@@ -121,7 +121,8 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     """Count the topic's mentions per window and keep the serving metrics current."""
     mirror = options.mirror and open_key_value_store(spark, options.mirror)
     store = ServingStore(spark, options.store)
-    job = MentionJob(store, _keywords(spark, options), _windowing(options), mirror)
+    keywords, windowing = _keywords(spark, options), _windowing(options)
+    job = MentionJob(store, keywords, windowing, mirror, additive=options.additive)
     _run(job, open_topic(options.topic).subscribe(spark), options)
 
 
@@ -181,7 +182,7 @@ def _merge_scores(spark: SparkSession, options: Namespace) -> None:
 
 
 def _seed_store(spark: SparkSession, options: Namespace) -> None:
-    """Start a serving store from the scores and timeline of an older store or a dump."""
+    """Start a serving store from the scores and timeline of an older store, Redis or a dump."""
     ServingStore(spark, options.store).start_from(read_metrics(spark, options.source))
 
 
@@ -248,6 +249,9 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--memory", type=_limit, default=settings.ID_MEMORY, help="or 'none'")
     command = add("stream", _stream, "--topic --store", "words windows lateness timing")
     command.add_argument("--mirror", help="key-value store to update: redis://... or a folder")
+    command.add_argument(
+        "--additive", action="store_true", help="add up running counts, as legacy stores do"
+    )
     command = add("watch", _watch, "--topic --output", "words windows lateness timing")
     command.add_argument("view", choices=[*_WINDOW_VIEWS, *_REPOSITORY_VIEWS])
     command = add("dashboard", _dashboard, "--store --report")

@@ -118,3 +118,12 @@ def count_sliding(mentions: DataFrame, windowing: Windowing) -> DataFrame:
         .agg(F.sum("count").alias("event_count"), F.count_distinct("repo_name").alias("repo_count"))
         .select(*_bounds(), "matched_keyword", "event_count", "repo_count")
     )
+
+
+def in_span_of(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """The ``stored`` rows from the first to the last ``changed`` window.
+
+    A live batch changes only recent windows, so this keeps older history out of its shuffle.
+    """
+    first, last = (changed.agg(bound("window_start")).scalar() for bound in (F.min, F.max))
+    return stored.where(F.col("window_start").between(first, last))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from techtide.functions.times import micros
-from techtide.operators.windows import BOUNDS
+from techtide.operators.joins import join_per_key
+from techtide.operators.windows import BOUNDS, BY_KEYWORD, in_span_of
 from techtide.sources.table_group import Change, Snapshot
 
 _RISING = ("event_count", "own_count", "last_time", "batch_id")
@@ -47,12 +48,23 @@ class WindowLog:
 
     def increments(self, log: DataFrame, counts: DataFrame) -> DataFrame:
         """How many mentions new running ``counts`` have ``added`` to those in the ``log``."""
+        earlier = in_span_of(log, counts).withColumnRenamed("own_count", "before")
         versions = counts.withColumnRenamed("own_count", "now").unionByName(
-            log.withColumnRenamed("own_count", "before"), allowMissingColumns=True
+            earlier, allowMissingColumns=True
         )
         added = F.max("now") - F.coalesce(F.max("before"), F.lit(0))
         return versions.groupBy(*BOUNDS, *self.keys).agg(added.alias("added")).where("added > 0")
 
+    def restatements(self, log: DataFrame, counts: DataFrame) -> DataFrame:
+        """As ``added``, all mentions so far of each window and keyword that ``counts`` changed."""
+        changed = counts.select(*BOUNDS, *BY_KEYWORD).distinct()
+        versions = counts.unionByName(in_span_of(log, counts))
+        return (
+            join_per_key(versions, changed, changed.columns, "semi")
+            .groupBy(*BOUNDS, *self.keys)
+            .agg(F.max("event_count").alias("added"))
+        )
+
     def compact(self, change: Change, lateness: timedelta, before_batch: int | None = None) -> None:
         """Move the windows that ended ``lateness`` before the latest logged mention to the base.
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from techtide.operators.ordering import top_per_group
-from techtide.operators.windows import BOUNDS, BY_KEYWORD, Windowing, count_windows
+from techtide.operators.windows import BOUNDS, BY_KEYWORD, Windowing, count_windows, in_span_of
+from techtide.sources.scratch import materialize, temporary_folder
 from techtide.sources.table_group import Change, TableGroup
 from techtide.streaming.job import CommittingJob
 
@@ -26,17 +27,21 @@ class Leaderboard(CommittingJob):
         return count_windows(mentions, BY_KEYWORD, self._windowing)
 
     def store(self, change: Change, rows: DataFrame, batch_id: int) -> None:
-        # Counts only rise, so a new leader either led before or has changed in this batch.
+        with temporary_folder(self.spark, "changed") as folder:
+            leaders = self._new_leaders(change.read("leaders"), materialize(rows, folder), batch_id)
+            change.append("leaders", leaders, fold=_newest_per_window)
+
+    def _new_leaders(self, stored: DataFrame, changed: DataFrame, batch_id: int) -> DataFrame:
+        """Counts only rise, so a new leader either led before or has changed in this batch."""
         contenders = (
-            rows.withColumn("batch_id", F.lit(batch_id))
-            .unionByName(change.read("leaders"), allowMissingColumns=True)
+            changed.withColumn("batch_id", F.lit(batch_id))
+            .unionByName(in_span_of(stored, changed), allowMissingColumns=True)
             .groupBy(*BOUNDS, "matched_keyword")
             .agg(F.max("event_count").alias("event_count"), F.max("batch_id").alias("batch_id"))
             .withColumn("batch_id", F.max("batch_id").over(Window.partitionBy(*BOUNDS)))
             .where(F.col("batch_id") == batch_id)
         )
-        leaders = top_per_group(contenders, BOUNDS, ["event_count", "matched_keyword"], self._size)
-        change.append("leaders", leaders, fold=_newest_per_window)
+        return top_per_group(contenders, BOUNDS, ["event_count", "matched_keyword"], self._size)
 
     def read(self) -> DataFrame:
         """The current leaders of every window."""

@@ -24,6 +24,9 @@ class MentionJob(LoggedCounts):
     scores, so a mention counts once however often its window is updated. Each batch with mentions
     also adds a snapshot to the timeline, which keeps the newest 1,000. The changed scores and the
     timeline are sent to ``mirror``, if there is one.
+
+    With ``additive``, the whole running count of every changed window and keyword is added
+    instead. That overstates, and serves to run beside a legacy store and match its figures.
     """
 
     def __init__(
@@ -32,16 +35,19 @@ class MentionJob(LoggedCounts):
         keywords: Sequence[str] = DEFAULT_KEYWORDS,
         windowing: Windowing = MINUTE_WINDOWS,
         mirror: KeyValueWriter | None = None,
+        *,
+        additive: bool = False,
     ):
         super().__init__(store.tables, store.windows, windowing)
         self._keywords = keywords
         self._mirror = mirror
+        self._to_add = store.windows.restatements if additive else store.windows.increments
 
     def transform(self, messages: DataFrame) -> DataFrame:
         return super().transform(find_mentions(decode(messages), self._keywords))
 
-    def on_growth(self, change: Change, increments: DataFrame, batch_id: int) -> None:
-        mentions = increments.withColumnRenamed("matched_keyword", "keyword")
+    def on_counts(self, change: Change, log: DataFrame, counts: DataFrame, batch_id: int) -> None:
+        mentions = self._to_add(log, counts).withColumnRenamed("matched_keyword", "keyword")
         scores = count_three_ways(mentions, weight=F.col("added"))
         added = change.append("scores", scores, fold=sum_scores)
         if added is None:

@@ -29,13 +29,13 @@ class LoggedCounts(CommittingJob):
         counts = self._log.append(change, rows.withColumn("batch_id", F.lit(batch_id).cast("long")))
         if counts is None:
             return
-        self.on_growth(change, self._log.increments(earlier, counts), batch_id)
+        self.on_counts(change, earlier, counts, batch_id)
         lateness = self._windowing.lateness
         if lateness is not None and (change.version + 1) % COMMITS_PER_COMPACTION == 0:
             self._log.compact(change, lateness, before_batch=batch_id)
 
-    def on_growth(self, change: Change, increments: DataFrame, batch_id: int) -> None:
-        """Lets a subclass store more in the same commit, given what the batch ``added``."""
+    def on_counts(self, change: Change, log: DataFrame, counts: DataFrame, batch_id: int) -> None:
+        """Lets a subclass store more in the same commit, given the ``log`` before these counts."""
 
     def read(self) -> DataFrame:
         """The current count of every window."""

@@ -67,6 +67,19 @@ def test_a_mention_counts_once_however_often_its_window_is_updated(inbox, store)
     ]
 
 
+def test_an_additive_job_adds_every_changed_window_and_keyword_again(inbox, store):
+    first = batch(0.1, 0.2) + batch(0.1, text="rag") + batch(1)
+    MentionJob(store, additive=True).catch_up(inbox.add(first, batch(0.4, repo="o/y")))
+    assert rows(store.metrics().scores) == [
+        (KEYWORD_METRIC, "llm", 6),
+        (KEYWORD_METRIC, "rag", 1),
+        (REPOSITORY_METRIC, "o/x", 6),
+        (REPOSITORY_METRIC, "o/y", 1),
+        (TOTAL_METRIC, "", 7),
+    ]
+    assert [entry["ai_event_count"] for entry in snapshots(store)] == [4, 3]
+
+
 def test_late_mentions_are_counted_right_while_windows_are_compacted(inbox, store, monkeypatch):
     monkeypatch.setattr(windows, "COMMITS_PER_COMPACTION", 1)
     # The cut-off lags by a batch: minute 0 still takes the third batch, but not the fourth.

@@ -10,6 +10,7 @@ from techtide.operators.matching import MAX_UNROLLED_KEYWORDS
 from techtide.operators.mentions import find_mentions
 from techtide.operators.messages import decode
 from techtide.operators.ordering import first_per_key, number_all_rows, top_per_group
+from techtide.operators.windows import in_span_of
 from techtide.plans.catalog import all_queries
 from techtide.settings import DEFAULT_KEYWORDS
 from techtide.sources.tables import read_table
@@ -116,3 +117,9 @@ def test_rows_are_numbered_across_many_partitions(skewed, set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
     numbered = rows(number_all_rows(skewed, ["key", "id"]).select("key", "id", "place"))
     assert [place for _, _, place in numbered] == list(range(90_000, 0, -1))
+
+
+def test_a_batch_meets_only_the_stored_windows_that_it_spans(spark):
+    stored = spark.range(100).withColumn("window_start", F.timestamp_seconds("id"))
+    for changed, expected in [("id IN (90, 92)", [(90,), (91,), (92,)]), ("id < 0", [])]:
+        assert rows(in_span_of(stored, stored.where(changed)).select("id")) == expected
