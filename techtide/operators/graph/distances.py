@@ -1,0 +1,104 @@
+"""Shortest distances in a graph with long chains, in far fewer steps than the chains have links.
+
+Nodes with at most two neighbours are bypassed, about a third of them at a time (rake and
+compress; Miller and Reif 1985). Distances are found on what remains, and the bypassed nodes then
+take theirs from their neighbours, in reverse order.
+
+A table of *ways* has ``node``, ``neighbour`` and ``length``, and holds each way in both directions.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from techtide.operators.graph.contraction import both_directions, relabel
+from techtide.operators.joins import join_per_key
+from techtide.sources.scratch import materialize
+
+# All starting points are merged into one node. Real nodes are numbered from 0.
+_START = -1
+
+# So few nodes on chains are passed faster one by one than by bypassing them.
+_FEW_NODES = 8
+
+
+def _shortest_ways(ways: DataFrame) -> DataFrame:
+    proper = ways.where("node != neighbour")
+    return proper.groupBy("node", "neighbour").agg(F.min("length").alias("length"))
+
+
+def _nodes_to_bypass(ways: DataFrame, seed: int) -> DataFrame:
+    """Nodes with one or two ``exits``. Each draws a lower lot than its neighbours, so none meet."""
+    way_out = F.struct("neighbour", "length")
+    return (
+        ways.groupBy("node")
+        .agg(
+            F.count("*").alias("degree"),
+            F.min(F.xxhash64(F.lit(seed), "neighbour")).alias("rival_lot"),
+            F.array(F.min(way_out), F.max(way_out)).alias("exits"),
+        )
+        .where((F.col("degree") <= 2) & (F.col("node") != _START))
+        .where(F.xxhash64(F.lit(seed), "node") < F.col("rival_lot"))
+        .select("node", "exits")
+    )
+
+
+def _bypass(ways: DataFrame, bypassed: DataFrame) -> DataFrame:
+    """Take nodes out, joining the two neighbours of each by a way of the same length."""
+    for end in ("node", "neighbour"):
+        ways = join_per_key(ways, bypassed.select("node").toDF(end), end, "anti")
+    one, other = F.col("exits")[0], F.col("exits")[1]
+    ends = [end["neighbour"] for end in (one, other, other, one)]
+    shortcuts = bypassed.select(
+        F.stack(F.lit(2), *ends).alias("node", "neighbour"),
+        (one["length"] + other["length"]).alias("length"),
+    )
+    return _shortest_ways(ways.unionByName(shortcuts))
+
+
+def _through_neighbours(ways: DataFrame, known: DataFrame) -> DataFrame:
+    """Each node's least ``distance`` by way of a neighbour whose distance is ``known``."""
+    neighbours = known.select("node", "distance").toDF("neighbour", "distance")
+    return (
+        join_per_key(ways, neighbours, "neighbour")
+        .groupBy("node")
+        .agg(F.min(F.col("distance") + F.col("length")).alias("distance"))
+    )
+
+
+def _relax(ways: DataFrame, folder: str) -> DataFrame:
+    """Pass on every improved distance until none improves (Bellman-Ford)."""
+    start = ways.sparkSession.range(1, numPartitions=1)
+    known = improved = start.selectExpr(f"{_START}L AS node", "0L AS distance")
+    while not improved.isEmpty():
+        offers = _through_neighbours(ways, improved).withColumn("is_new", F.lit(True))
+        best = (
+            offers.unionByName(known.withColumn("is_new", F.lit(False)))
+            .groupBy("node")
+            .agg(F.min(F.struct("distance", "is_new")).alias("best"))
+        )
+        known = materialize(best.select("node", "best.*"), folder)
+        improved = known.where("is_new")
+    return known.drop("is_new")
+
+
+def distances_from(starts: DataFrame, edges: DataFrame, folder: str) -> DataFrame:
+    """Each other ``node`` that ``edges`` connect to the ``starts``, with its ``distance`` in edges.
+
+    The result reads tables in ``folder``.
+    """
+    merge = starts.toDF("node").withColumn("group", F.lit(_START))
+    ways = relabel(both_directions(edges), merge, "node", "neighbour")
+    ways = materialize(_shortest_ways(ways.withColumn("length", F.lit(1).cast("long"))), folder)
+    levels: list[DataFrame] = []
+    while True:
+        bypassed = materialize(_nodes_to_bypass(ways, seed=len(levels)), folder)
+        if bypassed.count() < _FEW_NODES:
+            break
+        levels.append(bypassed)
+        ways = materialize(_bypass(ways, bypassed), folder)
+
+    known = _relax(ways, folder)
+    for bypassed in reversed(levels):
+        exits = bypassed.select("node", F.inline("exits"))
+        known = materialize(known.union(_through_neighbours(exits, known)), folder)
+    return known.where(F.col("node") != _START)

@@ -3,12 +3,14 @@
 from collections import Counter, defaultdict, deque
 from itertools import product
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
 from techtide.operators.graph import communities, components, core, hops, influence, similarity
 from techtide.operators.graph.network import ACCOUNT, REPOSITORY, build_network
 from techtide.plans import networks
+from techtide.sources.scratch import materialize
 from tests.builders import frame
 from tests.comparison import rows, run_sql
 
@@ -147,6 +149,24 @@ def test_hops_take_the_shortest_way(spark):
     assert found == {repo: count and count // 2 for repo, count in expected.items()}
 
 
+@pytest.mark.parametrize(
+    ("links", "single_hops"),
+    [
+        pytest.param(STRINGY | {(f"fan{n}", "a3") for n in range(3)}, 2, id="chains"),
+        pytest.param(random_links(7, 300, 300, 0.006), 0, id="sparse"),
+    ],
+)
+def test_hops_leap_over_chains(spark, links, single_hops):
+    graph = neighbours(links)
+    repos = [node for node in graph if node[0] == REPOSITORY]
+    steps = distances(graph, max(repos, key=lambda repo: (len(graph[repo]), repo)))
+    network = build_network(table(spark, links))
+    with patch("techtide.operators.graph.distances.materialize", wraps=materialize) as step:
+        found = dict(rows(hops.hops_from_leader(network, single_hops)))
+    assert found == {repo[1]: steps[repo] // 2 if repo in steps else None for repo in repos}
+    assert 0 < step.call_count < 100
+
+
 @pytest.mark.parametrize(
     "links",
     [
