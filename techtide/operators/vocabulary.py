@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from techtide.functions.columns import computed_once, or_empty
@@ -22,7 +22,7 @@ from techtide.operators.mentions import (
     valid_events,
     with_text_keywords,
 )
-from techtide.operators.ordering import first_per_key, top_rows
+from techtide.operators.ordering import top_rows
 from techtide.settings import DAY
 from techtide.sources.scratch import materialize
 
@@ -57,12 +57,21 @@ def audit_matching(events: DataFrame, keywords: Sequence[str]) -> DataFrame:
 
 
 def source_fields(polled: DataFrame, keywords: Sequence[str]) -> DataFrame:
-    """Per keyword and field of the nested event: the ``texts`` and ``events`` that name it."""
-    copies = admit(polled).select("id", "polled_at", "receipt_id", text_parts().alias("parts"))
-    firsts = first_per_key(copies, ["id"], ["polled_at", "receipt_id"])
-    texts = firsts.select("id", F.inline("parts"))
+    """Per keyword and field of the nested event: the ``texts`` and ``events`` that name it.
+
+    Only the first copy of an event counts. Texts are searched before the copies are compared, so
+    no text is shuffled; the row of its repository name stands for a copy without any hit.
+    """
+    texts = admit(polled).select("id", "polled_at", "receipt_id", F.inline(text_parts()))
+    copy_number = F.rank().over(Window.partitionBy("id").orderBy("polled_at", "receipt_id"))
+    of_first_copies = (
+        with_text_keywords(texts, "text", keywords)
+        .where(has_mention() | (F.col("source_field") == "repo_name"))
+        .withColumn("copy_number", copy_number)
+        .where(F.col("copy_number") == 1)
+    )
     return (
-        explode_mentions(with_text_keywords(texts, "text", keywords))
+        explode_mentions(of_first_copies)
         .groupBy("keyword", "source_field")
         .agg(F.count("*").alias("texts"), F.count_distinct("id").alias("events"))
     )
