@@ -5,11 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from techtide.functions.columns import or_zero
-from techtide.functions.times import micros, period_number
+from techtide.functions.times import micros, period_number, period_start, shifted
 from techtide.operators.joins import join_per_key
 from techtide.operators.mentions import has_mention
-from techtide.settings import MINUTE, PUSH, STAR
+from techtide.settings import MINUTE, PUSH, SECOND, STAR
 
 LOOK_BACK = 10 * MINUTE
 
@@ -28,27 +27,62 @@ def stars_and_pushes(searched: DataFrame, look_back: timedelta = LOOK_BACK) -> D
     )
 
 
+def _changes(activity: DataFrame, look_back: timedelta) -> DataFrame:
+    """When and by how much the number of recent ``pushes`` changes, and when stars come.
+
+    Each slot can be added up on its own: a push enters its slot, is carried into the next one, and
+    leaves that once it is too old.
+    """
+    slot, time, pushes = F.col("slot"), F.col("event_time"), F.col("pushes")
+    next_slot_start = F.timestamp_micros((slot + 1) * micros(look_back))
+    too_old = shifted(time, look_back + timedelta.resolution)
+    enters, is_carried = (slot, time, pushes), (slot + 1, next_slot_start, pushes)
+    leaves = (slot + 1, too_old, -pushes)
+    return activity.select(
+        "repo_name",
+        F.when(pushes > 0, time).alias("last_push_time"),
+        F.when(pushes == 0, slot).alias("star_slot"),
+        F.stack(F.lit(3), *enters, *is_carried, *leaves).alias("slot", "event_time", "pushes"),
+    ).where((pushes != 0) | (slot == F.col("star_slot")))
+
+
+def _recent_pushes(changes: DataFrame) -> DataFrame:
+    """The running totals of the changes, at each instant with a star.
+
+    They are taken over the seconds of a slot and then over the instants of a second. So the clock
+    bounds every sort, however busy a repository is.
+    """
+    slot, second = ["repo_name", "slot"], period_start("event_time", SECOND)
+    totals = {"pushes": F.sum("pushes"), "last_push_time": F.max("last_push_time")}
+    aggregates = [total.alias(name) for name, total in totals.items()]
+    has_star = (F.count("star_slot") > 0).alias("has_star")
+
+    in_slot = Window.partitionBy(*slot).orderBy("event_time")
+    earlier_seconds = in_slot.rowsBetween(Window.unboundedPreceding, -1)
+    opening_totals = (
+        changes.groupBy(*slot, second.alias("event_time"))
+        .agg(*aggregates)
+        .withColumns({name: total.over(earlier_seconds) for name, total in totals.items()})
+    )
+    in_second = Window.partitionBy(*slot, second).orderBy("event_time")
+    return (
+        changes.groupBy(*slot, "event_time")
+        .agg(*aggregates, has_star)
+        .unionByName(opening_totals.where(F.col("pushes") > 0), allowMissingColumns=True)
+        .withColumns({name: total.over(in_second) for name, total in totals.items()})
+        .where("has_star")
+    )
+
+
 def link_stars(activity: DataFrame, look_back: timedelta = LOOK_BACK) -> DataFrame:
     """For each star, the pushes to its repository within ``look_back`` before it, if any.
 
     An interval join would pair every star of a busy repository with every recent push. Here the
-    count is the difference of two running sums, taken over just two slots at a time.
+    count is a running sum of pushes that arrive and grow too old.
     """
-    timeline = (
-        activity.groupBy("repo_name", "slot", "event_time")
-        .agg(F.sum("pushes").alias("pushes"))
-        .withColumn("seen_from", F.explode(F.array("slot", F.col("slot") + 1)))
-    )
-    until_now = Window.partitionBy("repo_name", "seen_from").orderBy(F.unix_micros("event_time"))
-    too_long_ago = until_now.rangeBetween(Window.unboundedPreceding, -micros(look_back) - 1)
-    recent = F.sum("pushes").over(until_now) - or_zero(F.sum("pushes").over(too_long_ago))
-    latest = F.max(F.when(F.col("pushes") > 0, F.col("event_time"))).over(until_now)
-    instants = (
-        timeline.withColumns({"pushes": recent, "last_push_time": latest})
-        .where((F.col("seen_from") == F.col("slot")) & (F.col("pushes") > 0))
-        .select("repo_name", "event_time", "pushes", "last_push_time")
-    )
-    stars = activity.where(F.isnotnull("event_id")).select("event_id", "repo_name", "event_time")
-    return join_per_key(stars.distinct(), instants, ["repo_name", "event_time"]).select(
+    instant = ["repo_name", "slot", "event_time"]
+    recent = _recent_pushes(_changes(activity, look_back)).where(F.col("pushes") > 0)
+    stars = activity.where(F.isnotnull("event_id")).select("event_id", *instant).distinct()
+    return join_per_key(stars, recent, instant).select(
         "event_id", "repo_name", F.col("event_time").alias("star_time"), "pushes", "last_push_time"
     )
