@@ -28,9 +28,10 @@ def _by_both_ends(links: DataFrame, nodes: DataFrame, how: str) -> DataFrame:
 
 
 def _peel(links: DataFrame) -> DataFrame:
+    # Not an anti join: Spark drops one whose right side is empty, and with it the skew handling.
     for end in links.columns:
-        loose = links.groupBy(end).count().where(F.col("count") == 1).select(end)
-        links = join_per_key(links, loose, end, "anti")
+        firm = links.groupBy(end).count().where(F.col("count") > 1).select(end)
+        links = join_per_key(links, firm, end, "semi")
     return links
 
 

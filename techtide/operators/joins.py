@@ -11,9 +11,10 @@ def join_per_key(
     """Join ``rows`` to a table with few rows per key, in a way that lets Spark split a hot key.
 
     Adaptive execution splits a skewed partition only if both sides of the join come straight from
-    a shuffle. A side that was just aggregated by the key would be joined where it lies, and the
-    hot key would land in one task. Hiding its partitioning gives it a shuffle of its own, whose
-    measured size also lets Spark broadcast it when it is small.
+    a shuffle, and if no later step counts on finding a key's rows together. So the partitioning
+    is hidden twice: of a side that was just aggregated by the key, and of the result. The measured
+    size of that side's own shuffle also lets Spark broadcast it when it is small.
     """
     key = on if isinstance(on, str) else on[0]
-    return rows.join(per_key.withColumn(key, computed_once(key)), on, how)
+    hidden = {key: computed_once(key)}
+    return rows.join(per_key.withColumns(hidden), on, how).withColumns(hidden)

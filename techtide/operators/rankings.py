@@ -120,9 +120,9 @@ def daily_leaderboard(mentions: DataFrame, size: int = RANKING_SIZE) -> DataFram
     )
     leaders = materialize(leaders)
     standing = F.struct("previous_mentions", "repo_name")
+    rivals = day_before.select("event_day", standing.alias("rival"))
     previous_places = (
-        day_before.select("event_day", standing.alias("rival"))
-        .join(leaders.where(F.isnotnull("previous_mentions")), "event_day")
+        join_per_key(rivals, leaders.where(F.isnotnull("previous_mentions")), "event_day")
         .where(F.col("rival") >= standing)
         .groupBy("event_day", "place")
         .agg(F.count("*").alias("previous_place"))

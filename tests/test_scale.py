@@ -103,16 +103,27 @@ def test_rank_limits_apply_before_the_shuffle(skewed, explain):
         assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", explain(limited))
 
 
-def test_a_hot_join_key_is_split_over_tasks(skewed, explain, set_conf):
+@pytest.fixture
+def small_skew_limits(set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1kb")
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1kb")
     set_conf("spark.sql.shuffle.partitions", 64)
+
+
+def test_a_hot_join_key_is_split_over_tasks(skewed, explain, small_skew_limits):
     joined = join_per_key(skewed, skewed.groupBy("key").count(), "key")
     assert joined.toArrow().num_rows == 90_000
     assert "skew=true" in explain(joined)
 
 
+def test_a_hot_join_key_is_split_even_if_it_is_grouped_by_next(skewed, explain, small_skew_limits):
+    joined = join_per_key(skewed, skewed.groupBy("key").count(), "key")
+    totals = joined.groupBy("key").sum("id", "count")
+    assert totals.toArrow().num_rows == 60_001
+    assert "skew=true" in explain(totals)
+
+
 def test_rows_are_numbered_across_many_partitions(skewed, set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
     numbered = rows(number_all_rows(skewed, ["key", "id"]).select("key", "id", "place"))
