@@ -7,7 +7,8 @@ smallest can win on those accounts alone. A winning pair is therefore always a c
 
 * if it shares one account, through the shortlist of that account;
 * if it shares two, through the shortlist of the repositories that have both;
-* if it shares more, through the shortlist of the repositories with the same *company* of accounts.
+* if it shares more, through the shortlist of the repositories that have all of them, or of those
+  with the same *company* of accounts.
 
 Where a repository has more accounts than one of them has repositories, combining its accounts
 would be the greater work, and it is compared with that account's repositories directly.
@@ -40,6 +41,11 @@ def _shortlists(members: DataFrame, group: list[str], length: int) -> DataFrame:
     return best.select(*group, F.col("repo").alias("partner"))
 
 
+def _with_shortlist(members: DataFrame, group: list[str], length: int) -> DataFrame:
+    """Each member with every ``partner`` on the shortlist of its own group."""
+    return join_per_key(members, _shortlists(members, group, length), group)
+
+
 def _account_duos(links: DataFrame) -> DataFrame:
     """Each link with every ``busier`` account of the same repository."""
     standing = F.struct("reach", ACCOUNT)
@@ -51,8 +57,11 @@ def _account_duos(links: DataFrame) -> DataFrame:
     )
 
 
-def _through_companies(duos: DataFrame, length: int) -> DataFrame:
-    """Candidates that share three accounts or more, none of whose duos fits on a shortlist."""
+def _companies(duos: DataFrame, length: int) -> DataFrame:
+    """Each link with its ``company``: the busier accounts whose duos with it overflow a shortlist.
+
+    A company ``is_small`` if it has no more subsets than the account has different companies.
+    """
     duo = [ACCOUNT, "busier"]
     crowded = duos.groupBy(duo).count().where(F.col("count") > length)
     # An account of a company has more repositories than the company has accounts, so a company
@@ -63,21 +72,51 @@ def _through_companies(duos: DataFrame, length: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list("busier")).alias("company"))
         .where(F.size("company") >= 2)
     )
-    shortlists = _shortlists(members, [ACCOUNT, "company"], length)
-    return join_per_key(members, shortlists.withColumnRenamed("company", "theirs"), ACCOUNT).where(
-        F.size(F.array_intersect("company", "theirs")) >= 2
+    variety = members.groupBy(ACCOUNT).agg(F.count_distinct("company").alias("companies"))
+    is_small = (F.size("company") <= F.log2("companies")).alias("is_small")
+    return materialize(join_per_key(members, variety, ACCOUNT).select(*members.columns, is_small))
+
+
+def _subsets(members: DataFrame) -> DataFrame:
+    """Each member once for every ``subset`` of two or more accounts of its company."""
+    choices = F.explode(F.expr("sequence(1L, shiftleft(1L, size(company)) - 1)"))
+    chosen = F.filter("company", lambda _, index: F.getbit("choice", index) == 1)
+    return (
+        members.withColumn("choice", choices)
+        .where(F.bit_count("choice") >= 2)
+        .select(ACCOUNT, "repo", chosen.alias("subset"))
     )
 
 
+def _through_companies(members: DataFrame, length: int) -> list[DataFrame]:
+    """Candidates that share three accounts or more.
+
+    Two small companies meet through the subset they share. Taking a larger one apart would cost
+    more than comparing it with the account's other companies.
+    """
+
+    def compared(ours: DataFrame, others: DataFrame) -> DataFrame:
+        theirs = _shortlists(others, [ACCOUNT, "company"], length)
+        pairs = join_per_key(ours, theirs.withColumnRenamed("company", "theirs"), ACCOUNT)
+        return pairs.where(F.size(F.array_intersect("company", "theirs")) >= 2)
+
+    small, large = members.where("is_small"), members.where("NOT is_small")
+    return [
+        _with_shortlist(_subsets(small), [ACCOUNT, "subset"], length),
+        compared(small, large),
+        compared(large, members),
+    ]
+
+
 def candidate_pairs(links: DataFrame, length: int) -> DataFrame:
     """Distinct pairs of a ``small`` and a ``large`` repository, among which all winners are."""
     busy = links.where(F.col("reach") > length)
     is_large = F.col("repo.size") >= F.col("reach")
     duos = materialize(_account_duos(busy.where(~is_large)))
     candidates = [
-        join_per_key(links, _shortlists(links, [ACCOUNT], length), ACCOUNT),
-        join_per_key(duos, _shortlists(duos, [ACCOUNT, "busier"], length), [ACCOUNT, "busier"]),
-        _through_companies(duos, length),
+        _with_shortlist(links, [ACCOUNT], length),
+        _with_shortlist(duos, [ACCOUNT, "busier"], length),
+        *_through_companies(_companies(duos, length), length),
         busy.where(is_large).join(busy.select(ACCOUNT, F.col("repo").alias("partner")), ACCOUNT),
     ]
     pair = [F.least("repo", "partner").alias("small"), F.greatest("repo", "partner").alias("large")]

@@ -171,6 +171,7 @@ def test_hops_leap_over_chains(spark, links, single_hops):
     "links",
     [
         pytest.param(random_links(1, 12, 150, 0.5), id="dense"),
+        pytest.param(random_links(9, 14, 900, 0.3), id="mixed teams"),
         pytest.param(random_links(2, 5, 300, 0.7), id="few accounts"),
         pytest.param(random_links(3, 80, 25, 0.4), id="large repositories"),
         pytest.param(random_links(4, 200, 300, 0.01) | hub("x", 300) | hub("y", 200), id="hubs"),
@@ -190,6 +191,13 @@ def test_busy_accounts_do_not_pair_all_their_repositories(spark):
     assert candidates.count() < 6 * len(links)
 
 
+def test_ever_different_teams_of_busy_accounts_give_few_candidates_per_repository(spark):
+    dice, repos = Random(8), 20_000
+    links = {(str(one), str(repo)) for repo in range(repos) for one in dice.sample(range(25), 4)}
+    candidates = similarity.candidate_pairs(similarity.sized_links(table(spark, links)), 6)
+    assert candidates.count() < 6 * 2**4 * repos
+
+
 def test_planted_communities_are_found(spark):
     groups = "abcd"
     links = {(f"{one}0", f"{other}1") for one, other in product(groups, groups)}
