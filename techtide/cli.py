@@ -1,5 +1,6 @@
 """Measure technology trends in software-repository activity."""
 
+import logging
 import re
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
@@ -36,6 +37,7 @@ from techtide.streaming.first_use import FirstUseAlerts
 from techtide.streaming.job import StreamJob
 from techtide.streaming.leaderboard import Leaderboard
 from techtide.streaming.mention_job import MentionJob
+from techtide.streaming.progress import logged_progress
 from techtide.streaming.repositories import RepoSessions, StarsAfterPush, TrendingRepositories
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -103,7 +105,8 @@ def _stored_mentions(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _run(job: StreamJob, stream: DataFrame, options: Namespace) -> None:
     trigger = None if options.once else options.trigger
-    job.start(stream, trigger=trigger, checkpoint=options.checkpoint).awaitTermination()
+    with logged_progress(job.spark, trigger):
+        job.start(stream, trigger=trigger, checkpoint=options.checkpoint).awaitTermination()
 
 
 def _collect(spark: SparkSession, options: Namespace) -> None:
@@ -277,4 +280,6 @@ def build_parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("techtide").setLevel(logging.INFO)
     options.run(open_session(), options)

@@ -1,5 +1,6 @@
 """The collector and the live views, batch by batch and across restarts."""
 
+from datetime import timedelta
 from random import Random
 
 import pytest
@@ -18,6 +19,7 @@ from techtide.streaming.csv_fallback import CsvFallback
 from techtide.streaming.distinct_events import DistinctEvents
 from techtide.streaming.first_use import FirstUseAlerts
 from techtide.streaming.leaderboard import Leaderboard
+from techtide.streaming.progress import logged_progress
 from techtide.streaming.replay import crash_after_batch
 from techtide.streaming.repositories import RepoSessions, StarsAfterPush, TrendingRepositories
 from techtide.streaming.state import STATE_STORE
@@ -114,6 +116,17 @@ def test_the_cut_off_survives_a_restart(spark, inbox, output):
     assert counts == [(at(7), 1), (at(8), 2), (at(10), 1)]
 
 
+def test_late_rows_and_slow_batches_are_logged(spark, inbox, output, caplog):
+    stream = inbox.add([event(minutes=10)], [event(minutes=10)], [event(), event(minutes=10)])
+    with caplog.at_level("INFO", "techtide"), logged_progress(spark, timedelta(milliseconds=1)):
+        WindowCounts(spark, output).catch_up(mentions(stream))
+    assert "Batch 2 read 2 rows" in caplog.text
+    assert [line for line in caplog.messages if "too late" in line] == [
+        "Batch 2 had 1 groups too late for its state"
+    ]
+    assert "Batch 0 took longer than the trigger interval" in caplog.messages
+
+
 def test_closed_windows_are_appended_once(spark, inbox, output):
     job = ClosedWindows(spark, output)
     job.catch_up(mentions(inbox.add([event(text="llm gpt"), event(minutes=2.99)])))
