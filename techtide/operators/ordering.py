@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from techtide.sources.scratch import materialize
 
+# Rows meet their predecessors within blocks of 2 ** 16 numbers.
+_BLOCK_BITS = 16
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key in ascending ``order``.
@@ -62,3 +65,23 @@ def number_all_rows(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     place = (F.col("_id") + F.col("_shift")).alias("place")
     # One row per shuffle partition: small whatever the size of the data.
     return sliced.join(F.broadcast(shifts), "_slice").select(*rows.columns, place)
+
+
+def with_previous_row(rows: DataFrame, number: str) -> DataFrame:
+    """Add the ``previous`` row by a unique whole ``number`` as a struct; null for the first.
+
+    Blocks of numbers are sorted apart, and each is lent the last row of the block before it.
+    """
+    row = F.struct(*rows.columns)
+    blocks = materialize(rows).withColumn("_block", F.shiftright(number, _BLOCK_BITS))
+    lent = (
+        blocks.groupBy("_block")
+        .agg(F.max_by(row, number).alias("last"))
+        .select("last.*", F.lead("_block").over(Window.orderBy("_block")).alias("_block"))
+    )
+    return (
+        blocks.unionByName(lent)
+        .withColumn("previous", F.lag(row).over(Window.partitionBy("_block").orderBy(number)))
+        .where(F.col("_block") == F.shiftright(number, _BLOCK_BITS))
+        .drop("_block")
+    )

@@ -59,3 +59,16 @@ def score_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     old = before.withColumnRenamed("score", "old_score")
     added = (F.col("score") - or_zero("old_score")).alias("added")
     return after.join(old, SCORE_KEY, "left").select(*SCORE_KEY, "old_score", added, "score")
+
+
+def audit_scores(scores: DataFrame) -> DataFrame:
+    """Per metric: its members, the sum of their scores, and its ``surplus`` over the total.
+
+    A mention adds one to each metric, so any surplus shows writes that were lost or repeated.
+    """
+    total = scores.where(F.col("metric") == TOTAL_METRIC).agg(or_zero(F.sum("score"))).scalar()
+    return (
+        scores.groupBy("metric")
+        .agg(F.count("*").alias("members"), F.sum("score").alias("score_sum"))
+        .withColumn("surplus", F.col("score_sum") - total)
+    )

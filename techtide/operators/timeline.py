@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from techtide.functions.columns import computed_once, or_zero, sorted_map
 from techtide.functions.strict_json import parse_object, parse_value
-from techtide.functions.times import iso_text, micros, parse_time, utc_day
-from techtide.operators.ordering import top_rows
-from techtide.settings import TIMELINE_SIZE, TRIGGER
+from techtide.functions.times import elapsed, iso_text, micros, parse_time, utc_day
+from techtide.operators.ordering import top_rows, with_previous_row
+from techtide.settings import SECOND, TIMELINE_SIZE, TRIGGER
 
 _ENTRY_FIELDS = """
     timestamp STRING,
@@ -111,3 +111,22 @@ def keyword_history(entries: DataFrame) -> DataFrame:
             F.max("count").alias("peak"),
         )
     )
+
+
+def audit_runs(entries: DataFrame) -> DataFrame:
+    """Per day, how steadily the job behind the snapshots ran, comparing each with the one before.
+
+    A lower batch id means a restart without the checkpoint. The same id again means a batch that
+    was replayed, and so added twice to a store that takes increments. Entries without a readable
+    time or batch id are left out.
+    """
+    numbered = decode_entries(entries).where(F.isnotnull("batch_id"))
+    steps = with_previous_row(numbered.select("entry_id", "snapshot_time", "batch_id"), "entry_id")
+    pause = elapsed("previous.snapshot_time", "snapshot_time", SECOND)
+    return steps.groupBy(utc_day("snapshot_time").alias("snapshot_day")).agg(
+        F.count("*").alias("snapshots"),
+        F.count_if(F.col("batch_id") < F.col("previous.batch_id")).alias("restarts"),
+        F.count_if(F.col("batch_id") == F.col("previous.batch_id")).alias("replayed_batches"),
+        F.count_if(pause < 0).alias("clock_steps_back"),
+        F.max(pause).alias("longest_pause_seconds"),
+    )

@@ -10,7 +10,7 @@ from techtide.jobs.export import export_metrics
 from techtide.operators import timeline
 from techtide.operators.batches import running_counts
 from techtide.operators.dashboard import stacked_panels
-from techtide.operators.scores import count_three_ways, score_changes
+from techtide.operators.scores import audit_scores, count_three_ways, score_changes
 from techtide.operators.windows import BY_KEYWORD, Windowing
 from techtide.plans.inputs import batched_mentions, stored_mentions
 from techtide.serving.key_value import FileKeyValueStore
@@ -125,3 +125,13 @@ def activity_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def timeline_keyword_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily figures per keyword, recovered from all stored snapshots."""
     return timeline.keyword_history(spread(read_table(spark, data_dir, "timeline_entries")))
+
+
+def timeline_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the restarts, replayed batches and longest outage that the stored snapshots show."""
+    return timeline.audit_runs(spread(read_table(spark, data_dir, "timeline_entries")))
+
+
+def stored_score_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the two stored rankings add up to the stored total, and by how much they miss it."""
+    return audit_scores(read_table(spark, data_dir, "stored_scores"))

@@ -9,7 +9,12 @@ from techtide.operators.joins import join_per_key
 from techtide.operators.matching import MAX_UNROLLED_KEYWORDS
 from techtide.operators.mentions import find_mentions
 from techtide.operators.messages import decode
-from techtide.operators.ordering import first_per_key, number_all_rows, top_per_group
+from techtide.operators.ordering import (
+    first_per_key,
+    number_all_rows,
+    top_per_group,
+    with_previous_row,
+)
 from techtide.operators.windows import in_span_of
 from techtide.plans.catalog import all_queries
 from techtide.settings import DEFAULT_KEYWORDS
@@ -130,6 +135,13 @@ def test_rows_are_numbered_across_many_partitions(skewed, set_conf):
     assert [place for _, _, place in numbered] == list(range(90_000, 0, -1))
 
 
+def test_previous_rows_are_found_across_blocks_and_gaps(spark):
+    numbers = [-70_000, -1, 0, 65_535, 65_536, 65_537, 2**40]
+    table = spark.createDataFrame([(number,) for number in numbers], "id BIGINT")
+    found = rows(with_previous_row(table, "id").selectExpr("id", "previous.id AS before"))
+    assert found == list(zip(numbers, [None, *numbers[:-1]], strict=True))
+
+
 def test_a_batch_meets_only_the_stored_windows_that_it_spans(spark):
     stored = spark.range(100).withColumn("window_start", F.timestamp_seconds("id"))
     for changed, expected in [("id IN (90, 92)", [(90,), (91,), (92,)]), ("id < 0", [])]:
