@@ -1,6 +1,6 @@
 """Mention counts for every combination of the day, event type and keyword filters."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from techtide.functions.columns import or_empty
@@ -11,23 +11,48 @@ ANY = "*"
 # What each dimension adds to ``rolled_up`` when it is not grouped by.
 _FLAGS = {"event_day": 4, "event_type": 2, "keyword": 1}
 
+# Every choice of dimensions is the beginning of one of these orders.
+_SORT_ORDERS = [
+    ("event_day", "event_type", "keyword"),
+    ("event_type", "keyword"),
+    ("keyword", "event_day"),
+]
+
+
+def _first_in_group() -> list[Column]:
+    """For each value of ``rolled_up``: whether a cell is its member's first in that group."""
+    firsts = {}
+    for order in _SORT_ORDERS:
+        in_order = Window.partitionBy("member", "is_repo").orderBy(*order)
+        rolled_up, is_first = sum(_FLAGS.values()), F.lag(order[0]).over(in_order).isNull()
+        firsts.setdefault(rolled_up, is_first)
+        for name in order:
+            rolled_up -= _FLAGS[name]
+            is_first |= F.lag(name).over(in_order) != F.col(name)
+            firsts[rolled_up] = is_first
+    return [firsts[rolled_up] for rolled_up in sorted(firsts)]
+
 
 def mention_cube(mentions: DataFrame) -> DataFrame:
     """Mentions and exact distinct events and repositories, grouped in all eight ways.
 
-    ``cube`` with two distinct counts would shuffle each mention sixteen times. Here the finest
-    cells of an event or repository are brought together first, and are rolled up where they lie.
+    ``cube`` with two distinct counts would shuffle each mention sixteen times. Here each member,
+    an event or a repository, is counted in just one of its finest cells per group. Those counts
+    add up, so only the small table of finest cells is multiplied by eight.
     """
+    firsts = {f"first_{index}": is_first for index, is_first in enumerate(_first_in_group())}
     cells = (
         mentions.select(
-            utc_day("event_time").cast("string").alias("event_day"),
+            utc_day("event_time").alias("event_day"),
             or_empty("event_type").alias("event_type"),
             "keyword",
             F.posexplode(F.array("event_id", "repo_name")).alias("is_repo", "member"),
         )
         .groupBy("is_repo", "member", *_FLAGS)
         .count()
-        .repartition("is_repo", "member")
+        .withColumns(firsts)
+        .groupBy("is_repo", *_FLAGS)
+        .agg(F.sum("count").alias("count"), F.array(*map(F.count_if, firsts)).alias("members"))
     )
     shown = {
         name: F.when(F.col("rolled_up").bitwiseAND(flag) == 0, F.col(name)).otherwise(ANY)
@@ -35,14 +60,13 @@ def mention_cube(mentions: DataFrame) -> DataFrame:
     }
     is_repo = F.col("is_repo") == 1
     return (
-        cells.withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(_FLAGS))))))
+        cells.select("*", F.posexplode("members").alias("rolled_up", "distinct"))
+        .withColumn("event_day", F.col("event_day").cast("string"))
         .withColumns(shown)
-        .groupBy("is_repo", "member", "rolled_up", *_FLAGS)
-        .agg(F.sum("count").alias("count"))
         .groupBy("rolled_up", *_FLAGS)
         .agg(
             F.sum(F.when(is_repo, F.col("count"))).alias("mentions"),
-            F.count_if(~is_repo).alias("events"),
-            F.count_if(is_repo).alias("repos"),
+            F.sum(F.when(~is_repo, F.col("distinct"))).alias("events"),
+            F.sum(F.when(is_repo, F.col("distinct"))).alias("repos"),
         )
     )
