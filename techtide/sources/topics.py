@@ -1,7 +1,9 @@
 """Message topics: a Kafka topic, or a folder that stands for one."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,37 +64,34 @@ class KafkaTopic:
     """A Kafka topic; Spark's ``spark-sql-kafka`` package must be on the class path.
 
     A new subscriber starts at the latest offsets and carries on if the broker has lost some.
+    ``options`` for Spark's connector override that, or add to it: ``maxOffsetsPerTrigger`` limits
+    a batch, and those that start with ``kafka.`` reach the client, also when publishing.
     """
 
     servers: str
     name: str = TOPIC
-    starting_offsets: str = "latest"
-    messages_per_batch: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def publish(self, messages: DataFrame) -> None:
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        options = {
-            "kafka.bootstrap.servers": self.servers,
-            "topic": self.name,
-            "kafka.retries": "5",
-            "kafka.linger.ms": "200",
-        }
-        records.write.save(format="kafka", mode="append", **options)
+        options = {"topic": self.name, "kafka.retries": "5", "kafka.linger.ms": "200"}
+        records.write.save(format="kafka", mode="append", **options | self._client_options())
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return _from_kafka(spark.read.load(format="kafka", **self._source_options("earliest")))
+        options = self._source_options() | {"startingOffsets": "earliest"}
+        return _from_kafka(spark.read.load(format="kafka", **options))
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        options = self._source_options(self.starting_offsets)
-        if self.messages_per_batch is not None:
-            options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)
+        options = self._source_options() | {"startingOffsets": "latest", **self.options}
         return _from_kafka(spark.readStream.load(format="kafka", **options))
 
-    def _source_options(self, starting_offsets: str) -> dict[str, str]:
-        return {
-            "kafka.bootstrap.servers": self.servers,
+    def _client_options(self) -> dict[str, str]:
+        given = {name: value for name, value in self.options.items() if name.startswith("kafka.")}
+        return {"kafka.bootstrap.servers": self.servers} | given
+
+    def _source_options(self) -> dict[str, str]:
+        return self._client_options() | {
             "subscribe": self.name,
-            "startingOffsets": starting_offsets,
             "failOnDataLoss": "false",
             # Messages are keyed by repository, so a busy one swells its partition: split it.
             "maxRecordsPerPartition": "1000000",
@@ -110,8 +109,8 @@ def _from_kafka(records: DataFrame) -> DataFrame:
 
 
 def open_topic(location: str) -> Topic:
-    """``kafka://host:port[,host:port][/name]`` is a Kafka topic; anything else is a folder."""
+    """``kafka://host:port[,...][/name][?option=value&...]`` is Kafka; anything else a folder."""
     if not location.startswith("kafka://"):
         return FolderTopic(location)
-    servers, _, name = location.removeprefix("kafka://").partition("/")
-    return KafkaTopic(servers, name or TOPIC)
+    url = urlsplit(location)
+    return KafkaTopic(url.netloc, url.path.lstrip("/") or TOPIC, dict(parse_qsl(url.query)))

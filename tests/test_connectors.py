@@ -5,6 +5,7 @@ import sys
 import time
 from pathlib import Path
 from unittest.mock import Mock, patch
+from urllib.parse import urlencode
 
 import pytest
 from pyspark import cloudpickle
@@ -29,6 +30,22 @@ def test_locations_choose_the_kind_of_topic():
     assert open_topic("/data/topic") == FolderTopic("/data/topic")
 
 
+def test_options_in_the_location_reach_the_connector(spark):
+    for_streams = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "500"}
+    for_all = {"kafka.security.protocol": "SSL"}
+    topic, session = open_topic(f"kafka://a:1?{urlencode(for_streams | for_all)}"), Mock()
+    session.read = session.readStream
+    session.read.load.return_value = frame(spark, [], KAFKA_RECORD)
+    topic.subscribe(session)
+    with patch.object(DataFrameWriter, "save") as save:
+        topic.publish(topic.read(session))
+    stream, batch, sink = (call.kwargs for call in session.read.load.mock_calls + save.mock_calls)
+    assert (for_streams | for_all).items() <= stream.items()
+    for options in (batch, sink):
+        assert for_all.items() <= options.items()
+        assert "maxOffsetsPerTrigger" not in options
+
+
 def test_what_is_published_to_kafka_comes_back_as_the_same_events(spark):
     topic, events = KafkaTopic("broker:9092"), frame(spark, [event(text="é"), event(repo="")])
     with patch.object(DataFrameWriter, "save", autospec=True) as save:
