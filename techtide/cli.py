@@ -17,6 +17,7 @@ from techtide.jobs.event_table import EventTable
 from techtide.jobs.export import export_metrics
 from techtide.jobs.offline import replay_files
 from techtide.operators.ingest import page_events
+from techtide.operators.learning.relevance import RelevanceModel
 from techtide.operators.mentions import find_mentions, matched_events, searched_events
 from techtide.operators.messages import decode
 from techtide.operators.rankings import apply_selections
@@ -203,6 +204,18 @@ def _check_topic(spark: SparkSession, options: Namespace) -> None:
     decoded.groupBy("status").count().show()
 
 
+def _train_relevance(spark: SparkSession, options: Namespace) -> None:
+    """Learn from human reviews which events are really about AI, and save the model."""
+    reviews = spark.read.schema(schemas.TABLES["reviewed_events"]).parquet(options.reviews)
+    RelevanceModel.fit(reviews).save(options.model)
+
+
+def _score_relevance(spark: SparkSession, options: Namespace) -> None:
+    """Write stored events with a saved model's chance that each is really about AI."""
+    events = spark.read.schema(schemas.EVENT).parquet(options.events)
+    RelevanceModel.load(options.model).score(events).write.parquet(options.output)
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query over a data folder."""
     result = all_queries()[options.name](spark, options.data)
@@ -271,6 +284,8 @@ def build_parser() -> ArgumentParser:
     command = add("merge-events", _merge_events, "--topic --table")
     command.add_argument("--start-from", help="Parquet table of events that fills a new table")
     add("check-topic", _check_topic, "--topic --output")
+    add("train-relevance", _train_relevance, "--reviews --model")
+    add("score-relevance", _score_relevance, "--events --model --output")
     command = add("query", _query, "--data")
     command.add_argument("name", choices=list(all_queries()), metavar="name", help="%(choices)s")
     command.add_argument("--output", help="write the result to this new Parquet table")

@@ -107,3 +107,17 @@ def test_jobs_over_stored_tables(spark, data, tmp_path):
         assert rows(FileKeyValueStore(spark, f"{tmp_path}/{name}").read().scores) == stored
     assert read_mention_table(spark, f"{tmp_path}/days").count() == 3
     assert rows(spark.read.parquet(f"{tmp_path}/top")) == [(1, "gpt", 1), (2, "chatgpt", 1)]
+
+
+def test_a_saved_relevance_model_scores_other_events(spark, tmp_path):
+    verdicts = {"rag over embeddings": True, "garage storage": False}
+    folder = write_tables(
+        tmp_path,
+        reviewed_events=[event(text=text, is_ai=is_ai) for text, is_ai in verdicts.items()] * 20,
+        event_records=[event(text=text) for text in verdicts],
+    )
+    model = f"--model {folder}/model"
+    run(f"train-relevance --reviews {folder}/reviewed_events.parquet {model}")
+    run(f"score-relevance --events {folder}/event_records.parquet {model} --output {folder}/scored")
+    scored = spark.read.parquet(f"{folder}/scored").selectExpr("text_content", "score > 0.5")
+    assert dict(rows(scored)) == verdicts
