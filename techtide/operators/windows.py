@@ -32,6 +32,9 @@ class Windowing:
         if not timedelta(0) < self.step <= self.length:
             raise ValueError("The slide must be positive and no longer than the window.")
 
+    def __str__(self) -> str:
+        return f"windows of {self.length} every {self.step}, lateness {self.lateness}"
+
     @property
     def step(self) -> timedelta:
         """The time between the starts of two neighbouring windows."""

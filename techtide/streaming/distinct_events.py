@@ -19,7 +19,7 @@ class DistinctEvents(CommittingJob):
     """
 
     def __init__(self, spark: SparkSession, path: str, windowing: Windowing = MINUTE_WINDOWS):
-        super().__init__(TableGroup(spark, path, {"counts": _SCHEMA}))
+        super().__init__(TableGroup(spark, path, {"counts": _SCHEMA}), windowing)
         self._windowing = windowing
 
     def transform(self, matched: DataFrame) -> DataFrame:

@@ -54,13 +54,17 @@ class StreamJob(ABC):
 class CommittingJob(StreamJob):
     """A job that updates a table group, with one atomic commit per batch.
 
+    ``settings`` are the values that give the stored rows their meaning, such as the window length.
+    A job refuses to continue tables that were written with other settings.
+
     Each of the ``listeners`` is called with the id of a batch once that is stored, before Spark
     records it as done.
     """
 
-    def __init__(self, tables: TableGroup):
+    def __init__(self, tables: TableGroup, settings: object = None):
         super().__init__(tables.spark, tables.path)
         self.tables = tables
+        self._settings = str(settings)
         self.listeners: list[Callable[[int], None]] = []
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -75,13 +79,15 @@ class CommittingJob(StreamJob):
         return self.transform(stream).writeStream.outputMode("update").foreachBatch(self._commit)
 
     def _commit(self, rows: DataFrame, batch_id: int) -> None:
-        source = _STREAM_SOURCE + self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        change = self.tables.begin()
-        if any(name.startswith(_STREAM_SOURCE) and name != source for name in change.sources()):
-            raise RuntimeError(
-                f"{self.path} was written under another checkpoint. Resume from that one or use "
-                "a new folder; batch numbers and counts would not line up."
-            )
+        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        source, change = f"{_STREAM_SOURCE}{query_id} ({self._settings})", self.tables.begin()
+        for earlier in change.sources():
+            if earlier.startswith(_STREAM_SOURCE) and earlier != source:
+                raise RuntimeError(
+                    f"{self.path} was written under another checkpoint or with other settings: by "
+                    f"{earlier}, not {source}. Resume as before or use a new folder; batch numbers "
+                    "and counts would not line up."
+                )
         if change.has_applied(source, batch_id):
             # Replayed after a crash: nothing is stored again, but the state must still advance.
             rows.write.format("noop").mode("append").save()

@@ -19,7 +19,8 @@ class Leaderboard(CommittingJob):
     """Ranks the keywords of a stream of mentions; a batch replaces the windows that it changes."""
 
     def __init__(self, spark: SparkSession, path: str, windowing: Windowing, size: int = 3):
-        super().__init__(TableGroup(spark, path, {"leaders": _SCHEMA}))
+        tables = TableGroup(spark, path, {"leaders": _SCHEMA})
+        super().__init__(tables, f"top {size} in {windowing}")
         self._windowing = windowing
         self._size = size
 

@@ -25,7 +25,7 @@ class RepoSessions(CommittingJob):
             "repo_name STRING, first_time TIMESTAMP, last_time TIMESTAMP, mentions BIGINT, "
             "keywords ARRAY<STRING>"
         )
-        super().__init__(TableGroup(spark, path, {"sessions": schema}))
+        super().__init__(TableGroup(spark, path, {"sessions": schema}), f"gap {gap}")
         self._gap = gap
 
     def store(self, change: Change, mentions: DataFrame, batch_id: int) -> None:
@@ -44,7 +44,7 @@ class TrendingRepositories(CommittingJob):
 
     def __init__(self, spark: SparkSession, path: str, half_life: timedelta = HALF_LIFE):
         schema = "repo_name STRING, score DOUBLE, mentions BIGINT, last_time TIMESTAMP"
-        super().__init__(TableGroup(spark, path, {"scores": schema}))
+        super().__init__(TableGroup(spark, path, {"scores": schema}), f"half-life {half_life}")
         self._half_life = half_life
 
     def store(self, change: Change, mentions: DataFrame, batch_id: int) -> None:
@@ -67,7 +67,7 @@ class StarsAfterPush(CommittingJob):
             "activity": f"{shared}, event_time TIMESTAMP, slot BIGINT",
             "links": f"{shared}, star_time TIMESTAMP, last_push_time TIMESTAMP",
         }
-        super().__init__(TableGroup(spark, path, schemas))
+        super().__init__(TableGroup(spark, path, schemas), f"look-back {look_back}")
         self._look_back = look_back
 
     def store(self, change: Change, searched: DataFrame, batch_id: int) -> None:

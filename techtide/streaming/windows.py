@@ -17,7 +17,7 @@ class LoggedCounts(CommittingJob):
     """Logs the running count of every window that a batch changes, and compacts closed windows."""
 
     def __init__(self, tables: TableGroup, log: WindowLog, windowing: Windowing):
-        super().__init__(tables)
+        super().__init__(tables, windowing)
         self._log = log
         self._windowing = windowing
 

@@ -149,3 +149,12 @@ def test_a_store_refuses_a_stream_with_another_checkpoint(inbox, store, tmp_path
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
         intruder.awaitTermination()
     assert total(store) == 1
+
+
+def test_a_store_refuses_other_windows_and_then_resumes_with_its_own(inbox, store):
+    MentionJob(store).catch_up(inbox.add(batch(0)))
+    stream = inbox.add(batch(0.5))
+    with pytest.raises(StreamingQueryException, match="other settings"):
+        MentionJob(store, windowing=Windowing(length=5 * MINUTE)).catch_up(stream)
+    MentionJob(store, windowing=Windowing(slide=MINUTE)).catch_up(stream)
+    assert rows(store.window_counts().select("window_end", "event_count")) == [(at(1), 2)]
