@@ -65,7 +65,7 @@ def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final counts and the leader of each minute that the lateness limit has closed."""
     job = ClosedWindows(spark, scratch_folder(spark, "closed"))
     job.catch_up(explode_mentions(_topic_matches(spark, data_dir, batches=1)))
-    return job.read().drop("window_end")
+    return job.read()
 
 
 def stream_sliding_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
