@@ -26,6 +26,7 @@ from techtide.sources.table_group import Change, TableGroup
 REDIS_SCHEMES = ("redis://", "rediss://")
 
 _COMMANDS_PER_REQUEST = 1000
+_READ_ATTEMPTS = 3
 
 
 class KeyValueWriter(Protocol):
@@ -120,21 +121,21 @@ class RedisStore:
         """Copy the server's metrics to the working space. A missing key reads as empty.
 
         Tasks fetch ranges of ranks, which shift when scores change. Every batch changes the total,
-        so a copy during which it changed is refused rather than returned with members missing.
+        so a copy during which it changed is made again. That covers writers that send a batch as
+        one transaction; pause any other, such as :meth:`update`, for an exact copy.
         """
         with self.connect() as client:
-            total = client.get(TOTAL_METRIC)
-            newest_first = client.lrange(TIMELINE_METRIC, 0, TIMELINE_SIZE - 1)
-            counter = [] if total is None else [(TOTAL_METRIC, "", int(total))]
-            scores = spark.createDataFrame(counter, SCORE)
-            for key in (KEYWORD_METRIC, REPOSITORY_METRIC):
-                first_ranks = spark.range(0, client.zcard(key), members_per_request)
-                scores = scores.union(self._read_ranks(key, first_ranks, members_per_request))
-            scores = materialize(scores)
-            if client.get(TOTAL_METRIC) != total:
-                raise RuntimeError("The scores changed while they were read. Pause their writer.")
-        entries = [entry.decode() for entry in reversed(newest_first)]
-        return Metrics(scores, spark.createDataFrame(list(enumerate(entries)), TIMELINE_ENTRY))
+            for _ in range(_READ_ATTEMPTS):
+                total = client.get(TOTAL_METRIC)
+                counter = [] if total is None else [(TOTAL_METRIC, "", int(total))]
+                scores = spark.createDataFrame(counter, SCORE)
+                for key in (KEYWORD_METRIC, REPOSITORY_METRIC):
+                    first_ranks = spark.range(0, client.zcard(key), members_per_request)
+                    scores = scores.union(self._read_ranks(key, first_ranks, members_per_request))
+                copy = Metrics(materialize(scores), _read_timeline(spark, client))
+                if client.get(TOTAL_METRIC) == total:
+                    return copy
+        raise RuntimeError("The scores changed whenever they were read. Pause their writer.")
 
     def _read_ranks(self, key: str, first_ranks: DataFrame, length: int) -> DataFrame:
         connect = self.connect
@@ -165,6 +166,12 @@ class RedisStore:
         scores.select("metric", "member_name", "score").foreachPartition(write_partition)
 
 
+def _read_timeline(spark: SparkSession, client: Any) -> DataFrame:
+    oldest_first = reversed(client.lrange(TIMELINE_METRIC, 0, TIMELINE_SIZE - 1))
+    entries = [(entry_id, entry.decode()) for entry_id, entry in enumerate(oldest_first)]
+    return spark.createDataFrame(entries, TIMELINE_ENTRY)
+
+
 def _queue_timeline(transaction: Any, timeline: DataFrame) -> None:
     newest = timeline.orderBy(F.desc("entry_id")).take(TIMELINE_SIZE)
     transaction.unlink(TIMELINE_METRIC)
