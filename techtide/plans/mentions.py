@@ -40,6 +40,12 @@ def window_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.count_with_repositories(stored_mentions(spark, data_dir))
 
 
+def window_repository_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mentions per minute, keyword and repository, for traffic too heavy for lists of names."""
+    counts = windows.count_windows(stored_mentions(spark, data_dir), windows.BY_KEYWORD_AND_REPO)
+    return counts.drop("own_count", "last_time")
+
+
 def sliding_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mentions and repositories per keyword in five-minute windows that start every minute."""
     windowing = windows.Windowing(length=5 * MINUTE, slide=MINUTE)

@@ -29,6 +29,7 @@ SINGLE_PASS_QUERIES = [
     "dedup_event_records",
     "keyword_mentions",
     "window_keyword_counts",
+    "window_repository_counts",
     "sliding_window_counts",
     "batch_metrics",
     "update_changelog",
