@@ -47,14 +47,18 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a small file that appears whole or not at all. Fails if the name is taken."""
-        draft = self.new_name("_draft")
-        stream = self._file_system.create(self._child(draft), False)
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file. Fails if the name is taken."""
+        stream = self._file_system.create(self._child(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a small file that appears whole or not at all. Fails if the name is taken."""
+        draft = self.new_name("_draft")
+        self.write_bytes(draft, text.encode())
         if self.contains(name) or not self._file_system.rename(
             self._child(draft), self._child(name)
         ):
