@@ -25,15 +25,17 @@ def row_key(identifier: str = "doc_id", content: str = "text") -> Column:
 def attach_documents(decisions: DataFrame, documents: DataFrame, key: Column) -> DataFrame:
     """Give each decision the whole ``document``, as a struct, whose ``key`` equals its ``row``.
 
-    Rows that share a key are reduced to one before the shuffle: the first by its other columns.
+    Rows that share a key are reduced to one before the shuffle, by a hash of their other columns.
     """
     plain = [
-        F.col("document")[field.name]
-        for field in documents.schema
+        documents[position]
+        for position, field in enumerate(documents.schema)
         if isinstance(field.dataType, NumericType | StringType) and field.name != "text"
     ]
-    keyed = documents.select(key.alias("row"), F.struct("*").alias("document"))
-    return first_per_key(keyed, ["row"], ["row", *plain]).join(decisions, "row")
+    keyed = documents.select(
+        key.alias("row"), F.xxhash64(*plain).alias("variant"), F.struct("*").alias("document")
+    )
+    return first_per_key(keyed, ["row"], ["variant"]).join(decisions, "row")
 
 
 def keep_documents(documents: DataFrame, decisions: DataFrame) -> DataFrame:

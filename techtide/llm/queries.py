@@ -1,15 +1,22 @@
 """Ready-made corpus queries: each applies one operator to a whole table of a data folder."""
 
+import math
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from techtide.llm.exact_dedup import find_copies
+from techtide.llm.language_id import identify_languages, train_language_model
+from techtide.llm.licenses import scan_licenses
+from techtide.llm.mixing import cyclic_weights, plan_mix
 from techtide.llm.packing import pack_pieces
+from techtide.llm.page_differencing import extract_main_text
 from techtide.llm.simhash import find_near_copies
 from techtide.llm.substring_dedup import remove_repeats
 from techtide.llm.tokenization import token_pieces
+from techtide.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
+from techtide.llm.vector_search import top_inner_products
 from techtide.sources.tables import spread, table_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -18,6 +25,8 @@ SEQUENCE_TOKENS = 4096
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
 REPEAT_WORDS = 20
+SOURCE_WEIGHTS = (5, 2, 1)
+NEIGHBOURS = 5
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,3 +71,75 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses as repeats of 20 words, and a digest of the rest."""
     cut = remove_repeats(read_corpus_table(spark, data_dir, "documents"), window=REPEAT_WORDS)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a model that has not seen the held-out third."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    held_out = _in_fold(1, folds=3)
+    model = train_language_model(documents.where(~held_out))
+    return identify_languages(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected"
+    )
+
+
+def toxicity_model(documents: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model learned from the labels of a data folder, without the held-out fifth."""
+    labels = documents.sparkSession.read.parquet(table_path(data_dir, "labels"))
+    return train_toxicity_model(documents, labels.where(~_in_fold(0, folds=5)))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, with its count of offending sentences and the worst one."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    scores = F.col("offending.score")
+    worst = F.try_element_at("offending", F.array_position(scores, F.array_max(scores)).cast("int"))
+    return score_toxicity(documents, toxicity_model(documents, data_dir)).select(
+        "doc_id",
+        _in_fold(0, folds=5).alias("held_out"),
+        "score",
+        "predicted",
+        F.size("offending").alias("offending_sentences"),
+        worst["start"].alias("worst_start"),
+        worst["stop"].alias("worst_stop"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the highest fixed-point inner products."""
+
+    def fixed_point(x: Column) -> Column:
+        return F.when(F.abs(x) < math.inf, F.floor(256 * x.cast("double")))
+
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings")).select(
+        "vec_id", F.transform("embedding", fixed_point).alias("embedding")
+    )
+    return top_inner_products(vectors, vectors.where("vec_id % 50 = 0"), NEIGHBOURS)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix takes from each document if sources weigh 5, 2 and 1 in turn."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return plan_mix(documents, cyclic_weights(documents, SOURCE_WEIGHTS))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its main licence notice, if any, and all the licences that it names."""
+    main = F.get("notices", 0)
+    return scan_licenses(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "license",
+        "coverage",
+        main["start"].alias("start"),
+        main["stop"].alias("stop"),
+        F.array_join(F.sort_array(F.array_distinct("notices.license")), ",").alias("licenses"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
