@@ -28,13 +28,12 @@ def attach_documents(decisions: DataFrame, documents: DataFrame, key: Column) ->
     Rows that share a key are reduced to one before the shuffle, by a hash of their other columns.
     """
     plain = [
-        documents[position]
-        for position, field in enumerate(documents.schema)
+        F.col("document")[field.name]
+        for field in documents.schema
         if isinstance(field.dataType, NumericType | StringType) and field.name != "text"
     ]
-    keyed = documents.select(
-        key.alias("row"), F.xxhash64(*plain).alias("variant"), F.struct("*").alias("document")
-    )
+    keyed = documents.select(key.alias("row"), F.struct("*").alias("document"))
+    keyed = keyed.withColumn("variant", F.xxhash64(*plain))
     return first_per_key(keyed, ["row"], ["variant"]).join(decisions, "row")
 
 
