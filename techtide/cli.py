@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from techtide import schemas, settings
 from techtide.jobs.backfill import backfill_mentions
 from techtide.jobs.collect import collect_events, sort_out_messages
-from techtide.jobs.dashboard import refresh_dashboard
+from techtide.jobs.dashboard import refresh_dashboard, view_dashboard
 from techtide.jobs.end_to_end import run_all_stages
 from techtide.jobs.event_table import EventTable
 from techtide.jobs.export import export_metrics
+from techtide.jobs.history import MentionHistory
 from techtide.jobs.offline import replay_files
 from techtide.operators.ingest import page_events
 from techtide.operators.learning.relevance import RelevanceModel
@@ -24,8 +25,8 @@ from techtide.operators.rankings import apply_selections
 from techtide.operators.scores import count_three_ways
 from techtide.operators.windows import Windowing
 from techtide.plans.catalog import all_queries
-from techtide.serving.key_value import open_key_value_store
-from techtide.serving.store import ServingStore, read_metrics
+from techtide.serving.key_value import open_key_value_store, read_metrics
+from techtide.serving.store import ServingStore
 from techtide.session import open_session
 from techtide.sources.json_files import read_feed_archive, read_page_files
 from techtide.sources.tables import keyword_list
@@ -36,6 +37,7 @@ from techtide.streaming.csv_fallback import CsvFallback
 from techtide.streaming.distinct_events import DistinctEvents
 from techtide.streaming.first_use import FirstUseAlerts
 from techtide.streaming.job import StreamJob
+from techtide.streaming.late_mentions import QuarantinedCounts
 from techtide.streaming.leaderboard import Leaderboard
 from techtide.streaming.mention_job import MentionJob
 from techtide.streaming.progress import logged_progress
@@ -112,7 +114,7 @@ def _run(job: StreamJob, stream: DataFrame, options: Namespace) -> None:
 
 def _collect(spark: SparkSession, options: Namespace) -> None:
     """Publish the feed events that the topic does not hold yet."""
-    collect_events(_polled_events(spark, options), open_topic(options.topic))
+    collect_events(_polled_events(spark, options), open_topic(options.topic), options.ids)
 
 
 def _collect_stream(spark: SparkSession, options: Namespace) -> None:
@@ -143,12 +145,36 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
     job.read().show(truncate=False)
 
 
+def _quarantine(spark: SparkSession, options: Namespace) -> None:
+    """Count the topic's mentions per minute, and set the late ones aside."""
+    job = QuarantinedCounts(spark, options.output, _keywords(spark, options), options.lateness)
+    _run(job, open_topic(options.topic).subscribe(spark), options)
+
+
+def _repair(spark: SparkSession, options: Namespace) -> None:
+    """Add the quarantined mentions to their counts, while that stream is stopped."""
+    QuarantinedCounts(spark, options.output).repair()
+
+
 def _dashboard(spark: SparkSession, options: Namespace) -> None:
-    """Refresh the report tables from a serving store and show them."""
-    report = refresh_dashboard(spark, options.store, options.report)
+    """Show the panels of a serving store or Redis, and optionally write them as report tables."""
+    sizes = options.ranking_size, options.timeline_size
+    if options.report:
+        report = refresh_dashboard(spark, options.store, options.report, *sizes)
+    else:
+        report = view_dashboard(open_key_value_store(spark, options.store), *sizes)
     selected = apply_selections(report.keywords, {"shown": options.select}).drop("selection")
-    for table in report._replace(keywords=selected):
-        table.show(settings.RANKING_SIZE, truncate=60)
+    newest_first = report.timeline.orderBy("place", ascending=False)
+    for table in report._replace(keywords=selected, timeline=newest_first):
+        table.show(options.ranking_size, truncate=60)
+
+
+def _restate(spark: SparkSession, options: Namespace) -> None:
+    """Build the stored mentions and scores for a vocabulary, or move them to a changed one."""
+    events = spark.read.schema(schemas.EVENT).parquet(options.events)
+    vocabulary = spark.read.schema(schemas.VOCABULARY).parquet(options.vocabulary)
+    changes = MentionHistory(spark, options.history).restate(events, vocabulary)
+    changes.where(changes.metric == settings.TOTAL_METRIC).show(truncate=False)
 
 
 def _run_all(spark: SparkSession, options: Namespace) -> None:
@@ -260,7 +286,8 @@ def build_parser() -> ArgumentParser:
             command.add_argument(option, required=True)
         return command
 
-    add("collect", _collect, "--topic", "feed")
+    command = add("collect", _collect, "--topic", "feed")
+    command.add_argument("--ids", required=True, help="folder for the ids published so far")
     command = add("collect-stream", _collect_stream, "--topic --output", "feed timing")
     command.add_argument("--memory", type=_limit, default=settings.ID_MEMORY, help="or 'none'")
     command = add("stream", _stream, "--topic --store", "words windows lateness timing")
@@ -270,13 +297,20 @@ def build_parser() -> ArgumentParser:
     )
     command = add("watch", _watch, "--topic --output", "words windows lateness timing")
     command.add_argument("view", choices=[*_WINDOW_VIEWS, *_REPOSITORY_VIEWS])
-    command = add("dashboard", _dashboard, "--store --report")
+    command = add("quarantine", _quarantine, "--topic --output", "words timing")
+    command.add_argument("--lateness", type=duration, default=settings.LATENESS)
+    add("repair", _repair, "--output")
+    command = add("dashboard", _dashboard, "--store")
+    command.add_argument("--report", help="folder to write the panels to")
+    command.add_argument("--ranking-size", type=int, default=settings.RANKING_SIZE)
+    command.add_argument("--timeline-size", type=int, default=settings.TIMELINE_SIZE)
     command.add_argument("--select", nargs="+", default=(), help="show only these leading keywords")
     add("run-all", _run_all, "--pages --work", "words")
     add("replay", _replay, "--files --output", "words windows")
     command = add("backfill", _backfill, "--table", "feed words")
     command.add_argument("--first-day", type=date.fromisoformat, default=date.min)
     command.add_argument("--last-day", type=date.fromisoformat, default=date.max)
+    add("restate", _restate, "--events --vocabulary --history")
     add("export", _export, "--events --to", "words")
     add("publish", _publish, "--store --to")
     add("merge-scores", _merge_scores, "--events --store --delivery", "words")

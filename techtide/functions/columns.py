@@ -1,5 +1,8 @@
 """Small general-purpose expressions."""
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +34,11 @@ def null_if_empty(text: ColumnOrName) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of texts, as one literal however many they are."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
 def sorted_map(key: ColumnOrName, value: ColumnOrName) -> Column:
     """Aggregate a small group into a map in key order, leaving out null keys."""
     entry = F.when(F.isnotnull(key), F.struct(key, value))

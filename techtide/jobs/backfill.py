@@ -2,42 +2,66 @@
 
 from collections.abc import Sequence
 from datetime import date
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from techtide.functions.columns import computed_once
 from techtide.functions.times import parse_time, utc_day
-from techtide.operators.ingest import admit, first_copies, normalize
-from techtide.operators.mentions import explode_mentions, with_event_keywords
+from techtide.operators.ingest import ARRIVAL_ORDER, admit, normalize
+from techtide.operators.joins import join_per_key
+from techtide.operators.mentions import explode_mentions, has_mention, with_event_keywords
+from techtide.operators.ordering import first_per_key
 from techtide.sources.folders import Folder
-from techtide.sources.manifests import Manifests
+from techtide.sources.partitions import Draft
+from techtide.sources.scratch import materialize, temporary_folder
 
 _SCHEMA = (
     "event_id STRING, matched_keyword STRING, event_time TIMESTAMP, repo_name STRING, "
-    "run STRING, event_day DATE"
+    "event_day DATE"
 )
 _COLUMNS = ["event_id", "matched_keyword", "event_day", "event_time", "repo_name"]
-_DAY_FOLDER = "event_day="
+
+
+def _written_near(first_day: date, last_day: date) -> Column:
+    """A test of the time's text that every event of the days passes, and that skips whole files.
+
+    An offset moves a time by less than a day, and a padded text sorts before every digit.
+    """
+    text = F.col("created_at")
+    earliest = date.fromordinal(max(first_day.toordinal() - 1, 1)).isoformat()
+    latest = date.fromordinal(min(last_day.toordinal() + 1, date.max.toordinal())).isoformat()
+    return text.between(earliest, f"{latest}~") | (text < date.min.isoformat())
 
 
 def archived_mentions(
-    polled: DataFrame, keywords: Sequence[str], first_day: date, last_day: date
+    polled: DataFrame, keywords: Sequence[str], first_day: date, last_day: date, folder: str
 ) -> DataFrame:
     """The mentions on a range of days, in the first admitted copy of each archived event.
 
-    Texts are searched before the copies are compared, so the shuffle carries no text. A copy from
-    another day is not searched at all, but still takes part, since it may be the first.
+    Only the copies of those days are searched. Whether one was the first of its id is then settled
+    on the archive's narrow columns, for those ids alone. The result reads a table in ``folder``.
     """
-    in_range = F.col("event_day").between(first_day.isoformat(), last_day.isoformat())
-    copies = (
-        normalize(admit(polled))
+    in_range = (
+        normalize(admit(polled.where(_written_near(first_day, last_day))))
         .withColumn("event_time", parse_time("created_at"))
-        .withColumn("event_day", utc_day("event_time"))
-        .withColumn("text_content", F.when(in_range, F.col("text_content")))
+        .withColumn("event_day", computed_once(utc_day("event_time")))
+        .where(F.col("event_day").between(first_day.isoformat(), last_day.isoformat()))
     )
-    mentions = explode_mentions(first_copies(with_event_keywords(copies, keywords)))
-    return mentions.withColumnRenamed("keyword", "matched_keyword").select(_COLUMNS)
+    matched = with_event_keywords(in_range, keywords).where(has_mention())
+    candidates = materialize(matched.drop("text_content", "actor_login", "created_at"), folder)
+    sightings = normalize(admit(polled)).select("event_id", *ARRIVAL_ORDER)
+    firsts = (
+        join_per_key(sightings, candidates.select("event_id").distinct(), "event_id", "semi")
+        .groupBy("event_id")
+        .agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("first"))
+    )
+    winners = (
+        first_per_key(candidates, ["event_id"], ARRIVAL_ORDER)
+        .join(firsts, "event_id")
+        .where(F.struct(*ARRIVAL_ORDER) <= F.col("first"))
+    )
+    return explode_mentions(winners).withColumnRenamed("keyword", "matched_keyword").select(_COLUMNS)
 
 
 def backfill_mentions(
@@ -47,30 +71,19 @@ def backfill_mentions(
     first_day: date = date.min,
     last_day: date = date.max,
 ) -> None:
-    """Replace a range of days, both ends included, in a mention table that is divided by day.
+    """Replace a range of days, both ends included, in a plain table partitioned by ``event_day``.
 
-    A run writes day folders of its own, and then a manifest switches all days of the range to
-    them at once. So a failed run changes nothing, a day that no longer has mentions becomes
-    empty, and the days outside the range stay as they are.
+    The new days are written in full before any takes its place. A day that no longer has mentions
+    goes, and days outside the range stay. Replaced days are kept in the hidden folder ``_replaced``.
     """
-    spark, run = polled.sparkSession, uuid4().hex
-    first, last = first_day.isoformat(), last_day.isoformat()
-    folder = Folder(spark, f"{table_path}/data/run={run}")
-    mentions = archived_mentions(polled, keywords, first_day, last_day)
-    mentions.hint("rebalance", "event_day").write.partitionBy("event_day").parquet(folder.path)
-
-    manifests = Manifests(spark, table_path)
-    version, run_of_day = manifests.newest()
-    kept = {day: earlier for day, earlier in run_of_day.items() if not first <= day <= last}
-    written = [name.removeprefix(_DAY_FOLDER) for name in folder.names() if _DAY_FOLDER in name]
-    manifests.publish(version + 1, kept | dict.fromkeys(written, run))
+    spark = polled.sparkSession
+    with temporary_folder(spark, "backfill") as folder:
+        mentions = archived_mentions(polled, keywords, first_day, last_day, folder)
+        draft = Draft(mentions.hint("rebalance", "event_day"), table_path, "event_day")
+    first, last = (f"event_day={day.isoformat()}" for day in (first_day, last_day))
+    draft.publish(name for name in Folder(spark, table_path).names() if first <= name <= last)
 
 
 def read_mention_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current version of every day. A filter on ``event_day`` skips the other days' files."""
-    _, run_of_day = Manifests(spark, table_path).newest()
-    days = [f"{table_path}/data/run={run}/{_DAY_FOLDER}{day}" for day, run in run_of_day.items()]
-    reader = spark.read.schema(_SCHEMA)
-    if days:
-        reader = reader.option("basePath", f"{table_path}/data")
-    return reader.parquet(*days).select(_COLUMNS)
+    """The mention table. A filter on ``event_day`` skips the other days' files."""
+    return spark.read.schema(_SCHEMA).parquet(table_path).select(_COLUMNS)

@@ -9,23 +9,42 @@ from techtide.operators.ingest import admit, first_copies, normalize, page_event
 from techtide.operators.messages import OK, decode, encode, validate
 from techtide.schemas import FEED_PAGE
 from techtide.settings import EVENT_TYPES
+from techtide.sources.scratch import materialize, temporary_folder
+from techtide.sources.table_group import TableGroup
 from techtide.sources.tables import spread
 from techtide.sources.topics import Topic
 
 
 def collect_events(
-    polled: DataFrame, topic: Topic, event_types: Sequence[str] = EVENT_TYPES
+    polled: DataFrame, topic: Topic, ids_path: str, event_types: Sequence[str] = EVENT_TYPES
 ) -> None:
-    """Publish the first admitted copy of every event id that the topic does not hold yet."""
-    events = first_copies(normalize(admit(polled, event_types)))
-    published = decode(topic.read(polled.sparkSession)).select("event_id").distinct()
-    topic.publish(encode(events.join(published, "event_id", "anti")))
+    """Publish the first admitted copy of every event id that has not been published yet.
+
+    The published ids are kept at ``ids_path``. The topic itself is read only to fill that table
+    when it is new, or when the run before died while publishing.
+    """
+    spark = polled.sparkSession
+    ledger = TableGroup(spark, ids_path, {"ids": "event_id STRING"})
+    with temporary_folder(spark, "collected") as folder:
+        events = materialize(first_copies(normalize(admit(polled, event_types))), folder)
+        opening = ledger.begin()
+        if not opening.notes.get("complete") and not (held := topic.read(spark)).isEmpty():
+            opening.append("ids", decode(held).select("event_id").distinct())
+        opening.commit(complete=False)
+
+        closing = ledger.begin()
+        # In this order a small delivery is broadcast, and the stored ids are not shuffled.
+        known = closing.read("ids").join(events, "event_id", "semi")
+        new = events.join(known, "event_id", "anti")
+        if closing.append("ids", new) is not None:
+            topic.publish(encode(new))
+        closing.commit(complete=True)
 
 
-def collect_pages(spark: SparkSession, pages_path: str, topic: Topic) -> None:
+def collect_pages(spark: SparkSession, pages_path: str, topic: Topic, ids_path: str) -> None:
     """Publish the new events of landed feed pages. Failed and broken pages give none."""
     pages = spark.read.schema(FEED_PAGE).parquet(pages_path)
-    collect_events(page_events(spread(pages)), topic)
+    collect_events(page_events(spread(pages)), topic, ids_path)
 
 
 def sort_out_messages(messages: DataFrame, path: str) -> DataFrame:

@@ -11,7 +11,8 @@ from techtide.operators.dashboard import (
     total_panel,
 )
 from techtide.operators.timeline import activity_series
-from techtide.serving.store import read_metrics
+from techtide.serving.key_value import open_key_value_store
+from techtide.serving.store import KeyValueStore
 from techtide.settings import RANKING_SIZE, TIMELINE_SIZE
 from techtide.sources.table_group import TableGroup
 
@@ -39,6 +40,19 @@ class Report(NamedTuple):
     timeline: DataFrame
 
 
+def view_dashboard(
+    store: KeyValueStore, ranking_size: int = RANKING_SIZE, timeline_size: int = TIMELINE_SIZE
+) -> Report:
+    """The panels of one state of a store. Only what they show is fetched, and nothing is written."""
+    scores, entries = store.leaders(ranking_size, timeline_size)
+    panels = [
+        keyword_panel(scores, ranking_size),
+        repository_panel(scores, ranking_size),
+        activity_series(entries, timeline_size),
+    ]
+    return Report(headline_panel(total_panel(scores), *panels), *panels)
+
+
 def refresh_dashboard(
     spark: SparkSession,
     store_path: str,
@@ -46,16 +60,16 @@ def refresh_dashboard(
     ranking_size: int = RANKING_SIZE,
     timeline_size: int = TIMELINE_SIZE,
 ) -> Report:
-    """Rebuild all report tables from one state of the store, and publish them together."""
-    scores, entries = read_metrics(spark, store_path)
+    """Write all report tables from one state of the store, and publish them together."""
+    scores, entries = open_key_value_store(spark, store_path).leaders(ranking_size, timeline_size)
     change = TableGroup(spark, report_path, _SCHEMAS).begin()
     keywords = change.replace("keywords", keyword_panel(scores, ranking_size))
     repositories = change.replace("repositories", repository_panel(scores, ranking_size))
     series = change.replace("timeline", activity_series(entries, timeline_size))
     figures = headline_panel(total_panel(scores), keywords, repositories, series)
-    headline = change.replace("headline", figures)
+    change.replace("headline", figures)
     change.commit()
-    return Report(headline, keywords, repositories, series)
+    return read_report(spark, report_path)
 
 
 def read_report(spark: SparkSession, report_path: str) -> Report:

@@ -23,7 +23,7 @@ def run_all_stages(
     events that are new.
     """
     topic, store_path = FolderTopic(f"{work_path}/topic"), f"{work_path}/store"
-    collect_pages(spark, pages_path, topic)
+    collect_pages(spark, pages_path, topic, f"{work_path}/published")
     job = MentionJob(ServingStore(spark, store_path), keywords, Windowing(lateness=None))
     job.catch_up(topic.subscribe(spark))
     return refresh_dashboard(spark, store_path, f"{work_path}/report")

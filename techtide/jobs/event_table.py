@@ -11,12 +11,16 @@ from techtide.sources.table_group import TableGroup
 _SCHEMAS = {
     "events": f"{EVENT}, origin STRING",
     "copies": "event_id STRING, topic_copies BIGINT",
-    "offsets": "msg_partition BIGINT, merged_offset BIGINT",
+    "offsets": "msg_partition BIGINT, block BIGINT, bits BIGINT",
 }
 
+# A set of offsets is kept as one bit for each, in blocks of 2 ** 6.
+_BLOCK = ["msg_partition", "block"]
+_BLOCK_BITS = 6
+
 
 class EventTable:
-    """The table in one folder, together with how far it has read each topic partition.
+    """The table in one folder, together with the offsets of the messages it has merged.
 
     An event's fields never change, and its copy count is kept apart from them. So a merge reads
     only the stored ids and rewrites none of the texts.
@@ -35,42 +39,37 @@ class EventTable:
     def merge(self, messages: DataFrame) -> None:
         """Insert new ids from their first message, and raise the copy count of every id.
 
-        The offsets reached are committed with the rows, and messages up to them are skipped. So
-        a delivery may be repeated or overlap the one before, but must not leave earlier offsets
-        for later.
+        The offsets are committed with the rows, and only those very messages are skipped later. So
+        deliveries may be repeated, overlap or come in any order.
         """
         change = self._tables.begin()
+        located = messages.withColumns(
+            {
+                "block": F.shiftright("msg_offset", _BLOCK_BITS),
+                "bit": F.expr(f"shiftleft(1L, int(msg_offset & {2**_BLOCK_BITS - 1}))"),
+            }
+        )
+        # The offsets are fixed first, because a live topic grows between two reads.
+        offsets = change.append("offsets", _unmerged_offsets(located, change.read("offsets")))
+        if offsets is None:
+            return
         with temporary_folder(self._tables.spark, "merge") as folder:
-            # The ranges are fixed first, because a live topic grows between two reads.
-            ranges = materialize(_offset_ranges(change.read("offsets"), messages), folder)
-            unmerged = messages.join(ranges, "msg_partition").where(
-                F.col("msg_offset").between(F.col("next_offset"), F.col("merged_offset"))
-            )
+            unmerged = located.join(offsets, _BLOCK).where("bit & bits != 0")
             arrivals = materialize(first_messages(unmerged), folder)
-            if change.append("copies", arrivals, fold=_sum_copies) is not None:
-                new = arrivals.join(change.read("events"), "event_id", "anti")
-                change.append("events", new.withColumn("origin", F.lit("inserted")))
-                change.replace("offsets", ranges)
-                change.commit()
+            new = arrivals.join(change.read("events"), "event_id", "anti")
+            change.append("copies", arrivals)
+            change.append("events", new.withColumn("origin", F.lit("inserted")))
+        change.commit()
 
     def read(self) -> DataFrame:
         """The events, each with its ``origin`` and its number of ``topic_copies``."""
         snapshot = self._tables.snapshot()
-        copies = _sum_copies(snapshot.read("copies"))
+        total = F.sum("topic_copies").alias("topic_copies")
+        copies = snapshot.read("copies").groupBy("event_id").agg(total)
         return snapshot.read("events").join(copies, "event_id", "left").fillna({"topic_copies": 0})
 
 
-def _offset_ranges(offsets: DataFrame, messages: DataFrame) -> DataFrame:
-    """Per partition, the ``next_offset`` to merge and the ``merged_offset`` after this merge."""
-    delivered = messages.groupBy("msg_partition").agg(
-        F.min("msg_offset").alias("lowest"), F.max("msg_offset").alias("highest")
-    )
-    return offsets.join(delivered, "msg_partition", "full").select(
-        "msg_partition",
-        F.coalesce(F.col("merged_offset") + 1, "lowest").alias("next_offset"),
-        F.greatest("merged_offset", "highest").alias("merged_offset"),
-    )
-
-
-def _sum_copies(copies: DataFrame) -> DataFrame:
-    return copies.groupBy("event_id").agg(F.sum("topic_copies").alias("topic_copies"))
+def _unmerged_offsets(located: DataFrame, merged: DataFrame) -> DataFrame:
+    delivered = located.select(*_BLOCK, "bit").unionByName(merged, allowMissingColumns=True)
+    unmerged = F.expr("bit_or(bit) & ~coalesce(bit_or(bits), 0)").alias("bits")
+    return delivered.groupBy(_BLOCK).agg(unmerged).where("bits != 0")

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame
 from techtide.operators.batches import with_batch_id
 from techtide.operators.scores import Metrics, count_three_ways, with_total
 from techtide.operators.timeline import batch_snapshots, encode_entries, newest_entries
-from techtide.serving.key_value import KeyValueWriter
+from techtide.serving.store import KeyValueStore
 from techtide.sources.scratch import materialize, temporary_folder
 
 
-def export_metrics(mentions: DataFrame, writer: KeyValueWriter) -> None:
+def export_metrics(mentions: DataFrame, writer: KeyValueStore) -> None:
     """Replace the four metrics of a key-value store with those of ``mentions``."""
     with temporary_folder(mentions.sparkSession, "export") as folder:
         mentions = materialize(mentions.select("keyword", "repo_name", "collected_at"), folder)

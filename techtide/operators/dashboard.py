@@ -49,6 +49,34 @@ def stacked_panels(keywords: DataFrame, repositories: DataFrame, headline: DataF
     return reduce(DataFrame.union, panels).toDF("panel", "place", "label", "mentions")
 
 
+def panel_rows(
+    headline: DataFrame, keywords: DataFrame, repositories: DataFrame, series: DataFrame
+) -> DataFrame:
+    """All four panels as one table of ``panel, place, label, amount, url, snapshot_time``."""
+    blank, none = F.lit(""), F.lit(None)
+    panels = [
+        keywords.select(F.lit("keywords"), "place", "keyword", "mentions", none, none),
+        repositories.select(F.lit("repositories"), "place", "repository", "mentions", "url", none),
+        headline.select(F.lit("total"), F.lit(1), blank, "total_events", none, none),
+        series.select(F.lit("timeline"), "place", blank, "ai_event_count", none, "snapshot_time"),
+    ]
+    columns = ["panel", "place", "label", "amount", "url", "snapshot_time"]
+    return reduce(DataFrame.union, (panel.toDF(*columns) for panel in panels))
+
+
+def store_figures(scores: DataFrame, entries: DataFrame) -> DataFrame:
+    """One row by which a batch that landed in part would show: the metrics' sums and sizes."""
+    metric = F.col("metric")
+    sums = {"keyword_sum": KEYWORD_METRIC, "repo_sum": REPOSITORY_METRIC, "total": TOTAL_METRIC}
+    newest = F.from_json(F.max_by("entry_json", "entry_id"), "ai_event_count BIGINT")
+    return scores.unionByName(entries, allowMissingColumns=True).agg(
+        *(or_zero(F.sum(F.when(metric == sums[name], F.col("score")))).alias(name) for name in sums),
+        F.count_if(metric == REPOSITORY_METRIC).alias("repos"),
+        F.count("entry_id").alias("snapshots"),
+        newest["ai_event_count"].alias("latest_count"),
+    )
+
+
 def _ranking_text(label: str) -> Column:
     entry = F.struct("place", F.col(label).alias("key"), F.col("mentions").alias("value"))
     return pairs_as_text(F.sort_array(F.collect_list(F.when(F.isnotnull(label), entry))))

@@ -3,51 +3,49 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from techtide.operators.graph.distances import distances_from
 from techtide.operators.graph.network import ACCOUNT, REPOSITORY, Network
 from techtide.operators.joins import join_per_key
 from techtide.sources.scratch import materialize, scratch_folder, temporary_folder, write_table
 
-# Networks of people are mostly crossed in fewer hops than this.
-_SINGLE_HOPS = 16
-
 
 def _next_frontier(links: DataFrame, frontier: DataFrame, previous: DataFrame) -> DataFrame:
-    """Links lead both ways, so what a frontier reaches is new unless it is in the last two."""
+    """The repositories one hop further out, each with the number of links it was ``reached_by``.
+
+    Links lead both ways, so what a frontier reaches is new unless it is in the last two.
+    """
     accounts = links.join(frontier, REPOSITORY, "semi").select(ACCOUNT).distinct()
-    reached = join_per_key(links, accounts, ACCOUNT, "semi").select(REPOSITORY).distinct()
+    reached = (
+        join_per_key(links, accounts, ACCOUNT, "semi")
+        .groupBy(REPOSITORY)
+        .agg(F.count("*").alias("reached_by"))
+    )
     return reached.join(frontier.union(previous), REPOSITORY, "anti")
 
 
-def _hops_beyond(network: Network, visited: DataFrame, hops: int) -> DataFrame:
-    """The ``hops`` of all repositories that lie further out than the ``visited`` ones."""
-    frontier = visited.where(F.col("hops") == hops).select(REPOSITORY)
-    outer_links = network.links.join(visited.where(F.col("hops") < hops), REPOSITORY, "anti")
-    with temporary_folder(visited.sparkSession, "distances") as folder:
-        # A hop is two links, so the nodes at an odd distance are accounts.
-        repos = distances_from(frontier, outer_links, folder).where(F.col("distance") % 2 == 0)
-        total = (hops + F.col("distance") / 2).cast("int")
-        return materialize(repos.select("node", total).toDF(*visited.columns))
-
-
-def hops_from_leader(network: Network, single_hops: int = _SINGLE_HOPS) -> DataFrame:
+def hops_from_leader(network: Network) -> DataFrame:
     """Each repository's fewest ``hops`` from the one with most links; null if there is no way.
 
-    A breadth-first search takes the first ``single_hops``. If the network goes on after them, the
-    rest is solved by a method that costs more per step but leaps over long chains.
+    A breadth-first search writes one frontier per hop. Whenever it has used up half of the links
+    that it still scans, it drops those of the repositories that it has left behind.
     """
     spark, repos = network.nodes.sparkSession, network.side(REPOSITORY)
-    folder, hops = scratch_folder(spark, "hops"), 0
-    leader = repos.orderBy(F.desc("links"), F.desc("node_name")).limit(1)
-    frontier = previous = write_table(leader.select("node").toDF(REPOSITORY), f"{folder}/hops=0")
-    while (goes_on := not frontier.isEmpty()) and hops < single_hops:
-        hops += 1
-        reached = _next_frontier(network.links, frontier, previous)
-        frontier, previous = write_table(reached, f"{folder}/hops={hops}"), frontier
-
-    visited = spark.read.schema(f"{REPOSITORY} BIGINT, hops INT").parquet(folder)
-    if goes_on:
-        visited = visited.union(_hops_beyond(network, visited, hops))
-    return repos.join(visited.toDF("node", "hops"), "node", "left").select(
+    folder = scratch_folder(spark, "hops")
+
+    def visited() -> DataFrame:
+        return spark.read.schema(f"{REPOSITORY} BIGINT, hops INT").parquet(folder)
+
+    leader = repos.orderBy(F.desc("links"), F.desc("node_name")).limit(1).select("node", "links")
+    frontier = previous = write_table(leader.toDF(REPOSITORY, "reached_by"), f"{folder}/hops=0")
+    links, hops, budget = network.links, 0, network.links.count() / 2
+    with temporary_folder(spark, "links") as work:
+        while used := frontier.agg(F.sum("reached_by")).first()[0]:
+            if budget < 0:
+                behind = visited().where(F.col("hops") < hops)
+                links = materialize(links.join(behind, REPOSITORY, "anti"), work)
+                budget = links.count() / 2
+            hops, budget = hops + 1, budget - used
+            reached = _next_frontier(links, frontier, previous)
+            frontier, previous = write_table(reached, f"{folder}/hops={hops}"), frontier
+    return repos.join(visited().toDF("node", "hops"), "node", "left").select(
         F.col("node_name").alias("repo_name"), "hops"
     )

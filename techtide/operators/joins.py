@@ -1,6 +1,7 @@
 """Joins on keys of which one may hold a large share of the rows."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from techtide.functions.columns import computed_once
 
@@ -18,3 +19,17 @@ def join_per_key(
     key = on if isinstance(on, str) else on[0]
     hidden = {key: computed_once(key)}
     return rows.join(per_key.withColumns(hidden), on, how).withColumns(hidden)
+
+
+def touched_by(history: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of a ``history`` whose ``keys`` occur in a stored ``batch``.
+
+    The first key is a time or number by which whole files of the history are skipped. A small
+    batch is broadcast, so that the other rows are dropped where they are read.
+    """
+    order = F.col(keys[0])
+    is_time = dict(batch.dtypes)[keys[0]] == "timestamp"
+    number, literal = (F.unix_micros(order), F.timestamp_micros) if is_time else (order, F.lit)
+    first, last = (literal(F.lit(end)) for end in batch.agg(F.min(number), F.max(number)).first())
+    in_range = history.where(order.between(first, last))
+    return join_per_key(in_range, batch.select(keys).distinct(), keys, "semi")

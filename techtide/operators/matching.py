@@ -1,23 +1,21 @@
 """The keyword matcher. A keyword is a plain substring, so "storage" holds "rag".
 
-This is the hot path of nearly every job. A vocabulary of the usual size becomes substring tests in
-generated JVM code, on bytes, which are faster to search than strings. A long one is found in a
-single scan of each text (Aho-Corasick), for which Spark has no built-in.
+This is the hot path of nearly every job. It runs in the JVM, on bytes, which are faster to search
+than strings, and its cost grows with the vocabulary. For tables of many thousand terms,
+:mod:`techtide.operators.watch_terms` has a scan whose cost does not.
 """
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from importlib.util import find_spec
+from collections.abc import Callable, Iterable, Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from techtide.functions.columns import computed_once
+from techtide.functions.columns import computed_once, text_array
 from techtide.functions.text import SEPARATOR
 
-# More tests than this would make the generated method too long for the JIT compiler.
+# The loop over the keywords is unrolled this far; more would be too long for the JIT compiler.
 MAX_UNROLLED_KEYWORDS = 48
 
 # A single letter is in nearly every text, and longer fragments are seldom shared.
@@ -41,14 +39,21 @@ def with_keywords(
     ``lowercase`` is the same text before its separators were blanked. ``spelling`` gives the text
     to look for in place of a keyword.
     """
-    needles = {keyword: spelling(keyword) for keyword in keywords}
-    if needles and all(needles.values()):
-        if len(needles) <= MAX_UNROLLED_KEYWORDS:
-            return _with_unrolled_tests(rows, needles, cleaned, lowercase)
-        if find_spec("ahocorasick"):
-            found = _scan(rows.sparkSession, needles, cleaned)
-            return rows.withColumn("keywords", computed_once(found))
-    return _with_looped_tests(rows, needles, cleaned)
+    needles = list({keyword: spelling(keyword) for keyword in keywords}.items())
+    unrolled, looped = dict(needles[:MAX_UNROLLED_KEYWORDS]), dict(needles[MAX_UNROLLED_KEYWORDS:])
+    seen, needs_cleaning, found = _unrolled_tests(unrolled)
+    if looped:
+        needs_cleaning, found = F.lit(True), F.concat(found, _looped_tests(looped))
+    if not all(needle for _, needle in needles):
+        # Null texts are searched as empty ones, which would hold an empty needle.
+        found = F.when(lowercase.isNotNull(), found).otherwise(F.array())
+    return (
+        rows.withColumn("_lowercase", _bytes_or_empty(lowercase))
+        .withColumn("_seen", seen)
+        .withColumn("_cleaned", _bytes_or_empty(F.when(needs_cleaning, cleaned)))
+        .withColumn("keywords", computed_once(found))
+        .drop("_lowercase", "_seen", "_cleaned")
+    )
 
 
 def _bytes_literal(text: str) -> str:
@@ -90,15 +95,14 @@ def _words_seen(bits: dict[str, int]) -> Column:
         found = [f"{bits[word]}L" if word == fragment else test(word, [word]) for word in words]
         return f"if({_holds('_lowercase', fragment)}, {' | '.join(found)}, 0L)"
 
-    return F.expr(" | ".join(test(*group) for group in group_by_fragment(bits).items()))
+    return F.expr(" | ".join(test(*group) for group in group_by_fragment(bits).items()) or "0L")
 
 
-def _with_unrolled_tests(
-    rows: DataFrame, needles: Needles, cleaned: Column, lowercase: Column
-) -> DataFrame:
-    """Look for the longest word of each needle, which cleaning can neither make nor break.
+def _unrolled_tests(needles: Needles) -> tuple[Column, Column, Column]:
+    """The ``_seen`` bits of a row, whether it needs its ``_cleaned`` text, and its keywords.
 
-    Only a row with the longest word of a phrase is cleaned, to look for the whole phrase.
+    A bit stands for the longest word of a needle, which cleaning can neither make nor break. Only a
+    row with the longest word of a phrase is cleaned, to look for the whole phrase.
     """
     longest = {needle: max(re.split(SEPARATOR, needle), key=len) for needle in needles.values()}
     bits = {word: 1 << place for place, word in enumerate(sorted(set(longest.values())))}
@@ -112,47 +116,10 @@ def _with_unrolled_tests(
         f"string({_bytes_literal(keyword)}), '{_NO_MATCH}')"
         for keyword, needle in needles.items()
     )
-    found = F.expr(f"if(_seen = 0, array(), array_remove(array({tests}), '{_NO_MATCH}'))")
-    return (
-        rows.withColumn("_lowercase", _bytes_or_empty(lowercase))
-        .withColumn("_seen", _words_seen(bits))
-        .withColumn("_cleaned", _bytes_or_empty(F.when(F.expr(seen(phrase_bits)), cleaned)))
-        .withColumn("keywords", computed_once(found))
-        .drop("_lowercase", "_seen", "_cleaned")
-    )
-
-
-def _with_looped_tests(rows: DataFrame, needles: Needles, cleaned: Column) -> DataFrame:
-    def array_of(texts: Iterable[str]) -> Column:
-        return F.expr(f"array({', '.join(map(_bytes_literal, texts))})")
-
-    keywords = array_of(needles).cast("array<string>")
-    spellings = array_of(needles.values()).cast("array<binary>")
-    found = F.filter(keywords, lambda _, index: F.contains("_cleaned", spellings[index]))
-    searched = rows.withColumn("_cleaned", cleaned.cast("binary"))
-    return searched.withColumn("keywords", computed_once(found)).drop("_cleaned")
-
-
-def _scan(spark: SparkSession, needles: Needles, cleaned: Column) -> Column:
-    numbered = defaultdict(list)
-    for position, (keyword, needle) in enumerate(needles.items()):
-        numbered[needle].append((position, keyword))
-    shared = spark.sparkContext.broadcast(numbered)
-
-    @F.arrow_udf("array<string>")
-    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        import ahocorasick
-
-        automaton = ahocorasick.Automaton()
-        for needle, entries in shared.value.items():
-            automaton.add_word(needle, entries)
-        automaton.make_automaton()
-
-        def keywords_in(text: str | None) -> list[str]:
-            found = {entry for _, entries in automaton.iter(text or "") for entry in entries}
-            return [keyword for _, keyword in sorted(found)]
+    found = f"if(_seen = 0, array(), array_remove(array({tests}), '{_NO_MATCH}'))"
+    return _words_seen(bits), F.expr(seen(phrase_bits)), F.expr(found)
 
-        for batch in batches:
-            yield pa.array(map(keywords_in, batch.to_pylist()), pa.list_(pa.string()))
 
-    return scan(cleaned)
+def _looped_tests(needles: Needles) -> Column:
+    spellings = text_array(needles.values()).cast("array<binary>")
+    return F.filter(text_array(needles), lambda _, index: F.contains("_cleaned", spellings[index]))

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from techtide.functions.columns import computed_once, or_zero, sorted_map
+from techtide.functions.columns import computed_once, or_zero, sorted_map, text_array
 from techtide.functions.text import clean_repo_name, clean_text, lowercase_text, search_text
 from techtide.functions.times import parse_time, utc_hour
 from techtide.operators.matching import with_keywords
@@ -109,7 +109,7 @@ def tally(searched: DataFrame, group: str) -> DataFrame:
 
 def each_keyword(keywords: Sequence[str]) -> Column:
     """Explode a row into one per ``keyword`` of the vocabulary."""
-    return F.explode(F.lit(list(keywords)).cast("array<string>")).alias("keyword")
+    return F.explode(text_array(keywords)).alias("keyword")
 
 
 def for_every_keyword(

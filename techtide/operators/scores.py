@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from techtide.functions.columns import or_zero
-from techtide.settings import KEYWORD_METRIC, REPOSITORY_METRIC, TOTAL_METRIC
+from techtide.operators.ordering import top_per_group
+from techtide.settings import KEYWORD_METRIC, RANKINGS, REPOSITORY_METRIC, TOTAL_METRIC
 
 SCORE_KEY = ["metric", "member_name"]
 
@@ -46,6 +47,11 @@ def sum_scores(scores: DataFrame) -> DataFrame:
     return scores.groupBy(SCORE_KEY).agg(F.sum("score").alias("score"))
 
 
+def leading_scores(scores: DataFrame, size: int) -> DataFrame:
+    """The ``size`` best members of each metric."""
+    return top_per_group(scores, ["metric"], ["score", "member_name"], size).drop("place")
+
+
 def with_total(scores: DataFrame) -> DataFrame:
     """The scores, with a total of 0 added if they have none."""
     zero = scores.sparkSession.range(1, numPartitions=1).select(
@@ -65,10 +71,14 @@ def audit_scores(scores: DataFrame) -> DataFrame:
     """Per metric: its members, the sum of their scores, and its ``surplus`` over the total.
 
     A mention adds one to each metric, so any surplus shows writes that were lost or repeated.
+    All three metrics are always reported, a missing one with no members and a sum of 0.
     """
     total = scores.where(F.col("metric") == TOTAL_METRIC).agg(or_zero(F.sum("score"))).scalar()
+    names = F.explode(F.lit([*RANKINGS, TOTAL_METRIC])).alias("metric")
+    expected = scores.sparkSession.range(1, numPartitions=1).select(names)
     return (
-        scores.groupBy("metric")
-        .agg(F.count("*").alias("members"), F.sum("score").alias("score_sum"))
+        scores.unionByName(expected, allowMissingColumns=True)
+        .groupBy("metric")
+        .agg(F.count("score").alias("members"), or_zero(F.sum("score")).alias("score_sum"))
         .withColumn("surplus", F.col("score_sum") - total)
     )

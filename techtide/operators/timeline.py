@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from techtide.functions.columns import computed_once, or_zero, sorted_map
+from techtide.functions.columns import computed_once, sorted_map
 from techtide.functions.strict_json import parse_object, parse_value
 from techtide.functions.times import elapsed, iso_text, micros, parse_time, utc_day
 from techtide.operators.ordering import top_rows, with_previous_row
@@ -55,13 +55,6 @@ def encode_entries(new_snapshots: DataFrame) -> DataFrame:
     )
 
 
-def extend(entries: DataFrame, new_snapshots: DataFrame, size: int = TIMELINE_SIZE) -> DataFrame:
-    """Put snapshots behind the existing entries, in batch order, and keep the newest ``size``."""
-    first_free_id = entries.agg(or_zero(F.max("entry_id") + 1)).scalar()
-    added = encode_entries(new_snapshots).withColumn("entry_id", F.col("entry_id") + first_free_id)
-    return newest_entries(entries.unionByName(added), size)
-
-
 def decode_entries(entries: DataFrame) -> DataFrame:
     """The entries that are JSON objects with a valid time, with the snapshot's columns added."""
     return (
@@ -76,12 +69,16 @@ def decode_entries(entries: DataFrame) -> DataFrame:
 def activity_series(entries: DataFrame, size: int = TIMELINE_SIZE) -> DataFrame:
     """The readable ones among the newest ``size`` entries, with their ``place`` in time order.
 
-    A missing count is 0 and quoted digits are a number; any other count spoils the entry.
+    A missing count is 0. A whole number may be written as ``3``, ``3.0`` or ``"3"``; any other
+    count spoils the entry.
     """
     fields = parse_value("entry_json", "MAP<STRING, STRING>")
     written = F.col("fields")["ai_event_count"]
-    count = F.when(~F.map_contains_key("fields", "ai_event_count"), 0).when(
-        written.rlike(r"\A-?\d+\z"), written.try_cast("long")
+    number = F.from_json("entry_json", "ai_event_count DOUBLE")["ai_event_count"]
+    count = (
+        F.when(~F.map_contains_key("fields", "ai_event_count"), 0)
+        .when(written.rlike(r"\A-?\d+\z"), written.try_cast("long"))
+        .when(number == F.rint(number), number.try_cast("long"))
     )
     points = (
         decode_entries(newest_entries(entries, size))

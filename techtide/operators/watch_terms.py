@@ -1,71 +1,75 @@
-"""Matching events against the users' own lists of terms, which may be of any size."""
+"""Matching events against tables of terms, which may be of any size.
 
+A table is cut into shards of bounded size. Each becomes an Aho-Corasick automaton, for which Spark
+has no built-in, and finds all its terms in a single scan of every text.
+"""
+
+from collections.abc import Iterator
+from functools import reduce
+from math import ceil
+
+import ahocorasick
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from techtide.functions.columns import or_empty, or_zero
-from techtide.functions.text import clean_repo_name, search_text
-from techtide.operators.joins import join_per_key
-from techtide.operators.mentions import find_mentions, usable_events
+from techtide.functions.text import search_text
+from techtide.operators.mentions import usable_events
+
+# The terms of one broadcast shard, whose automaton takes about 60 times as much memory.
+SHARD_BYTES = 4 * 1024 * 1024
+
+
+def listed_terms(watch_terms: DataFrame) -> DataFrame:
+    """Each distinct ``list_name`` and non-empty ``term``, lowercased and trimmed."""
+    term = F.trim(F.lower("term")).alias("term")
+    listed = watch_terms.select(or_empty("list_name").alias("list_name"), term)
+    return listed.where(F.col("term") != "").distinct()
+
+
+def find_listed(events: DataFrame, terms: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """One row per usable event and ``keyword`` of a table of distinct ones that it mentions."""
+    total_bytes = terms.agg(F.sum(F.octet_length("keyword"))).first()[0] or 1
+    shards = ceil(total_bytes / shard_bytes)
+    shard = F.pmod(F.xxhash64("keyword"), F.lit(shards))
+    found = (_scan(usable_events(events), terms.where(shard == number)) for number in range(shards))
+    return reduce(DataFrame.union, found)
+
 
-# Terms of up to this many bytes in all are broadcast; longer lists are joined.
-MAX_BROADCAST_BYTES = 4 * 1024 * 1024
+def _scan(events: DataFrame, shard: DataFrame) -> DataFrame:
+    terms = shard.select("keyword").dropna().toArrow()["keyword"].to_pylist()
+    if not terms:
+        return events.withColumn("keyword", F.lit("")).limit(0)
+    shared = events.sparkSession.sparkContext.broadcast(terms)
 
-_ANCHOR_LENGTH = 6
+    @F.arrow_udf("array<string>")
+    def terms_in(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        automaton = ahocorasick.Automaton()
+        for term in shared.value:
+            # Every search text holds the empty term, and a space.
+            automaton.add_word(term or " ", (*automaton.get(term or " ", ()), term))
+        automaton.make_automaton()
+        for texts in batches:
+            hits = ({term for _, hit in automaton.iter(text) for term in hit} for text in texts.to_pylist())
+            yield pa.array(map(sorted, hits), pa.list_(pa.string()))
+
+    return events.withColumn("keyword", F.explode(terms_in(or_empty(search_text()))))
 
 
 def count_terms(
-    events: DataFrame, watch_terms: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    events: DataFrame, watch_terms: DataFrame, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
     """Per list and term: the ``events`` whose search text holds it, and their distinct ``repos``.
 
     Terms are lowercased and trimmed but not cleaned, so one with a dot is listed and never found.
     """
-    listed = (
-        watch_terms.select(
-            or_empty("list_name").alias("list_name"), F.trim(F.lower("term")).alias("term")
-        )
-        .where(F.col("term") != "")
-        .distinct()
-    )
-    terms = listed.select("term").where(clean_repo_name("term") == F.col("term")).distinct()
-
-    term_bytes = terms.agg(or_zero(F.sum(F.octet_length("term")))).first()[0]
-    if term_bytes <= max_broadcast_bytes:
-        mentions = find_mentions(events, [row["term"] for row in terms.collect()])
-        hits = mentions.withColumns({"term": F.col("keyword"), "events": F.lit(1)})
-    else:
-        hits = _hits_by_join(events, terms)
-
-    counts = hits.groupBy("term").agg(
-        F.sum("events").alias("events"), F.count_distinct("repo_name").alias("repos")
+    listed = listed_terms(watch_terms)
+    counts = (
+        find_listed(events, listed.selectExpr("term AS keyword").distinct(), shard_bytes)
+        .groupBy(F.col("keyword").alias("term"))
+        .agg(F.count("*").alias("events"), F.count_distinct("repo_name").alias("repos"))
     )
     return listed.join(counts, "term", "left").select(
         "list_name", "term", or_zero("events").alias("events"), or_zero("repos").alias("repos")
     )
-
-
-def _hits_by_join(events: DataFrame, terms: DataFrame) -> DataFrame:
-    """Join every position of a text to the terms that start alike, then compare them in full."""
-    term = F.col("term").cast("binary")
-    anchored = terms.withColumn("anchor", F.substring(term, 1, _ANCHOR_LENGTH))
-    longest, anchor_lengths = anchored.agg(
-        or_zero(F.max(F.length(term))), F.collect_set(F.length("anchor"))
-    ).first()
-    # Equal texts are searched once. Bytes can be sliced without counting characters.
-    positions = (
-        usable_events(events)
-        .groupBy("repo_name", search_text().cast("binary").alias("text"))
-        .agg(F.count("*").alias("events"))
-        .withColumn("digest", F.unhex(F.sha2("text", 256)))
-        .withColumn("position", F.explode(F.sequence(F.lit(1), F.length("text"))))
-        .withColumn("ahead", F.substring("text", F.col("position"), longest))
-        .withColumn("length", F.explode(F.lit(anchor_lengths).cast("array<int>")))
-        .withColumn("anchor", F.substring("ahead", 1, F.col("length")))
-    )
-    return (
-        join_per_key(positions, anchored, "anchor")
-        .where(F.startswith("ahead", term))
-        .select("repo_name", "digest", "term", "events")
-        .distinct()
-    )

@@ -15,13 +15,17 @@ BOUNDS = ("window_start", "window_end")
 BY_KEYWORD = ("matched_keyword",)
 BY_KEYWORD_AND_REPO = ("matched_keyword", "repo_name")
 
+# Spark's first watermark is 1970, and drops whatever is older. So windows are cut on a clock that
+# runs at least this far ahead, on which even the year 0 comes later.
+_CLOCK_LEAD = 2000 * timedelta(days=365)
+
 
 @dataclass(frozen=True)
 class Windowing:
     """Windows of one ``length`` that start every ``slide``; without a slide they do not overlap.
 
     A stream drops a mention once its window ended ``lateness`` before the latest mention, and
-    forgets that window. With None it drops nothing and keeps every window in its state.
+    forgets that window. With None it drops nothing.
     """
 
     length: timedelta = WINDOW
@@ -44,18 +48,29 @@ class Windowing:
         """The ``window`` column: one row for each window that holds ``time``."""
         return F.window(time, interval(self.length), interval(self.step))
 
-    def limit_lateness(self, mentions: DataFrame) -> DataFrame:
-        """Declare the watermark. It follows matching, so only mentions move it."""
-        if self.lateness is None:
-            return mentions
-        return mentions.withWatermark("event_time", interval(self.lateness))
+    def assign(self, mentions: DataFrame) -> DataFrame:
+        """Add the ``window`` to group by, under the watermark. Only mentions move that."""
+        clocked = mentions.withColumn("clock", shifted("event_time", self._lead))
+        if self.lateness is not None:
+            clocked = clocked.withWatermark("clock", interval(self.lateness))
+        return clocked.select(*mentions.columns, self.windows_of("clock"))
+
+    def bounds(self) -> list[Column]:
+        """The true start and end of an assigned ``window``."""
+        return [shifted(f"window.{end}", -self._lead).alias(f"window_{end}") for end in ("start", "end")]
+
+    @property
+    def _lead(self) -> timedelta:
+        return -(-_CLOCK_LEAD // self.step) * self.step
 
 
 MINUTE_WINDOWS = Windowing()
 
 
-def _bounds() -> list[Column]:
-    return [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
+def counts_schema(keys: Sequence[str]) -> str:
+    """The schema of stored counts per window and ``keys``."""
+    columns = ", ".join(f"{key} STRING" for key in keys)
+    return f"window_start TIMESTAMP, window_end TIMESTAMP, {columns}, event_count BIGINT"
 
 
 def count_windows(
@@ -67,21 +82,24 @@ def count_windows(
     ``own_count`` counts those that lie in no later window, so that summing it counts every
     mention once even where windows overlap.
     """
-    in_no_later_window = F.col("event_time") < shifted("window.start", windowing.step)
+    in_no_later_window = F.col("event_time") < shifted(windowing.bounds()[0], windowing.step)
     return (
-        windowing.limit_lateness(mentions)
-        .withColumnRenamed("keyword", "matched_keyword")
-        .select(windowing.windows_of("event_time"), "event_time", *keys)
+        windowing.assign(mentions.withColumnRenamed("keyword", "matched_keyword"))
         .groupBy("window", *keys)
         .agg(
             F.count("*").alias("event_count"),
             F.count_if(in_no_later_window).alias("own_count"),
             F.max("event_time").alias("last_time"),
         )
-        .select(*_bounds(), *keys, "event_count", "own_count", "last_time")
+        .select(*windowing.bounds(), *keys, "event_count", "own_count", "last_time")
     )
 
 
+def sum_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per window and ``keys``, adding up its partial counts."""
+    return counts.groupBy(*BOUNDS, *keys).agg(F.sum("event_count").alias("event_count"))
+
+
 def list_repositories(repo_counts: DataFrame) -> DataFrame:
     """Roll counts per window, keyword and repository up into a count and a list of ``repos``.
 
@@ -119,14 +137,6 @@ def count_sliding(mentions: DataFrame, windowing: Windowing) -> DataFrame:
         .count()
         .groupBy(windowing.windows_of("pane"), F.col("keyword").alias("matched_keyword"))
         .agg(F.sum("count").alias("event_count"), F.count_distinct("repo_name").alias("repo_count"))
-        .select(*_bounds(), "matched_keyword", "event_count", "repo_count")
+        .select("window.*", "matched_keyword", "event_count", "repo_count")
+        .withColumnsRenamed({"start": "window_start", "end": "window_end"})
     )
-
-
-def in_span_of(stored: DataFrame, changed: DataFrame) -> DataFrame:
-    """The ``stored`` rows from the first to the last ``changed`` window.
-
-    A live batch changes only recent windows, so this keeps older history out of its shuffle.
-    """
-    first, last = (changed.agg(bound("window_start")).scalar() for bound in (F.min, F.max))
-    return stored.where(F.col("window_start").between(first, last))

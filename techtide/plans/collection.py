@@ -25,7 +25,7 @@ ID_MEMORIES = (MINUTE, 10 * MINUTE, HOUR, 6 * HOUR, DAY)
 def collect_pages_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one keyed JSON message per new event of the feed pages, and read the topic back."""
     topic = FolderTopic(scratch_folder(spark, "topic"))
-    collect_pages(spark, table_path(data_dir, "feed_pages"), topic)
+    collect_pages(spark, table_path(data_dir, "feed_pages"), topic, scratch_folder(spark, "ids"))
     return (
         decode(topic.read(spark))
         .withColumn("collected_at", parse_time("collected_at"))

@@ -1,28 +1,33 @@
 """Filling the serving store and reading the dashboard from it."""
 
+from datetime import timedelta
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from techtide.functions.columns import pairs_as_text
-from techtide.jobs.dashboard import refresh_dashboard
+from techtide.jobs.dashboard import refresh_dashboard, view_dashboard
 from techtide.jobs.end_to_end import run_all_stages
 from techtide.jobs.export import export_metrics
 from techtide.operators import timeline
 from techtide.operators.batches import running_counts
-from techtide.operators.dashboard import stacked_panels
+from techtide.operators.dashboard import panel_rows, stacked_panels, store_figures
 from techtide.operators.scores import audit_scores, count_three_ways, score_changes
-from techtide.operators.windows import BY_KEYWORD, Windowing
+from techtide.operators.windows import Windowing
 from techtide.plans.inputs import batched_mentions, stored_mentions
-from techtide.serving.key_value import FileKeyValueStore
-from techtide.serving.store import ServingStore, read_metrics
+from techtide.serving.key_value import FileKeyValueStore, read_metrics
+from techtide.serving.store import KeyValueStore, ServingStore
 from techtide.serving.window_log import WindowLog
-from techtide.settings import LATENESS
+from techtide.settings import LATENESS, RANKING_SIZE, TIMELINE_SIZE
 from techtide.sources.scratch import scratch_folder
-from techtide.sources.table_group import TableGroup
 from techtide.sources.tables import read_keywords, read_table, spread, table_path
-from techtide.sources.topics import FolderTopic
+from techtide.sources.topics import FolderTopic, Topic
 from techtide.streaming.mention_job import MentionJob
-from techtide.streaming.replay import backlog, crash_after_batch
+from techtide.streaming.replay import NO_PAUSE, backlog, crash_after_batch, deliver_daily, work_off
+
+# The ranking size and the timeline size of each view of the dashboard.
+VIEWS = {"standard": (RANKING_SIZE, TIMELINE_SIZE), "custom": (25, 100)}
 
 
 def mention_stream_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,21 +48,74 @@ def mention_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read().select("window_start", "matched_keyword", "repo_name", "event_count")
 
 
-def live_topic_to_live_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live set-up, with folders for the broker and the key-value server.
+def _given_or_folder(spark: SparkSession, server: KeyValueStore | None) -> KeyValueStore:
+    return server or FileKeyValueStore(spark, scratch_folder(spark, "key-value"))
+
 
-    Messages are published and subscribed to, and each batch updates the key-value store, whose
-    scores are returned. With a ``KafkaTopic`` and a ``RedisStore`` the same job runs on servers.
+def live_topic_to_live_store(
+    spark: SparkSession,
+    data_dir: str,
+    topic: Topic | None = None,
+    server: KeyValueStore | None = None,
+    trigger: timedelta = NO_PAUSE,
+) -> DataFrame:
+    """Publish the messages to a topic, count them from there, and read the key-value store.
+
+    Pass a ``KafkaTopic``, a ``RedisStore`` and the live ``trigger`` to run on servers. By default
+    folders stand in for both, and batches follow each other without a pause.
     """
-    topic = FolderTopic(scratch_folder(spark, "topic"))
-    server = FileKeyValueStore(spark, scratch_folder(spark, "key-value"))
+    topic = topic or FolderTopic(scratch_folder(spark, "topic"))
+    server = _given_or_folder(spark, server)
     store = ServingStore(spark, scratch_folder(spark, "store"))
-    topic.publish(spread(read_table(spark, data_dir, "topic_messages")))
-    job = MentionJob(store, read_keywords(spark, data_dir), mirror=server)
-    job.catch_up(topic.subscribe(spark))
+    # The stored messages are in no order of time, so none may be dropped as late.
+    job = MentionJob(store, read_keywords(spark, data_dir), Windowing(lateness=None), server)
+    query = job.start(topic.subscribe(spark), trigger=trigger)
+    try:
+        query.processAllAvailable()
+        topic.publish(spread(read_table(spark, data_dir, "topic_messages")))
+        work_off(query)
+    finally:
+        query.stop()
     return server.read().scores
 
 
+def publish_batches_whole(
+    spark: SparkSession,
+    data_dir: str,
+    server: KeyValueStore | None = None,
+    trigger: timedelta = NO_PAUSE,
+) -> DataFrame:
+    """What a key-value store that joins a seeded store holds after each day's batch."""
+    server = _given_or_folder(spark, server)
+    store = ServingStore(spark, scratch_folder(spark, "store"))
+    store.start_from(read_metrics(spark, data_dir))
+    store.publish_to(server)
+
+    def figures(day: int) -> DataFrame:
+        batch_day = F.date_from_unix_date(F.lit(day)).alias("batch_day")
+        return store_figures(*server.read()).select(batch_day, "*")
+
+    seen = {server.state(): figures(0).limit(0)}
+    job = MentionJob(store, read_keywords(spark, data_dir), Windowing(lateness=None), server)
+    for day in deliver_daily(job, read_table(spark, data_dir, "topic_messages"), trigger):
+        if (state := server.state()) not in seen:
+            seen[state] = figures(day)
+    return reduce(DataFrame.union, seen.values())
+
+
+def serve_dashboard_panels(
+    spark: SparkSession, data_dir: str, server: KeyValueStore | None = None
+) -> DataFrame:
+    """Load a key-value store, and fetch from it the panels of two views of different sizes."""
+    server = _given_or_folder(spark, server)
+    server.replace(read_metrics(spark, data_dir))
+    views = (
+        panel_rows(*view_dashboard(server, *sizes)).select(F.lit(name).alias("view_name"), "*")
+        for name, sizes in VIEWS.items()
+    )
+    return reduce(DataFrame.union, views)
+
+
 def feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """From feed pages through topic and stream job to the two rankings and the total."""
     pages, keywords = table_path(data_dir, "feed_pages"), read_keywords(spark, data_dir)
@@ -88,15 +146,10 @@ def export_serving_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_serving_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log the running counts of all batches, compact the log, and return the current values."""
-    log = WindowLog(BY_KEYWORD)
-    tables = TableGroup(spark, scratch_folder(spark, "window-log"), log.schemas)
-    logging = tables.begin()
-    log.append(logging, running_counts(batched_mentions(spark, data_dir)))
-    logging.commit()
-    compaction = tables.begin()
-    log.compact(compaction, LATENESS)
-    compaction.commit()
-    return log.current(tables.snapshot()).select(
+    log = WindowLog(spark, scratch_folder(spark, "window-log"))
+    log.append(running_counts(batched_mentions(spark, data_dir)))
+    log.compact(LATENESS)
+    return log.current().select(
         "window_start",
         "matched_keyword",
         "event_count",

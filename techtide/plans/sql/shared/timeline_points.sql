@@ -7,6 +7,8 @@ points AS (
     SELECT entry_id, snapshot_time,
         CASE WHEN NOT json_exists(entry, '$.ai_event_count') THEN 0
             WHEN regexp_full_match(entry ->> 'ai_event_count', '-?\d+')
+                OR json_type(entry, '$.ai_event_count') = 'DOUBLE'
+                AND TRY_CAST(entry ->> 'ai_event_count' AS DOUBLE) % 1 = 0
             THEN TRY_CAST(entry ->> 'ai_event_count' AS BIGINT) END AS ai_event_count,
         CASE WHEN json_type(entry, '$.batch_id') IN ('BIGINT', 'UBIGINT')
             THEN TRY_CAST(entry ->> 'batch_id' AS BIGINT) END AS batch_id

@@ -20,8 +20,9 @@ from techtide.streaming.closed_windows import ClosedWindows
 from techtide.streaming.csv_fallback import CsvFallback
 from techtide.streaming.distinct_events import DistinctEvents
 from techtide.streaming.first_use import FirstUseAlerts
+from techtide.streaming.late_mentions import QuarantinedCounts, repair_report
 from techtide.streaming.leaderboard import Leaderboard
-from techtide.streaming.replay import backlog, deliver, split, split_by_time
+from techtide.streaming.replay import backlog, deliver, deliver_daily, split, split_by_time
 from techtide.streaming.repositories import RepoSessions, StarsAfterPush, TrendingRepositories
 from techtide.streaming.windows import WindowCounts
 
@@ -61,6 +62,15 @@ def stream_late_cutoff(
     return job.read().select("window_start", "matched_keyword", "event_count")
 
 
+def repair_late_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily counts of a stream that quarantines late mentions, before and after their repair."""
+    job = QuarantinedCounts(spark, scratch_folder(spark, "counts"), read_keywords(spark, data_dir))
+    list(deliver_daily(job, read_table(spark, data_dir, "topic_messages")))
+    before = job.read()
+    job.repair()
+    return repair_report(before, job.quarantine(), job.read())
+
+
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final counts and the leader of each minute that the lateness limit has closed."""
     job = ClosedWindows(spark, scratch_folder(spark, "closed"))

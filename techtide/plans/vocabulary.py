@@ -1,12 +1,18 @@
 """Checking and extending the vocabulary."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from techtide.jobs.history import MentionHistory
 from techtide.operators import vocabulary
-from techtide.operators.watch_terms import count_terms
+from techtide.operators.watch_terms import count_terms, listed_terms
 from techtide.plans.inputs import stored_events
+from techtide.sources.scratch import scratch_folder
 from techtide.sources.tables import read_keywords, read_table, spread
 
+# Keywords that mostly match inside ordinary words.
+RETIRED_KEYWORDS = ("rag", "chroma")
+
 
 def keyword_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per keyword, how often it matches only inside other words or is missed by punctuation."""
@@ -24,6 +30,16 @@ def watch_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_terms(stored_events(spark, data_dir), read_table(spark, data_dir, "watch_terms"))
 
 
+def restate_vocabulary_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the stored scores change when the watch terms join the vocabulary and two keywords go."""
+    events, old = stored_events(spark, data_dir), read_table(spark, data_dir, "vocabulary")
+    history = MentionHistory(spark, scratch_folder(spark, "history"))
+    history.start_from(events, old)
+    terms = listed_terms(read_table(spark, data_dir, "watch_terms")).select("term")
+    new = old.select("keyword").union(terms).where(~F.col("keyword").isin(*RETIRED_KEYWORDS))
+    return history.restate(events, new)
+
+
 def emerging_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates for the vocabulary: the 50 words that spread fastest in the last week."""
     return vocabulary.emerging_terms(stored_events(spark, data_dir), read_keywords(spark, data_dir))

@@ -1,186 +1,55 @@
-"""Key-value stores that dashboards read the serving metrics from."""
-
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from functools import partial
-from itertools import batched
-from typing import Any, Protocol
-from uuid import uuid4
-
-import pandas as pd
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
-
-from techtide.operators.scores import Metrics
-from techtide.schemas import SCORE, TIMELINE_ENTRY
-from techtide.settings import (
-    KEYWORD_METRIC,
-    REPOSITORY_METRIC,
-    TIMELINE_METRIC,
-    TIMELINE_SIZE,
-    TOTAL_METRIC,
-)
-from techtide.sources.scratch import materialize
-from techtide.sources.table_group import Change, TableGroup
-
-REDIS_SCHEMES = ("redis://", "rediss://")
-
-_COMMANDS_PER_REQUEST = 1000
-_READ_ATTEMPTS = 3
+"""Opening the key-value store at a location: a Redis server, or a folder in its place."""
 
+from pyspark.sql import DataFrame, SparkSession
 
-class KeyValueWriter(Protocol):
-    """Takes absolute values, never increments, so that repeating a call does no harm."""
+from techtide.operators.scores import Metrics, leading_scores
+from techtide.operators.timeline import newest_entries
+from techtide.serving.redis_store import RedisStore
+from techtide.serving.store import KeyValueStore, ServingStore, append_snapshot, commit_additions
+from techtide.sources.folders import Folder
+from techtide.sources.tables import read_table
 
-    def replace(self, metrics: Metrics) -> None:
-        """Make these entries the whole content of the four metrics."""
+REDIS_SCHEMES = ("redis://", "rediss://")
 
-    def update(self, metrics: Metrics) -> None:
-        """Set these scores, keep the others, and replace the timeline."""
 
+class FileKeyValueStore(ServingStore):
+    """A serving store in the role of the key-value server.
 
-class FileKeyValueStore:
-    """Files that stand in for a key-value server."""
+    If the folder holds a dump, the tables ``stored_scores`` and ``timeline_entries``, that is read.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        schemas = {
-            "scores": f"{SCORE}, version BIGINT",
-            "timeline": f"metric STRING, {TIMELINE_ENTRY}",
-        }
-        self._tables = TableGroup(spark, path, schemas)
+    def state(self) -> str | None:
+        return self.tables.snapshot().notes.get("state")
 
-    def replace(self, metrics: Metrics) -> None:
-        change = self._tables.begin()
-        change.replace("scores", _versioned(metrics.scores, change))
-        change.replace("timeline", metrics.timeline.withColumn("metric", F.lit(TIMELINE_METRIC)))
-        change.commit()
+    def add(self, increments: Metrics, state: str) -> None:
+        change = self.tables.begin()
+        if change.notes.get("state") != state:
+            change.append("scores", increments.scores)
+            append_snapshot(change, increments.timeline)
+            commit_additions(change, state)
 
-    def update(self, metrics: Metrics) -> None:
-        change = self._tables.begin()
-        change.append("scores", _versioned(metrics.scores, change), fold=_newest_scores)
-        change.replace("timeline", metrics.timeline.withColumn("metric", F.lit(TIMELINE_METRIC)))
-        change.commit()
+    def leaders(self, ranking_size: int, timeline_size: int) -> Metrics:
+        scores, entries = self.read()
+        return Metrics(leading_scores(scores, ranking_size), newest_entries(entries, timeline_size))
 
     def read(self) -> Metrics:
-        """What a dashboard would find in the store."""
-        snapshot = self._tables.snapshot()
-        scores = _newest_scores(snapshot.read("scores")).drop("version")
-        return Metrics(scores, snapshot.read("timeline").drop("metric"))
-
+        spark, path = self.tables.spark, self.tables.path
 
-def _versioned(scores: DataFrame, change: Change) -> DataFrame:
-    return scores.withColumn("version", F.lit(change.version).cast("long"))
+        def dumped_or(table: str, stored: DataFrame) -> DataFrame:
+            is_dumped = Folder(spark, path).contains(f"{table}.parquet")
+            return read_table(spark, path, table) if is_dumped else stored
 
+        scores, timeline = self.metrics()
+        return Metrics(dumped_or("stored_scores", scores), dumped_or("timeline_entries", timeline))
 
-def _newest_scores(scores: DataFrame) -> DataFrame:
-    return scores.groupBy("metric", "member_name").agg(
-        F.max_by("score", "version").alias("score"), F.max("version").alias("version")
-    )
 
-
-@dataclass(frozen=True)
-class RedisStore:
-    """Redis: the rankings are sorted sets, the total a string, the timeline a list, newest first.
-
-    ``connect`` returns a client. It is sent to the executors, which move the scores in parallel.
-    """
-
-    connect: Callable[[], Any]
-
-    @classmethod
-    def at(cls, url: str) -> "RedisStore":
-        """The server at a ``redis://`` URL."""
-        try:
-            import redis
-        except ImportError as missing:
-            raise RuntimeError("Reaching Redis needs the 'redis' package.") from missing
-        return cls(partial(redis.Redis.from_url, url))
-
-    def replace(self, metrics: Metrics) -> None:
-        """Fill draft keys, then swap all of them in with one transaction."""
-        draft = f":draft:{uuid4().hex}"
-        self._write_scores(metrics.scores, draft)
-        with self.connect() as client:
-            swap = client.pipeline(transaction=True)
-            for key in (KEYWORD_METRIC, REPOSITORY_METRIC, TOTAL_METRIC):
-                if client.exists(key + draft):
-                    swap.rename(key + draft, key)
-                else:
-                    swap.unlink(key)
-            _queue_timeline(swap, metrics.timeline)
-            swap.execute()
-
-    def update(self, metrics: Metrics) -> None:
-        self._write_scores(metrics.scores, "")
-        with self.connect() as client:
-            swap = client.pipeline(transaction=True)
-            _queue_timeline(swap, metrics.timeline)
-            swap.execute()
-
-    def read(self, spark: SparkSession, members_per_request: int = 10_000) -> Metrics:
-        """Copy the server's metrics to the working space. A missing key reads as empty.
-
-        Tasks fetch ranges of ranks, which shift when scores change. Every batch changes the total,
-        so a copy during which it changed is made again. That covers writers that send a batch as
-        one transaction; pause any other, such as :meth:`update`, for an exact copy.
-        """
-        with self.connect() as client:
-            for _ in range(_READ_ATTEMPTS):
-                total = client.get(TOTAL_METRIC)
-                counter = [] if total is None else [(TOTAL_METRIC, "", int(total))]
-                scores = spark.createDataFrame(counter, SCORE)
-                for key in (KEYWORD_METRIC, REPOSITORY_METRIC):
-                    first_ranks = spark.range(0, client.zcard(key), members_per_request)
-                    scores = scores.union(self._read_ranks(key, first_ranks, members_per_request))
-                copy = Metrics(materialize(scores), _read_timeline(spark, client))
-                if client.get(TOTAL_METRIC) == total:
-                    return copy
-        raise RuntimeError("The scores changed whenever they were read. Pause their writer.")
-
-    def _read_ranks(self, key: str, first_ranks: DataFrame, length: int) -> DataFrame:
-        connect = self.connect
-
-        def read_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            with connect() as client:
-                for first in (rank for batch in batches for rank in batch["id"].tolist()):
-                    members = client.zrange(key, first, first + length - 1, withscores=True)
-                    rows = [(key, member.decode(), int(score)) for member, score in members]
-                    yield pd.DataFrame(rows, columns=["metric", "member_name", "score"])
-
-        return first_ranks.mapInPandas(read_partition, SCORE)
-
-    def _write_scores(self, scores: DataFrame, key_suffix: str) -> None:
-        connect = self.connect
-
-        def write_partition(rows: Iterator[Row]) -> None:
-            with connect() as client:
-                for chunk in batched(rows, _COMMANDS_PER_REQUEST):
-                    request = client.pipeline(transaction=False)
-                    for metric, member, score in chunk:
-                        if metric == TOTAL_METRIC:
-                            request.set(metric + key_suffix, score)
-                        else:
-                            request.zadd(metric + key_suffix, {member: score})
-                    request.execute()
-
-        scores.select("metric", "member_name", "score").foreachPartition(write_partition)
-
-
-def _read_timeline(spark: SparkSession, client: Any) -> DataFrame:
-    oldest_first = reversed(client.lrange(TIMELINE_METRIC, 0, TIMELINE_SIZE - 1))
-    entries = [(entry_id, entry.decode()) for entry_id, entry in enumerate(oldest_first)]
-    return spark.createDataFrame(entries, TIMELINE_ENTRY)
-
-
-def _queue_timeline(transaction: Any, timeline: DataFrame) -> None:
-    newest = timeline.orderBy(F.desc("entry_id")).take(TIMELINE_SIZE)
-    transaction.unlink(TIMELINE_METRIC)
-    if newest:
-        transaction.rpush(TIMELINE_METRIC, *(entry["entry_json"] for entry in newest))
-
-
-def open_key_value_store(spark: SparkSession, location: str) -> KeyValueWriter:
+def open_key_value_store(spark: SparkSession, location: str) -> KeyValueStore:
     """A ``redis://`` or ``rediss://`` URL is a server; anything else is a folder."""
     if location.startswith(REDIS_SCHEMES):
-        return RedisStore.at(location)
+        return RedisStore.at(spark, location)
     return FileKeyValueStore(spark, location)
+
+
+def read_metrics(spark: SparkSession, location: str) -> Metrics:
+    """The metrics of a serving store, a dump or a server. Whatever is missing reads as empty."""
+    return open_key_value_store(spark, location).read()

@@ -1,71 +1,126 @@
-"""The serving store: scores, timeline and window counts, which always change together."""
+"""The serving store: scores, timeline and window counts, which always change together.
 
-from pyspark.sql import DataFrame, SparkSession
+A batch only appends what it adds, so it costs the same however long the history is. Readers sum.
+"""
+
+from typing import Protocol
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from techtide.operators.scores import Metrics, sum_scores
 from techtide.operators.timeline import newest_entries
-from techtide.operators.windows import BY_KEYWORD_AND_REPO
+from techtide.operators.windows import BY_KEYWORD_AND_REPO, counts_schema, sum_counts
 from techtide.schemas import SCORE, TIMELINE_ENTRY
-from techtide.serving.key_value import REDIS_SCHEMES, RedisStore
-from techtide.serving.window_log import WindowLog
 from techtide.settings import TIMELINE_METRIC
-from techtide.sources.folders import Folder
-from techtide.sources.table_group import TableGroup
-from techtide.sources.tables import read_table
+from techtide.sources.table_group import Change, Snapshot, TableGroup
+
+_SCHEMAS = {
+    "scores": SCORE,
+    TIMELINE_METRIC: TIMELINE_ENTRY,
+    "windows": f"{counts_schema(BY_KEYWORD_AND_REPO)}, own_count BIGINT",
+}
+_EMPTY = "empty"
+
+
+class KeyValueStore(Protocol):
+    """A copy of the metrics that dashboards read. Every write is seen whole or not at all.
+
+    A write leaves a label, its ``state``, by which a writer can tell whether it has landed.
+    """
+
+    def state(self) -> str | None:
+        """The label of the last write."""
+
+    def replace(self, metrics: Metrics, state: str = "") -> None:
+        """Make these entries the whole content of the four metrics."""
+
+    def add(self, increments: Metrics, state: str) -> None:
+        """Raise these scores and append these entries, unless the store is in ``state`` already."""
+
+    def leaders(self, ranking_size: int, timeline_size: int) -> Metrics:
+        """The total, the leading members and the newest entries, all of the same moment."""
+
+    def read(self) -> Metrics:
+        """Everything that the store holds."""
 
 
 class ServingStore:
     """The store in one folder. Before the first write it reads as empty."""
 
-    windows = WindowLog(BY_KEYWORD_AND_REPO)
-
     def __init__(self, spark: SparkSession, path: str):
-        schemas = {"scores": SCORE, TIMELINE_METRIC: TIMELINE_ENTRY, **self.windows.schemas}
-        self.tables = TableGroup(spark, path, schemas)
+        self.tables = TableGroup(spark, path, _SCHEMAS)
 
     def metrics(self) -> Metrics:
-        """The scores and the timeline as of one commit."""
-        snapshot = self.tables.snapshot()
-        return Metrics(sum_scores(snapshot.read("scores")), snapshot.read(TIMELINE_METRIC))
+        """The scores and the newest 1,000 entries of the timeline, as of one commit."""
+        return _metrics(self.tables.snapshot())
 
     def window_counts(self) -> DataFrame:
         """The mentions per window, keyword and repository."""
-        return self.windows.current(self.tables.snapshot())
+        return sum_counts(self.tables.read("windows"), BY_KEYWORD_AND_REPO)
 
     def start_from(self, metrics: Metrics) -> None:
         """Give a new store its opening scores and timeline. An existing one is left as it is."""
+        if self.tables.version() == 0:
+            self.replace(metrics)
+
+    def replace(self, metrics: Metrics, state: str = "") -> None:
+        """Make these the scores and the timeline."""
         change = self.tables.begin()
-        if change.version == 0:
-            change.replace("scores", metrics.scores)
-            change.replace(TIMELINE_METRIC, newest_entries(metrics.timeline))
-            change.commit()
+        change.replace("scores", metrics.scores)
+        _replace_timeline(change, metrics.timeline)
+        change.commit(state=state or uuid4().hex, adds_to=None)
+
+    def replace_timeline(self, entries: DataFrame) -> None:
+        """Make the newest of these entries the timeline."""
+        change = self.tables.begin()
+        _replace_timeline(change, entries)
+        change.commit(state=uuid4().hex, adds_to=None)
 
     def merge_scores(self, scores: DataFrame, delivery: str) -> None:
         """Add scores to the stored ones, inserting new members. A delivery is added only once."""
-        change, source = self.tables.begin(), f"delivery:{delivery}"
-        if not change.has_applied(source):
-            change.replace("scores", sum_scores(change.read("scores").unionByName(scores)))
-            change.commit(source)
+        change = self.tables.begin()
+        merged = change.notes.get("deliveries", [])
+        if delivery not in merged:
+            change.append("scores", scores)
+            commit_additions(change, deliveries=[*merged, delivery])
 
-    def replace_timeline(self, entries: DataFrame) -> None:
-        """Make the newest of these entries the timeline."""
+    def compact(self) -> None:
+        """Store the sums and the trimmed timeline, so that readers need not go further back."""
         change = self.tables.begin()
-        change.replace(TIMELINE_METRIC, newest_entries(entries))
-        change.commit()
+        scores, entries = _metrics(change)
+        change.replace("scores", scores)
+        change.replace(TIMELINE_METRIC, entries)
+        change.commit(adds_to=None)
 
+    def publish_to(self, mirror: KeyValueStore) -> None:
+        """Make a key-value store equal to this one, sending only the last commit if that will do."""
+        snapshot, held = self.tables.snapshot(), mirror.state()
+        state = snapshot.notes.get("state", _EMPTY)
+        if held is not None and held == snapshot.notes.get("adds_to"):
+            added = (snapshot.read(name, snapshot.version - 1) for name in ("scores", TIMELINE_METRIC))
+            mirror.add(Metrics(*added), state)
+        elif held != state:
+            mirror.replace(_metrics(snapshot), state)
 
-def read_metrics(spark: SparkSession, path: str) -> Metrics:
-    """The metrics of a serving store, a ``redis://`` server, or a data folder with a dump.
 
-    A dump consists of the tables ``stored_scores`` and ``timeline_entries``. Whatever is missing
-    reads as empty.
-    """
-    if path.startswith(REDIS_SCHEMES):
-        return RedisStore.at(path).read(spark)
-    folder = Folder(spark, path)
+def append_snapshot(change: Change, entry: DataFrame) -> None:
+    """Put the one entry of a commit at the end of the timeline."""
+    change.append(TIMELINE_METRIC, entry.withColumn("entry_id", F.lit(change.version + 1).cast("long")))
+
+
+def commit_additions(change: Change, state: str = "", **notes: object) -> None:
+    """Commit appended scores and entries, noting which state of the store they were added to."""
+    change.commit(state=state or uuid4().hex, adds_to=change.notes.get("state", _EMPTY), **notes)
+
+
+def _metrics(snapshot: Snapshot) -> Metrics:
+    entries = newest_entries(snapshot.read(TIMELINE_METRIC))
+    return Metrics(sum_scores(snapshot.read("scores")), entries)
 
-    def dumped_or(table: str, stored: DataFrame) -> DataFrame:
-        return read_table(spark, path, table) if folder.contains(f"{table}.parquet") else stored
 
-    scores, timeline = ServingStore(spark, path).metrics()
-    return Metrics(dumped_or("stored_scores", scores), dumped_or("timeline_entries", timeline))
+def _replace_timeline(change: Change, entries: DataFrame) -> None:
+    """Renumber the entries to end at 0, before those of all later commits."""
+    entry_id = F.col("entry_id") - F.max("entry_id").over(Window.partitionBy(F.lit(0)))
+    change.replace(TIMELINE_METRIC, newest_entries(entries).withColumn("entry_id", entry_id))

@@ -1,86 +1,53 @@
 """A log of running window counts, and the base table that closed windows move to."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from techtide.functions.times import micros
-from techtide.operators.joins import join_per_key
-from techtide.operators.windows import BOUNDS, BY_KEYWORD, in_span_of
-from techtide.sources.table_group import Change, Snapshot
+from techtide.operators.windows import BOUNDS, BY_KEYWORD, counts_schema
+from techtide.sources.table_group import TableGroup
 
-_RISING = ("event_count", "own_count", "last_time", "batch_id")
+_SCHEMA = f"{counts_schema(BY_KEYWORD)}, last_time TIMESTAMP, batch_id BIGINT, versions BIGINT"
 
 
-@dataclass(frozen=True)
 class WindowLog:
-    """The tables ``log`` and ``base`` of a table group, for counts per window and ``keys``.
+    """The tables ``log`` and ``base`` in one folder, for counts per window and keyword.
 
     The log gets a row whenever a batch changes a count, and the latest version is the current
     value. A closed window can change no more, so the base table keeps one final row for it.
     """
 
-    keys: Sequence[str]
+    def __init__(self, spark: SparkSession, path: str):
+        self.tables = TableGroup(spark, path, {"log": _SCHEMA, "base": _SCHEMA})
 
-    @property
-    def schemas(self) -> dict[str, str]:
-        """The schemas of the two tables."""
-        keys = ", ".join(f"{key} STRING" for key in self.keys)
-        schema = (
-            f"window_start TIMESTAMP, window_end TIMESTAMP, {keys}, event_count BIGINT, "
-            "own_count BIGINT, last_time TIMESTAMP, batch_id BIGINT, versions BIGINT"
-        )
-        return {"log": schema, "base": schema}
+    def append(self, counts: DataFrame) -> None:
+        """Log running counts that carry their ``batch_id``."""
+        change = self.tables.begin()
+        change.append("log", counts.withColumn("versions", F.lit(1).cast("long")))
+        change.commit()
 
-    def append(self, change: Change, counts: DataFrame) -> DataFrame | None:
-        """Log running counts that carry their ``batch_id``. Returns them, or None if none came."""
-        rows = counts.withColumn("versions", F.lit(1).cast("long"))
-        return change.append("log", rows, fold=self._latest_versions)
-
-    def current(self, snapshot: Snapshot) -> DataFrame:
+    def current(self) -> DataFrame:
         """The current value of every window; ``is_closed`` tells which table it is in."""
+        snapshot = self.tables.snapshot()
         closed = snapshot.read("base").withColumn("is_closed", F.lit(True))
-        still_open = self._latest_versions(snapshot.read("log"))
+        still_open = _latest_versions(snapshot.read("log"))
         return closed.unionByName(still_open.withColumn("is_closed", F.lit(False)))
 
-    def increments(self, log: DataFrame, counts: DataFrame) -> DataFrame:
-        """How many mentions new running ``counts`` have ``added`` to those in the ``log``."""
-        earlier = in_span_of(log, counts).withColumnRenamed("own_count", "before")
-        versions = counts.withColumnRenamed("own_count", "now").unionByName(
-            earlier, allowMissingColumns=True
-        )
-        added = F.max("now") - F.coalesce(F.max("before"), F.lit(0))
-        return versions.groupBy(*BOUNDS, *self.keys).agg(added.alias("added")).where("added > 0")
-
-    def restatements(self, log: DataFrame, counts: DataFrame) -> DataFrame:
-        """As ``added``, all mentions so far of each window and keyword that ``counts`` changed."""
-        changed = counts.select(*BOUNDS, *BY_KEYWORD).distinct()
-        versions = counts.unionByName(in_span_of(log, counts))
-        return (
-            join_per_key(versions, changed, changed.columns, "semi")
-            .groupBy(*BOUNDS, *self.keys)
-            .agg(F.max("event_count").alias("added"))
-        )
-
-    def compact(self, change: Change, lateness: timedelta, before_batch: int | None = None) -> None:
-        """Move the windows that ended ``lateness`` before the latest logged mention to the base.
-
-        A stream's cut-off lags one batch behind, so it passes its current batch as
-        ``before_batch``: the mentions of that batch then close nothing yet.
-        """
+    def compact(self, lateness: timedelta) -> None:
+        """Move the windows that ended ``lateness`` before the latest logged mention to the base."""
+        change = self.tables.begin()
         log = change.read("log")
-        settled = log if before_batch is None else log.where(F.col("batch_id") < before_batch)
-        latest = settled.agg(F.max(F.unix_micros("last_time"))).first()[0]
+        latest = log.agg(F.max(F.unix_micros("last_time"))).first()[0]
         if latest is None:
             return
         is_closed = F.unix_micros("window_end") <= latest - micros(lateness)
-        if change.append("base", self._latest_versions(log.where(is_closed))) is not None:
+        if change.append("base", _latest_versions(log.where(is_closed))) is not None:
             change.replace("log", log.where(~is_closed))
+            change.commit()
+
 
-    def _latest_versions(self, log: DataFrame) -> DataFrame:
-        return log.groupBy(*BOUNDS, *self.keys).agg(
-            *(F.max(name).alias(name) for name in _RISING), F.sum("versions").alias("versions")
-        )
+def _latest_versions(log: DataFrame) -> DataFrame:
+    rising = (F.max(name).alias(name) for name in ("event_count", "last_time", "batch_id"))
+    return log.groupBy(*BOUNDS, *BY_KEYWORD).agg(*rising, F.sum("versions").alias("versions"))

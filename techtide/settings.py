@@ -23,6 +23,7 @@ KEYWORD_METRIC = "top_ai_keywords"
 REPOSITORY_METRIC = "top_ai_repos"
 TOTAL_METRIC = "total_ai_events_detected"
 TIMELINE_METRIC = "ai_activity_timeline"
+RANKINGS = (KEYWORD_METRIC, REPOSITORY_METRIC)
 
 TOPIC = "github_events"
 REPOSITORY_URL = "https://github.com/"

@@ -10,7 +10,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._spark = spark
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(self.path)
         self._file_system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
         self._made_here: set[str] = set()
@@ -18,9 +19,17 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
 
+    def subfolder(self, name: str) -> "Folder":
+        """The folder of that name inside this one."""
+        return Folder(self._spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._file_system.exists(self._root)
+
     def names(self) -> list[str]:
         """The names of the entries in the folder, sorted."""
-        if not self._file_system.exists(self._root):
+        if not self.exists():
             return []
         entries = self._file_system.listStatus(self._root)
         return sorted(entry.getPath().getName() for entry in entries)
@@ -56,7 +65,10 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
-        """Create a small file that appears whole or not at all. Fails if the name is taken."""
+        """Create a small file that appears whole or not at all. Fails if the name is taken.
+
+        That guards against mistakes, but is no lock between writers that act at the same instant.
+        """
         draft = self.new_name("_draft")
         self.write_bytes(draft, text.encode())
         if self.contains(name) or not self._file_system.rename(
@@ -67,6 +79,14 @@ class Folder:
         self._made_here.remove(draft)
         self._made_here.add(name)
 
+    def move(self, name: str, target: "Folder") -> None:
+        """Move an entry to another folder, which must not have one of that name."""
+        target.create()
+        if target.contains(name) or not self._file_system.rename(
+            self._child(name), target._child(name)
+        ):
+            raise OSError(f"Cannot move {self.path}/{name} to {target.path}.")
+
     def discard(self, name: str) -> None:
         """Remove an entry if this very object made it. Anything else is left alone."""
         if name in self._made_here:

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from techtide.sources.folders import Folder
 
 
+@cache
+def _local_space() -> tempfile.TemporaryDirectory:
+    """For a single machine with no folder set: one of our own, removed when Python ends."""
+    return tempfile.TemporaryDirectory(prefix="techtide-", ignore_cleanup_errors=True)
+
+
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -17,8 +24,7 @@ def _scratch_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="techtide-"))
-    return context.getCheckpointDir()
+    return f"file:{_local_space().name}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -1,182 +1,110 @@
-"""Tables that change together, in commits that are atomic and safe to repeat.
+"""A commit marker for tables that must be seen to change together.
 
-Spark writes every change to a new part folder. A small manifest, published last, lists the parts
-of each table and the inputs that are already in them. Readers follow the newest manifest, so they
-never meet a half-written part or a mix of two commits. A group has one writer at a time.
+Each table is a plain :class:`BatchTable`. A commit adds its batch folders and then one numbered
+marker, which says which batches count. A group has one writer at a time.
 """
 
-from collections import deque
-from collections.abc import Callable, Iterable, Mapping
+import json
+from bisect import bisect_left
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from techtide.sources.folders import Folder
-from techtide.sources.manifests import Manifests
-
-Fold = Callable[[DataFrame], DataFrame]
-
-# The format of the parts, as the options that Spark's reader and writer share.
-PARQUET = {"format": "parquet"}
-
-# This many appended parts are merged into one part of the next generation, so that a table keeps
-# few files. Parts of the last generation stay as they are, which bounds the work of any one merge.
-PARTS_PER_GENERATION = 8
-LAST_GENERATION = 3
-
-# A replaced part stays for this many further commits, for readers that are still at work.
-RETAINED_COMMITS = 120
-
-
-class _Storage:
-    """The files of a table group."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schemas: Mapping[str, str],
-        file_format: Mapping[str, str],
-    ):
-        self.manifests = Manifests(spark, path)
-        self._spark = spark
-        self._schemas = schemas
-        self._format = file_format
-        self._data = Folder(spark, f"{path}/data")
-        self._superseded: deque[tuple[int, list[str]]] = deque()
-
-    def read(self, table: str, parts: Iterable[str]) -> DataFrame:
-        paths = [f"{self._data.path}/{part}" for part in parts]
-        if not paths:
-            # The limit lets the optimizer see that the table is empty.
-            return self._spark.createDataFrame([], self._schemas[table]).limit(0)
-        return self._spark.read.load(paths, schema=self._schemas[table], **self._format)
-
-    def write(self, table: str, rows: DataFrame) -> str:
-        part = self._data.new_name(table)
-        columns = StructType.fromDDL(self._schemas[table]).names
-        rows.selectExpr(*columns).write.save(f"{self._data.path}/{part}", **self._format)
-        return part
-
-    def discard(self, part: str) -> None:
-        self._data.discard(part)
-
-    def retire(self, version: int, parts: list[str]) -> None:
-        """Note what a commit has replaced, and remove what was replaced long enough ago.
-
-        Only files that this same object wrote are ever removed.
-        """
-        self._superseded.append((version, parts))
-        if len(self._superseded) > RETAINED_COMMITS:
-            old_version, old_parts = self._superseded.popleft()
-            self.manifests.discard(old_version)
-            for part in old_parts:
-                self.discard(part)
-
-
-class Snapshot:
-    """A consistent view of a table group. Its ``version`` counts the commits that it includes."""
-
-    def __init__(self, storage: _Storage):
-        self.version, manifest = storage.manifests.newest()
-        self._storage = storage
-        # For each table, its parts with their generations.
-        self._parts: dict[str, dict[str, int]] = manifest.get("parts", {})
-        # For each source of input, the latest sequence number that has been committed.
-        self._applied: dict[str, int] = manifest.get("applied", {})
-
-    def read(self, table: str) -> DataFrame:
-        """The rows of all parts of a table."""
-        return self._storage.read(table, self._parts.get(table, {}))
-
-    def sources(self) -> list[str]:
-        """The names of the inputs that have been committed."""
-        return list(self._applied)
-
-    def has_applied(self, source: str, sequence: int = 0) -> bool:
-        """Whether this input, or a later one from the same source, has been committed."""
-        return self._applied.get(source, -1) >= sequence
-
-
-class Change(Snapshot):
-    """Writes that become visible together. Its own reads include them already."""
-
-    def __init__(self, storage: _Storage):
-        super().__init__(storage)
-        self._replaced: list[str] = []
-        self._has_writes = False
-
-    def append(self, table: str, rows: DataFrame, fold: Fold | None = None) -> DataFrame | None:
-        """Add rows to a table. Returns them as stored, or None if there were none.
-
-        ``fold`` shrinks the rows of parts that get merged, for example by summing per key. It
-        must give readers the same answer however often and on whichever parts it has run.
-        """
-        part = self._storage.write(table, rows)
-        stored = self._storage.read(table, [part])
-        if stored.isEmpty():
-            self._storage.discard(part)
-            return None
-        self._swap(table, [], part, generation=0)
-        self._merge_full_generations(table, fold)
-        return stored
-
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole content of a table. Returns them as stored."""
-        part = self._storage.write(table, rows)
-        self._swap(table, list(self._parts.get(table, {})), part, LAST_GENERATION)
-        return self.read(table)
-
-    def commit(self, source: str | None = None, sequence: int = 0) -> None:
-        """Publish the writes, if any, noting which input they came from."""
-        if not self._has_writes:
-            return
-        if source is not None:
-            self._applied[source] = sequence
-        manifest = {"parts": self._parts, "applied": self._applied}
-        self._storage.manifests.publish(self.version + 1, manifest)
-        self._storage.retire(self.version, self._replaced)
-
-    def _swap(self, table: str, old_parts: list[str], new_part: str, generation: int) -> None:
-        parts = self._parts.setdefault(table, {})
-        for part in old_parts:
-            del parts[part]
-        parts[new_part] = generation
-        self._replaced.extend(old_parts)
-        self._has_writes = True
-
-    def _merge_full_generations(self, table: str, fold: Fold | None, generation: int = 0) -> None:
-        peers = [part for part, own in self._parts[table].items() if own == generation]
-        if generation == LAST_GENERATION or len(peers) < PARTS_PER_GENERATION:
-            return
-        rows = self._storage.read(table, peers)
-        merged = fold(rows) if fold else rows.hint("rebalance")
-        self._swap(table, peers, self._storage.write(table, merged), generation + 1)
-        self._merge_full_generations(table, fold, generation + 1)
+from techtide.sources.partitions import BatchTable, Draft
 
 
 class TableGroup:
     """The tables in one folder. A table that was never written reads as empty."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schemas: Mapping[str, str],
-        file_format: Mapping[str, str] = PARQUET,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schemas: Mapping[str, str]):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._storage = _Storage(spark, self.path, schemas, file_format)
+        self.markers = Folder(spark, f"{self.path}/_commits")
+        self.tables = {
+            name: BatchTable(spark, f"{self.path}/{name}", schema)
+            for name, schema in schemas.items()
+        }
+
+    def version(self) -> int:
+        """The number of commits. Markers have no gaps, so a binary search finds the last."""
 
-    def snapshot(self) -> Snapshot:
+        def missing(number: int) -> bool:
+            return not self.markers.contains(f"{number}.json")
+
+        limit = 1
+        while not missing(limit):
+            limit *= 2
+        return bisect_left(range(1, limit), True, key=missing)
+
+    def snapshot(self) -> "Snapshot":
         """All tables as of the newest commit."""
-        return Snapshot(self._storage)
+        return Snapshot(self)
 
     def read(self, table: str) -> DataFrame:
         """One table as of the newest commit."""
         return self.snapshot().read(table)
 
-    def begin(self) -> Change:
+    def begin(self) -> "Change":
         """Start a change, which nobody sees until it is committed."""
-        return Change(self._storage)
+        return Change(self)
+
+
+class Snapshot:
+    """A table group as of one ``version``, with the ``notes`` that its writers left."""
+
+    def __init__(self, group: TableGroup):
+        self._group = group
+        self.version = group.version()
+        marker = json.loads(group.markers.read_text(f"{self.version}.json")) if self.version else {}
+        self.notes: dict = marker.get("notes", {})
+        # For each table, its first and last batch that count.
+        self._batches: dict[str, list[int]] = marker.get("batches", {})
+
+    def read(self, table: str, after: int = 0) -> DataFrame:
+        """The rows of a table, or only those that were written ``after`` an earlier version."""
+        first, last = self._batches.get(table, (1, 0))
+        return self._group.tables[table].read_batches(max(first, after + 1), last)
+
+
+class Change(Snapshot):
+    """At most one write per table, all of which become visible together."""
+
+    def __init__(self, group: TableGroup):
+        super().__init__(group)
+        self._number = self.version + 1
+        self._drafts: dict[str, Draft] = {}
+        self._new_batches: dict[str, list[int]] = {}
+
+    def append(self, table: str, rows: DataFrame) -> DataFrame | None:
+        """Add rows. Returns them, readable until the commit, or None if there were none."""
+        draft = self._group.tables[table].draft(self._number, rows)
+        if not draft.partitions:
+            draft.discard()
+            return None
+        return self._include(table, draft, self._batches.get(table, [self._number])[0])
+
+    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole content of a table. Returns them, readable until the commit."""
+        draft = self._group.tables[table].draft(self._number, rows)
+        return self._include(table, draft, self._number)
+
+    def _include(self, table: str, draft: Draft, first: int) -> DataFrame:
+        self._drafts[table], self._new_batches[table] = draft, [first, self._number]
+        return self._group.tables[table].preview(draft)
+
+    def commit(self, **notes: object) -> None:
+        """Publish the writes and update the notes. Without either, nothing is committed."""
+        if not self._drafts and not notes:
+            return
+        markers, marker = self._group.markers, f"{self._number}.json"
+        if markers.contains(marker):
+            raise FileExistsError(f"Another writer has changed {self._group.path}.")
+        for name, table in self._group.tables.items():
+            if name in self._drafts:
+                self._drafts[name].publish([f"batch={self._number}"])
+            elif table.has(self._number):
+                # Left by a writer that died just before its marker.
+                table.append(self._number, self.read(name).limit(0))
+        content = {"batches": self._batches | self._new_batches, "notes": self.notes | notes}
+        markers.publish_text(marker, json.dumps(content))

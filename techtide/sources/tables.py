@@ -6,9 +6,6 @@ from pyspark.sql.types import StructType
 
 from techtide.schemas import TABLES
 
-# Keywords become literals of the plan. Longer lists are matched by operators.watch_terms.
-MAX_KEYWORDS = 2000
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table: one Parquet file, or a folder of them."""
@@ -58,12 +55,7 @@ def stream_table(
 
 def keyword_list(vocabulary: DataFrame) -> tuple[str, ...]:
     """The keywords of a vocabulary table, in order."""
-    rows = vocabulary.orderBy("list_position", "keyword").take(MAX_KEYWORDS + 1)
-    if len(rows) > MAX_KEYWORDS:
-        raise ValueError(
-            f"A vocabulary holds at most {MAX_KEYWORDS} keywords; "
-            "match longer lists with techtide.operators.watch_terms."
-        )
+    rows = sorted(vocabulary.select("list_position", "keyword").collect())
     return tuple(dict.fromkeys(row["keyword"] for row in rows))
 
 

@@ -24,14 +24,14 @@ class ClosedWindows(StreamJob):
     def writer(self, mentions: DataFrame) -> DataStreamWriter:
         ranking = F.sort_array(F.collect_list(F.struct("count", "keyword")), asc=False)
         closed = (
-            self._windowing.limit_lateness(mentions)
-            .groupBy(self._windowing.windows_of("event_time"), "keyword")
+            self._windowing.assign(mentions)
+            .groupBy("window", "keyword")
             .count()
             .groupBy("window")
             .agg(ranking.alias("ranking"))
             .select("window", F.posexplode("ranking").alias("position", "entry"))
             .select(
-                F.col("window.start").alias("window_start"),
+                self._windowing.bounds()[0],
                 F.col("entry.keyword").alias("matched_keyword"),
                 F.col("entry.count").alias("event_count"),
                 (F.col("position") == 0).alias("is_leader"),

@@ -11,13 +11,12 @@ from techtide.operators.ingest import admit, first_copies, normalize
 from techtide.operators.messages import encode
 from techtide.schemas import COLLECTED_EVENT
 from techtide.settings import EVENT_TYPES, ID_MEMORY
-from techtide.sources.table_group import Change, TableGroup
 from techtide.sources.topics import Topic
-from techtide.streaming.job import CommittingJob
+from techtide.streaming.job import AppendingJob
 from techtide.streaming.state import track_groups
 
 
-class Collector(CommittingJob):
+class Collector(AppendingJob):
     """Appends the first admitted copy of each event id to its folder, and to a topic if given.
 
     An id is remembered for at least ``memory`` of polling time after its latest copy, and is
@@ -36,7 +35,7 @@ class Collector(CommittingJob):
         topic: Topic | None = None,
         event_types: Sequence[str] = EVENT_TYPES,
     ):
-        super().__init__(TableGroup(spark, path, {"events": COLLECTED_EVENT}))
+        super().__init__(spark, path, COLLECTED_EVENT)
         self._memory = memory
         self._topic = topic
         self._event_types = event_types
@@ -54,13 +53,9 @@ class Collector(CommittingJob):
         markers = remembered.select("event_id", F.lit(True).alias("remembered"))
         return events.unionByName(markers, allowMissingColumns=True)
 
-    def store(self, change: Change, rows: DataFrame, batch_id: int) -> None:
+    def store(self, rows: DataFrame, batch_id: int) -> None:
         # A marker has no arrival time and so comes first, which hides the copies of its id.
-        events = first_copies(rows).where(F.isnull("remembered"))
-        stored = change.append("events", events)
-        if stored is not None and self._topic is not None:
-            self._topic.publish(encode(stored))
-
-    def read(self) -> DataFrame:
-        """The events that have been published."""
-        return self.tables.read("events")
+        draft = self.output.draft(batch_id, first_copies(rows).where(F.isnull("remembered")))
+        if draft.partitions and self._topic is not None:
+            self._topic.publish(encode(self.output.preview(draft)))
+        draft.publish()

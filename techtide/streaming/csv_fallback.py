@@ -4,50 +4,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from techtide.operators.windows import (
+    BOUNDS,
     BY_KEYWORD_AND_REPO,
     MINUTE_WINDOWS,
     Windowing,
+    counts_schema,
     list_repositories,
 )
-from techtide.streaming.windows import WindowCounts
+from techtide.streaming.windows import Increments, RestatedWindows
 
-# CSV that keeps padding, quotes, line breaks and empty strings.
-_CSV = {
+# CSV with every field in quotes and quotes doubled, which keeps padding and line breaks.
+CSV = {
     "format": "csv",
     "header": "true",
     "multiLine": "true",
     "lineSep": "\n",
     "quoteAll": "true",
     "escape": '"',
-    "nullValue": r"\N",
+    "charToEscapeQuoteEscaping": '"',
+    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
 }
 
-# What quoting cannot protect: a backslash could spell the null marker, and the parser drops NUL.
-_CSV_ESCAPES = [("\\", r"\5c"), ("\0", r"\00")]
 
-
-class CsvFallback(WindowCounts):
+class CsvFallback(RestatedWindows):
     """Writes the window counts of a stream of mentions as CSV, for use without a serving store.
 
-    A window has one line per keyword and repository, so no cell grows with the traffic.
+    A window has one line per keyword and repository, so no cell grows with the traffic. Its lines
+    in a later ``batch`` folder replace the earlier ones.
     """
 
     def __init__(self, spark: SparkSession, path: str, windowing: Windowing = MINUTE_WINDOWS):
-        super().__init__(spark, path, windowing, BY_KEYWORD_AND_REPO, _CSV)
-
-    def transform(self, mentions: DataFrame) -> DataFrame:
-        name = F.col("repo_name")
-        for character, escape in _CSV_ESCAPES:
-            name = F.replace(name, F.lit(character), F.lit(escape))
-        return super().transform(mentions).withColumn("repo_name", name)
+        increments = Increments(BY_KEYWORD_AND_REPO, windowing)
+        super().__init__(spark, path, increments, counts_schema(increments.keys), windowing, CSV)
 
     def read(self) -> DataFrame:
         """The current count and repository list of every window and keyword."""
-        name = F.col("repo_name")
-        for character, escape in reversed(_CSV_ESCAPES):
-            name = F.replace(name, F.lit(escape), F.lit(character))
-        return list_repositories(super().read().withColumn("repo_name", name))
+        lines = self.output.read().fillna("", subset=list(BY_KEYWORD_AND_REPO))
+        latest = F.max_by("event_count", "batch").alias("event_count")
+        return list_repositories(lines.groupBy(*BOUNDS, *BY_KEYWORD_AND_REPO).agg(latest))

@@ -5,42 +5,34 @@ from pyspark.sql import functions as F
 
 from techtide.operators.mentions import keywords_and_event
 from techtide.operators.windows import MINUTE_WINDOWS, Windowing
-from techtide.sources.table_group import Change, TableGroup
-from techtide.streaming.job import CommittingJob
+from techtide.streaming.job import AppendingJob
 from techtide.streaming.state import track_groups
 
 _SCHEMA = "window_start TIMESTAMP, ai_events BIGINT, distinct_mentions BIGINT"
 
 
-class DistinctEvents(CommittingJob):
+class DistinctEvents(AppendingJob):
     """From a stream of matched events, counts per window the distinct events and mentions.
 
     A resent event adds nothing, and an edited copy adds only its new keywords.
     """
 
     def __init__(self, spark: SparkSession, path: str, windowing: Windowing = MINUTE_WINDOWS):
-        super().__init__(TableGroup(spark, path, {"counts": _SCHEMA}), windowing)
+        super().__init__(spark, path, _SCHEMA, windowing)
         self._windowing = windowing
 
     def transform(self, matched: DataFrame) -> DataFrame:
-        timely = self._windowing.limit_lateness(matched)
-        sightings = timely.withColumn("keyword", keywords_and_event())
-        window = self._windowing.windows_of("event_time")
-        return track_groups(sightings, [window, "event_id", "keyword"]).where("is_new")
+        sightings = self._windowing.assign(matched).withColumn("keyword", keywords_and_event())
+        return track_groups(sightings, ["window", "event_id", "keyword"]).where("is_new")
 
-    def store(self, change: Change, rows: DataFrame, batch_id: int) -> None:
-        counts = rows.groupBy(F.col("window.start").alias("window_start")).agg(
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        counts = rows.groupBy(self._windowing.bounds()[0]).agg(
             F.count_if(F.isnull("keyword")).alias("ai_events"),
             F.count("keyword").alias("distinct_mentions"),
         )
-        change.append("counts", counts, fold=_add_up)
+        self.output.append(batch_id, counts)
 
     def read(self) -> DataFrame:
         """The current counts of every window."""
-        return _add_up(self.tables.read("counts"))
-
-
-def _add_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("window_start").agg(
-        F.sum("ai_events").alias("ai_events"), F.sum("distinct_mentions").alias("distinct_mentions")
-    )
+        sums = (F.sum(name).alias(name) for name in ("ai_events", "distinct_mentions"))
+        return self.output.read().groupBy("window_start").agg(*sums)

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from techtide.operators.messages import MESSAGE_ORDER
-from techtide.sources.table_group import Change, TableGroup
-from techtide.streaming.job import CommittingJob
+from techtide.streaming.job import AppendingJob
 from techtide.streaming.state import track_groups
 
 _SCHEMA = (
@@ -14,24 +13,17 @@ _SCHEMA = (
 )
 
 
-class FirstUseAlerts(CommittingJob):
+class FirstUseAlerts(AppendingJob):
     """Alerts once per repository and keyword, from mentions with their broker time and offset.
 
     The first message to arrive raises the alert, even if a later one tells of an older event.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(TableGroup(spark, path, {"alerts": _SCHEMA}))
+        super().__init__(spark, path, _SCHEMA)
 
     def transform(self, mentions: DataFrame) -> DataFrame:
         details = F.struct("event_id", "actor_login", "event_time", "appended_at")
         first = F.min_by(details, F.struct(*MESSAGE_ORDER)).alias("first")
         firsts = track_groups(mentions, ["repo_name", "keyword"], first).where("is_new")
         return firsts.select("repo_name", "keyword", "first.*")
-
-    def store(self, change: Change, rows: DataFrame, batch_id: int) -> None:
-        change.append("alerts", rows)
-
-    def read(self) -> DataFrame:
-        """All alerts that have been raised."""
-        return self.tables.read("alerts")

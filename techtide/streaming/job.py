@@ -1,7 +1,7 @@
 """What all stream jobs share: they resume where they stopped and store each batch exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from techtide.functions.times import interval
 from techtide.settings import TRIGGER
-from techtide.sources.table_group import Change, TableGroup
+from techtide.sources.folders import Folder
+from techtide.sources.partitions import PARQUET, BatchTable
 from techtide.streaming.state import state_on_disk
 
-_STREAM_SOURCE = "stream:"
+_OWNER_FILE = "_stream"
 
 
 class StreamJob(ABC):
@@ -44,7 +45,7 @@ class StreamJob(ABC):
         else:
             writer = writer.trigger(processingTime=interval(trigger))
         with state_on_disk(self.spark):
-            return writer.start(checkpointLocation=checkpoint or f"{self.path}/checkpoint")
+            return writer.start(checkpointLocation=checkpoint or f"{self.path}/_checkpoint")
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that the stream holds now, and return."""
@@ -52,18 +53,17 @@ class StreamJob(ABC):
 
 
 class CommittingJob(StreamJob):
-    """A job that updates a table group, with one atomic commit per batch.
+    """A job that stores each batch whole or not at all, and skips one that is replayed.
 
     ``settings`` are the values that give the stored rows their meaning, such as the window length.
-    A job refuses to continue tables that were written with other settings.
+    A job refuses to continue a folder that was written with other settings.
 
     Each of the ``listeners`` is called with the id of a batch once that is stored, before Spark
     records it as done.
     """
 
-    def __init__(self, tables: TableGroup, settings: object = None):
-        super().__init__(tables.spark, tables.path)
-        self.tables = tables
+    def __init__(self, spark: SparkSession, path: str, settings: object = None):
+        super().__init__(spark, path)
         self._settings = str(settings)
         self.listeners: list[Callable[[int], None]] = []
 
@@ -72,27 +72,58 @@ class CommittingJob(StreamJob):
         return stream
 
     @abstractmethod
-    def store(self, change: Change, rows: DataFrame, batch_id: int) -> None:
+    def has_stored(self, batch_id: int) -> bool:
+        """Whether the results of a batch are in place."""
+
+    @abstractmethod
+    def store(self, rows: DataFrame, batch_id: int) -> None:
         """Write one batch of the transformed stream. ``rows`` must be read once, in full."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return self.transform(stream).writeStream.outputMode("update").foreachBatch(self._commit)
 
     def _commit(self, rows: DataFrame, batch_id: int) -> None:
-        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        source, change = f"{_STREAM_SOURCE}{query_id} ({self._settings})", self.tables.begin()
-        for earlier in change.sources():
-            if earlier.startswith(_STREAM_SOURCE) and earlier != source:
-                raise RuntimeError(
-                    f"{self.path} was written under another checkpoint or with other settings: by "
-                    f"{earlier}, not {source}. Resume as before or use a new folder; batch numbers "
-                    "and counts would not line up."
-                )
-        if change.has_applied(source, batch_id):
+        self._claim_folder()
+        if self.has_stored(batch_id):
             # Replayed after a crash: nothing is stored again, but the state must still advance.
             rows.write.format("noop").mode("append").save()
         else:
-            self.store(change, rows, batch_id)
-            change.commit(source, batch_id)
+            self.store(rows, batch_id)
         for listener in self.listeners:
             listener(batch_id)
+
+    def _claim_folder(self) -> None:
+        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        folder, stream = Folder(self.spark, self.path), f"{query_id} ({self._settings})"
+        if not folder.contains(_OWNER_FILE):
+            folder.publish_text(_OWNER_FILE, stream)
+        elif (owner := folder.read_text(_OWNER_FILE)) != stream:
+            raise RuntimeError(
+                f"{self.path} was written under another checkpoint or with other settings: by "
+                f"{owner}, not {stream}. Resume as before or use a new folder; batch numbers "
+                "and counts would not line up."
+            )
+
+
+class AppendingJob(CommittingJob):
+    """A job whose folder is one plain table with a partition per batch, never rewritten."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        settings: object = None,
+        file_format: Mapping[str, str] = PARQUET,
+    ):
+        super().__init__(spark, path, settings)
+        self.output = BatchTable(spark, path, schema, file_format)
+
+    def has_stored(self, batch_id: int) -> bool:
+        return self.output.has(batch_id)
+
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        self.output.append(batch_id, rows)
+
+    def read(self) -> DataFrame:
+        return self.output.read().drop("batch")

@@ -4,51 +4,28 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from techtide.operators.ordering import top_per_group
-from techtide.operators.windows import BOUNDS, BY_KEYWORD, Windowing, count_windows, in_span_of
-from techtide.sources.scratch import materialize, temporary_folder
-from techtide.sources.table_group import Change, TableGroup
-from techtide.streaming.job import CommittingJob
+from techtide.operators.windows import BOUNDS, BY_KEYWORD, Windowing
+from techtide.streaming.windows import Increments, RestatedWindows
 
 _SCHEMA = (
     "window_start TIMESTAMP, window_end TIMESTAMP, place INT, matched_keyword STRING, "
-    "event_count BIGINT, batch_id BIGINT"
+    "event_count BIGINT"
 )
 
 
-class Leaderboard(CommittingJob):
+class Leaderboard(RestatedWindows):
     """Ranks the keywords of a stream of mentions; a batch replaces the windows that it changes."""
 
     def __init__(self, spark: SparkSession, path: str, windowing: Windowing, size: int = 3):
-        tables = TableGroup(spark, path, {"leaders": _SCHEMA})
-        super().__init__(tables, f"top {size} in {windowing}")
-        self._windowing = windowing
+        increments = Increments(BY_KEYWORD, windowing)
+        super().__init__(spark, path, increments, _SCHEMA, f"top {size} in {windowing}")
         self._size = size
 
-    def transform(self, mentions: DataFrame) -> DataFrame:
-        return count_windows(mentions, BY_KEYWORD, self._windowing)
-
-    def store(self, change: Change, rows: DataFrame, batch_id: int) -> None:
-        with temporary_folder(self.spark, "changed") as folder:
-            leaders = self._new_leaders(change.read("leaders"), materialize(rows, folder), batch_id)
-            change.append("leaders", leaders, fold=_newest_per_window)
-
-    def _new_leaders(self, stored: DataFrame, changed: DataFrame, batch_id: int) -> DataFrame:
-        """Counts only rise, so a new leader either led before or has changed in this batch."""
-        contenders = (
-            changed.withColumn("batch_id", F.lit(batch_id))
-            .unionByName(in_span_of(stored, changed), allowMissingColumns=True)
-            .groupBy(*BOUNDS, "matched_keyword")
-            .agg(F.max("event_count").alias("event_count"), F.max("batch_id").alias("batch_id"))
-            .withColumn("batch_id", F.max("batch_id").over(Window.partitionBy(*BOUNDS)))
-            .where(F.col("batch_id") == batch_id)
-        )
-        return top_per_group(contenders, BOUNDS, ["event_count", "matched_keyword"], self._size)
+    def present(self, running_counts: DataFrame) -> DataFrame:
+        return top_per_group(running_counts, BOUNDS, ["event_count", *BY_KEYWORD], self._size)
 
     def read(self) -> DataFrame:
         """The current leaders of every window."""
-        return _newest_per_window(self.tables.read("leaders")).drop("batch_id")
-
-
-def _newest_per_window(rows: DataFrame) -> DataFrame:
-    newest = F.max("batch_id").over(Window.partitionBy(*BOUNDS))
-    return rows.withColumn("newest", newest).where("batch_id = newest").drop("newest")
+        newest = F.max("batch").over(Window.partitionBy(*BOUNDS))
+        versions = self.output.read().withColumn("newest", newest)
+        return versions.where("batch = newest").drop("batch", "newest")

@@ -4,26 +4,29 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from techtide.operators import timeline
+from techtide.operators.joins import touched_by
 from techtide.operators.mentions import find_mentions
 from techtide.operators.messages import decode
-from techtide.operators.scores import SCORE_KEY, Metrics, count_three_ways, sum_scores
-from techtide.operators.windows import MINUTE_WINDOWS, Windowing
-from techtide.serving.key_value import KeyValueWriter
-from techtide.serving.store import ServingStore
-from techtide.settings import DEFAULT_KEYWORDS, KEYWORD_METRIC, TIMELINE_METRIC
-from techtide.sources.table_group import Change
-from techtide.streaming.windows import LoggedCounts
+from techtide.operators.scores import count_three_ways
+from techtide.operators.windows import BY_KEYWORD, BY_KEYWORD_AND_REPO, MINUTE_WINDOWS, Windowing
+from techtide.serving.store import KeyValueStore, ServingStore, append_snapshot, commit_additions
+from techtide.settings import DEFAULT_KEYWORDS, KEYWORD_METRIC
+from techtide.streaming.job import CommittingJob
+from techtide.streaming.windows import Increments
 
+# An hour at the default trigger.
+BATCHES_PER_COMPACTION = 120
 
-class MentionJob(LoggedCounts):
+
+class MentionJob(CommittingJob):
     """Reads topic messages and updates a serving store with every batch.
 
-    A batch emits running counts. Only their growth since the logged version is added to the
-    scores, so a mention counts once however often its window is updated. Each batch with mentions
-    also adds a snapshot to the timeline, which keeps the newest 1,000. The changed scores and the
-    timeline are sent to ``mirror``, if there is one.
+    A batch with mentions adds its window counts, its scores and one snapshot of the timeline in a
+    single commit. A ``mirror`` gets the whole store when the job starts, if it is not equal
+    already, and after that only what each batch adds.
 
     With ``additive``, the whole running count of every changed window and keyword is added
     instead. That overstates, and serves to run beside a legacy store and match its figures.
@@ -34,35 +37,59 @@ class MentionJob(LoggedCounts):
         store: ServingStore,
         keywords: Sequence[str] = DEFAULT_KEYWORDS,
         windowing: Windowing = MINUTE_WINDOWS,
-        mirror: KeyValueWriter | None = None,
+        mirror: KeyValueStore | None = None,
         *,
         additive: bool = False,
     ):
-        super().__init__(store.tables, store.windows, windowing)
+        super().__init__(store.tables.spark, store.tables.path, windowing)
+        self._store = store
         self._keywords = keywords
+        self._increments = Increments(BY_KEYWORD_AND_REPO, windowing)
         self._mirror = mirror
-        self._to_add = store.windows.restatements if additive else store.windows.increments
+        self._additive = additive
+        self.listeners.append(self._after_batch)
+
+    def start(self, messages: DataFrame, **options) -> StreamingQuery:
+        self._update_mirror()
+        return super().start(messages, **options)
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return super().transform(find_mentions(decode(messages), self._keywords))
+        return self._increments.of_stream(find_mentions(decode(messages), self._keywords))
+
+    def has_stored(self, batch_id: int) -> bool:
+        return self._store.tables.snapshot().notes.get("batch_id", -1) >= batch_id
 
-    def on_counts(self, change: Change, log: DataFrame, counts: DataFrame, batch_id: int) -> None:
-        mentions = self._to_add(log, counts).withColumnRenamed("matched_keyword", "keyword")
-        scores = count_three_ways(mentions, weight=F.col("added"))
-        added = change.append("scores", scores, fold=sum_scores)
-        if added is None:
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        change = self._store.tables.begin()
+        counts, weight = change.append("windows", self._increments.of_batch(rows)), "own_count"
+        if counts is None:
             return
-        entries = timeline.extend(change.read(TIMELINE_METRIC), _snapshot(added, batch_id))
-        entries = change.replace(TIMELINE_METRIC, entries)
+        if self._additive:
+            earlier = touched_by(change.read("windows"), counts, ["window_start", *BY_KEYWORD])
+            counts, weight = counts.unionByName(earlier), "event_count"
+        mentions = counts.withColumnRenamed("matched_keyword", "keyword")
+        added = change.append("scores", count_three_ways(mentions, weight=F.col(weight)))
+        append_snapshot(change, _entry(added, batch_id))
+        commit_additions(change, batch_id=batch_id)
+
+    def read(self) -> DataFrame:
+        """The mentions per window, keyword and repository."""
+        return self._store.window_counts()
+
+    def _after_batch(self, batch_id: int) -> None:
+        self._update_mirror()
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            self._store.compact()
+
+    def _update_mirror(self) -> None:
         if self._mirror is not None:
-            changed = change.read("scores").join(added, SCORE_KEY, "semi")
-            self._mirror.update(Metrics(sum_scores(changed), entries))
+            self._store.publish_to(self._mirror)
 
 
-def _snapshot(added: DataFrame, batch_id: int) -> DataFrame:
+def _entry(added: DataFrame, batch_id: int) -> DataFrame:
     keyword_counts = added.where(F.col("metric") == KEYWORD_METRIC).select(
         F.lit(batch_id).cast("long").alias("batch_id"),
         F.col("member_name").alias("keyword"),
         F.col("score").alias("mentions"),
     )
-    return timeline.snapshots(keyword_counts, F.current_timestamp())
+    return timeline.encode_entries(timeline.snapshots(keyword_counts, F.current_timestamp()))

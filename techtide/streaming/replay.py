@@ -1,12 +1,17 @@
 """Feeding stored tables to stream jobs, for backfills and recovery drills."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from datetime import timedelta
 from math import ceil
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from techtide.functions.times import period_number
+from techtide.settings import DAY
+from techtide.sources.folders import Folder
 from techtide.sources.scratch import scratch_folder, temporary_folder
 from techtide.sources.tables import (
     leaves_cores_idle,
@@ -17,6 +22,9 @@ from techtide.sources.tables import (
 )
 from techtide.streaming.job import CommittingJob, StreamJob
 
+# The trigger of a replay, which has no reason to wait for more input.
+NO_PAUSE = timedelta(0)
+
 
 def backlog(spark: SparkSession, data_dir: str, name: str, batches: int = 1) -> DataFrame:
     """A table as a stream that is worked off in about ``batches`` batches, in no special order.
@@ -63,6 +71,37 @@ def deliver(
             job.catch_up(prepare(stream_parquet(delivery.sparkSession, inbox, delivery.schema)))
 
 
+def deliver_daily(
+    job: StreamJob, messages: DataFrame, trigger: timedelta = NO_PAUSE
+) -> Iterator[int]:
+    """Stream messages through a new job, one batch per UTC day of ``appended_at``, in order.
+
+    Yields each day, counted from 1970, once the job has worked it off.
+    """
+    with temporary_folder(job.spark, "days") as path:
+        staged, inbox = (Folder(job.spark, f"{path}/{name}") for name in ("staged", "inbox"))
+        by_day = messages.withColumn("day", period_number("appended_at", DAY))
+        by_day.write.partitionBy("day").parquet(staged.path)
+        days = [int(name.removeprefix("day=")) for name in staged.names() if "day=" in name]
+        inbox.create()
+        reader = job.spark.readStream.schema(messages.schema).option("recursiveFileLookup", True)
+        query = job.start(reader.parquet(inbox.path), trigger=trigger)
+        try:
+            for day in sorted(days):
+                staged.move(f"day={day}", inbox)
+                work_off(query)
+                yield day
+        finally:
+            query.stop()
+
+
+def work_off(query: StreamingQuery) -> None:
+    """Wait until a running query has processed all that its source holds now."""
+    # The first wait can end on a look at the source that began just before the input came.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 class PlannedCrash(Exception):
     """Ends a stream on purpose during a recovery drill."""
 

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from techtide.operators.decay import HALF_LIFE, current_scores, fading_scores, merge_fading_scores
-from techtide.operators.joins import join_per_key
+from techtide.operators.joins import touched_by
 from techtide.operators.sessions import SESSION_GAP, find_sessions, merge_sessions
 from techtide.operators.stars import LOOK_BACK, link_stars, stars_and_pushes
-from techtide.sources.table_group import Change, TableGroup
-from techtide.streaming.job import CommittingJob
+from techtide.sources.partitions import BatchTable
+from techtide.streaming.job import AppendingJob
 
 
-class RepoSessions(CommittingJob):
+class RepoSessions(AppendingJob):
     """Groups a stream of mentions into sessions. A late mention may join two of them."""
 
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = SESSION_GAP):
@@ -25,77 +25,58 @@ class RepoSessions(CommittingJob):
             "repo_name STRING, first_time TIMESTAMP, last_time TIMESTAMP, mentions BIGINT, "
             "keywords ARRAY<STRING>"
         )
-        super().__init__(TableGroup(spark, path, {"sessions": schema}), f"gap {gap}")
+        super().__init__(spark, path, schema, f"gap {gap}")
         self._gap = gap
 
-    def store(self, change: Change, mentions: DataFrame, batch_id: int) -> None:
-        change.append("sessions", find_sessions(mentions, self._gap), fold=self._merge)
+    def store(self, mentions: DataFrame, batch_id: int) -> None:
+        self.output.append(batch_id, find_sessions(mentions, self._gap))
 
     def read(self) -> DataFrame:
         """The sessions so far, each with its number of distinct ``keywords``."""
-        return self._merge(self.tables.read("sessions")).withColumn("keywords", F.size("keywords"))
+        return merge_sessions(super().read(), self._gap).withColumn("keywords", F.size("keywords"))
 
-    def _merge(self, sessions: DataFrame) -> DataFrame:
-        return merge_sessions(sessions, self._gap)
 
-
-class TrendingRepositories(CommittingJob):
+class TrendingRepositories(AppendingJob):
     """Scores repositories from a stream of mentions, letting old mentions fade."""
 
     def __init__(self, spark: SparkSession, path: str, half_life: timedelta = HALF_LIFE):
         schema = "repo_name STRING, score DOUBLE, mentions BIGINT, last_time TIMESTAMP"
-        super().__init__(TableGroup(spark, path, {"scores": schema}), f"half-life {half_life}")
+        super().__init__(spark, path, schema, f"half-life {half_life}")
         self._half_life = half_life
 
-    def store(self, change: Change, mentions: DataFrame, batch_id: int) -> None:
-        change.append("scores", fading_scores(mentions, self._half_life), fold=self._merge)
+    def store(self, mentions: DataFrame, batch_id: int) -> None:
+        self.output.append(batch_id, fading_scores(mentions, self._half_life))
 
     def read(self) -> DataFrame:
         """Every repository's score as of the latest mention in the stream."""
-        return current_scores(self.tables.read("scores"), self._half_life)
-
-    def _merge(self, scores: DataFrame) -> DataFrame:
-        return merge_fading_scores(scores, self._half_life)
+        return current_scores(super().read(), self._half_life)
 
 
-class StarsAfterPush(CommittingJob):
+class StarsAfterPush(AppendingJob):
     """Links stars to earlier pushes in a stream of searched events, whichever arrives first."""
 
     def __init__(self, spark: SparkSession, path: str, look_back: timedelta = LOOK_BACK):
         shared = "event_id STRING, repo_name STRING, pushes BIGINT"
-        schemas = {
-            "activity": f"{shared}, event_time TIMESTAMP, slot BIGINT",
-            "links": f"{shared}, star_time TIMESTAMP, last_push_time TIMESTAMP",
-        }
-        super().__init__(TableGroup(spark, path, schemas), f"look-back {look_back}")
+        links = f"{shared}, star_time TIMESTAMP, last_push_time TIMESTAMP"
+        activity = f"{shared}, event_time TIMESTAMP, slot BIGINT"
+        super().__init__(spark, path, links, f"look-back {look_back}")
+        self._activity = BatchTable(spark, f"{path}/_work/activity", activity)
         self._look_back = look_back
 
-    def store(self, change: Change, searched: DataFrame, batch_id: int) -> None:
+    def store(self, searched: DataFrame, batch_id: int) -> None:
         """Link again, but only in the slots of each repository that the batch can affect."""
-        arrived = change.append(
-            "activity", stars_and_pushes(searched, self._look_back), fold=_cluster_by_slot
-        )
+        arrived = self._activity.append(batch_id, stars_and_pushes(searched, self._look_back))
         if arrived is None:
             return
-        slot = F.col("slot")
-        first, last = arrived.agg(F.min(slot), F.max(slot)).first()
-        around = F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")
-        touched = arrived.select("repo_name", around).distinct()
-        in_range = change.read("activity").where(slot.between(first - 1, last + 1))
-        nearby = join_per_key(in_range, touched, ["repo_name", "slot"], "semi")
-        change.append("links", link_stars(nearby, self._look_back), fold=_fullest_links)
+        around = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot")
+        touched = arrived.select(around, "repo_name")
+        nearby = touched_by(self._activity.read().drop("batch"), touched, touched.columns)
+        self.output.append(batch_id, link_stars(nearby, self._look_back))
 
     def read(self) -> DataFrame:
-        """The stars that followed a push, with the number of pushes and the time of the last."""
-        return _fullest_links(self.tables.read("links"))
-
-
-def _cluster_by_slot(activity: DataFrame) -> DataFrame:
-    return activity.repartitionByRange("slot", "repo_name", "event_id")
-
+        """The stars that followed a push, with the number of pushes and the time of the last.
 
-def _fullest_links(links: DataFrame) -> DataFrame:
-    """A star only ever gains pushes, so its version with the most is the current one."""
-    return links.groupBy("event_id", "repo_name", "star_time").agg(
-        F.max("pushes").alias("pushes"), F.max("last_push_time").alias("last_push_time")
-    )
+        A star only ever gains pushes, so its version with the most is the current one.
+        """
+        fullest = (F.max(name).alias(name) for name in ("pushes", "last_push_time"))
+        return self.output.read().groupBy("event_id", "repo_name", "star_time").agg(*fullest)

@@ -1,57 +1,99 @@
-"""Running window counts of a stream of mentions."""
+"""Window counts of a stream of mentions, stored as what each batch adds."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from techtide.operators.windows import BY_KEYWORD, MINUTE_WINDOWS, Windowing, count_windows
-from techtide.serving.window_log import WindowLog
-from techtide.sources.table_group import PARQUET, Change, TableGroup
-from techtide.streaming.job import CommittingJob
+from techtide.operators.joins import touched_by
+from techtide.operators.windows import (
+    BY_KEYWORD,
+    MINUTE_WINDOWS,
+    Windowing,
+    count_windows,
+    counts_schema,
+    sum_counts,
+)
+from techtide.sources.partitions import PARQUET, BatchTable
+from techtide.streaming.job import AppendingJob
 
-COMMITS_PER_COMPACTION = 6
 
+@dataclass(frozen=True)
+class Increments:
+    """Counts what each batch adds per window and ``keys``.
 
-class LoggedCounts(CommittingJob):
-    """Logs the running count of every window that a batch changes, and compacts closed windows."""
+    Under a lateness limit the stream itself counts, so that Spark drops late mentions and forgets
+    closed windows. Its clock stands still during a batch, which keeps the batches' counts apart.
+    Without a limit nothing could ever be forgotten, so each batch is counted with no state at all.
+    """
 
-    def __init__(self, tables: TableGroup, log: WindowLog, windowing: Windowing):
-        super().__init__(tables, windowing)
-        self._log = log
-        self._windowing = windowing
+    keys: Sequence[str]
+    windowing: Windowing
+
+    def of_stream(self, mentions: DataFrame) -> DataFrame:
+        """The part of the work that runs in the streaming query."""
+        if self.windowing.lateness is None:
+            return mentions.select("event_time", "keyword", "repo_name")
+        timed = mentions.withColumn("batch_time", F.current_timestamp())
+        return count_windows(timed, [*self.keys, "batch_time"], self.windowing)
+
+    def of_batch(self, rows: DataFrame) -> DataFrame:
+        """The counts of one batch of :meth:`of_stream`."""
+        if self.windowing.lateness is None:
+            return count_windows(rows, self.keys, self.windowing)
+        return rows
 
-    def transform(self, mentions: DataFrame) -> DataFrame:
-        return count_windows(mentions, self._log.keys, self._windowing)
 
-    def store(self, change: Change, rows: DataFrame, batch_id: int) -> None:
-        earlier = change.read("log")
-        counts = self._log.append(change, rows.withColumn("batch_id", F.lit(batch_id).cast("long")))
-        if counts is None:
-            return
-        self.on_counts(change, earlier, counts, batch_id)
-        lateness = self._windowing.lateness
-        if lateness is not None and (change.version + 1) % COMMITS_PER_COMPACTION == 0:
-            self._log.compact(change, lateness, before_batch=batch_id)
+class WindowCounts(AppendingJob):
+    """Appends each batch's counts per window and ``keys`` to its folder."""
 
-    def on_counts(self, change: Change, log: DataFrame, counts: DataFrame, batch_id: int) -> None:
-        """Lets a subclass store more in the same commit, given the ``log`` before these counts."""
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        windowing: Windowing = MINUTE_WINDOWS,
+        keys: Sequence[str] = BY_KEYWORD,
+    ):
+        super().__init__(spark, path, counts_schema(keys), windowing)
+        self._increments = Increments(keys, windowing)
+
+    def transform(self, mentions: DataFrame) -> DataFrame:
+        return self._increments.of_stream(mentions)
+
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        self.output.append(batch_id, self._increments.of_batch(rows))
 
     def read(self) -> DataFrame:
         """The current count of every window."""
-        return self._log.current(self.tables.snapshot())
+        return sum_counts(self.output.read(), self._increments.keys)
 
 
-class WindowCounts(LoggedCounts):
-    """Running window counts in a folder of their own."""
+class RestatedWindows(AppendingJob):
+    """Appends a new version of every window that a batch changes, made from its running counts."""
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        windowing: Windowing = MINUTE_WINDOWS,
-        keys: Sequence[str] = BY_KEYWORD,
+        increments: Increments,
+        schema: str,
+        settings: object,
         file_format: Mapping[str, str] = PARQUET,
     ):
-        log = WindowLog(keys)
-        super().__init__(TableGroup(spark, path, log.schemas, file_format), log, windowing)
+        super().__init__(spark, path, schema, settings, file_format)
+        self._increments = increments
+        self._counts = BatchTable(spark, f"{path}/_work/counts", counts_schema(increments.keys))
+
+    def present(self, running_counts: DataFrame) -> DataFrame:
+        """The output rows for all current counts of some windows."""
+        return running_counts
+
+    def transform(self, mentions: DataFrame) -> DataFrame:
+        return self._increments.of_stream(mentions)
+
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        added = self._counts.append(batch_id, self._increments.of_batch(rows))
+        if added is not None:
+            changed = touched_by(self._counts.read(), added, ["window_start"])
+            self.output.append(batch_id, self.present(sum_counts(changed, self._increments.keys)))

@@ -7,11 +7,11 @@ from techtide.jobs.backfill import backfill_mentions, read_mention_table
 from techtide.jobs.dashboard import read_report, refresh_dashboard
 from techtide.jobs.end_to_end import run_all_stages
 from techtide.jobs.export import export_metrics
+from techtide.jobs.history import MentionHistory
 from techtide.jobs.offline import replay_files
 from techtide.operators.batches import additive_scores, overcount, running_counts, with_batch_id
 from techtide.operators.mentions import find_mentions
 from techtide.operators.scores import count_three_ways
-from techtide.operators.windows import BY_KEYWORD
 from techtide.plans.inputs import batched_mentions, stored_mentions
 from techtide.schemas import POLLED_EVENT
 from techtide.serving.key_value import FileKeyValueStore
@@ -26,7 +26,6 @@ from techtide.settings import (
     TOTAL_METRIC,
 )
 from techtide.sources.json_files import read_event_files
-from techtide.sources.table_group import TableGroup
 from techtide.sources.tables import table_path
 from techtide.streaming.windows import WindowCounts
 from tests.builders import at, event, feed_event, frame, page, polled, write_tables
@@ -75,13 +74,52 @@ def test_a_backfill_replaces_only_its_days(spark, tmp_path):
     corrected = archive("rag", "rag", "nothing", "rag")
     for _ in range(2):
         backfill_mentions(corrected, DEFAULT_KEYWORDS, table, date(2026, 3, 2), date(2026, 3, 3))
-    assert rows(read_mention_table(spark, table).select("event_day", "matched_keyword")) == [
+    assert rows(spark.read.parquet(table).select("event_day", "matched_keyword")) == [
         (date(2026, 3, 1), "llm"),
         (date(2026, 3, 2), "rag"),
         (date(2026, 3, 4), "llm"),
     ]
 
 
+def test_a_backfill_takes_only_first_copies_however_their_time_is_written(spark, tmp_path):
+    times = {
+        "east": "2026-03-03T01:00:00+02:00",
+        "west": "2026-03-01T23:00:00-02:00",
+        "padded": " 2026-03-02",
+        "edited": "2026-03-02",
+        "other day": "2026-03-03",
+    }
+    sightings = [polled(n, name, created_at=times[name]) for n, name in enumerate(times, start=1)]
+    archive = frame(spark, [*sightings, polled(0, "edited", created_at="2025-01-01")], POLLED_EVENT)
+    backfill_mentions(archive, DEFAULT_KEYWORDS, str(tmp_path), date(2026, 3, 2), date(2026, 3, 2))
+    found = read_mention_table(spark, str(tmp_path)).select("event_id")
+    assert rows(found) == [("east",), ("padded",), ("west",)]
+
+
+def test_a_changed_vocabulary_is_restated_once_and_only_new_keywords_are_searched(spark, tmp_path):
+    def vocabulary(*keywords: str):
+        return frame(spark, [{"keyword": keyword} for keyword in keywords], "keyword STRING")
+
+    history = MentionHistory(spark, str(tmp_path))
+    events = [event("1", "llm rust"), event("2", "rag", repo="o/y")]
+    history.start_from(frame(spark, events), vocabulary("llm", "rag"))
+    # The further event shows that a kept keyword is not looked for again.
+    change = frame(spark, [*events, event("3", "llm")]), vocabulary("llm", "rust", "rust")
+    assert rows(history.restate(*change)) == [
+        (KEYWORD_METRIC, "llm", 1, 0, 0, 1),
+        (KEYWORD_METRIC, "rag", 1, 1, 0, 0),
+        (KEYWORD_METRIC, "rust", 0, 0, 1, 1),
+        (REPOSITORY_METRIC, "o/x", 1, 0, 1, 2),
+        (REPOSITORY_METRIC, "o/y", 1, 1, 0, 0),
+        (TOTAL_METRIC, "", 2, 1, 1, 2),
+    ]
+    history.restate(*change)
+    stored = history.tables.snapshot()
+    assert stored.version == 2
+    assert rows(stored.read("mentions").select("keyword")) == [("llm",), ("rust",)]
+    assert [name for _, name, _ in rows(stored.read("scores"))] == ["llm", "rust", "o/x", ""]
+
+
 def test_a_delivery_of_scores_is_added_once(spark, tmp_path):
     store = ServingStore(spark, str(tmp_path))
     for delivery, text in [("monday", "llm"), ("tuesday", "llm rag"), ("monday", "llm")]:
@@ -108,19 +146,14 @@ def test_an_export_replaces_what_was_there(spark, small_dir, tmp_path):
 
 
 def test_compaction_keeps_the_current_values_and_can_be_repeated(spark, dirty_dir, tmp_path):
-    log = WindowLog(BY_KEYWORD)
-    tables = TableGroup(spark, str(tmp_path), log.schemas)
-    change = tables.begin()
-    log.append(change, running_counts(batched_mentions(spark, dirty_dir)))
-    change.commit()
-    before = tables.snapshot()
+    log = WindowLog(spark, str(tmp_path))
+    log.append(running_counts(batched_mentions(spark, dirty_dir)))
+    before, values = log.tables.snapshot(), rows(log.current().drop("is_closed"))
     for _ in range(2):
-        change = tables.begin()
-        log.compact(change, LATENESS)
-        change.commit()
+        log.compact(LATENESS)
 
-    after = tables.snapshot()
-    assert rows(log.current(after).drop("is_closed")) == rows(log.current(before).drop("is_closed"))
+    after = log.tables.snapshot()
+    assert rows(log.current().drop("is_closed")) == values
     assert 0 < after.read("log").count() < after.read("base").count() < before.read("log").count()
     assert after.version == 2
 

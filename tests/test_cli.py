@@ -12,7 +12,7 @@ from techtide.jobs.dashboard import read_report
 from techtide.jobs.event_table import EventTable
 from techtide.serving.key_value import FileKeyValueStore
 from techtide.serving.store import ServingStore
-from techtide.settings import STAR, TOTAL_METRIC
+from techtide.settings import KEYWORD_METRIC, STAR, TOTAL_METRIC
 from tests.builders import event, feed_event, instant, page, write_tables
 from tests.comparison import rows
 
@@ -32,7 +32,7 @@ def data(spark, tmp_path_factory) -> str:
         event_records=[event(text="ChatGPT")],
         stored_scores=[{"metric": TOTAL_METRIC, "member_name": "", "score": 10}],
     )
-    run(f"collect --pages {folder}/feed_pages.parquet --topic {folder}/topic")
+    run(f"collect --pages {folder}/feed_pages.parquet --topic {folder}/topic --ids {folder}/ids")
     return folder
 
 
@@ -64,6 +64,30 @@ def test_from_the_topic_to_the_dashboard(spark, data, tmp_path, capsys):
     assert (TOTAL_METRIC, "", 13) in rows(mirrored)
 
 
+def test_the_dashboard_shows_the_chosen_sizes_and_the_newest_points(spark, tmp_path, capsys):
+    scores = [{"metric": KEYWORD_METRIC, "member_name": f"word{n}", "score": n} for n in range(5)]
+    entries = [
+        {"entry_id": day, "entry_json": json.dumps({"timestamp": f"2026-03-0{day}T12:00:00Z"})}
+        for day in range(1, 6)
+    ]
+    store = write_tables(tmp_path, stored_scores=scores, timeline_entries=entries)
+    files = sorted(tmp_path.rglob("*"))
+    run(f"dashboard --store {store} --ranking-size 2 --timeline-size 3")
+    shown = capsys.readouterr().out
+    assert [f"word{n}" in shown for n in (2, 3, 4)] == [False, True, True]
+    assert [f"2026-03-0{day}" in shown for day in (3, 4, 5)] == [False, True, True]
+    assert sorted(tmp_path.rglob("*")) == files
+
+
+def test_quarantine_repair_and_restatement(spark, data, tmp_path):
+    run(f"quarantine --topic {data}/topic --output {tmp_path}/late --lateness 30s --once")
+    run(f"repair --output {tmp_path}/late")
+    events = f"--events {data}/event_records.parquet --vocabulary {data}/vocabulary.parquet"
+    run(f"restate {events} --history {tmp_path}/history")
+    assert spark.read.parquet(f"{tmp_path}/late/counts").count() == 3
+    assert spark.read.parquet(f"{tmp_path}/history/mentions").count() == 2
+
+
 @pytest.mark.parametrize(
     ("view", "shown"),
     [

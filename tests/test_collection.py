@@ -2,6 +2,9 @@
 
 import json
 from collections import Counter
+from unittest.mock import patch
+
+import pytest
 
 from techtide.jobs.collect import collect_events, sort_out_messages
 from techtide.jobs.event_table import EventTable
@@ -46,11 +49,31 @@ def test_collecting_again_publishes_only_new_events(spark, tmp_path):
     first = [polled(1, "a", text="old")]
     second = [polled(0, "a", text="edited"), polled(2, "b", text="new")]
     for sightings in (first, first + second, second):
-        collect_events(frame(spark, sightings, POLLED_EVENT), topic)
+        collect_events(frame(spark, sightings, POLLED_EVENT), topic, f"{tmp_path}/ids")
     published = decode(topic.read(spark)).select("msg_key", "event_id", "text_content")
     assert rows(published) == [(b"a/b", "a", "a/b old"), (b"a/b", "b", "a/b new")]
 
 
+def test_the_topic_is_read_again_only_after_a_crash(spark, tmp_path):
+    topic, publish = FolderTopic(str(tmp_path / "topic")), FolderTopic.publish
+
+    def collect(ids: str) -> None:
+        sightings = frame(spark, [polled(*entry) for entry in enumerate(ids)], POLLED_EVENT)
+        collect_events(sightings, topic, f"{tmp_path}/ids")
+
+    def publish_and_die(*arguments) -> None:
+        publish(*arguments)
+        raise ConnectionError
+
+    collect("a")
+    with patch.object(FolderTopic, "read", side_effect=AssertionError):
+        collect("ab")
+        with patch.object(FolderTopic, "publish", publish_and_die), pytest.raises(ConnectionError):
+            collect("bc")
+    collect("acd")
+    assert rows(decode(topic.read(spark)).select("event_id")) == list(zip("abcd"))
+
+
 def test_messages_give_back_their_events_exactly(spark, data_dir):
     messages = encode_topic_messages(spark, data_dir).collect()
     events = [json.loads(row.msg_value) for row in messages]
@@ -91,6 +114,14 @@ def test_repeated_and_overlapping_deliveries_are_merged_once(spark, tmp_path):
     ]
 
 
+def test_earlier_offsets_may_be_delivered_later(spark, tmp_path):
+    table = EventTable(spark, str(tmp_path))
+    offsets = [-1, 0, 1, 2, 63, 64, 65, 127, 128, 2**40]
+    for delivery in (offsets[5:], offsets[:5:2], offsets[:5], offsets):
+        table.merge(frame(spark, [message(n, event(str(n))) for n in delivery], DELIVERED_MESSAGE))
+    assert dict(rows(table.read().select("event_id", "topic_copies"))) == {str(n): 1 for n in offsets}
+
+
 def test_messages_that_arrive_during_a_merge_are_left_for_the_next(spark, tmp_path):
     log = arrow_table([message(n, event(str(n))) for n in range(9)], DELIVERED_MESSAGE)
     reads = tmp_path / "reads"

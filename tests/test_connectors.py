@@ -1,9 +1,7 @@
 """What is sent to Kafka and Redis. No server takes part; addresses are made up for the tests."""
 
-import pickle
 import sys
 import time
-from pathlib import Path
 from unittest.mock import Mock, patch
 from urllib.parse import urlencode
 
@@ -11,15 +9,20 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import DataFrameWriter
 
-from techtide.jobs.dashboard import refresh_dashboard
+from techtide.jobs.dashboard import refresh_dashboard, view_dashboard
 from techtide.operators.messages import decode, encode
 from techtide.operators.scores import Metrics
+from techtide.plans import serving
+from techtide.plans.catalog import sql_definitions
 from techtide.schemas import DELIVERED_MESSAGE, EVENT_FIELDS, SCORE, TIMELINE_ENTRY
-from techtide.serving.key_value import RedisStore, open_key_value_store
+from techtide.serving.key_value import open_key_value_store
+from techtide.serving.redis_store import RedisStore
 from techtide.settings import KEYWORD_METRIC, REPOSITORY_METRIC, TIMELINE_METRIC, TOTAL_METRIC
 from techtide.sources.topics import FolderTopic, KafkaTopic, open_topic
-from tests.builders import event, frame, instant
-from tests.comparison import rows
+from tests import fake_redis
+from tests.builders import event, frame, instant, message, write_tables
+from tests.comparison import assert_same_table, rows, run_sql
+from tests.fake_redis import FakeRedis
 
 KAFKA_RECORD = "key BINARY, value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP"
 
@@ -71,68 +74,10 @@ def test_what_is_published_to_kafka_comes_back_as_the_same_events(spark):
     assert rows(decode(messages).select(*EVENT_FIELDS)) == rows(events)
 
 
-class FakeRedis:
-    """A client that logs requests to a folder, so that all processes see one content."""
-
-    def __init__(self, folder: Path):
-        self.folder = folder
-        self.queued = []
-
-    def __enter__(self):
-        return self
-
-    def __exit__(self, *error):
-        return False
-
-    def __getattr__(self, command: str):
-        return lambda *arguments: self.queued.append((command, *arguments))
-
-    def pipeline(self, transaction: bool):
-        return FakeRedis(self.folder)
-
-    def execute(self) -> None:
-        (self.folder / f"{time.time_ns()}-{id(self)}").write_bytes(pickle.dumps(self.queued))
-
-    def exists(self, key: str) -> bool:
-        return key in self.content()
-
-    def get(self, key: str) -> bytes | None:
-        return str(self.content()[key]).encode() if self.exists(key) else None
-
-    def lrange(self, key: str, first: int, last: int) -> list[bytes]:
-        return [entry.encode() for entry in self.content().get(key, [])[first : last + 1]]
-
-    def zcard(self, key: str) -> int:
-        return len(self.content().get(key, {}))
-
-    def zrange(self, key: str, first: int, last: int, withscores: bool) -> list[tuple]:
-        ranked = sorted((score, name.encode()) for name, score in self.content()[key].items())
-        return [(name, float(score)) for score, name in ranked[first : last + 1]]
-
-    def content(self) -> dict:
-        keys = {}
-        for request in sorted(self.folder.iterdir()):
-            for command in pickle.loads(request.read_bytes()):
-                match command:
-                    case "set", key, value:
-                        keys[key] = value
-                    case "zadd", key, members:
-                        keys.setdefault(key, {}).update(members)
-                    case "rpush", key, *values:
-                        keys.setdefault(key, []).extend(values)
-                    case "rename", key, new_key:
-                        keys[new_key] = keys.pop(key)
-                    case "unlink", key:
-                        keys.pop(key, None)
-                    case _:
-                        raise ValueError(command)
-        return keys
-
-
 @pytest.fixture
-def store(tmp_path) -> RedisStore:
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return RedisStore(lambda: FakeRedis(tmp_path))
+def store(spark, tmp_path) -> RedisStore:
+    cloudpickle.register_pickle_by_value(fake_redis)
+    return RedisStore(spark, lambda: FakeRedis(tmp_path))
 
 
 def metrics(spark, scores: list[tuple], entries: list[tuple]) -> Metrics:
@@ -148,8 +93,10 @@ def test_redis_gets_sorted_sets_a_counter_and_a_list(spark, store, tmp_path):
     store.replace(metrics(spark, scores, []))
     assert FakeRedis(tmp_path).content() == {KEYWORD_METRIC: {"llm": 2, "rag": 1}, TOTAL_METRIC: 3}
 
-    changed = [(KEYWORD_METRIC, "llm", 5), (TOTAL_METRIC, "", 6)]
-    store.update(metrics(spark, changed, [(1, "older"), (2, "newer")]))
+    added = [(KEYWORD_METRIC, "llm", 3), (TOTAL_METRIC, "", 3)]
+    for _ in range(2):
+        store.add(metrics(spark, added, [(1, "older"), (2, "newer")]), "second")
+    assert store.state() == "second"
     assert FakeRedis(tmp_path).content() == {
         KEYWORD_METRIC: {"llm": 5, "rag": 1},
         TOTAL_METRIC: 6,
@@ -157,21 +104,59 @@ def test_redis_gets_sorted_sets_a_counter_and_a_list(spark, store, tmp_path):
     }
 
 
+def test_readers_of_redis_never_see_part_of_a_batch(spark, store, tmp_path, tmp_path_factory):
+    opening = [(KEYWORD_METRIC, "gpt"), (REPOSITORY_METRIC, "o/old"), (TOTAL_METRIC, "")]
+    texts = ["llm rag", "nothing", "llm"]
+    data_dir = write_tables(
+        tmp_path_factory.mktemp("data"),
+        stored_scores=[{"metric": key, "member_name": name, "score": 7} for key, name in opening],
+        timeline_entries=[{"entry_id": n, "entry_json": "unreadable"} for n in range(999)],
+        topic_messages=[message(n, event(text=t), minutes=1440 * n) for n, t in enumerate(texts)],
+    )
+    found = serving.publish_batches_whole(spark, data_dir, store)
+    assert [(day.day, *figures) for day, *figures in rows(found)] == [
+        (2, 9, 9, 9, 2, 1000, 2),
+        (4, 10, 10, 10, 2, 1000, 1),
+    ]
+
+    def figures(keys: dict) -> tuple:
+        sums = (sum(keys.get(key, {}).values()) for key in (KEYWORD_METRIC, REPOSITORY_METRIC))
+        return *sums, keys.get(TOTAL_METRIC, 0), len(set(keys.get(TIMELINE_METRIC, [])))
+
+    ever_visible = set(map(figures, FakeRedis(tmp_path).history()))
+    assert ever_visible == {(0, 0, 0, 0), (7, 7, 7, 1), (9, 9, 9, 2), (10, 10, 10, 3)}
+
+
+def test_a_view_fetches_only_what_it_shows(spark, store):
+    scores = [(REPOSITORY_METRIC, f"o/{number}", number // 2) for number in range(50)]
+    store.replace(metrics(spark, scores, [(number, "{}") for number in range(50)]))
+    assert [table.count() for table in store.leaders(3, 2)] == [3, 2]
+    with patch.object(RedisStore, "read", side_effect=AssertionError):
+        shown = view_dashboard(store, ranking_size=3).repositories
+    assert rows(shown.select("place", "repository")) == [(1, "o/49"), (2, "o/48"), (3, "o/47")]
+
+
+@pytest.mark.parametrize("name", ["serve_dashboard_panels", "live_topic_to_live_store"])
+def test_a_query_gives_the_same_through_redis(spark, store, dirty_dir, name):
+    found = getattr(serving, name)(spark, dirty_dir, server=store)
+    assert_same_table(found.toArrow(), run_sql(dirty_dir, sql_definitions()[name]))
+
+
 def test_what_is_written_to_redis_is_read_back_range_by_range(spark, store):
-    assert list(map(rows, store.read(spark))) == [[], []]
+    assert list(map(rows, store.read())) == [[], []]
 
     names = ["", "é/😀", *(f"o/{number}" for number in range(20))]
     scores = [(REPOSITORY_METRIC, name, len(name)) for name in names]
     scores += [(KEYWORD_METRIC, "llm", 2**40), (TOTAL_METRIC, "", 0)]
     written = metrics(spark, scores, [(0, "older"), (1, "newer")])
     store.replace(written)
-    assert list(map(rows, store.read(spark, members_per_request=3))) == list(map(rows, written))
+    assert list(map(rows, store.read(members_per_request=3))) == list(map(rows, written))
 
 
 def test_scores_that_change_while_they_are_read_are_refused(spark, store):
-    with patch.object(FakeRedis, "get", lambda client, key: str(time.time_ns()).encode()):
+    with patch.object(FakeRedis, "get", lambda *_: str(time.time_ns()).encode(), create=True):
         with pytest.raises(RuntimeError, match="changed"):
-            store.read(spark)
+            store.read()
 
 
 def test_the_dashboard_reads_straight_from_redis(spark, store, tmp_path_factory):

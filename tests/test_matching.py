@@ -8,12 +8,12 @@ from hypothesis import strategies as st
 
 from techtide.operators.matching import MAX_UNROLLED_KEYWORDS, group_by_fragment
 from techtide.operators.mentions import find_mentions, searched_events
-from techtide.operators.watch_terms import count_terms
+from techtide.operators.watch_terms import count_terms, find_listed
 from techtide.plans.catalog import sql_definitions
-from techtide.schemas import VOCABULARY
+from techtide.plans.mentions import keyword_mentions
 from techtide.settings import DEFAULT_KEYWORDS
-from techtide.sources.tables import MAX_KEYWORDS, keyword_list, read_keywords, read_table
-from tests.builders import event, frame
+from techtide.sources.tables import read_keywords, read_table
+from tests.builders import event, frame, write_tables
 from tests.comparison import assert_same_table, rows, run_sql
 
 CASES = [
@@ -45,17 +45,19 @@ def search(spark, pairs, keywords) -> list[list[str]]:
     return [found for _, found in rows(searched)]
 
 
-@pytest.mark.parametrize(
-    ("extra", "has_automaton"),
-    [((), True), (UNUSED_KEYWORDS, True), (UNUSED_KEYWORDS, False)],
-    ids=["unrolled", "automaton", "in a loop"],
-)
-def test_known_cases(spark, monkeypatch, extra, has_automaton):
-    monkeypatch.setattr("techtide.operators.matching.find_spec", lambda name: has_automaton)
-    found = search(spark, [case[:2] for case in CASES], DEFAULT_KEYWORDS + extra)
+@pytest.mark.parametrize("unused", [0, 30, MAX_UNROLLED_KEYWORDS], ids=["unrolled", "both", "looped"])
+def test_known_cases(spark, unused):
+    found = search(spark, [case[:2] for case in CASES], UNUSED_KEYWORDS[:unused] + DEFAULT_KEYWORDS)
     assert found == [keywords for _, _, keywords in CASES]
 
 
+def test_known_cases_with_the_automaton(spark):
+    events = frame(spark, [event(str(n), text, repo=repo) for n, (text, repo, _) in enumerate(CASES)])
+    terms = frame(spark, [{"keyword": keyword} for keyword in DEFAULT_KEYWORDS], "keyword STRING")
+    expected = [(str(n), keyword) for n, case in enumerate(CASES) for keyword in case[2]]
+    assert rows(find_listed(events, terms).select("event_id", "keyword")) == sorted(expected)
+
+
 def test_unusable_events_mention_nothing(spark):
     events = [event(text=None, repo="o/llm"), event(None), event(repo=None), event(created_at="x")]
     assert find_mentions(frame(spark, events), DEFAULT_KEYWORDS).isEmpty()
@@ -104,13 +106,17 @@ def test_default_keywords_are_those_of_the_vocabulary_table(spark, small_dir):
     assert read_keywords(spark, small_dir) == DEFAULT_KEYWORDS
 
 
-def test_an_oversized_vocabulary_is_refused_rather_than_cut(spark):
-    records = [{"keyword": f"k{n}", "list_position": n} for n in range(MAX_KEYWORDS + 1)]
-    with pytest.raises(ValueError, match="at most"):
-        keyword_list(frame(spark, records, VOCABULARY))
+def test_a_vocabulary_may_have_thousands_of_keywords(spark, tmp_path):
+    vocabulary = [{"keyword": f"k{n}x", "list_position": n} for n in range(5000)]
+    events = [event(text="K4999x, k2001x and k7x")]
+    found = keyword_mentions(spark, write_tables(tmp_path, vocabulary=vocabulary, event_records=events))
+    assert rows(found.select("matched_keyword")) == [("k2001x",), ("k4999x",), ("k7x",)]
 
 
-def test_watch_terms_too_large_to_broadcast_give_the_same_counts(spark, data_dir):
+def test_watch_terms_in_several_shards_give_the_same_counts(spark, data_dir, capsys):
     events, terms = (read_table(spark, data_dir, name) for name in ("event_records", "watch_terms"))
-    joined = count_terms(events, terms, max_broadcast_bytes=0)
-    assert_same_table(joined.toArrow(), run_sql(data_dir, sql_definitions()["watch_term_counts"]))
+    total_bytes = sum(len(term) for term in {(row.term or "").lower().strip() for row in terms.collect()})
+    sharded = count_terms(events, terms, shard_bytes=total_bytes // 3)
+    sharded.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") >= 3
+    assert_same_table(sharded.toArrow(), run_sql(data_dir, sql_definitions()["watch_term_counts"]))

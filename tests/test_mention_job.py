@@ -1,6 +1,7 @@
 """The main stream job: exact scores under updates, late events, crashes and compaction."""
 
 import json
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,7 +20,8 @@ from techtide.settings import (
     TIMELINE_SIZE,
     TOTAL_METRIC,
 )
-from techtide.streaming import windows
+from techtide.sources.table_group import Snapshot
+from techtide.streaming import mention_job
 from techtide.streaming.mention_job import MentionJob
 from techtide.streaming.replay import crash_after_batch
 from techtide.streaming.state import STATE_STORE
@@ -80,16 +82,15 @@ def test_an_additive_job_adds_every_changed_window_and_keyword_again(inbox, stor
     assert [entry["ai_event_count"] for entry in snapshots(store)] == [4, 3]
 
 
-def test_late_mentions_are_counted_right_while_windows_are_compacted(inbox, store, monkeypatch):
-    monkeypatch.setattr(windows, "COMMITS_PER_COMPACTION", 1)
+def test_late_mentions_are_counted_right_while_the_store_is_compacted(inbox, store, monkeypatch):
+    monkeypatch.setattr(mention_job, "BATCHES_PER_COMPACTION", 2)
     # The cut-off lags by a batch: minute 0 still takes the third batch, but not the fourth.
     stream = inbox.add(batch(0.1, 0.2), batch(10.5), batch(0.8), batch(0.9, 8.1))
     MentionJob(store).catch_up(stream)
-    assert rows(store.window_counts().select("window_start", "event_count", "is_closed")) == [
-        (at(0), 3, True),
-        (at(8), 1, False),
-        (at(10), 1, False),
-    ]
+    counts = rows(store.window_counts().select("window_start", "event_count"))
+    assert counts == [(at(0), 3), (at(8), 1), (at(10), 1)]
+    assert [entry["ai_event_count"] for entry in snapshots(store)] == [2, 1, 1, 1]
+    assert store.tables.read("scores").count() == 3
     assert total(store) == 5
 
 
@@ -102,12 +103,13 @@ def test_a_batch_replayed_after_a_crash_changes_nothing(inbox, store, tmp_path,
     stream = inbox.add(batch(0.1), batch(0.2, 0.3), batch(0.4))
     crash_after_batch(MentionJob(store), stream, batch_id=1)
     assert total(store) == 3
-    assert not (tmp_path / "store/checkpoint/commits/1").exists()
+    assert [file.name for file in tmp_path.glob("store/_checkpoint/commits/[0-9]")] == ["0"]
 
     MentionJob(store).catch_up(stream)
     assert total(store) == 4
     assert [entry["ai_event_count"] for entry in snapshots(store)] == [1, 2, 1]
-    assert rows(store.window_counts().select("event_count", "versions")) == [(4, 3)]
+    assert rows(store.window_counts().select("event_count")) == [(4,)]
+    assert store.tables.version() == 3
 
 
 def test_overlapping_windows_do_not_multiply_the_scores(inbox, store):
@@ -139,7 +141,40 @@ def test_a_timed_job_keeps_its_mirror_equal_to_the_store(spark, inbox, store, tm
     query.processAllAvailable()
     query.stop()
     assert total(store) == 4
-    assert list(map(rows, mirror.read())) == list(map(rows, store.metrics()))
+    assert rows(mirror.read().scores) == rows(store.metrics().scores)
+    assert snapshots(mirror) == snapshots(store)
+
+
+def test_a_mirror_that_joins_late_or_misses_a_batch_becomes_equal(spark, inbox, store, tmp_path):
+    server = FileKeyValueStore(spark, f"{tmp_path}/mirror")
+    mirror = Mock(wraps=server)
+    MentionJob(store).catch_up(inbox.add(batch(0)))
+    MentionJob(store, mirror=mirror).catch_up(inbox.add(batch(0, text="rag", repo="o/y")))
+    assert rows(server.read().scores) == rows(store.metrics().scores)
+    assert [name for _, name, _ in rows(mirror.add.call_args.args[0].scores)] == ["rag", "o/y", ""]
+
+    mirror.add.side_effect = ConnectionError
+    with pytest.raises(StreamingQueryException):
+        MentionJob(store, mirror=mirror).catch_up(inbox.add(batch(1)))
+    MentionJob(store, mirror=server).catch_up(inbox.add())
+    assert total(store) == 3
+    assert rows(server.read().scores) == rows(store.metrics().scores)
+    assert snapshots(server) == snapshots(store)
+
+
+def test_without_a_lateness_limit_there_is_no_state_and_no_history_is_read(inbox, store):
+    stream = inbox.add(batch(*range(500)), batch(0, 499))
+    with patch.object(Snapshot, "read", side_effect=AssertionError):
+        query = MentionJob(store, windowing=Windowing(lateness=None)).start(stream, trigger=None)
+        query.awaitTermination()
+    assert query.lastProgress["stateOperators"] == []
+    assert total(store) == 502
+
+
+def test_mentions_from_before_1970_count(inbox, store):
+    times = ["0001-01-01T00:00:00Z", "1969-12-31T23:00:00Z", "2026-03-02"]
+    MentionJob(store).catch_up(inbox.add([message(0, event(created_at=time)) for time in times]))
+    assert total(store) == 3
 
 
 def test_a_store_refuses_a_stream_with_another_checkpoint(inbox, store, tmp_path):

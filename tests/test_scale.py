@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from techtide.operators.joins import join_per_key
+from techtide.operators.joins import join_per_key, touched_by
 from techtide.operators.matching import MAX_UNROLLED_KEYWORDS
 from techtide.operators.mentions import find_mentions
 from techtide.operators.messages import decode
@@ -15,9 +15,9 @@ from techtide.operators.ordering import (
     top_per_group,
     with_previous_row,
 )
-from techtide.operators.windows import in_span_of
 from techtide.plans.catalog import all_queries
 from techtide.settings import DEFAULT_KEYWORDS
+from techtide.sources.scratch import materialize
 from techtide.sources.tables import read_table
 from tests.comparison import rows
 
@@ -143,7 +143,10 @@ def test_previous_rows_are_found_across_blocks_and_gaps(spark):
     assert found == list(zip(numbers, [None, *numbers[:-1]], strict=True))
 
 
-def test_a_batch_meets_only_the_stored_windows_that_it_spans(spark):
-    stored = spark.range(100).withColumn("window_start", F.timestamp_seconds("id"))
-    for changed, expected in [("id IN (90, 92)", [(90,), (91,), (92,)]), ("id < 0", [])]:
-        assert rows(in_span_of(stored, stored.where(changed)).select("id")) == expected
+def test_a_batch_meets_only_the_stored_windows_that_it_touches(spark, explain):
+    stored = materialize(spark.range(100).withColumn("window_start", F.timestamp_seconds("id")))
+    for changed, expected in [("id < 0", []), ("id IN (2, 92)", [(2,), (92,)])]:
+        touched = touched_by(stored, materialize(stored.where(changed)), ["window_start"])
+        assert rows(touched.select("id")) == expected
+    assert re.search("BroadcastHashJoin.*LeftSemi", explain(touched))
+    assert "GreaterThanOrEqual(window_start" in explain(touched)

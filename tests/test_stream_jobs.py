@@ -1,6 +1,8 @@
 """The collector and the live views, batch by batch and across restarts."""
 
-from datetime import timedelta
+import csv
+from datetime import datetime, timedelta
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -18,6 +20,7 @@ from techtide.streaming.collector import Collector
 from techtide.streaming.csv_fallback import CsvFallback
 from techtide.streaming.distinct_events import DistinctEvents
 from techtide.streaming.first_use import FirstUseAlerts
+from techtide.streaming.late_mentions import QuarantinedCounts
 from techtide.streaming.leaderboard import Leaderboard
 from techtide.streaming.progress import logged_progress
 from techtide.streaming.replay import crash_after_batch
@@ -57,7 +60,14 @@ def test_collector_remembers_ids_across_restarts(spark, tmp_path, output):
         ("a", "a/b first"),
         ("b", "a/b admitted"),
     ]
-    assert collector.tables.snapshot().version == 2
+    assert rows(spark.read.parquet(output).select("event_id", "batch")) == [("a", 0), ("b", 1)]
+
+
+def test_plain_spark_reads_an_output_after_many_batches_and_a_replay(spark, tmp_path, output):
+    stream = Inbox(spark, tmp_path, POLLED_EVENT).add(*([polled(n, str(n))] for n in range(10)))
+    crash_after_batch(Collector(spark, output), stream, batch_id=8)
+    Collector(spark, output).catch_up(stream)
+    assert rows(spark.read.parquet(output).select("event_id")) == list(zip("0123456789"))
 
 
 def test_collector_keeps_ids_for_an_hour_and_then_forgets_them(spark, tmp_path, output):
@@ -136,6 +146,30 @@ def test_closed_windows_are_appended_once(spark, inbox, output):
     assert rows(job.read()) == [(at(0), "gpt", 1, False), (at(0), "llm", 1, True)]
 
 
+def test_mentions_from_before_1970_are_not_late(spark, inbox, output):
+    times = [datetime(1, 1, 1), datetime(1969, 12, 31, 23), at(0)]
+    stream = mentions(inbox.add([event(created_at=f"{time.isoformat()}Z") for time in times]))
+    counts, closed = WindowCounts(spark, f"{output}/all"), ClosedWindows(spark, f"{output}/closed")
+    for job, expected in [(counts, times), (closed, times[:2])]:
+        job.catch_up(stream)
+        assert rows(job.read().select("window_start", "event_count")) == [(t, 1) for t in expected]
+
+
+def test_late_mentions_are_quarantined_and_repaired_once(spark, tmp_path, output):
+    stream = Inbox(spark, tmp_path, DELIVERED_MESSAGE).add(
+        [message(0, event(minutes=7.5)), message(1, event(minutes=10))],
+        [message(2, event(minutes=7.99), partition=4), message(3, event(minutes=8))],
+    )
+    crash_after_batch(QuarantinedCounts(spark, output), stream, batch_id=1)
+    job = QuarantinedCounts(spark, output)
+    job.catch_up(stream)
+    assert rows(job.read().drop("keyword")) == [(at(7), 1), (at(8), 1), (at(10), 1)]
+    assert rows(job.quarantine()) == [(4, 2, "llm", at(7.99), at(7), at(8))]
+    for _ in range(2):
+        job.repair()
+    assert rows(job.read().drop("keyword")) == [(at(7), 2), (at(8), 1), (at(10), 1)]
+
+
 def test_impossible_windows_are_refused(spark, output):
     with pytest.raises(ValueError, match="slide"):
         Windowing(length=MINUTE, slide=2 * MINUTE)
@@ -165,6 +199,11 @@ def test_csv_gives_back_any_repository_name(spark, inbox, output):
     assert rows(job.read().select("window_start", "event_count", "repos")) == [
         (at(minute), 2, f"{name},{name}") for minute, name in enumerate(names)
     ]
+    lines = []
+    for file in Path(output).glob("batch=1/*.csv"):
+        with file.open(encoding="utf-8", newline="") as text:
+            lines += csv.DictReader(text)
+    assert sorted(line["repo_name"] for line in lines) == sorted(names)
 
 
 @pytest.mark.parametrize("windowing", [Windowing(), KEEP_LATE], ids=["bounded", "unbounded"])
@@ -183,7 +222,7 @@ def test_the_first_message_raises_the_only_alert(spark, tmp_path, output):
     crash_after_batch(FirstUseAlerts(spark, output), mentions(decode(stream)), batch_id=0)
     job = FirstUseAlerts(spark, output)
     job.catch_up(mentions(decode(stream)))
-    alerts = rows(job.read().select("keyword", "event_id"))
+    alerts = rows(spark.read.parquet(output).select("keyword", "event_id"))
     assert alerts == [("llm", "first"), ("rag", "older event")]
 
 

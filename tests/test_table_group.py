@@ -1,13 +1,13 @@
 """Atomic, repeatable commits and the working space."""
 
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 
 from techtide.sources.folders import Folder
 from techtide.sources.scratch import materialize, scratch_folder, temporary_folder
-from techtide.sources.table_group import PARTS_PER_GENERATION, TableGroup
+from techtide.sources.table_group import TableGroup
 from tests.comparison import rows
 
 SCHEMAS = {"left": "id BIGINT", "right": "id BIGINT"}
@@ -32,9 +32,9 @@ def test_an_abandoned_change_leaves_no_trace(spark, group):
     group.begin().append("left", spark.range(5))
     change = group.begin()
     change.append("left", spark.range(1))
-    change.commit("feed", 3)
+    change.commit(batch_id=3)
     assert rows(group.read("left")) == [(0,)]
-    assert [group.snapshot().has_applied("feed", number) for number in (2, 3, 4)] == [1, 1, 0]
+    assert group.snapshot().notes == {"batch_id": 3}
 
 
 def test_empty_rows_make_no_commit(spark, group, tmp_path):
@@ -42,7 +42,7 @@ def test_empty_rows_make_no_commit(spark, group, tmp_path):
     assert change.append("left", spark.range(0)) is None
     change.commit()
     assert group.snapshot().version == 0
-    assert list((tmp_path / "data").iterdir()) == []
+    assert list((tmp_path / "left").iterdir()) == []
 
 
 def test_the_second_of_two_rival_writers_fails(spark, group):
@@ -55,30 +55,30 @@ def test_the_second_of_two_rival_writers_fails(spark, group):
     assert rows(group.read("left")) == [(0,)]
 
 
-def test_small_parts_are_folded_into_one(spark, group):
-    for _ in range(PARTS_PER_GENERATION + 1):
+def test_what_a_writer_left_just_before_its_marker_is_set_aside(spark, group, tmp_path):
+    def append(table: str, number: int) -> None:
         change = group.begin()
-        change.append("left", spark.range(1, 2), fold=lambda part: part.selectExpr("sum(id) AS id"))
+        change.append(table, spark.range(number, number + 1, numPartitions=1))
         change.commit()
-    assert rows(group.read("left")) == [(1,), (PARTS_PER_GENERATION,)]
 
-
-def test_a_writer_clears_away_only_its_own_replaced_parts(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("techtide.sources.table_group.RETAINED_COMMITS", 1)
-
-    def replace(group: TableGroup) -> None:
-        change = group.begin()
-        change.replace("left", spark.range(1))
-        change.commit()
-
-    replace(TableGroup(spark, str(tmp_path), SCHEMAS))
-    (foreign_part,) = (tmp_path / "data").iterdir()
-    writer = TableGroup(spark, str(tmp_path), SCHEMAS)
-    for _ in range(4):
-        replace(writer)
-    parts = list((tmp_path / "data").iterdir())
-    assert foreign_part in parts
-    assert len(parts) == 3
+    append("left", 1)
+    with patch.object(Folder, "publish_text", side_effect=OSError), pytest.raises(OSError):
+        append("left", 99)
+    append("right", 2)
+    append("left", 3)
+    assert rows(group.read("left")) == [(1,), (3,)]
+    assert rows(spark.read.parquet(f"{tmp_path}/left")) == [(1, 1), (3, 3)]
+    assert len(list(tmp_path.glob("left/_replaced/*/batch=2/*.parquet"))) == 1
+
+
+@pytest.mark.parametrize("commits", [0, 1, 2, 3, 4, 17_280])
+def test_the_newest_commit_is_found_in_few_looks(group, tmp_path, commits):
+    (tmp_path / "_commits").mkdir()
+    for number in range(1, commits + 1):
+        (tmp_path / f"_commits/{number}.json").write_text("{}")
+    with patch.object(group.markers, "contains", wraps=group.markers.contains) as look:
+        assert group.version() == commits
+    assert look.call_count <= 32
 
 
 def test_a_folder_never_removes_what_it_found(spark, tmp_path):
