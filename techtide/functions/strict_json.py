@@ -2,11 +2,16 @@
 
 On its own, ``from_json`` gives the same row of nulls for ``{}`` and for garbage, reads a lone
 object where an array was asked for, and ignores whatever follows the first value. Parsing the
-document as the only element of an enclosing array exposes all three.
+document as the first element of an enclosing array exposes all three, provided that a seal, which
+no document can forge, is found as the second and last.
 """
 
+import json
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from techtide.functions.columns import ColumnOrName
 
@@ -16,11 +21,24 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": "flawed",
 }
 
+# Digits, which read as text or as a number. They also name the array, so that none can reopen it.
+_SECRET = secrets.randbits(62)
+_VALUES = f"values{_SECRET}"
+
 
-def _enclosed(text: ColumnOrName, data_type: str) -> Column:
-    document = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
-    schema = f"values ARRAY<{data_type}>, complete BOOLEAN, flawed STRING"
-    return F.from_json(document, schema, _OPTIONS)
+def _seal(data_type: DataType, value: Column) -> tuple[object, Column]:
+    """A value of the type that holds the secret, and that same place in a parsed ``value``."""
+    match data_type:
+        case StructType(fields=[field, *_]):
+            seal, place = _seal(field.dataType, value[field.name])
+            return {field.name: seal}, place
+        case ArrayType():
+            seal, place = _seal(data_type.elementType, F.get(value, 0))
+            return [seal], place
+        case MapType():
+            seal, place = _seal(data_type.valueType, value["seal"])
+            return {"seal": seal}, place
+    return _SECRET, value
 
 
 def parse_value(text: ColumnOrName, data_type: str) -> Column:
@@ -29,13 +47,20 @@ def parse_value(text: ColumnOrName, data_type: str) -> Column:
     A field of the wrong type is null and spoils nothing else. Only documents with some flaw are
     parsed a second time, to tell such fields from broken syntax.
     """
+    shape = DataType.fromDDL(data_type)
+    ending = f",{json.dumps(_seal(shape, F.lit(None))[0])}]}}"
+    document = F.concat(F.lit(f'{{"{_VALUES}":['), text, F.lit(ending))
+
+    def enclosed(element_type: str) -> Column:
+        return F.from_json(document, f"{_VALUES} ARRAY<{element_type}>, flawed STRING", _OPTIONS)
 
     def only_value(parsed: Column) -> Column:
-        well_formed = parsed["flawed"].isNull() | _enclosed(text, "STRING")["flawed"].isNull()
-        alone = parsed["complete"] & (F.size(parsed["values"]) == 1)
-        return F.when(alone & well_formed, parsed["values"][0])
+        values = parsed[_VALUES]
+        sealed = _seal(shape, F.get(values, 1))[1].cast("string") == str(_SECRET)
+        well_formed = parsed["flawed"].isNull() | enclosed("STRING")["flawed"].isNull()
+        return F.when((F.size(values) == 2) & sealed & well_formed, values[0])
 
-    return F.transform(F.array(_enclosed(text, data_type)), only_value)[0]
+    return F.transform(F.array(enclosed(data_type)), only_value)[0]
 
 
 def parse_object(text: ColumnOrName, fields: str) -> Column:

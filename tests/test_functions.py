@@ -69,6 +69,7 @@ def test_other_texts_are_no_objects(spark):
     # Deliberately broken JSON, made up for the test.
     texts = [None, "", "null", "42", '[{"a": "x"}]', "{'a': 'x'}", '{"a": NaN}', '{"a": "x",}']
     texts += ['{"a": "x"} tail', '{"a": "x"},{"a": "y"}', '{"a": "x"}]', '{"n": 1 x}']
+    texts += ['{"a": "x"}],"x":[1', '{"a": "x"}],"complete":true} junk', '{},{"a": "y"}]} junk']
     assert evaluate(spark, texts, parse_object("text", "a STRING, n BIGINT")) == [None] * len(texts)
 
 
