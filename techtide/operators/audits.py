@@ -49,17 +49,27 @@ def audit_pages(pages: DataFrame) -> DataFrame:
 def feed_health(pages: DataFrame) -> DataFrame:
     """Per day: the polls and their failures, the lowest request allowance, and the page overlap.
 
-    ``polls_without_overlap`` counts the pages whose admitted events were all new. Between such a
-    page and the one before it events may have been missed, so many of them call for faster polling.
+    ``polls_without_overlap`` counts the pages that list ids, of events of any type, none of which
+    is on an earlier page. Between such a page and the one before it events may have been missed, so
+    many of them call for faster polling.
     """
-    all_new = (F.col("admitted") > 0) & (F.col("published") == F.col("admitted"))
+    listed = pages.select("page_id", "fetched_at", F.explode(listed_events()["id"]).alias("id"))
+    listed = listed.where(has_id()).distinct()
+    page = F.struct("fetched_at", "page_id")
+    firsts = listed.groupBy("id").agg(F.min(page).alias("first"))
+    novelty = (
+        join_per_key(listed, firsts, "id")
+        .groupBy("page_id")
+        .agg(F.every(F.col("first") == page).alias("all_new"))
+    )
     return (
         pages.join(audit_pages(pages), "page_id")
+        .join(novelty, "page_id", "left")
         .groupBy(utc_day("fetched_at").alias("poll_day"))
         .agg(
             F.count("*").alias("polls"),
             F.count_if(F.col("outcome") != "ok").alias("failed_polls"),
-            F.count_if(all_new).alias("polls_without_overlap"),
+            F.count_if("all_new").alias("polls_without_overlap"),
             F.sum("published").alias("published"),
             F.min("rate_remaining").alias("lowest_allowance"),
         )

@@ -34,13 +34,14 @@ def earliest_copies(events: DataFrame) -> DataFrame:
 
 def deduplicate(events: DataFrame) -> DataFrame:
     """:func:`earliest_copies`, with the number of ``copies`` and ``text_versions`` of each id."""
+    digest = F.unhex(F.sha2("text_content", 256))
     return (
         _identified(events)
         .groupBy("event_id")
         .agg(
             _earliest_copy(),
             F.count("*").alias("copies"),
-            F.count_distinct(F.struct("text_content")).alias("text_versions"),
+            F.count_distinct(F.struct(digest)).alias("text_versions"),
         )
         .select(*_copy_fields(), "copies", "text_versions")
     )
