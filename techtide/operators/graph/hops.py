@@ -25,8 +25,8 @@ def _next_frontier(links: DataFrame, frontier: DataFrame, previous: DataFrame) -
 def hops_from_leader(network: Network) -> DataFrame:
     """Each repository's fewest ``hops`` from the one with most links; null if there is no way.
 
-    A breadth-first search writes one frontier per hop. Whenever it has used up half of the links
-    that it still scans, it drops those of the repositories that it has left behind.
+    A breadth-first search writes one frontier per hop. Whenever it has arrived over a quarter of the
+    links that it still scans, it drops all those of the repositories that it has left behind.
     """
     spark, repos = network.nodes.sparkSession, network.side(REPOSITORY)
     folder = scratch_folder(spark, "hops")
@@ -36,13 +36,13 @@ def hops_from_leader(network: Network) -> DataFrame:
 
     leader = repos.orderBy(F.desc("links"), F.desc("node_name")).limit(1).select("node", "links")
     frontier = previous = write_table(leader.toDF(REPOSITORY, "reached_by"), f"{folder}/hops=0")
-    links, hops, budget = network.links, 0, network.links.count() / 2
+    links, hops, budget = network.links, 0, network.links.count() / 4
     with temporary_folder(spark, "links") as work:
         while used := frontier.agg(F.sum("reached_by")).first()[0]:
             if budget < 0:
                 behind = visited().where(F.col("hops") < hops)
                 links = materialize(links.join(behind, REPOSITORY, "anti"), work)
-                budget = links.count() / 2
+                budget = links.count() / 4
             hops, budget = hops + 1, budget - used
             reached = _next_frontier(links, frontier, previous)
             frontier, previous = write_table(reached, f"{folder}/hops={hops}"), frontier

@@ -12,6 +12,9 @@ smallest can win on those accounts alone. A winning pair is therefore always a c
 
 Where a repository has more accounts than one of them has repositories, combining its accounts
 would be the greater work, and it is compared with that account's repositories directly.
+
+The shortlists of single accounts are cheap, so they are scored first. The last winner among them is
+a *bar*, and any other partner becomes a candidate only if what it shares could clear that bar.
 """
 
 from functools import reduce
@@ -24,6 +27,8 @@ from techtide.operators.joins import join_per_key
 from techtide.operators.ordering import top_per_group
 from techtide.sources.scratch import materialize
 
+_DUO = [ACCOUNT, "busier"]
+
 
 def sized_links(links: DataFrame) -> DataFrame:
     """Links as ``account``, its ``reach`` in repositories, and ``repo`` with its name and size."""
@@ -46,28 +51,38 @@ def _with_shortlist(members: DataFrame, group: list[str], length: int) -> DataFr
     return join_per_key(members, _shortlists(members, group, length), group)
 
 
-def _account_duos(links: DataFrame) -> DataFrame:
-    """Each link with every ``busier`` account of the same repository."""
+def _jaccard(shared: Column, one: str, other: str) -> Column:
+    return shared / (F.col(f"{one}.size") + F.col(f"{other}.size") - shared)
+
+
+def _clears_bar(shared: Column, repo: str = "repo", partner: str = "partner") -> Column:
+    """Whether a partner that shares so many accounts would rank above the repository's bar."""
+    standing = _jaccard(shared, repo, partner).alias("similarity"), F.col(f"{partner}.name")
+    return F.struct(*standing) > F.col(f"{repo}.bar")
+
+
+def _account_duos(links: DataFrame, length: int) -> DataFrame:
+    """Each link with every ``busier`` account of its repository, and if that duo ``is_crowded``."""
     standing = F.struct("reach", ACCOUNT)
     busier = links.select("repo", standing.alias("busier"))
-    return (
+    duos = (
         links.join(busier, "repo")
         .where(F.col("busier") > standing)
         .select("repo", ACCOUNT, F.col("busier")[ACCOUNT].alias("busier"))
     )
+    crowds = duos.groupBy(_DUO).agg((F.count("*") > length).alias("is_crowded"))
+    return join_per_key(duos, crowds, _DUO)
 
 
-def _companies(duos: DataFrame, length: int) -> DataFrame:
+def _companies(duos: DataFrame) -> DataFrame:
     """Each link with its ``company``: the busier accounts whose duos with it overflow a shortlist.
 
     A company ``is_small`` if it has no more subsets than the account has different companies.
     """
-    duo = [ACCOUNT, "busier"]
-    crowded = duos.groupBy(duo).count().where(F.col("count") > length)
     # An account of a company has more repositories than the company has accounts, so a company
     # is smaller than the square root of the number of links.
     members = (
-        join_per_key(duos, crowded, duo, "semi")
+        duos.where("is_crowded")
         .groupBy(ACCOUNT, "repo")
         .agg(F.sort_array(F.collect_list("busier")).alias("company"))
         .where(F.size("company") >= 2)
@@ -97,56 +112,75 @@ def _through_companies(members: DataFrame, length: int) -> list[DataFrame]:
 
     def compared(ours: DataFrame, others: DataFrame) -> DataFrame:
         theirs = _shortlists(others, [ACCOUNT, "company"], length)
-        pairs = join_per_key(ours, theirs.withColumnRenamed("company", "theirs"), ACCOUNT)
-        return pairs.where(F.size(F.array_intersect("company", "theirs")) >= 2)
+        # Prefix filter: too few accounts are left after this one to clear the bar with any partner.
+        hopeful = ours.where((F.size("company") + 1) / F.col("repo.size") >= F.col("repo.bar.similarity"))
+        pairs = join_per_key(hopeful, theirs.withColumnRenamed("company", "theirs"), ACCOUNT)
+        at_most = F.least(F.size("company"), F.size("theirs")) + 1
+        shared = F.size(F.array_intersect("company", "theirs")) + 1
+        return pairs.where(_clears_bar(at_most) & _clears_bar(shared) & (shared >= 3))
 
     small, large = members.where("is_small"), members.where("NOT is_small")
+    by_subset = _with_shortlist(_subsets(small), [ACCOUNT, "subset"], length)
     return [
-        _with_shortlist(_subsets(small), [ACCOUNT, "subset"], length),
+        by_subset.where(_clears_bar(F.size("subset") + 1)),
         compared(small, large),
         compared(large, members),
     ]
 
 
-def candidate_pairs(links: DataFrame, length: int) -> DataFrame:
-    """Distinct pairs of a ``small`` and a ``large`` repository, among which all winners are."""
-    busy = links.where(F.col("reach") > length)
-    is_large = F.col("repo.size") >= F.col("reach")
-    duos = materialize(_account_duos(busy.where(~is_large)))
-    candidates = [
-        _with_shortlist(links, [ACCOUNT], length),
-        _with_shortlist(duos, [ACCOUNT, "busier"], length),
-        *_through_companies(_companies(duos, length), length),
-        busy.where(is_large).join(busy.select(ACCOUNT, F.col("repo").alias("partner")), ACCOUNT),
-    ]
-    pair = [F.least("repo", "partner").alias("small"), F.greatest("repo", "partner").alias("large")]
+def _distinct_pairs(*candidates: DataFrame) -> DataFrame:
+    ends = [F.struct(f"{end}.size", f"{end}.name") for end in ("repo", "partner")]
+    pair = [F.least(*ends).alias("small"), F.greatest(*ends).alias("large")]
     pairs = reduce(DataFrame.union, (rows.select(pair) for rows in candidates))
     return pairs.where("small != large").distinct()
 
 
-def _jaccard() -> Column:
-    shared = F.col("shared_accounts")
-    return shared / (F.col("small.size") + F.col("large.size") - shared)
-
-
-def related_repositories(named_links: DataFrame, size: int = 5) -> DataFrame:
-    """Per repository, the ``size`` others with the highest ``similarity``, ties to the greatest."""
-    links = sized_links(named_links)
+def _winners(pairs: DataFrame, links: DataFrame, size: int) -> DataFrame:
+    """Count what the pairs really share, and keep each ``repo``'s best as its ``partner``s."""
     accounts = links.select(ACCOUNT, "repo")
-    # A shortlist has one spare place, since a repository may be on it itself.
-    overlaps = (
-        candidate_pairs(links, size + 1)
-        .join(accounts.toDF(ACCOUNT, "small"), "small")
+    scored = (
+        pairs.join(accounts.toDF(ACCOUNT, "small"), "small")
         .join(accounts.toDF(ACCOUNT, "large"), [ACCOUNT, "large"], "semi")
         .groupBy("small", "large")
-        .agg(F.count("*").alias("shared_accounts"))
+        .agg(F.count("*").alias("shared"))
+        .select(F.stack(F.lit(2), "small", "large", "large", "small").alias("repo", "partner"), "shared")
+        .select("*", _jaccard(F.col("shared"), "repo", "partner").alias("similarity"), "partner.name")
     )
-    each_way = F.stack(F.lit(2), "small.name", "large.name", "large.name", "small.name")
-    scored = overlaps.select(
-        each_way.alias("repo_name", "related_repo"),
-        "shared_accounts",
-        _jaccard().alias("similarity"),
+    return top_per_group(scored, ["repo"], ["similarity", "name"], size)
+
+
+def candidate_pairs(links: DataFrame, length: int) -> DataFrame:
+    """Distinct pairs of a ``small`` and a ``large`` repository, among which all winners are.
+
+    A shortlist's ``length`` has one spare place, since a repository may be on it itself.
+    """
+    nearby = _distinct_pairs(_with_shortlist(links, [ACCOUNT], length))
+    leading = materialize(_winners(nearby, links, length - 1))
+    # A busy account fills the shortlist, so each of its repositories has a last winner.
+    bars = leading.where(F.col("place") == length - 1).select("repo", "similarity", "name")
+    barred = F.col("repo").withField("bar", F.struct("similarity", "name")).alias("repo")
+    busy = join_per_key(links.where(F.col("reach") > length), bars, "repo")
+    busy = materialize(busy.select(ACCOUNT, "reach", barred))
+
+    is_large = F.col("repo.size") >= F.col("reach")
+    duos = materialize(_account_duos(busy.where(~is_large), length))
+    direct = busy.where(is_large).join(busy.select(ACCOUNT, F.col("repo").alias("partner")), ACCOUNT)
+    at_most = F.least("repo.size", "partner.size")
+    return _distinct_pairs(
+        leading,
+        _with_shortlist(duos, _DUO, length).where(~F.col("is_crowded") | _clears_bar(F.lit(2))),
+        *_through_companies(_companies(duos), length),
+        direct.where(_clears_bar(at_most) | _clears_bar(at_most, "partner", "repo")),
     )
-    return top_per_group(scored, ["repo_name"], ["similarity", "related_repo"], size).select(
-        "repo_name", "place", "related_repo", "shared_accounts", "similarity"
+
+
+def related_repositories(named_links: DataFrame, size: int = 5) -> DataFrame:
+    """Per repository, the ``size`` others with the highest ``similarity``, ties to the greatest."""
+    links = sized_links(named_links)
+    return _winners(candidate_pairs(links, size + 1), links, size).select(
+        F.col("repo.name").alias("repo_name"),
+        "place",
+        F.col("name").alias("related_repo"),
+        F.col("shared").alias("shared_accounts"),
+        "similarity",
     )

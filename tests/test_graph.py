@@ -10,7 +10,7 @@ import pytest
 from techtide.operators.graph import communities, components, core, hops, influence, similarity
 from techtide.operators.graph.network import ACCOUNT, REPOSITORY, build_network
 from techtide.plans import networks
-from techtide.sources.scratch import materialize
+from techtide.sources.scratch import materialize, write_table
 from tests.builders import frame
 from tests.comparison import rows, run_sql
 
@@ -150,21 +150,26 @@ def test_hops_take_the_shortest_way(spark):
 
 
 @pytest.mark.parametrize(
-    ("links", "single_hops"),
+    "links",
     [
-        pytest.param(STRINGY | {(f"fan{n}", "a3") for n in range(3)}, 2, id="chains"),
-        pytest.param(random_links(7, 300, 300, 0.006), 0, id="sparse"),
+        pytest.param(ring("a", 40) | hub("a20", 9) | {(f"fan{n}", "a3") for n in range(3)}, id="ring"),
+        pytest.param(random_links(7, 300, 300, 0.006), id="sparse"),
     ],
 )
-def test_hops_leap_over_chains(spark, links, single_hops):
+def test_a_hop_writes_only_its_frontier_and_used_links_are_dropped(spark, links):
     graph = neighbours(links)
     repos = [node for node in graph if node[0] == REPOSITORY]
     steps = distances(graph, max(repos, key=lambda repo: (len(graph[repo]), repo)))
     network = build_network(table(spark, links))
-    with patch("techtide.operators.graph.distances.materialize", wraps=materialize) as step:
-        found = dict(rows(hops.hops_from_leader(network, single_hops)))
+    with (
+        patch.object(hops, "write_table", wraps=write_table) as frontiers,
+        patch.object(hops, "materialize", wraps=materialize) as shrinks,
+    ):
+        found = dict(rows(hops.hops_from_leader(network)))
     assert found == {repo[1]: steps[repo] // 2 if repo in steps else None for repo in repos}
-    assert 0 < step.call_count < 100
+    written = spark.read.parquet(*(call.args[1] for call in frontiers.mock_calls)).count()
+    assert written == len(steps.keys() & repos)
+    assert 0 < shrinks.call_count <= len(links).bit_length()
 
 
 @pytest.mark.parametrize(
@@ -198,6 +203,13 @@ def test_ever_different_teams_of_busy_accounts_give_few_candidates_per_repositor
     assert candidates.count() < 6 * 2**4 * repos
 
 
+def test_large_different_teams_give_few_candidates_per_repository(spark):
+    dice, repos = Random(9), 2000
+    links = {(str(one), str(repo)) for repo in range(repos) for one in dice.sample(range(100), 12)}
+    candidates = similarity.candidate_pairs(similarity.sized_links(table(spark, links)), 6)
+    assert candidates.count() < 50 * repos
+
+
 def test_planted_communities_are_found(spark):
     groups = "abcd"
     links = {(f"{one}0", f"{other}1") for one, other in product(groups, groups)}
