@@ -1,5 +1,7 @@
 """Close-knit communities, found by raising the modularity of a division of the network."""
 
+from math import inf
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,6 @@ from techtide.operators.joins import join_per_key
 from techtide.operators.ordering import top_per_group
 from techtide.sources.scratch import materialize, temporary_folder
 
-# Merging ends with the first level that raises the modularity by less than this.
-_MIN_GAIN = 0.001
-
 
 def _modularity(ties: DataFrame, total: int) -> float:
     inside = F.sum(F.when(F.col("node") == F.col("neighbour"), F.col("weight")).otherwise(0))
@@ -39,11 +38,11 @@ def _best_merges(ties: DataFrame, total: int) -> DataFrame:
     return join_per_key(wishes, wishes.select("node").toDF("group"), "group", "anti")
 
 
-def _merge_levels(network: Network, link_count: int, folder: str) -> DataFrame:
+def _merge_levels(network: Network, link_count: int, min_gain: float, folder: str) -> DataFrame:
     total = 2 * link_count
     ties = both_directions(network.links).withColumn("weight", F.lit(1).cast("long"))
-    merges, modularity, gain = [], _modularity(ties, total), _MIN_GAIN
-    while gain >= _MIN_GAIN:
+    merges, modularity, gain = [], _modularity(ties, total), inf
+    while gain > min_gain:
         merge = materialize(_best_merges(ties, total), folder)
         merged = relabel(ties, merge, "node", "neighbour").groupBy("node", "neighbour")
         ties = materialize(merged.agg(F.sum("weight").alias("weight")), folder)
@@ -76,15 +75,17 @@ def _reassign(network: Network, kind: str, others: DataFrame, link_count: int) -
     return network.side(kind).join(chosen, "node")
 
 
-def find_communities(network: Network) -> DataFrame:
+def find_communities(network: Network, min_gain: float = 0.0) -> DataFrame:
     """The nodes, each with the ``group`` number of its community.
 
-    Communities are merged level by level on an ever smaller graph. Then single repositories and
-    accounts that an early merge misplaced may move; accounts last, so none is left on its own.
+    Communities are merged level by level on an ever smaller graph, for as long as a level raises
+    the modularity by more than ``min_gain``. Then single repositories and accounts that an early
+    merge misplaced may move; accounts last, so none is left on its own.
     """
     link_count = network.links.count()
     with temporary_folder(network.nodes.sparkSession, "communities") as folder:
-        accounts = _merge_levels(network, link_count, folder).where(F.col("kind") == ACCOUNT)
+        merged = _merge_levels(network, link_count, min_gain, folder)
+        accounts = merged.where(F.col("kind") == ACCOUNT)
         repos = materialize(_reassign(network, REPOSITORY, accounts, link_count), folder)
         return materialize(repos.unionByName(_reassign(network, ACCOUNT, repos, link_count)))
 

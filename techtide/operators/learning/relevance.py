@@ -1,5 +1,6 @@
 """Whether an event is really about AI, learned from human reviews."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -7,29 +8,30 @@ from datetime import timedelta
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from techtide.functions.columns import or_empty, or_zero
+from techtide.functions.columns import or_empty, or_zero, text_array
 from techtide.functions.text import words
+from techtide.operators.learning import convergence
 from techtide.operators.learning.holdout import HOLD_OUT, hold_out_border
 from techtide.operators.mentions import explode_mentions, with_event_keywords
 from techtide.settings import DEFAULT_KEYWORDS
+from techtide.sources.folders import Folder
 
-_KEYWORD_WORDS = [keyword for keyword in DEFAULT_KEYWORDS if keyword.isalpha()]
 _FEATURES = 2**16
-_MAX_ITERATIONS = 30
+_KEYWORDS_FILE = "keywords.json"
 
 # The penalty on large weights is worth this many reviews, so it fades as reviews accumulate.
 _PRIOR_STRENGTH = 3.0
 
 
-def _with_features(events: DataFrame) -> DataFrame:
+def _with_features(events: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """Hash an event's words, name, type and number of keywords into a vector of fixed size.
 
     The number of words that are keywords lets rare keywords profit from the reviews of others.
     """
-    keyword_count = F.size(F.array_intersect("_words", F.lit(_KEYWORD_WORDS)))
+    keyword_count = F.size(F.array_intersect("_words", text_array(keywords)))
     traits = {
         "name": or_empty("repo_name"),
         "type": or_empty("event_type"),
@@ -52,48 +54,62 @@ class RelevanceModel:
     """Logistic regression on ``text_content``, ``repo_name`` and ``event_type``."""
 
     regression: LogisticRegressionModel
+    keywords: Sequence[str]
 
     @classmethod
-    def fit(cls, reviews: DataFrame) -> "RelevanceModel":
-        """Learn from the reviews whose ``is_ai`` is decided.
+    def fit(
+        cls,
+        reviews: DataFrame,
+        keywords: Sequence[str] = DEFAULT_KEYWORDS,
+        tolerance: float = 1e-6,
+    ) -> "RelevanceModel":
+        """Learn from the decided reviews, until the loss improves by less than ``tolerance``.
 
         One blank example per label keeps the model defined when reviews are absent or one-sided.
         """
         blanks = reviews.sparkSession.range(2, numPartitions=1).toDF("label")
         labelled = _decided(reviews).withColumn("label", F.col("is_ai").cast("long"))
-        examples = _with_features(labelled.unionByName(blanks, allowMissingColumns=True))
-        examples = examples.select("features", "label").persist()
+        examples = labelled.unionByName(blanks, allowMissingColumns=True)
+        examples = _with_features(examples, keywords).select("features", "label").persist()
         try:
             learner = LogisticRegression(
                 regParam=_PRIOR_STRENGTH / examples.count(),
                 standardization=False,
-                maxIter=_MAX_ITERATIONS,
+                maxIter=convergence.ITERATION_LIMIT,
+                tol=tolerance,
             )
-            return cls(learner.fit(examples))
+            regression = learner.fit(examples)
         finally:
             examples.unpersist()
+        convergence.report_convergence("relevance model", regression.summary.totalIterations)
+        return cls(regression, keywords)
 
     @classmethod
     def load(cls, path: str) -> "RelevanceModel":
         """The model that was saved at ``path``."""
-        return cls(LogisticRegressionModel.load(path))
+        keywords = json.loads(Folder(SparkSession.active(), path).read_text(_KEYWORDS_FILE))
+        return cls(LogisticRegressionModel.load(path), keywords)
 
     def save(self, path: str) -> None:
-        """Write the model to a new folder."""
+        """Write the model, with its vocabulary, to a new folder."""
         self.regression.save(path)
+        Folder(SparkSession.active(), path).publish_text(_KEYWORDS_FILE, json.dumps(self.keywords))
 
     def score(self, events: DataFrame) -> DataFrame:
         """Add the chance that each event is about AI as ``score``."""
-        scored = self.regression.transform(_with_features(events))
+        scored = self.regression.transform(_with_features(events, self.keywords))
         return scored.select(*events.columns, vector_to_array("probability")[1].alias("score"))
 
 
 def train_and_test(
-    reviews: DataFrame, model_path: str, hold_out: timedelta = HOLD_OUT
+    reviews: DataFrame,
+    model_path: str,
+    keywords: Sequence[str] = DEFAULT_KEYWORDS,
+    hold_out: timedelta = HOLD_OUT,
 ) -> DataFrame:
     """Learn from all but the latest reviews, save the model, and score every review with it."""
     held_out = F.col("reviewed_at") > hold_out_border(reviews, "reviewed_at", hold_out)
-    model = RelevanceModel.fit(reviews.where(~held_out))
+    model = RelevanceModel.fit(reviews.where(~held_out), keywords)
     model.save(model_path)
     return model.score(reviews).select(
         "review_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).alias("predicted")

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from techtide.functions.columns import or_zero, sorted_map
+from techtide.operators.learning import convergence
 from techtide.operators.rankings import count_mentions
 from techtide.sources.scratch import materialize
 
-_MAX_ITERATIONS = 100
 _SEED = 7
 
 
@@ -36,9 +36,12 @@ def technology_mixes(mentions: DataFrame, keywords: Sequence[str]) -> DataFrame:
 
 
 def cluster_repositories(
-    mentions: DataFrame, keywords: Sequence[str], clusters: int = 8
+    mentions: DataFrame, keywords: Sequence[str], clusters: int = 8, tolerance: float = 1e-4
 ) -> DataFrame:
-    """Each repository's k-means cluster, and its squared ``distance`` to the cluster's mean."""
+    """Each repository's k-means cluster, and its squared ``distance`` to the cluster's mean.
+
+    The fit goes on until no centre moves by more than ``tolerance``.
+    """
     mixes = materialize(technology_mixes(mentions, keywords))
     if mixes.isEmpty():
         return mixes.drop("mix").withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
@@ -50,11 +53,14 @@ def cluster_repositories(
         k=clusters,
         weightCol="count",
         predictionCol="cluster_id",
-        maxIter=_MAX_ITERATIONS,
+        maxIter=convergence.ITERATION_LIMIT,
+        tol=tolerance,
         seed=_SEED,
         solver="row",  # The block solver fails when there are fewer points than clusters.
     )
-    assigned = learner.fit(weighted).transform(points)
+    model = learner.fit(weighted)
+    convergence.report_convergence("segmentation", model.summary.numIter)
+    assigned = model.transform(points)
 
     mean = vector_to_array(Summarizer.mean(F.col("features")))
     means = assigned.groupBy("cluster_id").agg(mean.alias("mean"))

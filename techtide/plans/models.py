@@ -13,7 +13,8 @@ from techtide.sources.tables import read_keywords, read_table
 def relevance_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review scored by a saved model that has not seen the last 72 hours of reviews."""
     reviews = read_table(spark, data_dir, "reviewed_events")
-    return relevance.train_and_test(reviews, scratch_folder(spark, "relevance-model"))
+    model_path = scratch_folder(spark, "relevance-model")
+    return relevance.train_and_test(reviews, model_path, read_keywords(spark, data_dir))
 
 
 def relevance_adjusted_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +22,7 @@ def relevance_adjusted_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     keywords = read_keywords(spark, data_dir)
     reviews = read_table(spark, data_dir, "reviewed_events")
     matched = matched_events(stored_events(spark, data_dir), keywords)
-    model = relevance.RelevanceModel.fit(reviews)
+    model = relevance.RelevanceModel.fit(reviews, keywords)
     return relevance.adjusted_totals(matched, model, reviews, keywords)
 
 

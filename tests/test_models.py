@@ -50,6 +50,26 @@ def test_held_out_labels_do_not_reach_the_saved_model(spark, dirty_dir, tmp_path
     assert dict(rows(reloaded.select("review_id", "score"))) == pytest.approx(dict(rows(scores)))
 
 
+def test_the_fit_runs_until_it_converges_or_says_that_it_did_not(spark, large_dir, monkeypatch):
+    reviews = read_table(spark, large_dir, "reviewed_events")
+    *_, before, last = relevance.RelevanceModel.fit(reviews).regression.summary.objectiveHistory
+    assert last == pytest.approx(before, rel=1e-6)
+    monkeypatch.setattr("techtide.operators.learning.convergence.ITERATION_LIMIT", 3)
+    with pytest.warns(RuntimeWarning, match="not converged in 3 iterations"):
+        relevance.RelevanceModel.fit(reviews)
+
+
+def test_an_unreviewed_keyword_of_the_saved_vocabulary_profits_from_the_others(spark, tmp_path):
+    keywords = [f"key{letter}" for letter in "abcdefghij"]
+    reviews = [event(text=word, is_ai=True) for word in keywords[1:]]
+    reviews += [event(text=f"not{word}", is_ai=False) for word in keywords[1:]]
+    table = frame(spark, reviews, TABLES["reviewed_events"])
+    relevance.RelevanceModel.fit(table, keywords).save(f"{tmp_path}/model")
+    unseen = frame(spark, [event(text="keya"), event(text="llm")])
+    scored = relevance.RelevanceModel.load(f"{tmp_path}/model").score(unseen)
+    assert rows(scored.selectExpr("text_content", "score > 0.5")) == [("keya", True), ("llm", False)]
+
+
 @pytest.mark.parametrize(
     ("label", "low", "high"), [(None, 0.5, 0.5), (True, 0.5, 1), (False, 0, 0.5)]
 )
