@@ -26,13 +26,16 @@ def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*cuts.tolist(), len(weights)]))
 
 
-def text_portions(texts: pa.Array) -> Iterator[slice]:
+def text_portions(texts: pa.Array, limit: int = _PORTION_BYTES) -> Iterator[slice]:
     """Cut a column of texts into slices of bounded size. A longer text is never divided."""
-    return portions(pc.binary_length(texts).to_numpy() + _BYTES_PER_ROW, _PORTION_BYTES)
+    return portions(pc.binary_length(texts).to_numpy() + _BYTES_PER_ROW, limit)
 
 
 def text_udf(
-    spark: SparkSession, function: Callable[..., Sequence], returns: str
+    spark: SparkSession,
+    function: Callable[..., Sequence],
+    returns: str,
+    portion_bytes: int = _PORTION_BYTES,
 ) -> Callable[..., Column]:
     """Make a column function of one that maps lists of values to a list of results.
 
@@ -45,7 +48,7 @@ def text_udf(
     def over_texts(*columns: pa.Array) -> pa.Array:
         results = (
             pa.array(function(*(column[part].to_pylist() for column in columns)), arrow_type)
-            for part in text_portions(columns[0])
+            for part in text_portions(columns[0], portion_bytes)
         )
         return pa.concat_arrays([pa.array([], arrow_type), *results])
 

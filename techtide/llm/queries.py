@@ -47,7 +47,6 @@ def sequence_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> D
         os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE),
         end_id=END_OF_DOCUMENT_ID,
         max_length=SEQUENCE_TOKENS,
-        by_word=True,
     )
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 

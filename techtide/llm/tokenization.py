@@ -1,58 +1,134 @@
 """Turning documents into pieces of token ids with a ready-made tokenizer."""
 
+import json
+import re
+from collections.abc import Callable
 from functools import lru_cache, partial
 from struct import pack
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from techtide.llm.batches import text_udf
 from techtide.llm.documents import utf8
+from techtide.llm.word_memo import LARGEST_ID, WordMemo
 
 ID_BYTES = 4
 
-# Bounds on what a Python worker remembers, which come to about 100 MB.
-_REMEMBERED_WORDS = 690_000
-_REMEMBERED_WORD_BYTES = 32
+_PORTION_BYTES = 1 << 19
 
+# The pattern by which word-level BPE tokenizers split a text, dropping its white space.
+_WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# Latin, Greek and Cyrillic letters never combine with each other when they are normalised.
+_LETTERS = [chr(point) for point in range(0x500) if chr(point).isalpha()]
+_PUNCTUATION = ".,;:!?"
 
-class _Encoder(dict[bytes, bytes]):
-    """The packed ids of any text. Short texts are remembered, so a common word is encoded once."""
 
-    def __init__(self, tokenizer_file: str):
-        self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+def _packed(ids: list[int]) -> bytes:
+    return pack(f"<{len(ids)}I", *ids)
 
-    def __missing__(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        packed = pack(f"<{len(ids)}I", *ids)
-        if len(self) >= _REMEMBERED_WORDS:
-            # The words that were met last are the rarest, so they make room.
-            for _ in range(_REMEMBERED_WORDS // 16):
-                self.popitem()
-        if len(text) <= _REMEMBERED_WORD_BYTES:
-            self[text] = packed
-        return packed
+
+def _once_each(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    coded = texts.dictionary_encode()
+    return encode(coded.dictionary).take(coded.indices)
+
+
+class _Encoder:
+    """Turns texts into packed token ids."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        return self._encode_whole(pa.array(texts, pa.string())).to_pylist()
+
+    def _encode_whole(self, texts: pa.Array) -> pa.Array:
+        encode = partial(self._tokenizer.encode, add_special_tokens=False)
+        return pa.array([_packed(encode(text).ids) for text in texts.to_pylist()], pa.binary())
+
+
+class _WordEncoder(_Encoder):
+    """The same ids many times faster, for a tokenizer that looks at one word at a time.
+
+    Preparing a word costs a tokenizer far more than its merges do. So it is asked once how it
+    spells each letter, and a word of plain letters then goes straight to its model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__(tokenizer)
+        normal = {letter: tokenizer.normalizer.normalize_str(letter) for letter in _LETTERS}
+        self._letters = "".join(letter for letter in _LETTERS if normal[letter].isalpha())
+        self._spelling = {
+            ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(normal[letter])[0][0]
+            for letter in self._letters
+        }
+        self._memo = WordMemo(self._encode_words)
+
+    @staticmethod
+    def suits(tokenizer: Tokenizer) -> bool:
+        """Whether the tokenizer is known to treat words and letters independently."""
+        match json.loads(tokenizer.to_str()):
+            case {
+                "normalizer": {
+                    "normalizers": [
+                        {"type": "NFC"},
+                        {"pattern": {"Regex": r"\s+"}, "content": " "},
+                        {"type": "Lowercase"},
+                    ]
+                },
+                "pre_tokenizer": {
+                    "pretokenizers": [
+                        {"pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                        {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+                    ]
+                },
+                "added_tokens": added,
+            }:
+                bracketed = (re.fullmatch(r"<\S+>", token["content"]) for token in added)
+                small_ids = max(tokenizer.get_vocab().values()) <= LARGEST_ID
+                return pattern == _WORD_SPLIT and all(bracketed) and small_ids
+        return False
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        return self._memo.encode([text.encode() for text in texts])
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        endings = pc.utf8_ltrim(words, self._letters)
+        is_plain = pc.equal(pc.ascii_rtrim(endings, _PUNCTUATION), "")
+        letters = pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(words, _PUNCTUATION)), "")
+        rest = pc.if_else(is_plain, endings, words)
+        parts = _once_each(letters, self._encode_letters), _once_each(rest, self._encode_whole)
+        return pc.binary_join_element_wise(*parts, b"")
+
+    def _encode_letters(self, words: pa.Array) -> pa.Array:
+        spelled = (word.translate(self._spelling) for word in words.to_numpy(zero_copy_only=False))
+        merged = map(self._tokenizer.model.tokenize, spelled)
+        return pa.array([_packed([token.id for token in tokens]) for tokens in merged], pa.binary())
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_file: str) -> _Encoder:
-    return _Encoder(tokenizer_file)
+def load_encoder(tokenizer_file: str) -> _Encoder:
+    """The encoder of a ``tokenizers`` JSON file, which a Python worker keeps between tasks."""
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return _WordEncoder(tokenizer) if _WordEncoder.suits(tokenizer) else _Encoder(tokenizer)
 
 
-def _encode(
-    texts: list[bytes], *, tokenizer_file: str, end_id: int, max_length: int, by_word: bool
+def _encode_pieces(
+    texts: list[bytes], *, tokenizer_file: str, end_id: int, max_length: int
 ) -> list[list[bytes]]:
-    encode = _encoder(tokenizer_file).__getitem__
-    end, step = pack("<I", end_id), max_length * ID_BYTES
-    whole = (b"".join(map(encode, text.split() if by_word else [text])) + end for text in texts)
+    decoded = [text.decode(errors="replace") for text in texts]
+    end, step = _packed([end_id]), max_length * ID_BYTES
+    whole = (ids + end for ids in load_encoder(tokenizer_file).encode(decoded))
     return [[ids[at : at + step] for at in range(0, len(ids), step)] for ids in whole]
 
 
 def token_pieces(
-    documents: DataFrame, tokenizer_file: str, *, end_id: int, max_length: int, by_word: bool
+    documents: DataFrame, tokenizer_file: str, *, end_id: int, max_length: int
 ) -> DataFrame:
     """Encode each text, append ``end_id``, and cut only what is longer than ``max_length``.
 
@@ -61,20 +137,14 @@ def token_pieces(
     Every input row gives its own pieces, also if it repeats another or has no id. Other columns are
     ignored; no rows give no rows.
 
-    ``tokenizer_file`` is a ``tokenizers`` JSON file that every executor can open. Set ``by_word``
-    if that tokenizer splits at white space and drops it: the ids are then the same, and come
-    several times faster.
+    ``tokenizer_file`` is a ``tokenizers`` JSON file that every executor can open.
     """
     if max_length < 1:
         raise ValueError("max_length must be at least 1.")
     encode = partial(
-        _encode,
-        tokenizer_file=tokenizer_file,
-        end_id=end_id,
-        max_length=max_length,
-        by_word=by_word,
+        _encode_pieces, tokenizer_file=tokenizer_file, end_id=end_id, max_length=max_length
     )
-    pieces = text_udf(documents.sparkSession, encode, "array<binary>")(utf8())
+    pieces = text_udf(documents.sparkSession, encode, "array<binary>", _PORTION_BYTES)(utf8())
     return documents.select("doc_id", F.posexplode(pieces).alias("piece", "ids")).select(
         "doc_id",
         "piece",

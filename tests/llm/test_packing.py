@@ -7,13 +7,13 @@ from collections import defaultdict
 from zlib import crc32
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from techtide.llm import queries
 from techtide.llm.packing import BestFit, assemble_sequences, pack_pieces
-from techtide.llm.tokenization import token_pieces
+from techtide.llm.tokenization import load_encoder, token_pieces
 from tests.comparison import rows
 from tests.llm.corpora import cluttered, documents, invented_text, stored, table
 
@@ -53,14 +53,25 @@ def test_the_tree_picks_the_tightest_sequence(capacity, draws):
         room[sequence] -= length
 
 
-@pytest.mark.parametrize(
-    ("name", "by_word"), [(queries.TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)]
-)
-def test_pieces_equal_those_of_the_tokenizer_itself(spark, name, by_word):
+@pytest.fixture(scope="module")
+def word_tokenizer() -> Tokenizer:
+    return Tokenizer.from_file(tokenizer_file())
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(text=st.text(st.characters(max_codepoint=0x520) | st.sampled_from("aSs' .,!<\n")))
+def test_encoding_word_by_word_changes_no_id(word_tokenizer, text):
+    ids = word_tokenizer.encode(text, add_special_tokens=False).ids
+    for _ in ("new", "remembered"):
+        assert load_encoder(tokenizer_file()).encode([text]) == [struct.pack(f"<{len(ids)}I", *ids)]
+
+
+@pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "byte_bpe_50k.json"])
+def test_pieces_equal_those_of_the_tokenizer_itself(spark, name):
     odd = ["", None, " \n", "It's é ́x ΟΔΟΣ İ\xa0ß 42<|endoftext|>\x00🙂 '\ts"]
     texts = list(enumerate([*odd, "x" * 300, invented_text(1, 20_000)]))
     file = tokenizer_file(name)
-    found = token_pieces(documents(spark, texts), file, end_id=1, max_length=16, by_word=by_word)
+    found = token_pieces(documents(spark, texts), file, end_id=1, max_length=16)
     tokenizer = Tokenizer.from_file(file)
     assert rows(found) == [piece for row in texts for piece in plain_pieces(tokenizer, *row, 16)]
 
@@ -89,7 +100,7 @@ def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
 
 def test_sequences_hold_the_ids_of_their_pieces(spark):
     corpus = documents(spark, [(n, invented_text(n, n)) for n in range(12)])
-    pieces = token_pieces(corpus, tokenizer_file(), end_id=1, max_length=16, by_word=True)
+    pieces = token_pieces(corpus, tokenizer_file(), end_id=1, max_length=16)
     packed = pack_pieces(pieces, 16)
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
     for piece in packed.collect():
