@@ -61,7 +61,8 @@ def archived_mentions(
         .join(firsts, "event_id")
         .where(F.struct(*ARRIVAL_ORDER) <= F.col("first"))
     )
-    return explode_mentions(winners).withColumnRenamed("keyword", "matched_keyword").select(_COLUMNS)
+    mentions = explode_mentions(winners)
+    return mentions.withColumnRenamed("keyword", "matched_keyword").select(_COLUMNS)
 
 
 def backfill_mentions(
@@ -74,7 +75,7 @@ def backfill_mentions(
     """Replace a range of days, both ends included, in a plain table partitioned by ``event_day``.
 
     The new days are written in full before any takes its place. A day that no longer has mentions
-    goes, and days outside the range stay. Replaced days are kept in the hidden folder ``_replaced``.
+    goes, and days outside the range stay. Replaced days are kept under ``_replaced``.
     """
     spark = polled.sparkSession
     with temporary_folder(spark, "backfill") as folder:

@@ -43,7 +43,7 @@ class Report(NamedTuple):
 def view_dashboard(
     store: KeyValueStore, ranking_size: int = RANKING_SIZE, timeline_size: int = TIMELINE_SIZE
 ) -> Report:
-    """The panels of one state of a store. Only what they show is fetched, and nothing is written."""
+    """The panels of one state of a store. It fetches only what they show and writes nothing."""
     scores, entries = store.leaders(ranking_size, timeline_size)
     panels = [
         keyword_panel(scores, ranking_size),

@@ -47,7 +47,8 @@ class MentionHistory:
         change = self.tables.begin()
         old, new = change.read("vocabulary"), vocabulary.select("keyword").distinct()
         with temporary_folder(self.tables.spark, "vocabulary") as folder:
-            retired, fresh = (materialize(a.subtract(b), folder) for a, b in [(old, new), (new, old)])
+            retired = materialize(old.subtract(new), folder)
+            fresh = materialize(new.subtract(old), folder)
             stored = change.read("mentions")
             found = materialize(find_listed(events, fresh).select(stored.columns), folder)
             gone = join_per_key(stored, retired, "keyword", "semi")
@@ -72,4 +73,5 @@ def _score_changes(scores: DataFrame, gone: DataFrame, found: DataFrame) -> Data
     for name, part in parts.items():
         rows = rows.unionByName(part.withColumnRenamed("score", name), allowMissingColumns=True)
     sums = (or_zero(F.sum(name)).alias(name) for name in ("old_score", *parts))
-    return rows.groupBy(SCORE_KEY).agg(*sums).withColumn("score", F.expr("old_score - removed + added"))
+    members = rows.groupBy(SCORE_KEY).agg(*sums)
+    return members.withColumn("score", F.expr("old_score - removed + added"))

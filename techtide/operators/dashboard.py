@@ -66,11 +66,11 @@ def panel_rows(
 
 def store_figures(scores: DataFrame, entries: DataFrame) -> DataFrame:
     """One row by which a batch that landed in part would show: the metrics' sums and sizes."""
-    metric = F.col("metric")
+    metric, score = F.col("metric"), F.col("score")
     sums = {"keyword_sum": KEYWORD_METRIC, "repo_sum": REPOSITORY_METRIC, "total": TOTAL_METRIC}
     newest = F.from_json(F.max_by("entry_json", "entry_id"), "ai_event_count BIGINT")
     return scores.unionByName(entries, allowMissingColumns=True).agg(
-        *(or_zero(F.sum(F.when(metric == sums[name], F.col("score")))).alias(name) for name in sums),
+        *(or_zero(F.sum(F.when(metric == sums[name], score))).alias(name) for name in sums),
         F.count_if(metric == REPOSITORY_METRIC).alias("repos"),
         F.count("entry_id").alias("snapshots"),
         newest["ai_event_count"].alias("latest_count"),

@@ -25,8 +25,8 @@ def _next_frontier(links: DataFrame, frontier: DataFrame, previous: DataFrame) -
 def hops_from_leader(network: Network) -> DataFrame:
     """Each repository's fewest ``hops`` from the one with most links; null if there is no way.
 
-    A breadth-first search writes one frontier per hop. Whenever it has arrived over a quarter of the
-    links that it still scans, it drops all those of the repositories that it has left behind.
+    A breadth-first search writes one frontier per hop. Whenever it has arrived over a quarter of
+    the links that it still scans, it drops all those of the repositories that it has left behind.
     """
     spark, repos = network.nodes.sparkSession, network.side(REPOSITORY)
     folder = scratch_folder(spark, "hops")

@@ -113,7 +113,8 @@ def _through_companies(members: DataFrame, length: int) -> list[DataFrame]:
     def compared(ours: DataFrame, others: DataFrame) -> DataFrame:
         theirs = _shortlists(others, [ACCOUNT, "company"], length)
         # Prefix filter: too few accounts are left after this one to clear the bar with any partner.
-        hopeful = ours.where((F.size("company") + 1) / F.col("repo.size") >= F.col("repo.bar.similarity"))
+        ceiling = (F.size("company") + 1) / F.col("repo.size")
+        hopeful = ours.where(ceiling >= F.col("repo.bar.similarity"))
         pairs = join_per_key(hopeful, theirs.withColumnRenamed("company", "theirs"), ACCOUNT)
         at_most = F.least(F.size("company"), F.size("theirs")) + 1
         shared = F.size(F.array_intersect("company", "theirs")) + 1
@@ -138,13 +139,15 @@ def _distinct_pairs(*candidates: DataFrame) -> DataFrame:
 def _winners(pairs: DataFrame, links: DataFrame, size: int) -> DataFrame:
     """Count what the pairs really share, and keep each ``repo``'s best as its ``partner``s."""
     accounts = links.select(ACCOUNT, "repo")
+    each_way = F.stack(F.lit(2), "small", "large", "large", "small").alias("repo", "partner")
+    similarity = _jaccard(F.col("shared"), "repo", "partner").alias("similarity")
     scored = (
         pairs.join(accounts.toDF(ACCOUNT, "small"), "small")
         .join(accounts.toDF(ACCOUNT, "large"), [ACCOUNT, "large"], "semi")
         .groupBy("small", "large")
         .agg(F.count("*").alias("shared"))
-        .select(F.stack(F.lit(2), "small", "large", "large", "small").alias("repo", "partner"), "shared")
-        .select("*", _jaccard(F.col("shared"), "repo", "partner").alias("similarity"), "partner.name")
+        .select(each_way, "shared")
+        .select("*", similarity, "partner.name")
     )
     return top_per_group(scored, ["repo"], ["similarity", "name"], size)
 
@@ -164,7 +167,7 @@ def candidate_pairs(links: DataFrame, length: int) -> DataFrame:
 
     is_large = F.col("repo.size") >= F.col("reach")
     duos = materialize(_account_duos(busy.where(~is_large), length))
-    direct = busy.where(is_large).join(busy.select(ACCOUNT, F.col("repo").alias("partner")), ACCOUNT)
+    direct = busy.where(is_large).join(busy.selectExpr(ACCOUNT, "repo AS partner"), ACCOUNT)
     at_most = F.least("repo.size", "partner.size")
     return _distinct_pairs(
         leading,

@@ -51,7 +51,8 @@ def _scan(events: DataFrame, shard: DataFrame) -> DataFrame:
             automaton.add_word(term or " ", (*automaton.get(term or " ", ()), term))
         automaton.make_automaton()
         for texts in batches:
-            hits = ({term for _, hit in automaton.iter(text) for term in hit} for text in texts.to_pylist())
+            scans = map(automaton.iter, texts.to_pylist())
+            hits = ({term for _, hit in scan for term in hit} for scan in scans)
             yield pa.array(map(sorted, hits), pa.list_(pa.string()))
 
     return events.withColumn("keyword", F.explode(terms_in(or_empty(search_text()))))

@@ -57,7 +57,8 @@ class Windowing:
 
     def bounds(self) -> list[Column]:
         """The true start and end of an assigned ``window``."""
-        return [shifted(f"window.{end}", -self._lead).alias(f"window_{end}") for end in ("start", "end")]
+        start, end = (shifted(bound, -self._lead) for bound in ("window.start", "window.end"))
+        return [start.alias("window_start"), end.alias("window_end")]
 
     @property
     def _lead(self) -> timedelta:

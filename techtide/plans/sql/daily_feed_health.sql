@@ -2,7 +2,8 @@ WITH ${page_audit},
 novelty AS (
     SELECT page_id, bool_and(NOT EXISTS (
         FROM page_events AS earlier
-        WHERE earlier.id = own.id AND (earlier.polled_at, earlier.page_id) < (own.polled_at, own.page_id)
+        WHERE earlier.id = own.id
+            AND (earlier.polled_at, earlier.page_id) < (own.polled_at, own.page_id)
     )) AS all_new
     FROM page_events AS own
     WHERE id <> ''

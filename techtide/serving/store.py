@@ -3,6 +3,7 @@
 A batch only appends what it adds, so it costs the same however long the history is. Readers sum.
 """
 
+from functools import partial
 from typing import Protocol
 from uuid import uuid4
 
@@ -95,19 +96,20 @@ class ServingStore:
         change.commit(adds_to=None)
 
     def publish_to(self, mirror: KeyValueStore) -> None:
-        """Make a key-value store equal to this one, sending only the last commit if that will do."""
+        """Make a key-value store equal to this one, by the last commit alone if that will do."""
         snapshot, held = self.tables.snapshot(), mirror.state()
         state = snapshot.notes.get("state", _EMPTY)
         if held is not None and held == snapshot.notes.get("adds_to"):
-            added = (snapshot.read(name, snapshot.version - 1) for name in ("scores", TIMELINE_METRIC))
-            mirror.add(Metrics(*added), state)
+            added = partial(snapshot.read, after=snapshot.version - 1)
+            mirror.add(Metrics(added("scores"), added(TIMELINE_METRIC)), state)
         elif held != state:
             mirror.replace(_metrics(snapshot), state)
 
 
 def append_snapshot(change: Change, entry: DataFrame) -> None:
     """Put the one entry of a commit at the end of the timeline."""
-    change.append(TIMELINE_METRIC, entry.withColumn("entry_id", F.lit(change.version + 1).cast("long")))
+    entry_id = F.lit(change.version + 1).cast("long")
+    change.append(TIMELINE_METRIC, entry.withColumn("entry_id", entry_id))
 
 
 def commit_additions(change: Change, state: str = "", **notes: object) -> None:

@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from techtide.operators.decay import HALF_LIFE, current_scores, fading_scores, merge_fading_scores
+from techtide.operators.decay import HALF_LIFE, current_scores, fading_scores
 from techtide.operators.joins import touched_by
 from techtide.operators.sessions import SESSION_GAP, find_sessions, merge_sessions
 from techtide.operators.stars import LOOK_BACK, link_stars, stars_and_pushes

@@ -119,7 +119,8 @@ def test_earlier_offsets_may_be_delivered_later(spark, tmp_path):
     offsets = [-1, 0, 1, 2, 63, 64, 65, 127, 128, 2**40]
     for delivery in (offsets[5:], offsets[:5:2], offsets[:5], offsets):
         table.merge(frame(spark, [message(n, event(str(n))) for n in delivery], DELIVERED_MESSAGE))
-    assert dict(rows(table.read().select("event_id", "topic_copies"))) == {str(n): 1 for n in offsets}
+    copies = dict(rows(table.read().select("event_id", "topic_copies")))
+    assert copies == {str(offset): 1 for offset in offsets}
 
 
 def test_messages_that_arrive_during_a_merge_are_left_for_the_next(spark, tmp_path):

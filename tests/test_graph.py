@@ -152,7 +152,7 @@ def test_hops_take_the_shortest_way(spark):
 @pytest.mark.parametrize(
     "links",
     [
-        pytest.param(ring("a", 40) | hub("a20", 9) | {(f"fan{n}", "a3") for n in range(3)}, id="ring"),
+        pytest.param(ring("a", 40) | hub("a20", 9) | {(fan, "a3") for fan in "xyz"}, id="ring"),
         pytest.param(random_links(7, 300, 300, 0.006), id="sparse"),
     ],
 )

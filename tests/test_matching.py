@@ -45,14 +45,14 @@ def search(spark, pairs, keywords) -> list[list[str]]:
     return [found for _, found in rows(searched)]
 
 
-@pytest.mark.parametrize("unused", [0, 30, MAX_UNROLLED_KEYWORDS], ids=["unrolled", "both", "looped"])
+@pytest.mark.parametrize("unused", [0, 30, MAX_UNROLLED_KEYWORDS])
 def test_known_cases(spark, unused):
     found = search(spark, [case[:2] for case in CASES], UNUSED_KEYWORDS[:unused] + DEFAULT_KEYWORDS)
     assert found == [keywords for _, _, keywords in CASES]
 
 
 def test_known_cases_with_the_automaton(spark):
-    events = frame(spark, [event(str(n), text, repo=repo) for n, (text, repo, _) in enumerate(CASES)])
+    events = frame(spark, [event(str(n), case[0], repo=case[1]) for n, case in enumerate(CASES)])
     terms = frame(spark, [{"keyword": keyword} for keyword in DEFAULT_KEYWORDS], "keyword STRING")
     expected = [(str(n), keyword) for n, case in enumerate(CASES) for keyword in case[2]]
     assert rows(find_listed(events, terms).select("event_id", "keyword")) == sorted(expected)
@@ -109,13 +109,14 @@ def test_default_keywords_are_those_of_the_vocabulary_table(spark, small_dir):
 def test_a_vocabulary_may_have_thousands_of_keywords(spark, tmp_path):
     vocabulary = [{"keyword": f"k{n}x", "list_position": n} for n in range(5000)]
     events = [event(text="K4999x, k2001x and k7x")]
-    found = keyword_mentions(spark, write_tables(tmp_path, vocabulary=vocabulary, event_records=events))
+    data_dir = write_tables(tmp_path, vocabulary=vocabulary, event_records=events)
+    found = keyword_mentions(spark, data_dir)
     assert rows(found.select("matched_keyword")) == [("k2001x",), ("k4999x",), ("k7x",)]
 
 
 def test_watch_terms_in_several_shards_give_the_same_counts(spark, data_dir, capsys):
     events, terms = (read_table(spark, data_dir, name) for name in ("event_records", "watch_terms"))
-    total_bytes = sum(len(term) for term in {(row.term or "").lower().strip() for row in terms.collect()})
+    total_bytes = sum(map(len, {(row.term or "").lower().strip() for row in terms.collect()}))
     sharded = count_terms(events, terms, shard_bytes=total_bytes // 3)
     sharded.explain()
     assert capsys.readouterr().out.count("ArrowEvalPython") >= 3

@@ -67,7 +67,7 @@ def test_an_unreviewed_keyword_of_the_saved_vocabulary_profits_from_the_others(s
     relevance.RelevanceModel.fit(table, keywords).save(f"{tmp_path}/model")
     unseen = frame(spark, [event(text="keya"), event(text="llm")])
     scored = relevance.RelevanceModel.load(f"{tmp_path}/model").score(unseen)
-    assert rows(scored.selectExpr("text_content", "score > 0.5")) == [("keya", True), ("llm", False)]
+    assert rows(scored.where("score > 0.5").select("text_content")) == [("keya",)]
 
 
 @pytest.mark.parametrize(
