@@ -67,11 +67,15 @@ class _Windows:
     def hashes(self) -> np.ndarray:
         return _slide(self._words, self._window, _hash_pair)[self._first_word].view(np.int64)
 
-    def seeds(self) -> np.ndarray:
+    def seeds(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each window's seed, and whether that is another occurrence than the previous one's."""
         phrase = max(1, 2 * self._window // 5)
         phrases = _slide(self._words, phrase, _hash_pair)
         least = _slide(phrases, self._window - phrase + 1, np.minimum)
-        return least[self._first_word].view(np.int64)
+        seeds = least[self._first_word].view(np.int64)
+        # In a text that repeats itself, a seed can leave the window to its own next occurrence.
+        seed_has_left = (phrases[: len(least)] == least)[self._first_word - 1]
+        return seeds, changes(self.text, seeds) | seed_has_left
 
 
 def candidate_regions(texts: DataFrame, window: int, folder: str) -> DataFrame:
@@ -95,18 +99,19 @@ def candidate_regions(texts: DataFrame, window: int, folder: str) -> DataFrame:
     marked = texts.withColumn("content_hash", F.col("row.content_hash")).join(
         stretches.select("content_hash", F.flatten("stretches").alias("edges")), "content_hash"
     )
-    schema = f"region long, row {texts.schema['row'].dataType.simpleString()}, start int, text binary"
+    row_type = texts.schema["row"].dataType.simpleString()
+    schema = f"region long, row {row_type}, start int, text binary"
     return finish_step(map_batches(marked, partial(_cut_regions, window=window), schema), folder)
 
 
 def _seed_stretches(batches: Batches, *, window: int) -> Iterator[tuple]:
-    """One row per run of windows that share their seed."""
+    """One row per run of windows that share one occurrence of their seed."""
     for batch in batches:
         owners = batch["content_hash"].to_numpy()
         for part in text_portions(batch["text"]):
             windows = _Windows(batch["text"][part].to_pylist(), window)
-            seeds = windows.seeds()
-            first = np.flatnonzero(changes(windows.text, seeds))
+            seeds, is_new = windows.seeds()
+            first = np.flatnonzero(is_new)
             start = windows.start[first]
             stop = start + np.diff(first, append=len(seeds))
             yield seeds[first], owners[part][windows.text[first]], start, stop
@@ -135,7 +140,7 @@ def merge_spans(edges: Sequence[int]) -> list[tuple[int, int]]:
         return []
     starts, reach = np.asarray(edges[::2]), np.maximum.accumulate(edges[1::2])
     opens = np.append(True, starts[1:] > reach[:-1])
-    return list(zip(starts[opens].tolist(), reach[np.append(opens[1:], True)].tolist(), strict=True))
+    return list(zip(starts[opens].tolist(), reach[np.roll(opens, -1)].tolist(), strict=True))
 
 
 def _spaced(words: list[bytes]) -> bytes:
@@ -143,7 +148,7 @@ def _spaced(words: list[bytes]) -> bytes:
 
 
 def link_to_sources(regions: DataFrame, window: int, folder: str) -> DataFrame:
-    """The runs of windows in each ``region`` that equal those ``start`` to ``stop`` of a ``source``.
+    """The runs of windows in each ``region`` that equal ``start`` to ``stop`` of a ``source``.
 
     Windows are matched by 64-bit hashes here. Should two different ones ever agree, the automata
     will not confirm the link: one repeated window may go unnoticed, but nothing is cut wrongly.
