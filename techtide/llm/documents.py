@@ -39,5 +39,5 @@ def attach_documents(decisions: DataFrame, documents: DataFrame, key: Column) ->
 
 def keep_documents(documents: DataFrame, decisions: DataFrame) -> DataFrame:
     """The documents whose ``row`` is ``kept``, once each and with all their columns."""
-    kept = decisions.where("kept").select("row")
+    kept = decisions.where("kept").select("row").distinct()
     return attach_documents(kept, documents, row_key()).select("document.*")
