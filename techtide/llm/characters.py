@@ -12,7 +12,7 @@ _MODULUS = 1 << 32
 
 @cache
 def _alphabet() -> tuple[np.ndarray, np.ndarray]:
-    """For each code point, its lower case if it can be in a word (else 0), and if it is a letter."""
+    """Per code point, its lower case if it can be in a word (else 0), and if it is a letter."""
     points = np.arange(sys.maxunicode + 1, dtype=np.uint32)
     characters = points.view("U1")
     is_letter = np.strings.isalpha(characters)

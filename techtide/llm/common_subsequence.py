@@ -16,14 +16,15 @@ def common_positions(ours: list[int], theirs: list[int]) -> list[int]:
 def _divide(ours: np.ndarray, theirs: np.ndarray, origin: int) -> list[int]:
     head = _equal_start(ours, theirs)
     tail = _equal_start(ours[head:][::-1], theirs[head:][::-1])
-    before, after = range(origin, origin + head), range(origin + len(ours))[origin + len(ours) - tail :]
+    end = origin + len(ours)
+    before, after = range(origin, origin + head), range(end - tail, end)
     ours, theirs = ours[head : len(ours) - tail], theirs[head : len(theirs) - tail]
     if len(ours) < 2 or len(theirs) == 0:
         middle = [before.stop] if np.isin(ours, theirs).any() else []
     else:
         half = len(ours) // 2
-        lengths = _lengths(ours[:half], theirs) + _lengths(ours[: half - 1 : -1], theirs[::-1])[::-1]
-        cut = lengths.argmax()
+        backwards = _lengths(ours[half:][::-1], theirs[::-1])
+        cut = (_lengths(ours[:half], theirs) + backwards[::-1]).argmax()
         middle = _divide(ours[:half], theirs[:cut], before.stop)
         middle += _divide(ours[half:], theirs[cut:], before.stop + half)
     return [*before, *middle, *after]

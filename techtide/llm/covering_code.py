@@ -1,7 +1,7 @@
 """Hamming codes as anchor points, for finding 64-bit words that differ in few bits.
 
 Every word lies within the covering radius, one bit, of its *home* anchor. A word within ``t`` bits
-of it therefore lies within ``1 + t`` bits of that anchor, and the two meet there if each word visits
+of it thus lies within ``1 + t`` bits of that anchor, and the two meet there if each word visits
 all anchors that near (Afrati et al., "Fuzzy Joins Using MapReduce", 2012).
 
 Over all 64 bits and a threshold of 4, that would be 130,000 visits per word. So the bits are cut

@@ -16,7 +16,9 @@ _BLOCKS = frozenset(
 # Elements without content.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is not text that a reader sees.
-_UNSEEN = frozenset("audio button canvas datalist noscript object select svg template video".split())
+_UNSEEN = frozenset(
+    "audio button canvas datalist noscript object select svg template video".split()
+)
 # Elements that hold an article's own text when they stand inside it.
 _PROSE = frozenset(
     "article blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split()
@@ -48,6 +50,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# References far beyond Unicode, on the longest of which Python's decoder would raise an error.
+_OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
 class Role(IntEnum):
@@ -77,7 +81,8 @@ class _Element(NamedTuple):
 @lru_cache(maxsize=4096)
 def _child(parent: _Element, tag: str, attribute_text: str) -> _Element:
     """An element with what it inherits and what its own tag and attributes add."""
-    attributes = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attribute_text.lower())}
+    pairs = _ATTRIBUTE.findall(attribute_text.lower())
+    attributes = {key: value.strip("\"'") for key, value in pairs}
     labels = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
     names = {
         name
@@ -87,12 +92,15 @@ def _child(parent: _Element, tag: str, attribute_text: str) -> _Element:
     }
     is_main = tag == "main" or attributes.get("role") == "main"
     is_article = tag == "article" or attributes.get("itemprop") == "articlebody"
+    # Names on the page as a whole describe its layout, and those in a listing colour its code.
+    names_count = tag not in ("html", "body") and parent.block != "pre"
     is_furniture = (
         tag in _FURNITURE_TAGS
-        or (tag not in ("html", "body") and not names.isdisjoint(_FURNITURE_NAMES))
+        or (names_count and not names.isdisjoint(_FURNITURE_NAMES))
         or (not parent.content and (tag == "header" or "header" in labels))
     )
-    hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
+    style = attributes.get("style", "").replace(" ", "")
+    hidden = "hidden" in attributes or "display:none" in style
     return _Element(
         tag,
         tag if tag in _BLOCKS else parent.block,
@@ -115,7 +123,7 @@ class _Reader:
     def text(self, text: str) -> None:
         element = self._open[-1]
         if not element.unseen:
-            self._pieces.append(unescape(text))
+            self._pieces.append(unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)))
             if not (element.link or self._outside_links):
                 self._outside_links = any(map(str.isalnum, self._pieces[-1]))
 

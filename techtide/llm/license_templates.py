@@ -40,7 +40,8 @@ _BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of
     may be used to [endorse] or promote products derived from this software without specific prior
     written permission."""
 _GNU_NOTICE = """is free software: you can redistribute it and/or modify it under the terms of the
-    {name} as published by the Free Software Foundation, either version [{version}] of the License"""
+    {name} as published by the Free Software Foundation, either version [{version}] of the
+    License"""
 
 # The GNU licences with their versions.
 _GNU = {

@@ -108,12 +108,13 @@ def _fill_shards(batches: Batches, *, capacity: int) -> Iterator[tuple]:
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence of packed pieces: its ``ids``, and each piece's id and offset there."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return (
         packed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            ids.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

@@ -3,7 +3,7 @@
 Pages of one host whose paths are alike come from the same template. So each page is paired with
 such a partner, their lines are aligned by longest common subsequence, and shared lines are deleted.
 Markup settles the two cases that a difference gets wrong: furniture that changes from page to page,
-such as adverts and comments, goes too, and an article's own prose stays even if a partner quotes it.
+such as adverts and comments, goes too, and an article's prose stays even if a partner quotes it.
 """
 
 from os.path import commonprefix
@@ -106,8 +106,8 @@ def _differences(outlines: DataFrame) -> DataFrame:
 
 def _pair_block(block: pa.Table) -> pa.Table:
     block = block.sort_by("place")
-    columns = (block[name].to_pylist() for name in ("host", "path", "outline"))
-    pages = [_Page(host, path, np.frombuffer(lines, _OUTLINE)) for host, path, lines in zip(*columns)]
+    lines = (np.frombuffer(outline, _OUTLINE) for outline in block["outline"].to_pylist())
+    pages = list(map(_Page, block["host"].to_pylist(), block["path"].to_pylist(), lines))
     own = np.flatnonzero(~block["lent"].to_numpy()).tolist()
     found = {index: match for index in own if (match := _nearest_partner(pages, index))}
     rows = block["row"].combine_chunks()
@@ -131,7 +131,8 @@ def _nearest_partner(pages: list[_Page], index: int) -> tuple[int, list[int]] |
 
     for other in sorted(around, key=distance):
         if other != index and pages[other].host == page.host:
-            shared = common_positions(page.lines["hash"].tolist(), pages[other].lines["hash"].tolist())
+            theirs = pages[other].lines["hash"].tolist()
+            shared = common_positions(page.lines["hash"].tolist(), theirs)
             if page.lines["weight"][shared].sum() <= _COPY_SHARE * page.lines["weight"].sum():
                 return other, shared
     return None

@@ -27,7 +27,8 @@ def align(text: Sequence[Hashable], template: Sequence[Hashable]) -> list[Pair]:
         if left == right or top == bottom:
             continue
         ours, theirs = _unique(text, left, right), _unique(template, top, bottom)
-        anchors = longest_increasing([(ours[word], theirs[word]) for word in ours if word in theirs])
+        on_both_sides = [(ours[word], theirs[word]) for word in ours if word in theirs]
+        anchors = longest_increasing(on_both_sides)
         for here, there in anchors:
             gaps.append((left, here, top, there))
             left, top = here + 1, there + 1

@@ -21,8 +21,9 @@ def stratified_sample(rows: DataFrame, key: str, size: int) -> tuple[DataFrame,
     quota = max(1, size // len(available))
     # Thinning first, with a wide margin, keeps the rows that are ranked per label near the quota.
     wanted = quota + 6 * math.sqrt(quota) + 20
-    shares = F.create_map(*(F.lit(x) for label, n in available.items() for x in (label, wanted / n)))
-    thinned = drawn.where(F.col("draw") / 2.0**64 + 0.5 <= shares[F.col("label")])
+    shares = [wanted / count for count in available.values()]
+    share = F.map_from_arrays(F.lit(list(available)), F.lit(shares))[F.col("label")]
+    thinned = drawn.where(F.col("draw") / 2.0**64 + 0.5 <= share)
     rank = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
     ranked = first_per_key(thinned, ["label", "draw"], [key]).withColumn("rank", rank)
     return ranked.where(F.col("rank") <= quota).select(*rows.columns), available

@@ -3,7 +3,7 @@
 The recurring passages of the corpus are dealt into shards of bounded size, and each shard is
 compiled into an automaton. Documents stream through the automata to locate every occurrence by its
 exact words, and all but the earliest are cut out. Streaming everything through every shard would
-cost the square of the corpus, so each region of a document goes only to the shards that can match it.
+cost the square of the corpus, so each part of a document goes only to shards that can match it.
 """
 
 import math
@@ -78,8 +78,8 @@ def _locate(passages: DataFrame, regions: DataFrame, runs: DataFrame) -> DataFra
         .select("region", "shard", F.pmod(F.hash("region"), "lanes").alias("lane"))
         .join(regions, "region")
     )
-    shards = join_per_key(passages.select("passage", "text", shard), lanes, "shard").select(
-        "passage", "text", "shard", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
+    shards = join_per_key(passages.select("passage", "text", shard), lanes, "shard").withColumn(
+        "lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
     )
     row_type = regions.schema["row"].dataType.simpleString()
     return (

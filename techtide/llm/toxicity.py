@@ -2,7 +2,7 @@
 
 A document is a bag of sentences (multiple-instance learning). A logistic model scores each sentence
 by its *cues*, which are hashed words and word stems, and a noisy-or combines the scores: the
-document is clean only if every sentence is. A sentence without cues scores exactly 0, so that length
+document is clean only if every sentence is. A sentence without cues scores exactly 0, so length
 alone never condemns a text; one *leak* per document accounts for what no cue explains.
 """
 
@@ -100,7 +100,8 @@ def train_toxicity_model(
     Both labels get half of the sample and are weighted back to their true shares. Null labels, null
     ids and labels without a document are ignored. An id with several labels is toxic if any says
     so, and copies of a text count once. A cue's weight costs ``penalty`` divided by the strength of
-    its link with the labels, so chance words stay out. Without toxic examples the model finds every text clean.
+    its link with the labels, so chance words stay out. Without toxic examples the model finds every
+    text clean.
     """
     label = F.max(F.col("toxic").cast("int") > 0).alias("label")
     known = labels.groupBy("doc_id").agg(label).join(documents.select("doc_id"), "doc_id", "semi")

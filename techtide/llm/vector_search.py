@@ -31,7 +31,6 @@ PAGE_COMPONENTS = 1 << 18
 BLOCK_COMPONENTS = 1 << 21
 _BOUNDS_AT_ONCE = 1 << 18
 _LONG_LIMIT = np.iinfo(np.int64).max
-_NUMBERS = {"long": np.int64, "double": np.float64}
 
 
 def top_inner_products(
@@ -164,7 +163,8 @@ def _search_pages(
         page = Page(queries.dtype, **stored.as_py())
         for part in portions(np.full(len(queries), len(page.ids)), _BOUNDS_AT_ONCE):
             allowed = (query_ids[part, None] != page.ids) | (not exclude_own)
-            for best, *bounds in zip(bests[part], *page.bounds(queries[part]), allowed, strict=True):
+            least, most = page.bounds(queries[part])
+            for best, *bounds in zip(bests[part], least, most, allowed, strict=True):
                 best.visit(page, *bounds)
     if bests:
         yield (

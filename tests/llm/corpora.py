@@ -36,8 +36,8 @@ def documents(spark: SparkSession, rows: Iterable[Sequence], more: str = "") ->
 
 def invented_words(seed: int, count: int) -> list[str]:
     """Nonsense words that hardly ever repeat."""
-    draw = random.Random(seed)
-    return ["".join(draw.choices("abcdefghiklmnoprstuv", k=draw.randint(3, 8))) for _ in range(count)]
+    draw, letters = random.Random(seed), "abcdefghiklmnoprstuv"
+    return ["".join(draw.choices(letters, k=draw.randint(3, 8))) for _ in range(count)]
 
 
 def invented_text(seed: int, words: int) -> str:

@@ -37,9 +37,9 @@ def test_texts_are_judged_whole_and_strange_ones_rejected(spark, model):
     texts = [speak("aa", 100).upper(), "lökram", long, None, "", "12 + 3 🙂", "Привет мир"]
     corpus = documents(spark, [*enumerate(texts), (None, "lökram"), (1, "lökram")])
     found = identify_languages(corpus.withColumnRenamed("label", "score"), model)
-    verdicts = rows(found.where("doc_id IS DISTINCT FROM 6").select("doc_id", "lang_pred", "rejected"))
+    verdicts = found.where("doc_id IS DISTINCT FROM 6").select("doc_id", "lang_pred", "rejected")
     assert model.languages == ("aa", "bb")
-    assert verdicts == [
+    assert rows(verdicts) == [
         (None, "bb", False),
         (0, "aa", False),
         (1, "bb", False),

@@ -35,7 +35,8 @@ def test_a_pivot_keeps_mass_and_expectation_and_settles_one(first, first_size, s
     outcomes = np.array([pivot(first, first_size, second, second_size, draw) for draw in draws])
     assert np.all((outcomes >= 0) & (outcomes <= 1))
     assert np.all(np.isin(outcomes, [0, 1]).any(axis=1))
-    assert np.allclose(outcomes @ [first_size, second_size], first * first_size + second * second_size)
+    mass = first * first_size + second * second_size
+    assert np.allclose(outcomes @ [first_size, second_size], mass)
     assert outcomes.mean(axis=0) == pytest.approx([first, second], abs=0.003)
 
 
@@ -67,8 +68,8 @@ def test_a_deep_tree_reaches_the_targets_and_reruns_agree(spark, monkeypatch):
 
 
 def test_odd_rows_are_planned_and_the_mix_follows_the_plan(spark):
-    odd = [*[(None, "x y", "a")] * 4, (1, None, "a"), (1, "", "blank"), (1, "u v w x", "unweighted")]
-    corpus = documents(spark, odd, "source string")
+    odd = [(1, None, "a"), (1, "", "blank"), (1, "u v w x", "unweighted")]
+    corpus = documents(spark, odd + [(None, "x y", "a")] * 4, "source string")
     weights = table(spark, [("a", 1), ("blank", 1), ("absent", 9)], WEIGHTS)
     assert rows(plan_mix(corpus, weights).select("source", "size", "copies")) == [
         ("a", 0, 0),

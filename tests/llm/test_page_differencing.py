@@ -52,11 +52,13 @@ def test_the_common_subsequence_is_a_longest_one(ours, theirs):
         ("<div><a>Home</a> | <a>Shop</a></div><div>see <a>this</a></div>", ["see this"]),
         ("<form><div>top</div><article><p>a</article></form>", ["a"]),
         ('<div class="has-sidebar"><main><p>a<div class=share>s</div></main></div>', ["a"]),
+        ('<pre>a <span class="code-comment"># b</span></pre>', ["a # b"]),
+        (f"a&#{'9' * 5000};", ["a\ufffd"]),
         ("a<script>never closed", ["a"]),
         ("a<div " + "<div " * 50_000, ["a"]),
         ("<div>" * 50_000 + "a", ["a"]),
     ],
-    ids=range(12),
+    ids=range(14),
 )
 def test_markup_leaves_the_lines_that_may_be_main_text(page, lines):
     assert [line.text for line in read_lines(page) if line.role != Role.FURNITURE] == lines

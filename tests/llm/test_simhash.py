@@ -1,6 +1,7 @@
 """SimHash fingerprints, the covering code and the groups of near copies."""
 
 import random
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,8 +97,9 @@ def test_odd_rows_are_grouped_and_one_row_of_a_group_stays(spark):
 
 
 def test_the_stored_documents_equal_brute_force(spark, small_dir):
-    prints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in stored(small_dir, "documents")}
-    links = [(a, b) for a in prints for b in prints if a < b and distance(prints[a], prints[b]) <= 4]
+    corpus = stored(small_dir, "documents")
+    prints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in corpus}
+    links = [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 4]
     least = least_reachable(prints, links)
     expected = [(n, f"{prints[n]:016x}", least[n], least[n] == n) for n in sorted(prints)]
     assert rows(queries.near_copies(spark, small_dir)) == expected

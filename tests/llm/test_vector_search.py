@@ -1,6 +1,7 @@
 """Exact search through vector-approximation files."""
 
 import math
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -35,19 +36,18 @@ def test_search_in_many_blocks_equals_brute_force(
     assert rows(found) == expected
 
 
-def test_few_exact_vectors_are_read(monkeypatch):
+def test_few_exact_vectors_are_read():
     matrix = np.random.default_rng(0).normal(size=(4000, 64))
     batch = pa.record_batch({"vec_id": np.arange(4000), "embedding": matrix.tolist()})
     [stored] = vector_search._build_pages(iter([batch]), cell_bits=6)
-    page, read = Page(matrix.dtype, *(column[0] for column in stored)), []
-    scores = page.scores
-    monkeypatch.setattr(page, "scores", lambda query, rows: read.extend(rows) or scores(query, rows))
+    page = Page(matrix.dtype, *(column[0] for column in stored))
+    page.scores = Mock(wraps=page.scores)
     [least], [most] = page.bounds(matrix[:1])
     best = vector_search._Best(matrix[0], 5)
     best.visit(page, least, most, page.ids != 0)
     assert np.all((least <= matrix @ matrix[0]) & (matrix @ matrix[0] <= most))
     assert best.ids.tolist() == np.argsort(-matrix @ matrix[0])[1:6].tolist()
-    assert len(read) < 200
+    assert sum(len(call.args[1]) for call in page.scores.mock_calls) < 200
 
 
 def test_unusable_vectors_take_no_part_and_short_ones_are_padded(spark):
