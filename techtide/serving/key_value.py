@@ -5,7 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from techtide.operators.scores import Metrics, leading_scores
 from techtide.operators.timeline import newest_entries
 from techtide.serving.redis_store import RedisStore
-from techtide.serving.store import KeyValueStore, ServingStore, append_snapshot, commit_additions
+from techtide.serving.store import (
+    BATCHES_PER_COMPACTION,
+    KeyValueStore,
+    ServingStore,
+    append_snapshot,
+    commit_additions,
+)
 from techtide.sources.folders import Folder
 from techtide.sources.tables import read_table
 
@@ -27,6 +33,8 @@ class FileKeyValueStore(ServingStore):
             change.append("scores", increments.scores)
             append_snapshot(change, increments.timeline)
             commit_additions(change, state)
+            if (change.version + 1) % BATCHES_PER_COMPACTION == 0:
+                self.compact()
 
     def leaders(self, ranking_size: int, timeline_size: int) -> Metrics:
         scores, entries = self.read()

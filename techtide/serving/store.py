@@ -24,6 +24,9 @@ _SCHEMAS = {
 }
 _EMPTY = "empty"
 
+# An hour at the default trigger.
+BATCHES_PER_COMPACTION = 120
+
 
 class KeyValueStore(Protocol):
     """A copy of the metrics that dashboards read. Every write is seen whole or not at all.
@@ -38,7 +41,7 @@ class KeyValueStore(Protocol):
         """Make these entries the whole content of the four metrics."""
 
     def add(self, increments: Metrics, state: str) -> None:
-        """Raise these scores and append these entries, unless the store is in ``state`` already."""
+        """Add one batch's scores and timeline entry, unless the store is in ``state`` already."""
 
     def leaders(self, ranking_size: int, timeline_size: int) -> Metrics:
         """The total, the leading members and the newest entries, all of the same moment."""
@@ -84,7 +87,7 @@ class ServingStore:
         change = self.tables.begin()
         merged = change.notes.get("deliveries", [])
         if delivery not in merged:
-            change.append("scores", scores)
+            change.append("scores", sum_scores(scores))
             commit_additions(change, deliveries=[*merged, delivery])
 
     def compact(self) -> None:

@@ -58,13 +58,16 @@ class Snapshot:
         self.version = group.version()
         marker = json.loads(group.markers.read_text(f"{self.version}.json")) if self.version else {}
         self.notes: dict = marker.get("notes", {})
-        # For each table, its first and last batch that count.
+        # For each table, its first and last batch that count. The first is 0 if all do.
         self._batches: dict[str, list[int]] = marker.get("batches", {})
 
     def read(self, table: str, after: int = 0) -> DataFrame:
         """The rows of a table, or only those that were written ``after`` an earlier version."""
         first, last = self._batches.get(table, (1, 0))
-        return self._group.tables[table].read_batches(max(first, after + 1), last)
+        stored = self._group.tables[table]
+        if first == after == 0:
+            return stored.read().where(f"batch <= {last}").drop("batch")
+        return stored.read_batches(max(first, after + 1), last)
 
 
 class Change(Snapshot):
@@ -82,7 +85,7 @@ class Change(Snapshot):
         if not draft.partitions:
             draft.discard()
             return None
-        return self._include(table, draft, self._batches.get(table, [self._number])[0])
+        return self._include(table, draft, self._batches.get(table, [0])[0])
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of a table. Returns them, readable until the commit."""

@@ -12,14 +12,17 @@ from techtide.operators.mentions import find_mentions
 from techtide.operators.messages import decode
 from techtide.operators.scores import count_three_ways
 from techtide.operators.windows import BY_KEYWORD, BY_KEYWORD_AND_REPO, MINUTE_WINDOWS, Windowing
-from techtide.serving.store import KeyValueStore, ServingStore, append_snapshot, commit_additions
+from techtide.serving.store import (
+    BATCHES_PER_COMPACTION,
+    KeyValueStore,
+    ServingStore,
+    append_snapshot,
+    commit_additions,
+)
 from techtide.settings import DEFAULT_KEYWORDS, KEYWORD_METRIC
 from techtide.streaming.job import CommittingJob
 from techtide.streaming.windows import Increments
 
-# An hour at the default trigger.
-BATCHES_PER_COMPACTION = 120
-
 
 class MentionJob(CommittingJob):
     """Reads topic messages and updates a serving store with every batch.
