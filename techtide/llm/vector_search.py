@@ -11,7 +11,7 @@ returns only its own best results.
 
 import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql.types import IntegralType
 from techtide.llm.batches import Batches, map_batches, portions, ranges
 from techtide.llm.steps import finish_step
 from techtide.operators.ordering import first_per_key
-from techtide.sources.scratch import temporary_folder
+from techtide.sources.scratch import scratch_folder, temporary_folder
 
 # Components in one page (2 MB) and, on average, in one block of queries (16 MB).
 PAGE_COMPONENTS = 1 << 18
@@ -52,18 +52,18 @@ def top_inner_products(
     spark = vectors.sparkSession
     elements = (side.schema["embedding"].dataType.elementType for side in (vectors, queries))
     number = "long" if all(isinstance(kind, IntegralType) for kind in elements) else "double"
+    results = scratch_folder(spark, "neighbours")
     with temporary_folder(spark, "vectors") as folder:
         build = partial(_build_pages, cell_bits=cell_bits)
         schema = "ids binary, marks binary, cells binary, exact binary"
         pages = finish_step(map_batches(_usable(vectors, number), build, schema), folder)
-        results = []
         for block in _blocks(_usable(queries, number), folder):
             shared = spark.sparkContext.broadcast(_as_matrix(block))
             search = partial(_search_pages, block=shared, k=k, exclude_own=exclude_own)
             found = map_batches(pages, search, f"query_id long, vec_id long, score {number}")
-            results.append(finish_step(_merge(found, k)))
+            columns = finish_step(_merge(found, k), results).schema
             shared.destroy()
-    return reduce(DataFrame.unionByName, results)
+    return spark.read.schema(columns).parquet(results, recursiveFileLookup=True)
 
 
 def _usable(rows: DataFrame, number: str) -> DataFrame:
