@@ -13,16 +13,15 @@ recurring window lies in exactly one, and occurs only as part of an occurrence o
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import chain
 
 import numpy as np
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from techtide.llm.batches import Batches, changes, map_batches, ranges, text_portions
 from techtide.llm.steps import finish_step
+from techtide.llm.words import Words, hash_pair
 
 # A window's place is the number of its region, followed by this many bits of position in it.
 _POSITION_BITS = 10
@@ -31,8 +30,6 @@ REGION_WINDOWS = (1 << _POSITION_BITS) - 1
 # A region's number is that of its task, followed by this many bits that count within the task.
 _REGION_BITS = 30
 
-_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
-
 
 def _slide(values: np.ndarray, width: int, combine) -> np.ndarray:
     """Fold every ``width`` consecutive values, doubling the width that is covered in each pass."""
@@ -43,34 +40,25 @@ def _slide(values: np.ndarray, width: int, combine) -> np.ndarray:
     return values
 
 
-def _hash_pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    mixed = left * _GOLDEN_RATIO
-    mixed ^= mixed >> 32
-    mixed += right
-    mixed *= _GOLDEN_RATIO
-    return mixed ^ (mixed >> 29)
-
-
 class _Windows:
     """All windows of some texts: for each, its ``text`` and its ``start`` in that text."""
 
     def __init__(self, texts: list[bytes], window: int):
-        words = [text.split() for text in texts]
-        counts = np.fromiter(map(len, words), np.int64)
-        windows = np.maximum(counts - window + 1, 0)
+        words = Words(texts)
+        windows = np.maximum(np.diff(words.borders) - window + 1, 0)
         self.text = np.repeat(np.arange(len(texts)), windows)
         self.start = ranges(np.zeros_like(windows), windows)
         self._window = window
-        self._words = np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(words)), np.uint64)
-        self._first_word = (np.cumsum(counts) - counts)[self.text] + self.start
+        self._words = words.hashes()
+        self._first_word = words.borders[self.text] + self.start
 
     def hashes(self) -> np.ndarray:
-        return _slide(self._words, self._window, _hash_pair)[self._first_word].view(np.int64)
+        return _slide(self._words, self._window, hash_pair)[self._first_word].view(np.int64)
 
     def seeds(self) -> tuple[np.ndarray, np.ndarray]:
         """Each window's seed, and whether that is another occurrence than the previous one's."""
         phrase = max(1, 2 * self._window // 5)
-        phrases = _slide(self._words, phrase, _hash_pair)
+        phrases = _slide(self._words, phrase, hash_pair)
         least = _slide(phrases, self._window - phrase + 1, np.minimum)
         seeds = least[self._first_word].view(np.int64)
         # In a text that repeats itself, a seed can leave the window to its own next occurrence.
