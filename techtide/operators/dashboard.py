@@ -39,16 +39,6 @@ def total_panel(scores: DataFrame) -> DataFrame:
     return _members(scores, TOTAL_METRIC, "label").agg(total)
 
 
-def stacked_panels(keywords: DataFrame, repositories: DataFrame, headline: DataFrame) -> DataFrame:
-    """Both rankings and the total as one table of ``panel, place, label, mentions``."""
-    panels = [
-        keywords.select(F.lit("keywords"), "place", "keyword", "mentions"),
-        repositories.select(F.lit("repositories"), "place", "repository", "mentions"),
-        headline.select(F.lit("total"), F.lit(1), F.lit(""), "total_events"),
-    ]
-    return reduce(DataFrame.union, panels).toDF("panel", "place", "label", "mentions")
-
-
 def panel_rows(
     headline: DataFrame, keywords: DataFrame, repositories: DataFrame, series: DataFrame
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from techtide.jobs.end_to_end import run_all_stages
 from techtide.jobs.export import export_metrics
 from techtide.operators import timeline
 from techtide.operators.batches import running_counts
-from techtide.operators.dashboard import panel_rows, stacked_panels, store_figures
+from techtide.operators.dashboard import panel_rows, store_figures
 from techtide.operators.scores import audit_scores, count_three_ways, score_changes
 from techtide.operators.windows import Windowing
 from techtide.plans.inputs import batched_mentions, stored_mentions
@@ -120,7 +120,8 @@ def feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """From feed pages through topic and stream job to the two rankings and the total."""
     pages, keywords = table_path(data_dir, "feed_pages"), read_keywords(spark, data_dir)
     report = run_all_stages(spark, pages, scratch_folder(spark, "stages"), keywords)
-    return stacked_panels(report.keywords, report.repositories, report.headline)
+    panels = panel_rows(*report).where("panel != 'timeline'")
+    return panels.select("panel", "place", "label", F.col("amount").alias("mentions"))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """The Parquet tables of a data folder, as batches or as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from techtide.schemas import TABLES
@@ -18,14 +17,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def leaves_cores_idle(table: DataFrame) -> bool:
-    """Whether a scan of a stored table gives no rows to half of the cores or more."""
-    half = table.sparkSession.sparkContext.defaultParallelism // 2
-    if len(table.inputFiles()) > half:
-        return False
-    if table.rdd.getNumPartitions() <= half:
-        return True
-    # Few files in many splits: a split has rows only if a row group falls into it.
-    return table.select(F.spark_partition_id()).distinct().count() <= half
+    """Whether a stored table has too few files and splits to keep all cores busy. Reads no rows."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return len(table.inputFiles()) <= cores // 2 and table.rdd.getNumPartitions() <= cores
 
 
 def spread(table: DataFrame) -> DataFrame:
