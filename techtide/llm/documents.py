@@ -32,7 +32,9 @@ def attach_documents(decisions: DataFrame, documents: DataFrame, key: Column) ->
         for field in documents.schema
         if isinstance(field.dataType, NumericType | StringType) and field.name != "text"
     ]
-    keyed = documents.select(key.alias("row"), F.struct("*").alias("document"))
+    # With the very same type on both sides, the join reuses the shuffle of that reduction.
+    row = key.cast(decisions.schema["row"].dataType).alias("row")
+    keyed = documents.select(row, F.struct("*").alias("document"))
     keyed = keyed.withColumn("variant", F.xxhash64(*plain))
     return first_per_key(keyed, ["row"], ["variant"]).join(decisions, "row")
 
