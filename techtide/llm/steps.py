@@ -4,19 +4,26 @@ from pyspark.sql import DataFrame
 
 from techtide.sources.scratch import materialize
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # Spark would keep shuffle files until some later garbage collection, so that a job would need
+    # disk for the sum of its steps instead of for the largest.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A Python worker holds several copies of a batch, outside the memory that Spark manages.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def finish_step(frame: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write ``frame`` as a table that outlives any executor, and free its shuffle files at once.
+    """Write ``frame`` as a table that outlives any executor, sparing with disk and memory.
 
-    Spark would keep them until some later garbage collection, so that a job would need disk for
-    the sum of its steps instead of for the largest.
+    The session's settings are as before when this returns.
     """
     settings = frame.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
+    before = {name: settings.get(name) for name in _STEP_SETTINGS}
     try:
+        for name, value in _STEP_SETTINGS.items():
+            settings.set(name, value)
         return materialize(frame, folder)
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        for name, value in before.items():
+            settings.set(name, value)
