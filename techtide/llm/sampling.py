@@ -2,10 +2,12 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from techtide.llm.steps import finish_step
 from techtide.operators.ordering import first_per_key
+from techtide.sources.scratch import temporary_folder
 
 
 def stratified_sample(rows: DataFrame, key: str, size: int) -> tuple[DataFrame, dict]:
@@ -15,15 +17,21 @@ def stratified_sample(rows: DataFrame, key: str, size: int) -> tuple[DataFrame,
     not change with the partitioning. Also returns how many distinct keys each label has.
     """
     drawn = rows.where(F.isnotnull("label")).withColumn("draw", F.xxhash64(F.lit("sample"), key))
-    available = dict(sorted(drawn.groupBy("label").agg(F.count_distinct("draw")).collect()))
-    if not available:
-        return rows.limit(0), available
-    quota = max(1, size // len(available))
-    # Thinning first, with a wide margin, keeps the rows that are ranked per label near the quota.
-    wanted = quota + 6 * math.sqrt(quota) + 20
-    shares = [wanted / count for count in available.values()]
-    share = F.map_from_arrays(F.lit(list(available)), F.lit(shares))[F.col("label")]
-    thinned = drawn.where(F.col("draw") / 2.0**64 + 0.5 <= share)
-    rank = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    ranked = first_per_key(thinned, ["label", "draw"], [key]).withColumn("rank", rank)
-    return ranked.where(F.col("rank") <= quota).select(*rows.columns), available
+    with temporary_folder(rows.sparkSession, "sample") as folder:
+        draws = finish_step(drawn.select("label", "draw").distinct(), folder)
+        available = dict(sorted(draws.groupBy("label").count().collect()))
+        if not available:
+            return rows.limit(0), available
+        quota = max(1, size // len(available))
+        # Thinning, with a wide margin, leaves little more than the quota of each label's draws.
+        wanted = quota + 6 * math.sqrt(quota) + 20
+        share = _by_label({label: wanted / count for label, count in available.items()})
+        lowest = F.slice(F.sort_array(F.collect_list("draw")), 1, quota)
+        thinned = draws.where(F.col("draw") / 2.0**64 + 0.5 <= share)
+        last_draws = dict(thinned.groupBy("label").agg(F.array_max(lowest)).collect())
+    chosen = drawn.where(F.col("draw") <= _by_label(last_draws))
+    return first_per_key(chosen, ["label", "draw"], [key]).select(*rows.columns), available
+
+
+def _by_label(values: dict) -> Column:
+    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[F.col("label")]
