@@ -1,6 +1,6 @@
 """Finding the passages that a corpus holds more than once, without shuffling every window.
 
-A *window* is a fixed number of consecutive words. Two rounds narrow the corpus down:
+A *window* is a fixed number of consecutive words. Two passes narrow the corpus down:
 
 1. Each window is represented by its *seed*, the smallest hash of the shorter phrases inside it
    (winnowing). Neighbouring windows share a seed, so few are counted, and a window can recur only
@@ -15,11 +15,12 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from techtide.llm.batches import Batches, changes, map_batches, ranges, text_portions
+from techtide.llm.parcels import PARCELS, bucket_count, deliver, unwrap, wrap
 from techtide.llm.steps import finish_step
 from techtide.llm.words import Words, hash_pair
 
@@ -30,6 +31,12 @@ REGION_WINDOWS = (1 << _POSITION_BITS) - 1
 # A region's number is that of its task, followed by this many bits that count within the task.
 _REGION_BITS = 30
 
+# A window is common if a census of every so-many-th region meets it this often. Of those, the most
+# frequent get their source by broadcast (16 MB at most), so that their occurrences need not meet.
+CENSUS_STEP = 64
+COMMON_FROM = 8
+_MOST_COMMON = 1 << 20
+
 
 def _slide(values: np.ndarray, width: int, combine) -> np.ndarray:
     """Fold every ``width`` consecutive values, doubling the width that is covered in each pass."""
@@ -70,7 +77,7 @@ def candidate_regions(texts: DataFrame, window: int, folder: str) -> DataFrame:
     """The stretches of ``texts`` (a ``row`` key and its bytes) outside which no window recurs.
 
     Returns a table in ``folder``: a unique ``region`` number, its ``row``, the ``start`` of its
-    first word there, and its ``text`` with a space before and after every word.
+    first word there, its number of ``windows``, and its ``text`` with a space around every word.
     """
     seeds = map_batches(
         texts.select("row.content_hash", "text"),
@@ -88,7 +95,7 @@ def candidate_regions(texts: DataFrame, window: int, folder: str) -> DataFrame:
         stretches.select("content_hash", F.flatten("stretches").alias("edges")), "content_hash"
     )
     row_type = texts.schema["row"].dataType.simpleString()
-    schema = f"region long, row {row_type}, start int, text binary"
+    schema = f"region long, row {row_type}, start int, windows int, text binary"
     return finish_step(map_batches(marked, partial(_cut_regions, window=window), schema), folder)
 
 
@@ -108,18 +115,18 @@ def _seed_stretches(batches: Batches, *, window: int) -> Iterator[tuple]:
 def _cut_regions(batches: Batches, *, window: int) -> Iterator[tuple]:
     number = TaskContext.get().partitionId() << _REGION_BITS
     for rows in (batch[part] for batch in batches for part in text_portions(batch["text"])):
-        owners, starts, texts = [], [], []
+        regions = []
         for index, text in enumerate(rows["text"].to_pylist()):
             words = text.split()
             for start, stop in merge_spans(rows["edges"][index].values.to_numpy()):
                 for first in range(start, stop, REGION_WINDOWS):
-                    end = min(first + REGION_WINDOWS, stop) + window - 1
-                    owners.append(index)
-                    starts.append(first)
-                    texts.append(_spaced(words[first:end]))
-        if owners:
-            yield number + np.arange(len(owners)), rows["row"].take(owners), starts, texts
-            number += len(owners)
+                    count = min(REGION_WINDOWS, stop - first)
+                    content = _spaced(words[first : first + count + window - 1])
+                    regions.append((number, index, first, count, content))
+                    number += 1
+        if regions:
+            numbers, owners, *details = map(list, zip(*regions, strict=True))
+            yield numbers, rows["row"].take(owners), *details
 
 
 def merge_spans(edges: Sequence[int]) -> list[tuple[int, int]]:
@@ -141,27 +148,37 @@ def link_to_sources(regions: DataFrame, window: int, folder: str) -> DataFrame:
     Windows are matched by 64-bit hashes here. Should two different ones ever agree, the automata
     will not confirm the link: one repeated window may go unnoticed, but nothing is cut wrongly.
     """
-    windows = map_batches(
-        regions.select("region", "text"),
-        partial(_hash_windows, window=window),
-        "hash long, place long",
-    )
-    sources = finish_step(
-        windows.groupBy("hash")
-        .agg(F.min("place").alias("source"), F.count("*").alias("count"))
-        .where("count > 1")
-        .drop("count"),
-        folder,
-    )
-    links = (
-        windows.join(sources, "hash")
-        .where("place != source")
-        .select("place", "source")
-        .repartition(F.shiftright("place", _POSITION_BITS))
-        .sortWithinPartitions("place")
-    )
+    spark, texts = regions.sparkSession, regions.select("region", "text")
+    common = spark.sparkContext.broadcast(_CommonWindows(texts, window))
+    buckets = bucket_count(regions.agg(F.sum("windows")).first()[0] or 0)
+    sent = map_batches(texts, lambda rows: wrap(_by_hash(rows, window, common), buckets), PARCELS)
+    links = map_batches(deliver(sent), lambda rows: wrap(_link(rows, common), buckets), PARCELS)
     schema = "region long, source long, start int, stop int"
-    return finish_step(map_batches(links, _join_into_runs, schema), folder)
+    return finish_step(map_batches(deliver(links), _join_into_runs, schema), folder)
+
+
+class _CommonWindows:
+    """A source for each of the commonest windows. That evens out the work and changes no result."""
+
+    def __init__(self, regions: DataFrame, window: int):
+        census = regions.where(F.xxhash64("region") % CENSUS_STEP == 0)
+        found = (
+            map_batches(census, partial(_hash_windows, window=window), "hash long, place long")
+            .groupBy("hash")
+            .agg(F.min("place").alias("source"), F.count("*").alias("count"))
+            .where(F.col("count") >= COMMON_FROM)
+            .orderBy(F.desc("count"))
+            .limit(_MOST_COMMON)
+            .toArrow()
+            .sort_by("hash")
+        )
+        self._hashes = np.append(found["hash"], np.iinfo(np.int64).max)
+        self._sources = np.append(found["source"], -1)
+
+    def sources(self, hashes: np.ndarray) -> np.ndarray:
+        """The source of each window, or -1 if it is not common."""
+        position = np.searchsorted(self._hashes, hashes)
+        return np.where(self._hashes[position] == hashes, self._sources[position], -1)
 
 
 def _hash_windows(batches: Batches, *, window: int) -> Iterator[tuple]:
@@ -172,9 +189,28 @@ def _hash_windows(batches: Batches, *, window: int) -> Iterator[tuple]:
             yield windows.hashes(), origins[part][windows.text] + windows.start
 
 
+def _by_hash(batches: Batches, window: int, common: Broadcast) -> Iterator[tuple]:
+    """Address windows so that equal ones meet, except that common ones are scattered."""
+    for hashes, places in _hash_windows(batches, window=window):
+        address = np.where(common.value.sources(hashes) < 0, hashes, places >> _POSITION_BITS)
+        yield address, np.column_stack([hashes, places])
+
+
+def _link(batches: Batches, common: Broadcast) -> Iterator[tuple]:
+    """Give each window the first place with its hash as a source, and address it to its region."""
+    for records in unwrap(batches, fields=2):
+        hashes, places = records.take(np.argsort(records[0]), axis=1)
+        opens = changes(hashes)
+        firsts = np.minimum.reduceat(places, np.flatnonzero(opens))[np.cumsum(opens) - 1]
+        agreed = common.value.sources(hashes)
+        links = np.column_stack([places, np.where(agreed < 0, firsts, agreed)])
+        links = links[places != links[:, 1]]
+        yield links[:, 0] >> _POSITION_BITS, links
+
+
 def _join_into_runs(batches: Batches) -> Iterator[tuple]:
-    for batch in batches:
-        place, source = (column.to_numpy() for column in batch.columns)
+    for records in unwrap(batches, fields=2):
+        place, source = records.take(np.argsort(records[0]), axis=1)
         first = np.flatnonzero(changes(place - np.arange(len(place)), place - source))
         start = source[first] & REGION_WINDOWS
         stop = start + np.diff(first, append=len(place))

@@ -1,4 +1,4 @@
-"""Patience alignment and the licence scan."""
+"""Patience alignment and the licence scan. The statements are made up for the tests."""
 
 from itertools import combinations, pairwise
 

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from techtide.llm import substring_dedup
+from techtide.llm import parcels, recurring_passages, substring_dedup
 from techtide.llm.substring_dedup import remove_repeats
 from tests.comparison import rows
 from tests.llm.corpora import documents, invented_text, invented_words
@@ -52,6 +52,9 @@ def test_only_later_occurrences_of_whole_windows_go(spark):
 def test_overlapping_repeats_equal_brute_force(spark, monkeypatch, many_partitions, window):
     monkeypatch.setattr(substring_dedup, "SHARD_BYTES", 20_000)
     monkeypatch.setattr(substring_dedup, "LANE_REGIONS", 15)
+    monkeypatch.setattr(parcels, "BUCKET_RECORDS", 500)
+    monkeypatch.setattr(recurring_passages, "CENSUS_STEP", 2)
+    monkeypatch.setattr(recurring_passages, "COMMON_FROM", 3)
     draw, book = random.Random(window), invented_words(1, 30_000)
 
     def quotation() -> list[str]:
