@@ -1,13 +1,13 @@
 """The serving scores: mentions per keyword, per repository and in total."""
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from techtide.functions.columns import or_zero
-from techtide.operators.ordering import top_per_group
 from techtide.settings import KEYWORD_METRIC, RANKINGS, REPOSITORY_METRIC, TOTAL_METRIC
 
 SCORE_KEY = ["metric", "member_name"]
@@ -49,7 +49,14 @@ def sum_scores(scores: DataFrame) -> DataFrame:
 
 def leading_scores(scores: DataFrame, size: int) -> DataFrame:
     """The ``size`` best members of each metric."""
-    return top_per_group(scores, ["metric"], ["score", "member_name"], size).drop("place")
+
+    def leaders(metric: str) -> DataFrame:
+        members = scores.where(F.col("metric") == metric)
+        best = members.orderBy(F.desc("score"), F.desc("member_name")).limit(size)
+        # As a literal, the name lets the optimizer skip the metrics that a reader filters out.
+        return best.withColumn("metric", F.lit(metric))
+
+    return reduce(DataFrame.union, map(leaders, [*RANKINGS, TOTAL_METRIC]))
 
 
 def with_total(scores: DataFrame) -> DataFrame:

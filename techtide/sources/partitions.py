@@ -86,5 +86,6 @@ class BatchTable:
         schema = self._schema + more_columns
         if not paths:
             # The limit lets the optimizer see that the table is empty.
-            return self._spark.createDataFrame([], schema).limit(0)
+            columns = F.inline(F.lit(None).cast(f"ARRAY<STRUCT<{schema}>>"))
+            return self._spark.range(0).select(columns).limit(0)
         return self._spark.read.load(paths, schema=schema, **self._format)
