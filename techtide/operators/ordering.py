@@ -45,16 +45,18 @@ def top_rows(
     )
 
 
-def number_all_rows(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+def number_all_rows(rows: DataFrame, by: Sequence[str], folder: str | None = None) -> DataFrame:
     """Give every row its ``place`` from 1 in descending order, however many rows there are.
 
-    A range sort numbers the rows of each slice; only the slice sizes meet in one task.
+    A range sort numbers the rows of each slice; only the slice sizes meet in one task. The result
+    reads a table in ``folder``, or in the working space.
     """
     order = [F.desc(column) for column in by]
     sliced = materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumns({"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+        .withColumns({"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}),
+        folder,
     )
     rows_before = F.sum("_size").over(Window.orderBy("_slice")) - F.col("_size")
     shifts = (
