@@ -22,6 +22,7 @@ from techtide.llm.documents import row_key, utf8
 from techtide.llm.html_lines import Line, Role, read_lines
 from techtide.llm.steps import finish_step
 from techtide.operators.ordering import number_all_rows
+from techtide.sources.scratch import temporary_folder
 
 # Pages are paired within blocks of this many neighbouring URLs, however large their host is.
 BLOCK_PAGES = 512
@@ -61,7 +62,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         "row",
         text_udf(spark, _outlines, "binary")("html").alias("outline"),
     )
-    differences = finish_step(_differences(finish_step(outlines.where("host != ''").distinct())))
+    with temporary_folder(spark, "outlines") as folder:
+        hosted = finish_step(outlines.where("host != ''").distinct(), folder)
+        ranked = number_all_rows(hosted, ["host", "path", "row"], folder)
+        differences = finish_step(_differences(ranked))
     main_text = text_udf(spark, lambda *columns: list(map(_main_text, *columns)), "string")
     return (
         keyed.join(differences, "row", "left")
@@ -90,13 +94,12 @@ def _outlines(pages: list[bytes]) -> list[bytes]:
     return [np.fromiter(map(entry, _lines(html)), _OUTLINE).tobytes() for html in pages]
 
 
-def _differences(outlines: DataFrame) -> DataFrame:
+def _differences(ranked: DataFrame) -> DataFrame:
     """For each page with a partner, the numbers of the lines that they have in common."""
-    ranked = number_all_rows(outlines, ["host", "path", "row"])
     # A page near the border of its block is lent to the next block as well.
     blocks = [F.floor((F.col("place") + shift) / BLOCK_PAGES) for shift in (0, -_REACH, _REACH)]
     dealt = ranked.withColumn("block", F.explode(F.array_distinct(F.array(*blocks))))
-    row_type = outlines.schema["row"].dataType.simpleString()
+    row_type = ranked.schema["row"].dataType.simpleString()
     return (
         dealt.withColumn("lent", F.col("block") != blocks[0])
         .groupBy("block")
