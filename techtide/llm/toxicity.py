@@ -4,6 +4,9 @@ A document is a bag of sentences (multiple-instance learning). A logistic model
 by its *cues*, which are hashed words and word stems, and a noisy-or combines the scores: the
 document is clean only if every sentence is. A sentence without cues scores exactly 0, so length
 alone never condemns a text; one *leak* per document accounts for what no cue explains.
+
+A word that its text keeps repeating is a cue of its own. The model can thus learn that one word
+offends wherever it stands, and another only where a text dwells on it.
 """
 
 import warnings
@@ -25,8 +28,11 @@ from techtide.sources.scratch import temporary_folder
 THRESHOLD = 0.5
 
 _SENTENCE_ENDS = np.array([ord(mark) for mark in ".!?\n。！？"], np.uint32)
-_STEM_LENGTHS = (4, 5, 6)
-_FEATURE_BITS = 32
+_STEM_LENGTHS = range(3, 9)
+# A feature that its text repeats, once in so many words or more often, is a further cue for each of
+# these levels. The lowest bits of a cue hold the level.
+_REPEATED_EVERY = (512, 128, 32)
+_LEVEL_BITS = 2
 # The log-odds of a sentence before any cue, which its cues have to overcome.
 _SENTENCE_BIAS = -4.0
 # The value that a G-test exceeds by chance once in a hundred times.
@@ -36,33 +42,45 @@ _WARN_AFTER_STEPS = 5000
 
 
 class _Sentences:
-    """The sentences of some texts, and the ``features`` of their words, one row per kind."""
+    """The sentences of some texts, and the features of their words: each whole, and its stems."""
 
     def __init__(self, texts: list[bytes]):
         characters = Characters(texts)
         starts, stops = characters.words
         ends = np.flatnonzero(np.isin(characters.raw, _SENTENCE_ENDS, kind="sort"))
         opens = changes(np.searchsorted(ends, starts))
-        self.of_word = np.cumsum(opens) - 1
+        of_word = np.cumsum(opens) - 1
         self.text = characters.text_at(starts[opens])
         origins = characters.text_starts[self.text]
         self.starts, self.stops = starts[opens] - origins, stops[np.roll(opens, -1)] - origins
-        kinds = [extend_hash(characters.hashes(starts, stops), 1)]
+        self._words_of_text = np.diff(np.searchsorted(starts, characters.text_starts))
+        sentences, hashes = [of_word], [extend_hash(characters.hashes(starts, stops), 1)]
         for length in _STEM_LENGTHS:
-            stems = characters.hashes(starts, np.minimum(starts + length, stops))
-            # A word that is too short for the stem stands for itself again, and later counts once.
-            kinds.append(np.where(stops - starts < length, kinds[0], stems))
-        self.features = bucket_of(np.stack(kinds), _FEATURE_BITS)
+            longer = stops - starts > length
+            starts, stops, of_word = starts[longer], stops[longer], of_word[longer]
+            sentences.append(of_word)
+            hashes.append(characters.hashes(starts, starts + length))
+        self._sentence = np.concatenate(sentences)
+        self._features = bucket_of(np.concatenate(hashes), 32 - _LEVEL_BITS) << _LEVEL_BITS
+
+    def cues(self, among: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
+        """Sentences and their cues: a feature, and the same at each level that its text reaches."""
+        sentence, features = self._sentence[among], self._features[among]
+        text = self.text[sentence]
+        _, group, sizes = np.unique(text << 32 | features, return_inverse=True, return_counts=True)
+        count, words = sizes[group], self._words_of_text[text]
+        reached = [count > 0, *((count > 1) & (count * gap >= words) for gap in _REPEATED_EVERY)]
+        level, found = np.nonzero(reached)
+        return sentence[found], features[found] | level
 
     def find(self, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a sentence and the number of one of the sorted ``cues`` in it."""
         possible = np.zeros(1 << 16, bool)
         possible[cues >> 16] = True
-        kind, word = np.nonzero(possible.take(self.features >> 16))
-        found = self.features[kind, word]
+        sentence, found = self.cues(possible.take(self._features >> 16))
         cue = np.searchsorted(cues, found)
         hit = cues.take(cue, mode="clip") == found
-        return np.divmod(np.unique(self.of_word[word[hit]] * len(cues) + cue[hit]), len(cues) or 1)
+        return np.divmod(np.unique(sentence[hit] * len(cues) + cue[hit]), len(cues) or 1)
 
 
 @dataclass(frozen=True)
@@ -93,7 +111,7 @@ def _hazard(evidence: np.ndarray) -> np.ndarray:
 
 
 def train_toxicity_model(
-    documents: DataFrame, labels: DataFrame, *, sample_size: int = 10_000, penalty: float = 5.0
+    documents: DataFrame, labels: DataFrame, *, sample_size: int = 10_000, penalty: float = 2.0
 ) -> ToxicityModel:
     """Learn from at most ``sample_size`` documents whose ``doc_id`` has a ``toxic`` label, 0 or 1.
 
@@ -152,8 +170,9 @@ def _candidate_cues(sample: DataFrame, toxic: int, clean: int) -> tuple[np.ndarr
 
     def distinct_features(texts: list[bytes]) -> list[np.ndarray]:
         sentences = _Sentences(texts)
-        borders = np.searchsorted(sentences.text[sentences.of_word], np.arange(1, len(texts)))
-        return [np.unique(part).astype(np.int64) for part in np.hsplit(sentences.features, borders)]
+        sentence, cues = sentences.cues()
+        text, cues = np.divmod(np.unique(sentences.text[sentence] << 32 | cues), 1 << 32)
+        return np.split(cues, np.searchsorted(text, np.arange(1, len(texts))))
 
     def surprise(observed: Column, share: float) -> Column:
         return F.when(observed > 0, observed * F.log(observed / F.count("*") / share)).otherwise(0)

@@ -58,6 +58,17 @@ def test_length_neither_condemns_a_text_nor_hides_an_insult(spark, model):
     assert rows(kept.select("doc_id")) == [(1,), (3,), (3,), (4,)]
 
 
+def test_an_ambiguous_word_offends_only_where_a_text_dwells_on_it(spark):
+    def text(n: int) -> str:
+        uses = [f"The wyxq{invented_text(-3 * n - use, 1)}." for use in range(1, 4)]
+        return " ".join([prose(n, 6), *uses] if n % 4 == 0 else [prose(n, 40), uses[0]])
+
+    corpus = documents(spark, [(n, text(n)) for n in range(240)])
+    labels = table(spark, [(n, int(n % 4 == 0)) for n in range(200)], LABELS)
+    found = score_toxicity(corpus.where("doc_id >= 200"), train_toxicity_model(corpus, labels))
+    assert rows(found.select("doc_id", "predicted")) == [(n, n % 4 == 0) for n in range(200, 240)]
+
+
 @pytest.mark.parametrize(("labels", "predicted"), [([], 0), ([0, 0], 0), ([1, 1], 1)])
 def test_labels_without_contrast_give_one_answer_for_all(spark, labels, predicted):
     corpus = documents(spark, [(0, "one"), (1, "two"), (2, None)])
@@ -69,5 +80,5 @@ def test_held_out_documents_are_judged_well(spark, large_dir):
     truth = {row["doc_id"]: row["toxic"] for row in stored(large_dir, "labels")}
     found = queries.toxic_documents(spark, large_dir).where("held_out").collect()
     said, real = np.array([(r.predicted, truth[r.doc_id]) for r in found if r.doc_id in truth]).T
-    assert (said & real).sum() / real.sum() >= 0.85
-    assert (said & real).sum() / said.sum() >= 0.9
+    assert (said & real).sum() / real.sum() >= 0.9
+    assert (said & real).sum() / said.sum() >= 0.95
