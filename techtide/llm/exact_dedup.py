@@ -2,21 +2,30 @@
 
 Sampled splitters cut the normalised texts into ranges, Spark's external sort puts equal texts next
 to each other, and each is compared in full with its neighbour. The id is part of the range key, so
-a large group of copies spreads over many ranges; their border runs are compared afterwards.
+a large group of copies spreads over many ranges. A range is read in segments of bounded size, and
+the runs at the borders of all segments are compared afterwards.
 """
 
 from collections.abc import Iterator
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from techtide.llm.batches import Batches, map_batches
 from techtide.llm.documents import keep_documents, row_key, utf8
 from techtide.llm.steps import finish_step
+from techtide.operators.joins import join_per_key
+
+# A task holds the keys of about this many rows at a time, however large its range is.
+SEGMENT_ROWS = 1 << 18
+# A segment's number is that of its range, followed by this many bits that count within the range.
+_SEGMENT_BITS = 24
 
 # White space that is not already one plain space. In Java, \s is ASCII white space.
 _IRREGULAR_SPACE = r"\s(?:\s+|(?<! ))"
@@ -48,16 +57,14 @@ def _decide(documents: DataFrame) -> DataFrame:
         f"row {ordered.schema['row'].dataType.simpleString()}, digest binary, kept boolean, "
         "keep_id long, group_size long, border long, content binary"
     )
-    runs = finish_step(map_batches(ordered, _compare_neighbours, schema))
-    # At most two rows per range, whatever the size of the data.
-    stitched = F.broadcast(_stitch_borders(runs))
-    return runs.join(stitched, "border", "left").select(
-        "row",
-        "digest",
-        F.coalesce("whole_keep_id", "keep_id").alias("keep_id"),
-        F.coalesce("whole_size", "group_size").alias("group_size"),
-        (F.col("kept") & F.coalesce("opens_group", F.lit(True))).alias("kept"),
-    )
+    compare = partial(_compare_neighbours, segment_rows=SEGMENT_ROWS)
+    runs = finish_step(map_batches(ordered, compare, schema))
+    at_border = F.isnotnull("border")
+    stitched = join_per_key(
+        runs.where(at_border).drop("keep_id", "group_size"), _stitch_borders(runs), "border"
+    ).withColumn("kept", F.col("kept") & F.col("opens_group"))
+    columns = "row", "digest", "keep_id", "group_size", "kept"
+    return runs.where(~at_border).select(*columns).union(stitched.select(*columns))
 
 
 def _sort_by_content(documents: DataFrame) -> DataFrame:
@@ -75,8 +82,14 @@ def _sort_by_content(documents: DataFrame) -> DataFrame:
     )
 
 
-def _compare_neighbours(batches: Batches) -> Iterator[tuple]:
-    """Cut one sorted range into runs of equal texts. Only keys are held, never the texts."""
+def _compare_neighbours(batches: Batches, *, segment_rows: int) -> Iterator[tuple]:
+    """Cut one sorted range into segments, and each of those into runs of equal texts."""
+    for segment, first in enumerate(batches, TaskContext.get().partitionId() << _SEGMENT_BITS):
+        yield _next_segment(chain([first], batches), segment, segment_rows)
+
+
+def _next_segment(batches: Batches, segment: int, room: int) -> tuple:
+    """The runs in the batches that fill ``room`` rows. Only keys are held, never the texts."""
     keys, differs, first_text, last_text = [], [], None, None
     for batch in batches:
         texts = batch["content"]
@@ -86,25 +99,28 @@ def _compare_neighbours(batches: Batches) -> Iterator[tuple]:
         last_text = texts[-1].as_py()
         # A copy, because a mere selection would keep the batch's texts in memory.
         keys.append(batch.select(["row", "digest"]).take(np.arange(batch.num_rows)))
-    if not keys:
-        return
+        room -= batch.num_rows
+        if room <= 0:
+            break
     rows, digests = pa.concat_batches(keys).columns
     opens_run = np.concatenate(differs)
     run, leaders = np.cumsum(opens_run) - 1, np.flatnonzero(opens_run)
     inner = (run > 0) & (run < run[-1])
-    border = pa.array(2 * TaskContext.get().partitionId() + (run > 0), mask=inner)
+    border = pa.array(2 * segment + (run > 0), mask=inner)
     border_texts = np.full(len(run), None)
     border_texts[0], border_texts[leaders[-1]] = first_text, last_text
     keep_ids = rows.field("doc_id").take(leaders[run])
-    yield rows, digests, opens_run, keep_ids, np.bincount(run)[run], border, border_texts
+    return rows, digests, opens_run, keep_ids, np.bincount(run)[run], border, border_texts
 
 
 def _stitch_borders(runs: DataFrame) -> DataFrame:
-    """Join up the first and last runs of all ranges where their full texts are equal."""
-    same_text = Window.partitionBy("content")
-    return runs.where(F.isnotnull("content")).select(
-        "border",
-        F.min("keep_id").over(same_text).alias("whole_keep_id"),
-        F.sum("group_size").over(same_text).alias("whole_size"),
-        (F.min("border").over(same_text) == F.col("border")).alias("opens_group"),
+    """Join up the first and last runs of all segments where their full texts are equal."""
+    borders = runs.where(F.isnotnull("content"))
+    groups = borders.groupBy("content").agg(
+        F.min("keep_id").alias("keep_id"),
+        F.sum("group_size").alias("group_size"),
+        F.min("border").alias("opening"),
+    )
+    return join_per_key(borders.select("content", "border"), groups, "content").select(
+        "border", "keep_id", "group_size", F.expr("border = opening").alias("opens_group")
     )

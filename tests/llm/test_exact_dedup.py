@@ -5,7 +5,7 @@ from hashlib import sha256
 
 from pyspark.sql import functions as F
 
-from techtide.llm import exact_dedup
+from techtide.llm import exact_dedup, steps
 from techtide.llm.exact_dedup import drop_copies, find_copies
 from tests.comparison import rows
 from tests.llm.corpora import documents, invented_text
@@ -45,6 +45,18 @@ def test_a_large_group_is_spread_over_ranges_and_stitched(spark, many_partitions
     assert max(count for _, count in ranges.collect()) < 750
 
 
+def test_groups_are_whole_across_the_segments_of_a_range(spark, set_conf, monkeypatch):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    monkeypatch.setitem(steps._STEP_SETTINGS, "spark.sql.execution.arrow.maxBytesPerBatch", "300")
+    monkeypatch.setattr(exact_dedup, "SEGMENT_ROWS", 7)
+    texts = ["hot" if n % 3 == 0 else f"text {n % 70}" for n in range(300)]
+    sizes = Counter(texts)
+    expected = [(n, texts.index(t), sizes[t], n == texts.index(t)) for n, t in enumerate(texts)]
+    found = find_copies(documents(spark, enumerate(texts)))
+    assert rows(found.drop("digest")) == expected
+    assert spark.read.parquet(*found.inputFiles()).select("border").distinct().count() > 30
+
+
 def test_repeated_rows_and_missing_ids_leave_one_row_per_text(spark, many_partitions):
     corpus = documents(spark, [(1, "a"), (1, "a"), (1, "b"), (None, "a"), (None, "c"), (None, "c")])
     assert rows(find_copies(corpus).drop("digest")) == [
