@@ -73,7 +73,8 @@ class _Element(NamedTuple):
     tag: str = ""
     block: str = ""
     unseen: bool = False
-    furniture: bool = False
+    # How many pieces of furniture stand around the element, itself included.
+    furniture: int = 0
     content: bool = False
     link: bool = False
 
@@ -105,7 +106,7 @@ def _child(parent: _Element, tag: str, attribute_text: str) -> _Element:
         tag,
         tag if tag in _BLOCKS else parent.block,
         parent.unseen or hidden or tag in _UNSEEN or (is_furniture and tag not in _BLOCKS),
-        (parent.furniture or is_furniture) and not is_main,
+        0 if is_main else parent.furniture + is_furniture,
         parent.content or is_main or is_article,
         parent.link or tag == "a",
     )
@@ -156,6 +157,19 @@ class _Reader:
             self._pieces, self._outside_links = [], False
 
 
+def _wrappers(places: list[_Element]) -> int:
+    """How many elements around the article only seem to be furniture.
+
+    A form, an unclosed menu or a layout that is named after its sidebar can hold the article. It
+    shows by the page being left without any text, or without its headline.
+    """
+    content = [where for where in places if where.content]
+    left = {where.block for where in places if not where.furniture}
+    if not left or "h1" in {where.block for where in content} - left:
+        return min((where.furniture for where in content), default=0)
+    return 0
+
+
 def read_lines(html: str) -> list[Line]:
     """The visible lines of a page, in order.
 
@@ -174,12 +188,12 @@ def read_lines(html: str) -> list[Line]:
             case [_, "", tag, attribute_text]:
                 reader.start(tag.lower(), attribute_text)
     reader.end_block()
-    has_article = any(where.content and not where.furniture for _, where, _ in reader.blocks)
-    # A page that seems to be all furniture has its article wrapped in a form or an unclosed menu.
-    all_furniture = all(where.furniture for _, where, _ in reader.blocks)
+    places = [where for _, where, _ in reader.blocks]
+    wrappers = _wrappers(places)
+    has_article = any(where.content and where.furniture == wrappers for where in places)
 
     def role(where: _Element, only_links: bool) -> Role:
-        if where.furniture and not (all_furniture and where.content):
+        if where.furniture > wrappers:
             return Role.FURNITURE
         if where.content and where.block in _PROSE:
             return Role.PROSE

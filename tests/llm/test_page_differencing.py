@@ -52,13 +52,19 @@ def test_the_common_subsequence_is_a_longest_one(ours, theirs):
         ("<div><a>Home</a> | <a>Shop</a></div><div>see <a>this</a></div>", ["see this"]),
         ("<form><div>top</div><article><p>a</article></form>", ["a"]),
         ('<div class="has-sidebar"><main><p>a<div class=share>s</div></main></div>', ["a"]),
+        ('<div class="main-sidebar-wrap"><article><h1>t</h1><p>a</article>s</div>i', ["t", "a"]),
+        ('<article class="comments-open"><h1>t</h1><div id=comments><p>c</div></article>i', ["t"]),
+        ("<form><article><p>a<div class=ad><p>buy</div></article></form>", ["a"]),
+        ("<p>a<div id=comments><article><p>a much longer comment</article></div>", ["a"]),
+        ("<article><p>a</article><aside><article><h1>teaser</h1></article></aside>", ["a"]),
+        ("<h1>t</h1><p>a<aside><article><h1>teaser</h1></article></aside>", ["t", "a"]),
         ('<pre>a <span class="code-comment"># b</span></pre>', ["a # b"]),
         (f"a&#{'9' * 5000};", ["a\ufffd"]),
         ("a<script>never closed", ["a"]),
         ("a<div " + "<div " * 50_000, ["a"]),
         ("<div>" * 50_000 + "a", ["a"]),
     ],
-    ids=range(14),
+    ids=range(20),
 )
 def test_markup_leaves_the_lines_that_may_be_main_text(page, lines):
     assert [line.text for line in read_lines(page) if line.role != Role.FURNITURE] == lines
