@@ -24,6 +24,10 @@ _NOTICES = {
         following disclaimer. Redistributions in binary form must reproduce the above copyright
         notice, this list of conditions and the following disclaimer in the documentation and/or
         other materials provided with the distribution.""",
+    "BSL-1.0": """[Permission] is hereby granted, free of charge, to any person or [organization]
+        obtaining a copy of the software and accompanying documentation covered by this license
+        (the "Software") to use, reproduce, display, distribute, execute, and [transmit] the
+        Software""",
     "ISC": """[Permission] to use, copy, modify, and/or distribute this software for any purpose
         with or without [fee] is hereby granted, provided that the above copyright notice and this
         permission notice appear in all copies.""",
@@ -34,6 +38,9 @@ _NOTICES = {
     "MPL-2.0": """This Source Code Form is subject to the terms of the [Mozilla] Public License,
         v. [2].0.""",
     "Unlicense": "This is free and [unencumbered] software released into the public domain.",
+    "Zlib": """[Permission] is granted to anyone to use this software for any purpose, including
+        commercial applications, and to [alter] it and redistribute it freely, subject to the
+        following restrictions""",
     "LicenseRef-All-Rights-Reserved": "[All rights reserved].",
 }
 _BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors
@@ -62,7 +69,10 @@ _NAMES = {
     "Apache-2.0": "the [Apache] License, Version [2].0",
     "BSD-2-Clause": "the [BSD 2]-Clause License",
     "BSD-3-Clause": "the [BSD 3]-Clause License",
+    "BSL-1.0": "the [Boost] Software License, Version 1.0",
     "CC0-1.0": "[CC0] 1.0",
+    "EPL-2.0": "the [Eclipse] Public License [2].0",
+    "GFDL-1.3": "the [GNU] Free [Documentation] License, Version [1.3]",
     "ISC": "the [ISC] License",
     "MIT": "the [MIT] License",
     "MPL-2.0": "the [Mozilla] Public License [2].0",
@@ -70,7 +80,7 @@ _NAMES = {
 
 
 def standard_templates() -> list[Template]:
-    """The notices of common licences, and short statements such as "licensed under ..."."""
+    """The notices of common licences, statements such as "licensed under ...", and SPDX tags."""
     notices, names = list(_NOTICES.items()), list(_NAMES.items())
     notices.append(("BSD-3-Clause", f"{_NOTICES['BSD-2-Clause']} {_BSD_THIRD_CLAUSE}"))
     for family, (name, versions) in _GNU.items():
@@ -85,4 +95,5 @@ def standard_templates() -> list[Template]:
             names.append((identifier, f"[CC {kind} {version}].0"))
             names.append((identifier, f"Creative [Commons {spelled_out} {version}].0"))
     statements = [(identifier, f"licensed under {name}") for identifier, name in names]
-    return [Template(*entry) for entry in notices + statements]
+    tags = [(name, f"SPDX-License-Identifier: [{name}]") for name in dict(notices + names)]
+    return [Template(*entry) for entry in notices + statements + tags]

@@ -97,21 +97,25 @@ class LicenseScanner:
         ]
 
     def _best_matches(self, words: np.ndarray) -> Iterator[tuple[str, float, int, int]]:
-        """Of matches that claim the same words, keep the one in which most line up."""
+        """Of matches that claim the same words, keep the one in which most line up.
+
+        A complete match with required words of its own stays too, as in "under X or Y".
+        """
         positions = np.flatnonzero(self._maybe_required[words >> 16])
         telling = words[positions]
         present = set(telling.tolist())
         matches = [
-            (-len(pairs), -len(pairs) / len(pattern.words), pattern.license, pairs)
-            for pattern in self._patterns
+            (-len(pairs), -len(pairs) / len(pattern.words), pattern.license, pairs, number)
+            for number, pattern in enumerate(self._patterns)
             if pattern.required_words <= present
             for at in positions[telling == pattern.words[min(pattern.required)]].tolist()
             if (pairs := pattern.match(words, at, self._min_coverage))
         ]
         claimed: set[int] = set()
-        for _, coverage, name, pairs in sorted(matches):
+        for _, coverage, name, pairs, number in sorted(matches):
             own = {here for here, _ in pairs}
-            if 2 * len(own & claimed) < len(own):
+            required = {here for here, there in pairs if there in self._patterns[number].required}
+            if 2 * len(own & claimed) < len(own) or (coverage == -1 and not required & claimed):
                 claimed |= own
                 yield name, -coverage, pairs[0][0], pairs[-1][0]
 

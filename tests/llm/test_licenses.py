@@ -55,6 +55,10 @@ def test_every_template_is_told_from_its_relatives():
         ("License MIT the under licensed", []),
         ("all of us know about the one or two rights reserved", []),
         ("Licensed under the MIT License. " * 3, ["MIT"] * 3),
+        ("// SPDX-License-Identifier: GPL-2.0-only", ["GPL-2.0"]),
+        ("# SPDX-License-Identifier: MIT OR Apache-2.0", ["Apache-2.0", "MIT"]),
+        ("Licensed under the MIT License or the ISC License.", ["ISC", "MIT"]),
+        ("Licensed under the Apache License, Version 2.0. Mit dem Zug.", ["Apache-2.0"]),
         ("Licensed under the ISC License. Licensed under CC BY 4.0", ["CC-BY-4.0", "ISC"]),
     ],
 )
