@@ -4,14 +4,21 @@ Pages of one host whose paths are alike come from the same template. So each pag
 such a partner, their lines are aligned by longest common subsequence, and shared lines are deleted.
 Markup settles the two cases that a difference gets wrong: furniture that changes from page to page,
 such as adverts and comments, goes too, and an article's prose stays even if a partner quotes it.
+
+A copy is no partner, as it shares the article too. Neighbouring copies form a run, for which its
+first and last page stand, so the search passes any number of them in one step.
 """
 
+from collections import defaultdict
+from collections.abc import Callable
+from functools import reduce
+from itertools import pairwise
 from os.path import commonprefix
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -26,8 +33,9 @@ from techtide.sources.scratch import temporary_folder
 
 # Pages are paired within blocks of this many neighbouring URLs, however large their host is.
 BLOCK_PAGES = 512
-# A partner is sought among this many pages on either side in the order of URLs.
-_REACH = 2
+# A search starts with this many runs on either side, and widens until it is settled.
+_FIRST_REACH = 2
+_WIDENING = 8
 # A page that shares more of its text than this with another is a copy of it, and no partner.
 _COPY_SHARE = 0.9
 
@@ -38,9 +46,18 @@ _OUTLINE = np.dtype([("hash", "<u8"), ("weight", "<u4")])
 class _Page(NamedTuple):
     host: str
     path: str
+    place: int
     lines: np.ndarray
 
 
+class _Match(NamedTuple):
+    place: int | None
+    shared: list[int] | None
+
+
+_UNSETTLED = _Match(None, None)
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """The article of each page, without markup and without what surrounds it.
 
@@ -48,7 +65,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     ``page_id``, ``url``, the ``text`` with its blocks joined by one space, its ``n_chars``, the
     ``partner_id`` of the page it was compared with, and how many ``shared_lines`` they have.
 
-    Null or empty HTML gives an empty text. A page without a host, or whose neighbours are all
+    Null or empty HTML gives an empty text. A page without a host, or whose host has nothing but
     copies of it, has no partner and is judged by its markup alone. Equal URLs are ordered by id,
     repeated rows get the same answer, and ids may be null. Other columns are ignored; no rows give
     no rows.
@@ -65,7 +82,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     with temporary_folder(spark, "outlines") as folder:
         hosted = finish_step(outlines.where("host != ''").distinct(), folder)
         ranked = number_all_rows(hosted, ["host", "path", "row"], folder)
-        differences = finish_step(_differences(ranked))
+        differences = finish_step(_differences(_with_runs(ranked, folder), folder))
     main_text = text_udf(spark, lambda *columns: list(map(_main_text, *columns)), "string")
     return (
         keyed.join(differences, "row", "left")
@@ -94,53 +111,131 @@ def _outlines(pages: list[bytes]) -> list[bytes]:
     return [np.fromiter(map(entry, _lines(html)), _OUTLINE).tobytes() for html in pages]
 
 
-def _differences(ranked: DataFrame) -> DataFrame:
-    """For each page with a partner, the numbers of the lines that they have in common."""
-    # A page near the border of its block is lent to the next block as well.
-    blocks = [F.floor((F.col("place") + shift) / BLOCK_PAGES) for shift in (0, -_REACH, _REACH)]
+def _pages(table: pa.Table) -> list[_Page]:
+    lines = (np.frombuffer(outline, _OUTLINE) for outline in table["outline"].to_pylist())
+    return list(map(_Page, *(table[name].to_pylist() for name in ("host", "path", "place")), lines))
+
+
+def _with_runs(ranked: DataFrame, folder: str) -> DataFrame:
+    """Add each page's ``block``, its ``run`` of copies, and whether it is the run's ``edge``."""
+    # A page at the border of its block is lent to the next block as well.
+    blocks = [F.floor((F.col("place") + shift) / BLOCK_PAGES) for shift in (0, -1, 1)]
     dealt = ranked.withColumn("block", F.explode(F.array_distinct(F.array(*blocks))))
-    row_type = ranked.schema["row"].dataType.simpleString()
-    return (
+    marked = finish_step(
         dealt.withColumn("lent", F.col("block") != blocks[0])
         .groupBy("block")
-        .applyInArrow(_pair_block, f"row {row_type}, partner_id long, shared array<int>")
+        .applyInArrow(_mark_runs, f"{dealt.schema.toDDL()}, run long, edge boolean"),
+        folder,
     )
+    runs_before = F.sum("runs").over(Window.orderBy("block")) - F.col("runs")
+    counts = marked.groupBy("block").agg(F.max("run").alias("runs"))
+    shifts = finish_step(counts.select("block", runs_before.alias("shift")), folder)
+    run = F.col("run") + F.col("shift")
+    return marked.join(shifts, "block").withColumn("run", run).drop("shift")
 
 
-def _pair_block(block: pa.Table) -> pa.Table:
+def _mark_runs(block: pa.Table) -> pa.Table:
+    """Number the runs that start in a block from 1; one that reaches into it gets 0."""
     block = block.sort_by("place")
-    lines = (np.frombuffer(outline, _OUTLINE) for outline in block["outline"].to_pylist())
-    pages = list(map(_Page, block["host"].to_pylist(), block["path"].to_pylist(), lines))
-    own = np.flatnonzero(~block["lent"].to_numpy()).tolist()
-    found = {index: match for index in own if (match := _nearest_partner(pages, index))}
-    rows = block["row"].combine_chunks()
-    partners = pa.array([partner for partner, _ in found.values()], pa.int64())
-    return pa.table(
-        {
-            "row": rows.take(pa.array(found.keys(), pa.int64())),
-            "partner_id": rows.field("page_id").take(partners),
-            "shared": pa.array([shared for _, shared in found.values()], pa.list_(pa.int32())),
-        }
+    breaks = [a.host != b.host or not _are_copies(a, b) for a, b in pairwise(_pages(block))]
+    first, last = np.array([True, *breaks]), np.array([*breaks, True])
+    own = ~block["lent"].to_numpy()
+    return (
+        block.filter(own)
+        .drop_columns("lent")
+        .append_column("run", pa.array(first[own].cumsum(), pa.int64()))
+        .append_column("edge", pa.array((first | last)[own], pa.bool_()))
     )
 
 
-def _nearest_partner(pages: list[_Page], index: int) -> tuple[int, list[int]] | None:
-    """The neighbour with the longest common path that is no copy, and the lines shared with it."""
-    page = pages[index]
-    around = range(max(0, index - _REACH), min(len(pages), index + _REACH + 1))
+def _differences(pages: DataFrame, folder: str) -> DataFrame:
+    """For each page with a partner, the numbers of the lines that they have in common."""
+    row_type = pages.schema["row"].dataType.simpleString()
+    schema = f"row {row_type}, partner_id long, shared array<int>"
+    seekers, reach, found = pages, _FIRST_REACH, []
+    while True:
+        around = F.explode(F.sequence(F.col("low") - reach, F.col("high") + reach))
+        candidates = (
+            seekers.groupBy("block", "host")
+            .agg(F.min("run").alias("low"), F.max("run").alias("high"))
+            .select(F.col("block").alias("borrower"), "host", around.alias("run"))
+            # Spark sizes this side before it is exploded, and would broadcast a row for every run.
+            .hint("merge")
+            .join(pages.where("edge").drop("block"), ["host", "run"])
+        )
+        # Cogrouping needs sides whose columns are distinct from each other.
+        candidates = candidates.toDF(*candidates.columns)
+        both = seekers.groupBy("block").cogroup(candidates.groupBy("borrower"))
+        answers = finish_step(both.applyInArrow(_block_pairer(reach), schema), folder)
+        found.append(answers.where("shared is not null"))
+        unsettled = answers.where("shared is null").select("row")
+        if unsettled.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        seekers = finish_step(pages.join(unsettled, "row", "semi"), folder)
+        reach *= _WIDENING
+
+
+def _block_pairer(reach: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Pairs pages with those up to ``reach`` runs away; ``shared`` is null if that is too near."""
+
+    def pair(seekers: pa.Table, candidates: pa.Table) -> pa.Table:
+        runs, ids = defaultdict(list), {}
+        for other, entry in zip(_pages(candidates), candidates.select(["run", "row"]).to_pylist()):
+            runs[other.host, entry["run"]].append(other)
+            ids[other.place] = entry["row"]["page_id"]
+        found = {}
+        for index, (page, run) in enumerate(zip(_pages(seekers), seekers["run"].to_pylist())):
+            around = [
+                (other, abs(step) == reach)
+                for step in range(-reach, reach + 1)
+                if step
+                for other in runs.get((page.host, run + step), ())
+            ]
+            if match := _nearest_partner(page, around):
+                found[index] = match
+        return pa.table(
+            {
+                "row": seekers["row"].take(pa.array(found.keys(), pa.int64())),
+                "partner_id": pa.array([ids.get(place) for place, _ in found.values()], pa.int64()),
+                "shared": pa.array([shared for _, shared in found.values()], pa.list_(pa.int32())),
+            }
+        )
+
+    return pair
+
+
+def _nearest_partner(page: _Page, around: list[tuple[_Page, bool]]) -> _Match | None:
+    """The page with the longest common path that is no copy, or None if the host has none.
+
+    Each page ``around`` comes with whether it is outermost. The next nearest may lie behind such a
+    page, so passing it leaves the search unsettled.
+    """
 
-    def distance(other: int) -> tuple[int, int]:
-        return -len(commonprefix([page.path, pages[other].path])), abs(other - index)
+    def distance(entry: tuple[_Page, bool]) -> tuple[int, int, int]:
+        path, place = entry[0].path, entry[0].place
+        return -len(commonprefix([page.path, path])), abs(place - page.place), place
 
-    for other in sorted(around, key=distance):
-        if other != index and pages[other].host == page.host:
-            theirs = pages[other].lines["hash"].tolist()
-            shared = common_positions(page.lines["hash"].tolist(), theirs)
-            if page.lines["weight"][shared].sum() <= _COPY_SHARE * page.lines["weight"].sum():
-                return other, shared
+    for other, outermost in sorted(around, key=distance):
+        shared = _shared(page, other)
+        if _has_own_text(page, shared):
+            return _Match(other.place, shared)
+        if outermost:
+            return _UNSETTLED
     return None
 
 
+def _shared(page: _Page, other: _Page) -> list[int]:
+    return common_positions(page.lines["hash"].tolist(), other.lines["hash"].tolist())
+
+
+def _has_own_text(page: _Page, shared: list[int]) -> bool:
+    return page.lines["weight"][shared].sum() <= _COPY_SHARE * page.lines["weight"].sum()
+
+
+def _are_copies(page: _Page, other: _Page) -> bool:
+    return not any(_has_own_text(a, _shared(a, b)) for a, b in ((page, other), (other, page)))
+
+
 def _main_text(html: bytes, shared: list[int] | None) -> str:
     template = set(shared or ())
     return " ".join(

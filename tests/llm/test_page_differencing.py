@@ -108,6 +108,36 @@ def test_copies_quotations_and_odd_rows_keep_their_text(spark):
     ]
 
 
+def test_runs_of_copies_longer_than_a_block_get_the_partner_beyond_them(spark):
+    count, story = 2 * page_differencing.BLOCK_PAGES + 7, invented_text(1, 80)
+    site, expected = [], []
+    for n in range(count):
+        exact, near = unmarked_page("b", "a story"), unmarked_page("c", f"{story}<br>visit {n}")
+        site.append((3 * n, f"http://b.example/1?ref={n:04}", exact))
+        site.append((3 * n + 1, f"http://c.example/1?ref={n:04}", near))
+        site.append((3 * n + 2, "http://d.example/1", exact))
+        expected.append((3 * n, "a story", -2))
+        expected.append((3 * n + 1, f"{story} visit {n}", -1))
+        expected.append((3 * n + 2, "Welcome to b a story Imprint of b", None))
+    site.append((-2, "http://b.example/2", unmarked_page("b", "other news")))
+    site.append((-1, "http://c.example/0", unmarked_page("c", "other news")))
+    found = extract_main_text(pages(spark, site)).select("page_id", "text", "partner_id")
+    assert rows(found) == [(-2, "other news", 3 * count - 3), (-1, "other news", 1), *expected]
+
+
+def test_the_search_passes_near_copies_that_differ_from_each_other(spark, monkeypatch):
+    monkeypatch.setattr(page_differencing, "BLOCK_PAGES", 5)
+    lines = [invented_text(n, 40)[:120].strip() for n in range(14)]
+
+    def version(edited: int) -> str:
+        return unmarked_page("b", "<br>".join(s + "!" * (n == edited) for n, s in enumerate(lines)))
+
+    site = [(n, f"http://b.example/1?v={n:02}", version(n - 1)) for n in range(15)]
+    site.append((99, "http://b.example/2", unmarked_page("b", "other news")))
+    found = extract_main_text(pages(spark, site)).where("page_id = 0")
+    assert rows(found.select("text", "partner_id")) == [(" ".join(lines), 99)]
+
+
 def test_the_stored_pages_give_their_articles(spark, small_dir):
     def article(page: str) -> str:
         inner = page[page.index("<article>") : page.index("</article>")]
