@@ -9,10 +9,12 @@ A copy is no partner, as it shares the article too. Neighbouring copies form a r
 first and last page stand, so the search passes any number of them in one step.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Callable
+from enum import IntEnum
 from functools import reduce
-from itertools import pairwise
+from itertools import chain, pairwise
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -20,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest, xxh32_intdigest
 
 from techtide.functions.columns import computed_once, or_empty
 from techtide.llm.batches import text_udf
@@ -36,11 +38,16 @@ BLOCK_PAGES = 512
 # A search starts with this many runs on either side, and widens until it is settled.
 _FIRST_REACH = 2
 _WIDENING = 8
-# A page that shares more of its text than this with another is a copy of it, and no partner.
+# Two pages are copies if neither has real text of its own. A page has some if it shares at most
+# this much of its text, or of its prose,
 _COPY_SHARE = 0.9
+# or if its new unmarked lines are as long as a short sentence, however large its template is.
+_SENTENCE_CHARS = 40
 
 _URL = r"(?s)^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#]*@)?([^/?#:]*)[^/?#]*([^#]*)"
-_OUTLINE = np.dtype([("hash", "<u8"), ("weight", "<u4")])
+_NUMBER = re.compile(rb"\d+")
+_OUTLINE = np.dtype([("hash", "<u8"), ("weight", "<u4"), ("n_pairs", "<u4")])
+_WORD_PAIR = np.dtype("<u4")
 
 
 class _Page(NamedTuple):
@@ -48,6 +55,15 @@ class _Page(NamedTuple):
     path: str
     place: int
     lines: np.ndarray
+    word_pairs: np.ndarray
+
+
+class _OwnText(IntEnum):
+    """What is left of a page without the lines that another has too, as they are or edited."""
+
+    NONE = 0
+    LITTLE = 1
+    REAL = 2
 
 
 class _Match(NamedTuple):
@@ -77,7 +93,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         F.lower(F.regexp_extract("url", _URL, 1)).alias("host"),
         F.regexp_extract("url", _URL, 2).alias("path"),
         "row",
-        text_udf(spark, _outlines, "binary")("html").alias("outline"),
+        text_udf(spark, _outlines, "array<binary>")("html").alias("outline"),
     )
     with temporary_folder(spark, "outlines") as folder:
         hosted = finish_step(outlines.where("host != ''").distinct(), folder)
@@ -102,18 +118,38 @@ def _lines(html: bytes) -> list[Line]:
     return read_lines(html.decode("utf-8-sig", errors="replace"))
 
 
-def _outlines(pages: list[bytes]) -> list[bytes]:
-    """Per page, the hash of each line, with its length unless it is furniture."""
+def _outlines(pages: list[bytes]) -> list[list[bytes]]:
+    """Per page, each line's hash with its length unless it is furniture, and the word pairs."""
+
+    def entry(line: Line, word_pairs: list[int]) -> tuple[int, int, int]:
+        weight = len(line.text) * (line.role != Role.FURNITURE)
+        return xxh3_64_intdigest(line.text.encode()), weight, len(word_pairs)
+
+    def outline(lines: list[Line]) -> list[bytes]:
+        word_pairs = list(map(_word_pairs, lines))
+        return [
+            np.fromiter(map(entry, lines, word_pairs), _OUTLINE).tobytes(),
+            np.fromiter(chain.from_iterable(word_pairs), _WORD_PAIR).tobytes(),
+        ]
 
-    def entry(line: Line) -> tuple[int, int]:
-        return xxh3_64_intdigest(line.text.encode()), len(line.text) * (line.role != Role.FURNITURE)
+    return [outline(_lines(html)) for html in pages]
 
-    return [np.fromiter(map(entry, _lines(html)), _OUTLINE).tobytes() for html in pages]
+
+def _word_pairs(line: Line) -> list[int]:
+    """Hashes of the neighbouring words of an unmarked line, which tell an edit from a new line."""
+    if line.role != Role.UNMARKED:
+        return []
+    # Dates and counters change with every visit, so all numbers count as the same.
+    words = _NUMBER.sub(b"0", line.text.encode()).split()
+    return [xxh32_intdigest(b" ".join(pair)) for pair in pairwise([b"", *words, b""])]
 
 
 def _pages(table: pa.Table) -> list[_Page]:
-    lines = (np.frombuffer(outline, _OUTLINE) for outline in table["outline"].to_pylist())
-    return list(map(_Page, *(table[name].to_pylist() for name in ("host", "path", "place")), lines))
+    columns = (table[name].to_pylist() for name in ("host", "path", "place", "outline"))
+    return [
+        _Page(host, path, place, np.frombuffer(lines, _OUTLINE), np.frombuffer(pairs, _WORD_PAIR))
+        for host, path, place, (lines, pairs) in zip(*columns)
+    ]
 
 
 def _with_runs(ranked: DataFrame, folder: str) -> DataFrame:
@@ -209,16 +245,25 @@ def _nearest_partner(page: _Page, around: list[tuple[_Page, bool]]) -> _Match |
 
     Each page ``around`` comes with whether it is outermost. The next nearest may lie behind such a
     page, so passing it leaves the search unsettled.
+
+    One that holds all of this page and more may be a later version, with comments added, and is
+    passed too. Only what two different pages both hold is taken for a template without an article.
     """
 
     def distance(entry: tuple[_Page, bool]) -> tuple[int, int, int]:
         path, place = entry[0].path, entry[0].place
         return -len(commonprefix([page.path, path])), abs(place - page.place), place
 
+    holder = None
     for other, outermost in sorted(around, key=distance):
         shared = _shared(page, other)
-        if _has_own_text(page, shared):
-            return _Match(other.place, shared)
+        own = _own_text(page, other, shared)
+        if own == _OwnText.REAL or _adds_to(other, page):
+            if own != _OwnText.NONE or not page.lines["weight"].any():
+                return _Match(other.place, shared)
+            if holder and _adds_to(holder, other) and _adds_to(other, holder):
+                return _Match(holder.place, _shared(page, holder))
+            holder = holder or other
         if outermost:
             return _UNSETTLED
     return None
@@ -228,12 +273,26 @@ def _shared(page: _Page, other: _Page) -> list[int]:
     return common_positions(page.lines["hash"].tolist(), other.lines["hash"].tolist())
 
 
-def _has_own_text(page: _Page, shared: list[int]) -> bool:
-    return page.lines["weight"][shared].sum() <= _COPY_SHARE * page.lines["weight"].sum()
+def _own_text(page: _Page, other: _Page, shared: list[int]) -> _OwnText:
+    weights, n_pairs = page.lines["weight"], page.lines["n_pairs"]
+    for counted in (weights, weights * (n_pairs == 0)):
+        if counted.any() and counted[shared].sum() <= _COPY_SHARE * counted.sum():
+            return _OwnText.REAL
+    # A line is new, and no edit, if the other page lacks most of its word pairs.
+    line_of_pair = np.repeat(np.arange(len(weights)), n_pairs)
+    lacking = line_of_pair[~np.isin(page.word_pairs, other.word_pairs)]
+    new = weights[2 * np.bincount(lacking, minlength=len(weights)) > n_pairs].sum()
+    if new >= _SENTENCE_CHARS:
+        return _OwnText.REAL
+    return _OwnText.LITTLE if new else _OwnText.NONE
+
+
+def _adds_to(page: _Page, other: _Page) -> bool:
+    return _own_text(page, other, _shared(page, other)) == _OwnText.REAL
 
 
 def _are_copies(page: _Page, other: _Page) -> bool:
-    return not any(_has_own_text(a, _shared(a, b)) for a, b in ((page, other), (other, page)))
+    return not (_adds_to(page, other) or _adds_to(other, page))
 
 
 def _main_text(html: bytes, shared: list[int] | None) -> str:

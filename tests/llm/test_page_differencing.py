@@ -138,6 +138,28 @@ def test_the_search_passes_near_copies_that_differ_from_each_other(spark, monkey
     assert rows(found.select("text", "partner_id")) == [(" ".join(lines), 99)]
 
 
+def test_short_articles_in_a_large_template_are_told_from_copies(spark):
+    template, long = invented_text(1, 300), invented_text(2, 200)
+    short, second, comment = (invented_text(n, 14) for n in (3, 4, 5))
+    stamp = "This page was built on 2026-03-{0} at {0}:{0}:{0} in 0.{0} seconds".format
+    hosts = {
+        "short": [[short], [second]],
+        "tiny": [["a story"], [long]],
+        "stamped": [[short, stamp(11)], [short, stamp(12)], [second]],
+        "edited": [[short, comment], [short, f"{comment} too"], [second]],
+        "grown": [[short], [short, comment], [second]],
+        "bare": [[short], [], [second]],
+    }
+    texts = {
+        f"http://{host}.example/{path}": lines
+        for host, stories in hosts.items()
+        for path, lines in zip(("1", "20", "21"), stories)
+    }
+    site = [(None, url, unmarked_page(template, "<br>".join(texts[url]))) for url in texts]
+    found = extract_main_text(pages(spark, site)).select("url", "text")
+    assert dict(found.collect()) == {url: " ".join(lines) for url, lines in texts.items()}
+
+
 def test_the_stored_pages_give_their_articles(spark, small_dir):
     def article(page: str) -> str:
         inner = page[page.index("<article>") : page.index("</article>")]
