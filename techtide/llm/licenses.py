@@ -1,9 +1,11 @@
 """Finding licence notices in texts by aligning them with templates."""
 
 import re
-from collections import Counter
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import chain, pairwise, product
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +19,12 @@ from techtide.llm.documents import utf8
 from techtide.llm.license_templates import Template, standard_templates
 from techtide.llm.patience import Pair, align
 
-# A notice may insert this many words in one place, and as many more in all as its template has.
+# Single words line up across an insertion of this many words. A longer one needs a phrase of the
+# template beyond it, since scattered words line up in any prose.
 MAX_INSERTED_WORDS = 6
+_PHRASE_WORDS = 3
+# A phrase of this length is no chance at any distance, so the search follows it however far.
+_QUOTE_WORDS = 5
 
 
 class Notice(NamedTuple):
@@ -47,29 +53,100 @@ class _Pattern:
             raise ValueError(f"A template of {self.license} has no word in square brackets.")
         self.required_words = {self.words[position] for position in self.required}
         self._counts = Counter(self.words)
+        self._quoted_at = defaultdict(list)
+        for there in range(len(self.words) - _QUOTE_WORDS + 1):
+            self._quoted_at[tuple(self.words[there : there + _QUOTE_WORDS])].append(there)
 
-    def match(self, text: np.ndarray, at: int, min_coverage: float) -> list[Pair]:
-        """The alignment of the notice, if any, whose first required word is ``text[at]``."""
+    def matches(self, text: np.ndarray, min_coverage: float) -> Iterator[list[Pair]]:
+        """The alignments that make a notice, with and without what lies beyond each long gap."""
         first, needed = min(self.required), min_coverage * len(self.words)
-        left = max(0, at - 2 * first - MAX_INSERTED_WORDS)
-        nearby = text[left : at + 2 * (len(self.words) - first) + MAX_INSERTED_WORDS].tolist()
-        if (Counter(nearby) & self._counts).total() < needed:
-            return []
-        # Both sides are aligned outwards, so the nearest of two notices is the one that is found.
-        before = _unbroken(align(nearby[at - left :: -1], self.words[first::-1]))
-        after = _unbroken(align(nearby[at - left :], self.words[first:]))
-        pairs = [(at - here, first - there) for here, there in before[:0:-1]]
-        pairs += [(at + here, first + there) for here, there in after]
-        complete = self.required <= {there for _, there in pairs}
-        return pairs if complete and len(pairs) >= needed else []
-
-
-def _unbroken(pairs: list[Pair]) -> list[Pair]:
-    """An alignment up to the first place where the text inserts too much."""
-    for kept, (last, following) in enumerate(pairwise(pairs), 1):
+        quotes = self._quotes(text)
+        anchors = np.flatnonzero(text == self.words[first])
+        # Of the anchors between two quotes, only the one nearest to each can belong to it.
+        passed = np.searchsorted([here for here, _ in quotes], anchors, side="right")
+        borders = np.diff(passed, prepend=-1, append=-1) != 0
+        for at, nearest in zip(anchors.tolist(), borders[:-1] | borders[1:]):
+            left, right = self._extent(quotes if nearest else [], at)
+            nearby = text[left:right].tolist()
+            if (Counter(nearby) & self._counts).total() < needed:
+                continue
+            # Both sides are aligned outwards, so the nearest of two notices is the one found.
+            before = align(nearby[at - left :: -1], self.words[first::-1])
+            after = align(nearby[at - left :], self.words[first:])
+            whole = [(at - here, first - there) for here, there in before[:0:-1]]
+            whole += [(at + here, first + there) for here, there in after]
+            for pairs in self._readings(whole, (at, first), needed):
+                if len(pairs) >= needed and self.required <= {there for _, there in pairs}:
+                    yield pairs
+
+    def _quotes(self, text: np.ndarray) -> list[tuple[int, list[int]]]:
+        """Where the text starts to quote the template, and where those words stand in that."""
+        known = np.cumsum(np.append(False, np.isin(text, self.words)))
+        starts = np.flatnonzero(known[_QUOTE_WORDS:] - known[:-_QUOTE_WORDS] == _QUOTE_WORDS)
+        return [
+            (here, places)
+            for here in starts.tolist()
+            if (places := self._quoted_at.get(tuple(text[here : here + _QUOTE_WORDS].tolist())))
+        ]
+
+    def _extent(self, quotes: list[tuple[int, list[int]]], at: int) -> tuple[int, int]:
+        """The words to align: those around ``at`` and each quote that carries the template on."""
+        first, last_word = min(self.required), _QUOTE_WORDS - 1
+        before, after = [(at, first)], [(at, first)]
+        for index in reversed(range(bisect_left(quotes, at - last_word, key=itemgetter(0)))):
+            here, places = quotes[index]
+            if not (earlier := [there for there in places if there + last_word < before[-1][1]]):
+                break
+            before.append((here + last_word, earlier[-1] + last_word))
+        for index in range(bisect_right(quotes, at, key=itemgetter(0)), len(quotes)):
+            here, places = quotes[index]
+            if not (later := [there for there in places if there > after[-1][1]]):
+                break
+            after.append((here, later[0]))
+        left = min(here - 2 * there for here, there in before)
+        right = max(here + 2 * (len(self.words) - there) for here, there in after)
+        return max(0, left - MAX_INSERTED_WORDS), right + MAX_INSERTED_WORDS
+
+    def _readings(self, whole: list[Pair], anchor: Pair, needed: float) -> Iterator[list[Pair]]:
+        """The stretches of an alignment around its anchor that do not end in scattered words."""
+        pieces = _pieces(whole)
+        home = next(index for index, piece in enumerate(pieces) if anchor in piece)
+        for low, high in product(range(home + 1), range(home, len(pieces))):
+            pairs = list(chain.from_iterable(pieces[low : high + 1]))
+            scattered = {end for end in (low, high) if not self._has_phrase(pieces[end])}
+            if low == high or len(pairs) - len(pieces[home]) >= needed:
+                scattered.discard(home)
+            if not scattered:
+                yield pairs
+
+    def _has_phrase(self, piece: list[Pair]) -> bool:
+        """Whether enough words follow each other. Either end of the template counts as one."""
+        pairs = set(piece)
+        pairs |= {(here - 1, -1) for here, there in piece if there == 0}
+        pairs |= {(here + 1, there + 1) for here, there in piece if there == len(self.words) - 1}
+        return any(
+            all((here + step, there + step) in pairs for step in range(_PHRASE_WORDS))
+            for here, there in pairs
+        )
+
+
+def _pieces(pairs: list[Pair]) -> list[list[Pair]]:
+    """An alignment, cut at each long insertion."""
+    pieces = [pairs[:1]]
+    for last, following in pairwise(pairs):
         if following[0] - last[0] - (following[1] - last[1]) > MAX_INSERTED_WORDS:
-            return pairs[:kept]
-    return pairs
+            pieces.append([])
+        pieces[-1].append(following)
+    return pieces
+
+
+def _joins_notices(pairs: list[Pair], spans: dict[int, set[tuple[int, int]]]) -> bool:
+    """Whether both sides of a long gap match by themselves, given the matches of each word."""
+    return any(
+        any(last < right[0][0] for here, _ in pairs for _, last in spans[here])
+        and any(first > left[-1][0] for here, _ in pairs for first, _ in spans[here])
+        for left, right in pairwise(_pieces(pairs))
+    )
 
 
 class LicenseScanner:
@@ -101,18 +178,25 @@ class LicenseScanner:
 
         A complete match with required words of its own stays too, as in "under X or Y".
         """
-        positions = np.flatnonzero(self._maybe_required[words >> 16])
-        telling = words[positions]
-        present = set(telling.tolist())
-        matches = [
-            (-len(pairs), -len(pairs) / len(pattern.words), pattern.license, pairs, number)
+        present = set(words[self._maybe_required[words >> 16]].tolist())
+        found = [
+            (pairs, pattern, number)
             for number, pattern in enumerate(self._patterns)
             if pattern.required_words <= present
-            for at in positions[telling == pattern.words[min(pattern.required)]].tolist()
-            if (pairs := pattern.match(words, at, self._min_coverage))
+            for pairs in pattern.matches(words, self._min_coverage)
         ]
+        spans = defaultdict(set)
+        for pairs, _, _ in found:
+            for here, _ in pairs:
+                spans[here].add((pairs[0][0], pairs[-1][0]))
+        matches = []
+        for pairs, pattern, number in found:
+            if not _joins_notices(pairs, spans):
+                share = len(pairs) / len(pattern.words)
+                gaps = sum(right[0][0] - left[-1][0] for left, right in pairwise(_pieces(pairs)))
+                matches.append((-len(pairs), -share, gaps, pattern.license, pairs, number))
         claimed: set[int] = set()
-        for _, coverage, name, pairs, number in sorted(matches):
+        for _, coverage, _, name, pairs, number in sorted(matches):
             own = {here for here, _ in pairs}
             required = {here for here, there in pairs if there in self._patterns[number].required}
             if 2 * len(own & claimed) < len(own) or (coverage == -1 and not required & claimed):
@@ -127,9 +211,13 @@ def scan_licenses(
 
     Case, punctuation and line breaks do not matter. A notice counts if ``min_coverage`` of its
     template's words line up, the required ones among them; it has a ``start`` and ``stop`` in
-    characters from 0. Ties go to the higher coverage and then to the first licence by name. A text
-    without a notice, also a null or empty one, has no licence and coverage 0. Each row is judged by
-    its whole text alone, so ids, repeats and other columns do not matter; no rows give no rows.
+    characters from 0. A long insertion only splits it where both sides are notices by themselves.
+    Ties go to the higher coverage, to fewer words in long insertions and then to the first licence
+    by name.
+
+    A text without a notice, also a null or empty one, has no licence and coverage 0. Each row is
+    judged by its whole text alone, so ids, repeats and other columns do not matter; no rows give no
+    rows.
     """
     scanner = LicenseScanner(standard_templates() if templates is None else templates, min_coverage)
     returns = "array<struct<license: string, coverage: double, start: long, stop: long>>"

@@ -20,6 +20,11 @@ def found_in(text: str) -> list[str]:
     return [notice.license for notice in SCANNER.scan([text.encode()])[0]]
 
 
+def notice_of(name: str) -> str:
+    wording = next(wording for license, wording in standard_templates() if license == name)
+    return " ".join(wording.replace("[", "").replace("]", "").split())
+
+
 @given(st.permutations(range(7)))
 def test_the_increasing_subsequence_is_a_longest_one(values):
     found = [value for _, value in longest_increasing(list(enumerate(values)))]
@@ -66,6 +71,36 @@ def test_statements_are_found_only_if_their_words_line_up(text, licenses):
     assert found_in(text) == licenses
 
 
+@pytest.mark.parametrize("length", [7, 12, 60, 5_000])
+@pytest.mark.parametrize(
+    ("name", "before"),
+    [
+        ("MIT", "sublicense"),
+        ("BSD-3-Clause", "nor the names"),
+        ("GPL-3.0", "under the terms"),
+        ("GPL-2.0", "either version"),
+    ],
+)
+def test_a_notice_is_whole_across_a_long_insertion(name, before, length):
+    # The inserted words are made up for the test.
+    text = notice_of(name).replace(before, f"{invented_text(1, length)} {before}").rstrip(".")
+    assert SCANNER.scan([text.encode()]) == [[(name, 1.0, 0, len(text))]]
+
+
+def test_a_long_gap_joins_neither_two_notices_nor_a_stray_word():
+    two, filler = notice_of("BSD-2-Clause"), invented_text(1, 12)
+    three = notice_of("BSD-3-Clause").replace("the copyright holder", filler)
+    assert found_in(f"{two} {filler} {three}") == ["BSD-3-Clause", "BSD-2-Clause"]
+    assert found_in(f"{three} {filler} {two}") == ["BSD-3-Clause", "BSD-2-Clause"]
+    assert found_in(f"Licensed under the GNU General Public License {invented_text(1, 9)} 3") == []
+
+
+def test_of_many_possible_starts_a_notice_takes_the_nearest():
+    strays = "permission denied " * 2_000
+    text = strays + notice_of("MIT").replace("is hereby", f"{invented_text(1, 60)} is hereby")
+    assert SCANNER.scan([text.encode()]) == [[("MIT", 1.0, len(strays), len(text))]]
+
+
 def test_an_edited_notice_is_located_with_its_coverage(spark):
     template = Template("Own", "one two [three] four five six seven eight nine ten")
     notice = "One, three four and also five CHANGED seven eight nine ten"
