dedup_event_records: shuffle rarely repeated events once

Symptom: Removing repeats from 0.03 GB of stored events wrote and read 166 MB of shuffle.
Evidence: The distinct count of texts sent whole rows through two exchanges (92 MB by id and text digest, 74 MB by id), and aggregating first only cut 515,608 rows to 499,284.
Fix: Partition by id once, then group by text and by id over one sort; a fixed-size sketch of the id column keeps hot ids and heavily repeated tables on two-step aggregation, and no table is broadcast.
Effect: at 1 GB of input CPU 272 -> 227 s, shuffle 1.71 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.35 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 185 -> 151 MB; at 6 GB of input CPU 839 -> 683 s, shuffle 10.28 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 2.11 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 369 -> 185 MB; with hot keys, at 1 GB of input CPU 254 -> 265 s, shuffle 1.70 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.35 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 185 -> 151 MB.

@@ -1,22 +1,29 @@
 """Reducing stored events and topic messages to one row per event id."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from techtide.functions.columns import or_zero
 from techtide.functions.times import parse_time
 from techtide.operators.messages import MESSAGE_ORDER, decode
+from techtide.operators.sketches import profile_key
 from techtide.schemas import EVENT_FIELDS
 
 _DETAILS = [field for field in EVENT_FIELDS if field != "event_id"]
 
+# With more rows per id on average, merging copies ahead of a shuffle keeps tasks notably smaller.
+_FEW_COPIES = 1.25
+
 
 def _identified(events: DataFrame) -> DataFrame:
     return events.where(F.col("event_id") != "")
 
 
-def _earliest_copy() -> Column:
+def _earliest_copy(fields: Sequence[str] = _DETAILS) -> Column:
     """Aggregate to the copy collected first, then the smallest field by field; nulls come last."""
-    values = {"collected": parse_time("collected_at")} | {name: F.col(name) for name in _DETAILS}
+    values = {"collected": parse_time("collected_at")} | {name: F.col(name) for name in fields}
     order = []
     for name, value in values.items():
         order += [value.isNull().alias(f"lacks_{name}"), value.alias(name)]
@@ -32,21 +39,44 @@ def earliest_copies(events: DataFrame) -> DataFrame:
     return _identified(events).groupBy("event_id").agg(_earliest_copy()).select(_copy_fields())
 
 
-def deduplicate(events: DataFrame) -> DataFrame:
-    """:func:`earliest_copies`, with the number of ``copies`` and ``text_versions`` of each id."""
-    digest = F.unhex(F.sha2("text_content", 256))
+def _merge_copies(events: DataFrame) -> DataFrame:
+    """Reduce to one row per id and text, then per id.
+
+    Each step aggregates ahead of its shuffle, so an id may have any number of copies and texts.
+    Events that are already partitioned by id need no shuffle, and one sort serves both steps.
+    """
+    others = [name for name in _DETAILS if name != "text_content"]
+    # The text is the last field, so it breaks only the ties that all others leave.
+    whole_copy = F.struct("copy.*", F.isnull("text_content").alias("lacks_text"), "text_content")
     return (
-        _identified(events)
+        events.groupBy("event_id", "text_content")
+        .agg(_earliest_copy(others), F.count("*").alias("copies"))
         .groupBy("event_id")
         .agg(
-            _earliest_copy(),
-            F.count("*").alias("copies"),
-            F.count_distinct(F.struct(digest)).alias("text_versions"),
+            F.min(whole_copy).alias("copy"),
+            or_zero(F.sum("copies")).alias("copies"),
+            F.count("*").alias("text_versions"),
         )
         .select(*_copy_fields(), "copies", "text_versions")
     )
 
 
+def deduplicate(events: DataFrame) -> DataFrame:
+    """:func:`earliest_copies`, with the number of ``copies`` and ``text_versions`` of each id.
+
+    Where ids rarely repeat, aggregating early saves nothing, so their rows are shuffled just once,
+    by id. Hot ids and tables with many repeats are aggregated first. The call reads the id column
+    to tell them apart; that estimate chooses the plan and never affects the result.
+    """
+    events = _identified(events)
+    ids = profile_key(events, "event_id")
+    if ids.other_rows > _FEW_COPIES * ids.other_keys:
+        return _merge_copies(events)
+    is_hot = F.col("event_id").isin(ids.hot_keys)
+    ordinary = events.where(~is_hot).repartition("event_id")
+    return _merge_copies(ordinary).unionByName(_merge_copies(events.where(is_hot)))
+
+
 def first_messages(messages: DataFrame) -> DataFrame:
     """The event in the first message of each id, with the number of its ``topic_copies``."""
     return (

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,11 @@ _LOG_SKETCH_SIZE = 14
 # A frequent-items sketch with k counters errs by at most 3.5 / k of all mentions.
 _TRACKED_REPOSITORIES = 10_000
 
+# A key is hot if it holds one row in this many, so that there are never more hot keys than that.
+# In a small table it also needs enough rows to matter.
+_MAX_HOT_KEYS = 1000
+_MIN_HOT_ROWS = 100
+
 # The rank of a quantile errs by at most one part in this many.
 _QUANTILE_ACCURACY = 2000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -83,6 +89,38 @@ def heavy_repositories(mentions: DataFrame, min_share: float = 0.005) -> DataFra
     )
 
 
+class KeyProfile(NamedTuple):
+    """The hot values of a key, and about how many rows and distinct values there are besides."""
+
+    hot_keys: list[str]
+    other_rows: int
+    other_keys: int
+
+
+def profile_key(rows: DataFrame, key: str) -> KeyProfile:
+    """Estimate how rows are spread over a non-null text ``key``. Runs a job over that column."""
+    counters = F.lit(10 * _MAX_HOT_KEYS)
+    sketch = F.call_function("approx_top_k_accumulate", key, counters)
+    merged = F.call_function("approx_top_k_combine", "sketch", counters)
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(_MAX_HOT_KEYS))
+    summary = (
+        rows.groupBy(_task_group())
+        .agg(
+            sketch.alias("sketch"),
+            F.count("*").alias("rows"),
+            F.hll_sketch_agg(key, _LOG_SKETCH_SIZE).alias("keys"),
+        )
+        .groupBy(F.lit("all").alias("scope"))
+        .agg(leaders, F.sum("rows"), F.hll_sketch_estimate(F.hll_union_agg("keys")))
+        .drop("scope")
+        .first()
+    )
+    frequent, total, distinct = summary or ([], 0, 0)
+    least = max(total / _MAX_HOT_KEYS, _MIN_HOT_ROWS)
+    hot = {value: count for value, count in frequent if count >= least}
+    return KeyProfile(list(hot), total - sum(hot.values()), distinct - len(hot))
+
+
 def collection_lag(events: DataFrame) -> DataFrame:
     """Per day: how many seconds passed between the creation and the collection of its events."""
     lag = elapsed("created", parse_time("collected_at"), SECOND)

@@ -8,6 +8,7 @@ import pytest
 
 from techtide.jobs.collect import collect_events, sort_out_messages
 from techtide.jobs.event_table import EventTable
+from techtide.operators.duplicates import deduplicate
 from techtide.operators.ingest import admit, normalize
 from techtide.operators.messages import decode
 from techtide.plans.collection import encode_topic_messages
@@ -100,6 +101,33 @@ def test_rejected_messages_are_quarantined_with_their_bytes(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("hot_copies", [1, 600])
+@pytest.mark.parametrize("single_ids", [0, 300])
+def test_odd_copies_are_merged_alike_however_ids_are_spread(spark, single_ids, hot_copies):
+    # The broken times are made up for the test. The first copy of each id is the one to keep.
+    copies_and_versions = [
+        ([event("exact")] * 3, 1),
+        ([event("edited", "z"), event("edited", "a", 1), event("edited", "z", 2)], 2),
+        ([event("zone", "z", collected_at="2026-03-02T01:00:00+02:00"), event("zone")], 2),
+        ([event("time", minutes=9), *(event("time", collected_at=bad) for bad in ("", None))], 1),
+        ([event("field", "z"), event("field", "a", repo=None)], 2),
+        ([event("text", text) for text in ("", None, "a", "A", None)], 4),
+        ([dict.fromkeys(EVENT_FIELDS) | {"event_id": " "}] * 2, 1),
+        ([event("hot é", str(n % 50), n) for n in range(hot_copies)], min(hot_copies, 50)),
+        *(([event(str(n))], 1) for n in range(single_ids)),
+    ]
+    records = [copy for copies, _ in copies_and_versions for copy in reversed(copies)]
+    records += [event(None), event(""), {}] * 200
+    assert rows(deduplicate(frame(spark, records))) == sorted(
+        (*copies[0].values(), len(copies), versions) for copies, versions in copies_and_versions
+    )
+
+
+@pytest.mark.parametrize("records", [[], [event(None), event(""), {}]])
+def test_nothing_is_left_of_events_without_ids(spark, records):
+    assert rows(deduplicate(frame(spark, records))) == []
+
+
 def test_repeated_and_overlapping_deliveries_are_merged_once(spark, tmp_path):
     table = EventTable(spark, str(tmp_path))
     table.start_from(frame(spark, [event("a", "stored")]))

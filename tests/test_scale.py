@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from techtide.operators.duplicates import deduplicate
 from techtide.operators.joins import join_per_key, touched_by
 from techtide.operators.matching import MAX_UNROLLED_KEYWORDS
 from techtide.operators.mentions import find_mentions
@@ -16,6 +17,7 @@ from techtide.operators.ordering import (
     with_previous_row,
 )
 from techtide.plans.catalog import all_queries
+from techtide.schemas import EVENT_FIELDS
 from techtide.settings import DEFAULT_KEYWORDS
 from techtide.sources.scratch import materialize
 from techtide.sources.tables import read_table
@@ -109,6 +111,29 @@ def test_rank_limits_apply_before_the_shuffle(skewed, explain):
         assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", explain(limited))
 
 
+def test_rarely_repeated_events_are_shuffled_and_sorted_once(spark, small_dir, explain):
+    plan = explain(all_queries()["dedup_event_records"](spark, small_dir))
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
+
+
+def numbered_events(table, event_id: str):
+    """Events whose other fields all hold the row's ``id``, so that no two texts are equal."""
+    details = (F.col("id").cast("string").alias(name) for name in EVENT_FIELDS[1:])
+    return table.select(F.expr(event_id).cast("string").alias("event_id"), *details)
+
+
+def test_a_hot_event_id_stays_out_of_the_shuffle_by_id(skewed, explain):
+    merged = deduplicate(numbered_events(skewed, "key"))
+    assert re.search(r"REPARTITION_BY_COL.*\n.*Project.*\n.*Filter.*NOT .* = 0\)", explain(merged))
+    counts = merged.groupBy("copies", "text_versions").count()
+    assert rows(counts) == [(1, 1, 60_000), (30_000, 30_000, 1)]
+
+
+def test_often_repeated_events_are_aggregated_before_each_shuffle(skewed, explain):
+    plan = explain(deduplicate(numbered_events(skewed, "id DIV 3")))
+    assert re.findall(r"Exchange .*\n\W*(\w+)", plan) == ["SortAggregate"] * 2
+
+
 @pytest.fixture
 def small_skew_limits(set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
